@@ -1,13 +1,41 @@
 """Independent statements of the queries in DuckDB's SQL, to compare their results with.
 
 Each package keeps them in its ``sql`` folder, one file per table. A statement may select from the
-input tables and from any other statement by its file name.
+input tables and from any other statement by its file name, and may use the shorthands below.
+``rebuilt(cpi_trend, FROM a, FROM b)`` is that statement with ``a`` and ``b`` as its raw tables.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+# Shorthands, each of which may use those after it. DuckDB divides decimals as doubles, so
+# ``ratio`` rounds its quotient in integers.
+_SHORTHANDS = {
+    "percent": "ratio(({0}) * 100, {1}, 2)",
+    "ratio": """CAST(CAST(sign({0}) * sign({1})
+        * ((2 * billionths({0}) * (10 ** {2})::HUGEINT + billionths({1}))
+           // nullif(2 * billionths({1}), 0)) AS DECIMAL(30,0))
+        * (0.1 ** {2})::DECIMAL(5,4) AS DECIMAL(30,{2}))""",
+    "billionths": "(abs({0})::DECIMAL(38,9) * 1000000000)::HUGEINT",
+    "number": r"""CASE WHEN regexp_full_match(bare({0}), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        THEN try_cast(bare({0}) AS DECIMAL({1},{2})) END""",
+    "is_numeric": r"""coalesce(regexp_full_match(lower(bare({0})),
+        '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)'), false)""",
+    "bare": "replace(stripped({0}), '_', '')",
+    "period": r"""try_cast(CASE
+        WHEN stripped({0}) LIKE '0000%' THEN NULL
+        WHEN stripped({0}) SIMILAR TO '\d\d\d\d' THEN stripped({0}) || '-01-01'
+        WHEN stripped({0}) SIMILAR TO '\d\d\d\d[Qq][1-4]'
+            THEN left(stripped({0}), 4) || '-' || (right(stripped({0}), 1)::INT * 3 - 2) || '-01'
+        WHEN stripped({0}) SIMILAR TO '\d\d\d\d[Mm-]\d\d'
+            THEN left(stripped({0}), 4) || '-' || right(stripped({0}), 2) || '-01'
+        WHEN stripped({0}) SIMILAR TO '\d\d\d\d-\d\d-\d\d' THEN stripped({0}) END AS DATE)""",
+    "stripped": r"regexp_replace({0}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')",
+}
+
+_ARGUMENTS = r"\(((?:[^()]|\([^()]*\))*)\)"
+_REBUILT = re.compile(r"\brebuilt\((\w+),\s+FROM (\w+),\s+FROM (\w+)\)")
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+([a-z_]+)\b")
 
 
@@ -25,13 +53,29 @@ def statement(name: str) -> str:
         for table in _TABLE_NAME.findall(text):
             if has_statement(table) and table not in steps:
                 add(table)
-        steps[step] = text
+        steps[step] = _expand(text)
 
     add(name)
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
+def _expand(text: str) -> str:
+    for name, template in _SHORTHANDS.items():
+
+        def fill(call: re.Match[str], template: str = template) -> str:
+            return template.format(*(argument.strip() for argument in call[1].split(",")))
+
+        text = re.sub(rf"\b{name}{_ARGUMENTS}", fill, text)
+    return _REBUILT.sub(_over_other_tables, text)
+
+
+def _over_other_tables(call: re.Match[str]) -> str:
+    name, indicators, remittances = call.groups()
+    text = statement(name).replace("FROM raw_indicators", f"FROM {indicators}")
+    return "(" + text.replace("FROM raw_remittances", f"FROM {remittances}") + ")"
+
+
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

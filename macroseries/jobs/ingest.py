@@ -5,14 +5,13 @@ Files are parsed once, into a written table that both the quarantine and the mer
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from macroseries.jobs.merge import MergeReport, merge_in_full
 from macroseries.jobs.transform import transform
-from macroseries.operators.upsert import INDICATORS, REMITTANCES, Batch, MergeRule
+from macroseries.operators.upsert import INDICATORS, REMITTANCES, Batch, LoadTime, MergeRule
 from macroseries.schemas import empty_frame
 from macroseries.session import run_together
 from macroseries.sources import cubes, items, pages, sheets
@@ -33,7 +32,7 @@ class Delivery:
 def ingest(
     warehouse: Warehouse,
     files: LandedFiles,
-    loaded_at: datetime,
+    loaded_at: LoadTime,
     sources: Collection[str] = PUBLISHERS,
     start_year: int = START_YEAR,
     skip_marts: bool = False,
@@ -48,7 +47,7 @@ def ingest(
 def load(
     warehouse: Warehouse,
     files: LandedFiles,
-    loaded_at: datetime,
+    loaded_at: LoadTime,
     sources: Collection[str] = PUBLISHERS,
     start_year: int = START_YEAR,
     tables: Collection[str] = RAW_TABLES,
@@ -84,7 +83,7 @@ def load(
 def rebuild(
     warehouse: Warehouse,
     files: LandedFiles,
-    loaded_at: datetime,
+    loaded_at: LoadTime,
     start_year: int = START_YEAR,
     confirm: bool = False,
 ) -> dict[str, MergeReport]:

@@ -3,14 +3,13 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from macroseries.operators.layout import AreaSet
-from macroseries.operators.upsert import Batch, changed_rows, upsert
+from macroseries.operators.upsert import Batch, LoadTime, changed_rows, upsert
 from macroseries.vocabulary import PUBLISHERS
 from macroseries.warehouse.store import Warehouse
 
@@ -33,7 +32,7 @@ class MergeReport:
     by_source: Mapping[str, MergeCounts]
 
 
-def merge_in_full(warehouse: Warehouse, batch: Batch, loaded_at: datetime) -> MergeReport:
+def merge_in_full(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> MergeReport:
     """Write the whole merged table. An empty batch only creates the table if it is absent.
 
     The counts are taken while the table is written, so they cost no further pass.
@@ -59,7 +58,7 @@ def merge_in_full(warehouse: Warehouse, batch: Batch, loaded_at: datetime) -> Me
     return report
 
 
-def merge_as_patch(warehouse: Warehouse, batch: Batch, areas: AreaSet, loaded_at: datetime) -> None:
+def merge_as_patch(warehouse: Warehouse, batch: Batch, areas: AreaSet, loaded_at: LoadTime) -> None:
     """Write only the rows that change. ``areas`` must cover the batch; the rest isn't shuffled."""
     table = warehouse.raw(batch.rule.table)
     stored = table.read()

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from macroseries.jobs.merge import merge_as_patch, merge_in_full
 from macroseries.jobs.transform import DASHBOARD, build_marts, refresh_marts
 from macroseries.operators.layout import AreaSet
-from macroseries.operators.upsert import Batch
+from macroseries.operators.upsert import Batch, LoadTime
 from macroseries.plans.tables import Tables
 from macroseries.records.validation import RecordFeed, rejected_records, split_fields
 from macroseries.session import run_together
@@ -32,7 +31,7 @@ def quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> No
 
 
 def upsert_records(
-    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: datetime
+    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime
 ) -> int:
     """Validate the records and merge them as one batch. Returns how many were accepted."""
     checked = validate(feed, records)
@@ -53,7 +52,7 @@ def next_piece(feed: RecordFeed, checked: DataFrame) -> Batch:
 
 
 def top_up(
-    warehouse: Warehouse, deliveries: Mapping[RecordFeed, DataFrame], loaded_at: datetime
+    warehouse: Warehouse, deliveries: Mapping[RecordFeed, DataFrame], loaded_at: LoadTime
 ) -> DataFrame:
     """Merge the feeds' next records, bring the marts up to date, and return the areas touched.
 

@@ -28,15 +28,13 @@ def area_profiles(dashboard: DataFrame, years: Years = REPORT_YEARS) -> DataFram
 def peer_groups(dashboard: DataFrame, groups: int = 5, years: Years = REPORT_YEARS) -> DataFrame:
     """The profiles with a ``cluster_no`` from k-means on their standardized features."""
     profiles = write_through(area_profiles(dashboard, years))
-    areas, *moments = profiles.selectExpr(
-        "count(*)",
-        *(f"array(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 1))" for name in FEATURES),
+    moments = profiles.selectExpr(
+        *(f"IF(min({f}) < max({f}), array(avg({f}), stddev_pop({f})), NULL)" for f in FEATURES)
     ).first()
-    if areas < 2:
+    varying = {name: pair for name, pair in zip(FEATURES, moments, strict=True) if pair}
+    if not varying:
         return profiles.withColumn("cluster_no", F.lit(0))
-    scaled = (
-        (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments, strict=True)
-    )
+    scaled = ((F.col(name) - mean) / spread for name, (mean, spread) in varying.items())
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     return _fit(points, groups).transform(points).drop("features")
 

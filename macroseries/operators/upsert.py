@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from macroseries.operators.latest import latest_per_key
 from macroseries.schemas import INDICATOR_FIELDS, REMITTANCE_FIELDS, Schema, pad
 
+LoadTime = datetime | None
+"""The ``loaded_at`` to store with merged rows. None stands for the moment of the merge."""
+
 # Which feed inserted a row, which wrote it last, and at what point of that feed's sequence.
 FEED_MARKS = {"inserted_by": "string", "updated_by": "string", "update_seq": "bigint"}
 
@@ -64,7 +67,7 @@ class Batch:
         return latest_per_key(records, self.rule.key, self.order, count_as="batch_rows")
 
 
-def upsert(stored: DataFrame, batch: Batch, loaded_at: datetime) -> DataFrame:
+def upsert(stored: DataFrame, batch: Batch, loaded_at: LoadTime) -> DataFrame:
     """The whole table after the merge.
 
     Stored rows keep their ids, and new rows get ids above all stored ones. Two extra columns say
@@ -74,7 +77,7 @@ def upsert(stored: DataFrame, batch: Batch, loaded_at: datetime) -> DataFrame:
 
 
 def changed_rows(
-    stored: DataFrame, batch: Batch, loaded_at: datetime, candidates: DataFrame | None = None
+    stored: DataFrame, batch: Batch, loaded_at: LoadTime, candidates: DataFrame | None = None
 ) -> DataFrame:
     """Only the rows that :func:`upsert` would insert or update.
 
@@ -85,7 +88,7 @@ def changed_rows(
 
 
 def _merge(
-    table: DataFrame, matchable: DataFrame, batch: Batch, loaded_at: datetime, how: str
+    table: DataFrame, matchable: DataFrame, batch: Batch, loaded_at: LoadTime, how: str
 ) -> DataFrame:
     rule, sequence = batch.rule, batch.order[0]
     action = F.expr(
@@ -99,7 +102,7 @@ def _merge(
     unused_id = first_free_id + F.monotonically_increasing_id()
 
     new = batch.winners().withColumns(
-        {"feed": F.lit(batch.feed).cast("string"), "loaded_at": F.lit(loaded_at)}
+        {"feed": F.lit(batch.feed).cast("string"), "loaded_at": F.lit(loaded_at or datetime.now(UTC))}
     )
     pairs = (
         pad(matchable, FEED_MARKS)

@@ -108,5 +108,6 @@ def audit_rows(checked: DataFrame) -> DataFrame:
 
 def _cell(position: int) -> Column:
     cell = F.get("cells", position)
-    unquoted = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.regexp_replace(unquoted, '""', '"')).otherwise(cell)
+    quoted, rest = (F.regexp_extract(cell, rf'(?s)"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.regexp_replace(quoted, '""', '"'), rest)
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)

@@ -1,6 +1,5 @@
 """Keeping the stored indicators, and the price mart, current."""
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from macroseries.jobs.merge import merge_as_patch
 from macroseries.jobs.records import next_piece, quarantine, validate
 from macroseries.operators.layout import AreaSet, spread
-from macroseries.operators.upsert import INDICATORS, Batch
+from macroseries.operators.upsert import INDICATORS, Batch, LoadTime
 from macroseries.plans.marts import cpi_trend
 from macroseries.plans.staging import stage_indicators
 from macroseries.records.validation import INDICATOR_FEED
@@ -20,7 +19,7 @@ from macroseries.warehouse.store import Warehouse
 
 
 def follow_records(
-    warehouse: Warehouse, records: DataFrame, loaded_at: datetime, every: str | None = None
+    warehouse: Warehouse, records: DataFrame, loaded_at: LoadTime, every: str | None = None
 ) -> None:
     """Merge a stream of indicator records, with the result of merging them all at once."""
 
@@ -40,7 +39,7 @@ def follow_cubes(
     warehouse: Warehouse,
     files: DataFrame,
     catalog: DataFrame,
-    loaded_at: datetime,
+    loaded_at: LoadTime,
     every: str | None = None,
 ) -> None:
     """Merge a stream of cubes and rebuild the price mart of the areas that they touch.

@@ -5,14 +5,13 @@ spoil a year that was already merged. The table ``remittance_measures`` therefor
 year's newest two points, and the row that was stored before the first of them came.
 """
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.operators.layout import AreaSet, spread
-from macroseries.operators.upsert import REMITTANCES, Batch, changed_rows
+from macroseries.operators.upsert import REMITTANCES, Batch, LoadTime, changed_rows
 from macroseries.schemas import ddl
 from macroseries.session import run_together
 from macroseries.sources import items, pages, sheets
@@ -30,7 +29,7 @@ def follow_remittance_files(
     warehouse: Warehouse,
     page_files: DataFrame,
     sheet_files: DataFrame,
-    loaded_at: datetime,
+    loaded_at: LoadTime,
     start_year: int = START_YEAR,
     every: str | None = None,
 ) -> None:
@@ -88,7 +87,7 @@ def _remember(warehouse: Warehouse, measures: DataFrame, areas: AreaSet) -> Data
 
 
 def _merge(
-    warehouse: Warehouse, years: DataFrame, months: DataFrame, areas: AreaSet, loaded_at: datetime
+    warehouse: Warehouse, years: DataFrame, months: DataFrame, areas: AreaSet, loaded_at: LoadTime
 ) -> None:
     """In one patch, merge the accepted years and months and put dropped years back as they were."""
     table = warehouse.raw(REMITTANCES.table)

@@ -1,0 +1,19 @@
+"""Every query whose result SQL can state is compared with that SQL, row by row."""
+
+import pytest
+
+from macroseries import crosscheck
+from macroseries.directory import all_queries
+from tests.support import assert_matches_sql
+
+QUERIES = {name: query for name, query in all_queries().items() if crosscheck.has_statement(name)}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name)

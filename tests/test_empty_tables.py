@@ -1,0 +1,25 @@
+"""Every query runs on tables without rows."""
+
+import pytest
+
+from macroseries.directory import all_queries
+from tests.support import write_tables
+
+ROWS_ANYWAY = {
+    "quality_report": 26,
+    "check_not_null": 21,
+    "check_unique": 4,
+    "check_accepted_values": 1,
+    "warehouse_status": 2,
+    "table_row_counts": 2,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_on_empty_tables(spark, empty_dir, name):
+    assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_ANYWAY.get(name, 0)
