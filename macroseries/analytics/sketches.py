@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.periods import utc_day
 from macroseries.functions.text import normalize_code
+from macroseries.schemas import VALUE
 
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -20,8 +21,8 @@ _TRAILING_DAYS = 30
 def series_quantiles(indicators: DataFrame) -> DataFrame:
     """Percentile bands of each series and period across areas. Every band is a stored value.
 
-    The sketch works on doubles, which hold fewer digits than a stored value can have. A second
-    pass fetches the stored value behind each of its answers.
+    The sketch works on doubles. Values of a billion or more can have more digits than a double, so
+    a second scan, of those values only, finds the stored value behind such an answer.
     """
     group = ["source", "series_code", "period_date"]
     values = indicators.selectExpr(*group, "value", "double(value) AS nearest")
@@ -31,13 +32,19 @@ def series_quantiles(indicators: DataFrame) -> DataFrame:
         F.expr("max(value) AS max_value"),
         F.percentile_approx("nearest", [*_PERCENTILES.values()], _QUANTILE_ACCURACY).alias("bands"),
     )
+    long_values = (
+        values.where("value NOT BETWEEN -999999999 AND 999999999")
+        .groupBy(*group, "nearest")
+        .agg(F.expr("min(value) AS value"))
+    )
+    stored = f"coalesce(value, try_cast(nearest AS {VALUE}))"
     return (
         sketched.selectExpr("* EXCEPT (bands)", "posexplode(bands) AS (band, nearest)")
-        .join(values, [*group, "nearest"])
+        .join(long_values.hint("merge"), [*group, "nearest"], "left")
         .groupBy(*group, "observations", "min_value", "max_value")
         .agg(
             *(
-                F.expr(f"min(IF(band = {band}, value, NULL)) AS {name}")
+                F.expr(f"min(IF(band = {band}, {stored}, NULL)) AS {name}")
                 for band, name in enumerate(_PERCENTILES)
             )
         )

@@ -40,14 +40,13 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         files = LandedFiles.from_folder(spark, options.landing, files.catalog)
     if options.sheets:
         files = replace(files, sheets=read_landed_folder(spark, options.sheets, REMITTANCE_SHEETS))
-    ingest.ingest(
-        _warehouse(spark, options),
-        files,
+    load = ingest.LoadOptions(
         options.loaded_at,
         sources=options.source or PUBLISHERS,
         start_year=options.start_year,
-        skip_marts=options.skip_marts,
+        name=options.name,
     )
+    ingest.ingest(_warehouse(spark, options), files, load, options.skip_marts)
 
 
 def _upsert(spark: SparkSession, options: Namespace) -> None:
@@ -163,6 +162,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--landing", help="read the files from this tree, not from the tables")
     loading.add_argument("--sheets", help="read the monthly sheets from this tree")
     loading.add_argument("--start-year", type=int, default=START_YEAR)
+    loading.add_argument("--name", help="keep a journal, so that a restart skips finished steps")
     loading.add_argument("--skip-marts", action="store_true")
 
     command("upsert", _upsert, stored, fed, stamped)

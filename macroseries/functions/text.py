@@ -19,10 +19,16 @@ def strip(text: ColumnOrName) -> Column:
 
 
 def stripped_match(text: ColumnOrName, pattern: str) -> Column:
-    """The text without surrounding white space if all of it matches, and empty text if not."""
-    return F.regexp_extract(text, rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z", 1)
+    """The text without surrounding white space if all of it matches the pattern, else null."""
+    padded = rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+    return F.nullif(F.regexp_extract(text, padded, 1), F.lit(""))
 
 
 def normalize_code(code: ColumnOrName) -> Column:
     """A delivered series code in its stored spelling: stripped and upper-cased."""
     return F.upper(strip(code))
+
+
+def sql_string(value: str) -> str:
+    """A Python string as a literal in Spark's SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,93 +3,94 @@
 Files are parsed once, into a written table that both the quarantine and the merges read.
 """
 
+import logging
 from collections.abc import Callable, Collection, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from macroseries.jobs.merge import MergeReport, merge_in_full
+from macroseries.jobs.merge import MergeCounts, merge
 from macroseries.jobs.transform import transform
 from macroseries.operators.upsert import INDICATORS, REMITTANCES, Batch, LoadTime, MergeRule
-from macroseries.schemas import empty_frame
+from macroseries.schemas import empty_frame, stack
 from macroseries.session import run_together
 from macroseries.sources import cubes, items, pages, sheets
 from macroseries.sources.landing import LandedFiles
 from macroseries.vocabulary import BSP, PSA, PUBLISHERS, START_YEAR, WORLD_BANK
-from macroseries.warehouse.scratch import write_through
+from macroseries.warehouse.journal import Journal
+from macroseries.warehouse.scratch import working_folder
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
 
+log = logging.getLogger(__name__)
+
+LoadCounts = dict[str, dict[str, MergeCounts]]
+"""What a run merged, by raw table and publisher."""
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """Which publishers' files to merge into which raw tables, and from which year on.
+
+    A load with a ``name`` keeps a journal in the warehouse, and running it again under that name
+    skips what it had finished. Give every new set of files a new name.
+    """
+
+    loaded_at: LoadTime = None
+    sources: Collection[str] = PUBLISHERS
+    tables: Collection[str] = RAW_TABLES
+    start_year: int = START_YEAR
+    name: str | None = None
+
+    def __post_init__(self) -> None:
+        for chosen, known in ((self.sources, PUBLISHERS), (self.tables, RAW_TABLES)):
+            if not chosen or not set(chosen) <= set(known):
+                raise ValueError(f"Choose from {', '.join(known)}; got {list(chosen)}.")
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """What one publisher's files hold: records by raw table, and the items that were rejected."""
+    """What one publisher's files hold: records by merge rule, and the items that were rejected."""
 
-    records: Mapping[str, DataFrame]
+    records: Mapping[MergeRule, DataFrame]
     rejected: DataFrame
 
 
 def ingest(
-    warehouse: Warehouse,
-    files: LandedFiles,
-    loaded_at: LoadTime,
-    sources: Collection[str] = PUBLISHERS,
-    start_year: int = START_YEAR,
-    skip_marts: bool = False,
-) -> dict[str, MergeReport]:
-    """The daily run: :func:`load` the files, then rebuild and check the marts."""
-    reports = load(warehouse, files, loaded_at, sources, start_year)
+    warehouse: Warehouse, files: LandedFiles, options: LoadOptions, skip_marts: bool = False
+) -> LoadCounts:
+    """The daily run: :func:`load` the files, log the tables' sizes, then rebuild the marts."""
+    counts = load(warehouse, files, options)
+
+    def log_size(table: str) -> None:
+        log.info("%s holds %d rows", table, warehouse.raw(table).read().count())
+
+    follow_ups = [partial(log_size, table) for table in RAW_TABLES]
     if not skip_marts:
-        transform(warehouse)
-    return reports
+        follow_ups.append(partial(transform, warehouse))
+    run_together(warehouse.spark, *follow_ups)
+    return counts
 
 
-def load(
-    warehouse: Warehouse,
-    files: LandedFiles,
-    loaded_at: LoadTime,
-    sources: Collection[str] = PUBLISHERS,
-    start_year: int = START_YEAR,
-    tables: Collection[str] = RAW_TABLES,
-) -> dict[str, MergeReport]:
-    """Merge the chosen publishers' files into the chosen raw tables, and quarantine the rest.
+def load(warehouse: Warehouse, files: LandedFiles, options: LoadOptions) -> LoadCounts:
+    """Merge the files' records into the raw tables, and quarantine the rest.
 
     Each table is committed on its own, and merging the same files again changes nothing. After an
-    interruption, run the load again. Returns a report per table.
+    interruption, run the load again.
     """
-    _require_known("source", sources, PUBLISHERS)
-    _require_known("table", tables, RAW_TABLES)
     spark = warehouse.spark
-    readers = (partial(_READERS[source], files, start_year) for source in dict.fromkeys(sources))
-    deliveries = run_together(spark, *readers)
-
-    def merge(rule: MergeRule) -> MergeReport:
-        layout = {"file_id": "bigint", "pos": "int", "area_id": "bigint", **rule.fields}
-        records = empty_frame(spark, layout)
-        for delivery in deliveries:
-            if rule.table in delivery.records:
-                records = records.unionByName(delivery.records[rule.table], True)
-        return merge_in_full(warehouse, Batch(rule, records, items.FILE_ORDER), loaded_at)
-
-    def quarantine() -> None:
-        rejected = (delivery.rejected for delivery in deliveries)
-        warehouse.rejected_items().patch(reduce(DataFrame.union, rejected))
-
-    rules = [rule for rule in (INDICATORS, REMITTANCES) if rule.table in tables]
-    *reports, _ = run_together(spark, *(partial(merge, rule) for rule in rules), quarantine)
-    return {rule.table: report for rule, report in zip(rules, reports, strict=True)}
+    named = options.name and nullcontext(warehouse.checkpoint(f"loads/{options.name}"))
+    with named or working_folder(spark) as folder:
+        return _load(warehouse, files, options, Journal(spark, folder))
 
 
 def rebuild(
-    warehouse: Warehouse,
-    files: LandedFiles,
-    loaded_at: LoadTime,
-    start_year: int = START_YEAR,
-    confirm: bool = False,
-) -> dict[str, MergeReport]:
-    """Create both raw tables from the files alone. Existing ones go only if you ``confirm``."""
+    warehouse: Warehouse, files: LandedFiles, options: LoadOptions, confirm: bool = False
+) -> LoadCounts:
+    """Create the raw tables from the files alone. Existing ones go only if you ``confirm``."""
     reset(warehouse, confirm)
-    return load(warehouse, files, loaded_at, start_year=start_year)
+    return load(warehouse, files, options)
 
 
 def reset(warehouse: Warehouse, confirm: bool = False) -> None:
@@ -101,36 +102,55 @@ def reset(warehouse: Warehouse, confirm: bool = False) -> None:
         table.replace(empty_frame(warehouse.spark, table.schema))
 
 
-def _read_cubes(files: LandedFiles, _start_year: int) -> Delivery:
-    checked = write_through(cubes.check_series(files.cubes, files.catalog))
-    records = {INDICATORS.table: items.indicator_records(checked)}
-    return Delivery(records, items.rejected_items(checked))
+def _load(
+    warehouse: Warehouse, files: LandedFiles, options: LoadOptions, journal: Journal
+) -> LoadCounts:
+    readers = (read for source, read in _READERS.items() if source in options.sources)
+    deliveries = run_together(
+        warehouse.spark, *(partial(read, files, options.start_year, journal) for read in readers)
+    )
+    counts: LoadCounts = {}
+
+    def merge_into(rule: MergeRule) -> None:
+        parts = [delivery.records[rule] for delivery in deliveries if rule in delivery.records]
+        if parts:
+            batch = Batch(rule, stack(parts), items.FILE_ORDER)
+            counts[rule.table] = merge(warehouse, batch, options.loaded_at)
+
+    def quarantine() -> None:
+        warehouse.rejected_items().patch(stack(delivery.rejected for delivery in deliveries))
+
+    steps = {"quarantine": quarantine}
+    for rule in (INDICATORS, REMITTANCES):
+        if rule.table in options.tables:
+            steps[rule.table] = partial(merge_into, rule)
+    run_together(warehouse.spark, *(partial(journal.once, *step) for step in steps.items()))
+    return counts
+
 
+def _read_cubes(files: LandedFiles, _start_year: int, journal: Journal) -> Delivery:
+    checked = journal.table("cubes", cubes.check_series(files.cubes, files.catalog))
+    return Delivery({INDICATORS: items.indicator_records(checked)}, items.rejected_items(checked))
 
-def _read_sheets(files: LandedFiles, start_year: int) -> Delivery:
-    checked = write_through(sheets.check_rows(files.sheets, start_year))
-    records = {REMITTANCES.table: sheets.remittance_records(checked)}
+
+def _read_sheets(files: LandedFiles, start_year: int, journal: Journal) -> Delivery:
+    checked = journal.table("sheets", sheets.check_rows(files.sheets, start_year))
+    records = {REMITTANCES: sheets.remittance_records(checked)}
     return Delivery(records, items.rejected_items(checked))
 
 
-def _read_pages(files: LandedFiles, start_year: int) -> Delivery:
-    checked = write_through(pages.check_points(files.pages, files.catalog, start_year))
+def _read_pages(files: LandedFiles, start_year: int, journal: Journal) -> Delivery:
+    checked = journal.table("pages", pages.check_points(files.pages, files.catalog, start_year))
     years = pages.check_years(pages.latest_measures(checked, start_year))
     records = {
-        INDICATORS.table: pages.indicator_records(checked),
-        REMITTANCES.table: pages.remittance_records(years),
+        INDICATORS: pages.indicator_records(checked),
+        REMITTANCES: pages.remittance_records(years),
     }
     return Delivery(records, pages.rejected_points(checked).union(pages.rejected_years(years)))
 
 
-_READERS: Mapping[str, Callable[[LandedFiles, int], Delivery]] = {
+_READERS: Mapping[str, Callable[[LandedFiles, int, Journal], Delivery]] = {
     PSA: _read_cubes,
     BSP: _read_sheets,
     WORLD_BANK: _read_pages,
 }
-
-
-def _require_known(what: str, chosen: Collection[str], known: Collection[str]) -> None:
-    unknown = [name for name in chosen if name not in known]
-    if unknown or not chosen:
-        raise ValueError(f"Choose a {what} from {', '.join(known)}; got {list(chosen)}.")

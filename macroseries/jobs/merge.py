@@ -1,19 +1,17 @@
-"""Writing a batch into a raw table, as a new full copy or as a patch."""
+"""Writing a batch into a raw table."""
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Observation
+from pyspark.sql import Column, Observation
 from pyspark.sql import functions as F
 
-from macroseries.operators.layout import AreaSet
+from macroseries.operators.layout import AreaSet, estimated_bytes
 from macroseries.operators.upsert import Batch, LoadTime, changed_rows, upsert
 from macroseries.vocabulary import PUBLISHERS
 from macroseries.warehouse.store import Warehouse
 
-log = logging.getLogger(__name__)
+# Up to this share of the table's size, a batch is cheaper to write and to read as a patch.
+MAX_PATCH_SHARE = 0.1
 
 
 class MergeCounts(NamedTuple):
@@ -24,42 +22,26 @@ class MergeCounts(NamedTuple):
     updated: int = 0
 
 
-@dataclass(frozen=True)
-class MergeReport:
-    """What a merge did, and how many rows the table then had."""
+def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str, MergeCounts]:
+    """Commit the batch to its table, creating the table if need be. Returns counts by publisher.
 
-    total_rows: int
-    by_source: Mapping[str, MergeCounts]
-
-
-def merge_in_full(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> MergeReport:
-    """Write the whole merged table. An empty batch only creates the table if it is absent.
-
-    The counts are taken while the table is written, so they cost no further pass.
+    A small batch is written as a patch, and only the stored rows of its areas are shuffled. A
+    large one rewrites the table in one pass. The counts are taken during the write.
     """
     table = warehouse.raw(batch.rule.table)
-    if table.exists() and batch.records.isEmpty():
-        report = MergeReport(table.read().count(), dict.fromkeys(PUBLISHERS, MergeCounts()))
+    stored, counts = table.read(), Observation()
+    if estimated_bytes(batch.records) < MAX_PATCH_SHARE * estimated_bytes(stored):
+        candidates = AreaSet.of(batch.records).restrict(stored)
+        write, rows = table.patch, changed_rows(stored, batch, loaded_at, candidates)
     else:
-        tallies = (
-            F.expr(
-                f"""array(coalesce(sum(IF(source = '{source}', batch_rows, 0)), 0),
-                          count_if(source = '{source}' AND action = 'inserted'),
-                          count_if(source = '{source}' AND action = 'updated')) AS {source}"""
-            )
-            for source in PUBLISHERS
-        )
-        observation = Observation()
-        merged = upsert(table.read(), batch, loaded_at)
-        table.replace(merged.observe(observation, F.expr("count(*) AS total"), *tallies))
-        seen = observation.get
-        report = MergeReport(seen["total"], {name: MergeCounts(*seen[name]) for name in PUBLISHERS})
-    log.info("%s holds %d rows", batch.rule.table, report.total_rows)
-    return report
+        write, rows = table.replace, upsert(stored, batch, loaded_at)
+    write(rows.observe(counts, *map(_tally, PUBLISHERS)))
+    return {source: MergeCounts(*tally) for source, tally in counts.get.items()}
 
 
-def merge_as_patch(warehouse: Warehouse, batch: Batch, areas: AreaSet, loaded_at: LoadTime) -> None:
-    """Write only the rows that change. ``areas`` must cover the batch; the rest isn't shuffled."""
-    table = warehouse.raw(batch.rule.table)
-    stored = table.read()
-    table.patch(changed_rows(stored, batch, loaded_at, candidates=areas.restrict(stored)))
+def _tally(source: str) -> Column:
+    return F.expr(
+        f"""array(coalesce(sum(IF(source = '{source}', batch_rows, 0)), 0),
+                  count_if(source = '{source}' AND action = 'inserted'),
+                  count_if(source = '{source}' AND action = 'updated')) AS {source}"""
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.periods import utc_day
 from macroseries.jobs import export, ingest, records, results
+from macroseries.jobs.ingest import LoadOptions
 from macroseries.jobs.transform import DASHBOARD, transform
 from macroseries.operators.upsert import INDICATORS, REMITTANCES
 from macroseries.plans.tables import Tables
@@ -31,7 +32,7 @@ LOAD_TIME = datetime(2026, 6, 1, 8, tzinfo=UTC)
 def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run, from landed files to checked marts. Returns the dashboard."""
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
-    ingest.ingest(warehouse, LandedFiles.from_tables(spark, data_dir), LOAD_TIME)
+    ingest.ingest(warehouse, LandedFiles.from_tables(spark, data_dir), LoadOptions(LOAD_TIME))
     return warehouse.mart(DASHBOARD).read()
 
 
@@ -39,8 +40,7 @@ def ingest_load_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files without building marts. Returns what was loaded per table and source."""
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
     files = LandedFiles.from_tables(spark, data_dir)
-    reports = ingest.ingest(warehouse, files, LOAD_TIME, skip_marts=True)
-    return results.load_summary(warehouse, reports)
+    return results.load_summary(warehouse, ingest.load(warehouse, files, LoadOptions(LOAD_TIME)))
 
 
 def ingest_stat_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def ingest_remittance_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create both raw tables from the landed files alone. Returns their figures."""
     warehouse = Warehouse.scratch(spark)
-    ingest.rebuild(warehouse, LandedFiles.from_tables(spark, data_dir), LOAD_TIME)
+    ingest.rebuild(warehouse, LandedFiles.from_tables(spark, data_dir), LoadOptions(LOAD_TIME))
     return results.stored_figures(warehouse)
 
 
@@ -72,9 +72,9 @@ def resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = LandedFiles.from_tables(spark, data_dir)
     stopped = Warehouse.scratch(spark, seed_dir=data_dir)
-    ingest.load(stopped, files, LOAD_TIME, tables=[INDICATORS.table])
+    ingest.load(stopped, files, LoadOptions(LOAD_TIME, name="daily", tables=[INDICATORS.table]))
     restarted = Warehouse(spark, stopped.root, seed_dir=data_dir)
-    ingest.load(restarted, files, LOAD_TIME)
+    ingest.load(restarted, files, LoadOptions(LOAD_TIME, name="daily"))
     return results.stored_figures(restarted)
 
 
@@ -121,7 +121,8 @@ def export_csv(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS)
 
 def _load(spark: SparkSession, data_dir: str, sources: Collection[str]) -> Warehouse:
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
-    ingest.load(warehouse, LandedFiles.from_tables(spark, data_dir), LOAD_TIME, sources)
+    files = LandedFiles.from_tables(spark, data_dir)
+    ingest.load(warehouse, files, LoadOptions(LOAD_TIME, sources))
     return warehouse
 
 

@@ -2,27 +2,28 @@
 
 import logging
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from macroseries.jobs.merge import merge_as_patch, merge_in_full
+from macroseries.jobs.merge import merge
 from macroseries.jobs.transform import DASHBOARD, build_marts, refresh_marts
 from macroseries.operators.layout import AreaSet
 from macroseries.operators.upsert import Batch, LoadTime
 from macroseries.plans.tables import Tables
 from macroseries.records.validation import RecordFeed, rejected_records, split_fields
+from macroseries.schemas import stack
 from macroseries.session import run_together
 from macroseries.sources.items import accepted
-from macroseries.warehouse.scratch import write_through
+from macroseries.warehouse.scratch import working_folder, write_through
 from macroseries.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def validate(feed: RecordFeed, records: DataFrame) -> DataFrame:
+def validate(feed: RecordFeed, records: DataFrame, inside: str | None = None) -> DataFrame:
     """Check the records once and write the outcome: typed fields, or the text and a reason."""
-    return write_through(split_fields(feed.check(records), feed))
+    return write_through(split_fields(feed.check(records), feed), inside)
 
 
 def quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> None:
@@ -31,48 +32,56 @@ def quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> No
 
 
 def upsert_records(
-    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime
+    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime = None
 ) -> int:
-    """Validate the records and merge them as one batch. Returns how many were accepted."""
-    checked = validate(feed, records)
-    batch = Batch(feed.rule, accepted(checked), order=["seq"])
-    count, *_ = run_together(
-        warehouse.spark,
-        batch.records.select("seq").distinct().count,
-        partial(merge_in_full, warehouse, batch, loaded_at),
-        partial(quarantine, warehouse, feed, checked),
-    )
+    """Validate the records and merge them as a batch of their own. Returns how many passed."""
+    with working_folder(warehouse.spark) as folder:
+        checked = validate(feed, records, folder)
+        batch = Batch(feed.rule, accepted(checked), order=["seq"])
+        count, *_ = run_together(
+            warehouse.spark,
+            batch.records.select("seq").distinct().count,
+            partial(merge, warehouse, batch, loaded_at),
+            partial(quarantine, warehouse, feed, checked),
+        )
     log.info("Accepted %d of the %s", count, feed.name)
     return count
 
 
-def next_piece(feed: RecordFeed, checked: DataFrame) -> Batch:
-    """Checked records as the continuation of all that their feed has delivered before."""
-    return Batch(feed.rule, accepted(checked), order=["seq"], feed=feed.name)
+def continue_feed(
+    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime, inside: str
+) -> DataFrame:
+    """Merge records as the next piece of all that their feed has delivered before.
+
+    Returns the accepted records, which can be read for as long as the folder ``inside`` lasts.
+    """
+    checked = validate(feed, records, inside)
+    batch = Batch(feed.rule, accepted(checked), order=["seq"], feed=feed.name)
+    run_together(
+        warehouse.spark,
+        partial(merge, warehouse, batch, loaded_at),
+        partial(quarantine, warehouse, feed, checked),
+    )
+    return batch.records
 
 
 def top_up(
-    warehouse: Warehouse, deliveries: Mapping[RecordFeed, DataFrame], loaded_at: LoadTime
+    warehouse: Warehouse, deliveries: Mapping[RecordFeed, DataFrame], loaded_at: LoadTime = None
 ) -> DataFrame:
-    """Merge the feeds' next records, bring the marts up to date, and return the areas touched.
+    """Merge the feeds' next records, bring the marts up to date, and return the areas refreshed.
 
-    However the records are cut into top-ups, the tables end as if all had come as one batch. The
-    first top-up of a warehouse without marts builds everything; later ones write only patches.
+    However the records are cut into top-ups, the tables end as if all had come as one batch. Only
+    the areas with an accepted record are refreshed, unless the warehouse has no marts yet.
     """
-    spark = warehouse.spark
-    outcomes = run_together(spark, *(partial(validate, *each) for each in deliveries.items()))
-    checked = list(zip(deliveries, outcomes, strict=True))
-    batches = [next_piece(*each) for each in checked]
-    quarantines = [partial(quarantine, warehouse, *each) for each in checked]
-    touched = reduce(DataFrame.union, (batch.records.select("area_id") for batch in batches))
-
-    if warehouse.mart(DASHBOARD).exists():
-        areas = AreaSet.of(touched)
-        merges = (partial(merge_as_patch, warehouse, batch, areas, loaded_at) for batch in batches)
-        run_together(spark, *merges, *quarantines)
-        refresh_marts(warehouse, areas)
-    else:
-        merges = (partial(merge_in_full, warehouse, batch, loaded_at) for batch in batches)
-        run_together(spark, *merges, *quarantines)
-        build_marts(Tables(*warehouse.read_raw()), warehouse)
-    return touched.distinct()
+    with working_folder(warehouse.spark) as folder:
+        merges = (
+            partial(continue_feed, warehouse, feed, records, loaded_at, folder)
+            for feed, records in deliveries.items()
+        )
+        merged = run_together(warehouse.spark, *merges)
+        if not warehouse.mart(DASHBOARD).exists():
+            built = build_marts(Tables(*warehouse.read_raw()), warehouse)
+            return built.economic_dashboard.select("area_id").distinct()
+        touched = write_through(stack(part.select("area_id") for part in merged).distinct())
+    refresh_marts(warehouse, AreaSet(touched))
+    return touched

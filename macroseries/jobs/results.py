@@ -1,16 +1,15 @@
 """Read-outs of what the jobs have written."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroseries.jobs.merge import MergeCounts, MergeReport
+from macroseries.jobs.ingest import LoadCounts
+from macroseries.jobs.merge import MergeCounts
 from macroseries.operators.upsert import INDICATORS, REMITTANCES, MergeRule
 from macroseries.plans.marts import MART_SCHEMAS
 from macroseries.plans.tables import Tables
-from macroseries.warehouse.store import Warehouse
+from macroseries.schemas import stack
+from macroseries.warehouse.store import RAW_TABLES, Warehouse
 
 
 def stored_rows(warehouse: Warehouse, rule: MergeRule) -> DataFrame:
@@ -32,26 +31,25 @@ def stored_figures(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_summary(warehouse: Warehouse, reports: Mapping[str, MergeReport]) -> DataFrame:
+def load_summary(warehouse: Warehouse, counts: LoadCounts) -> DataFrame:
     """Per table and stored source, the counts of a load beside the rows now stored."""
 
-    def summary(table: str) -> DataFrame:
-        def reported(count: str) -> str:
-            cases = " ".join(
-                f"WHEN '{source}' THEN {getattr(counts, count)}"
-                for source, counts in reports[table].by_source.items()
-            )
-            return f"CASE source {cases} ELSE 0L END AS {count}"
-
-        totals = warehouse.raw(table).read().groupBy("source").count()
-        return totals.selectExpr(
-            f"'{table}' AS table_name",
-            "source",
-            *map(reported, MergeCounts._fields),
-            "count AS total_rows",
+    def reported(field: str) -> str:
+        entries = ", ".join(
+            f"'{table}/{source}', {getattr(tally, field)}L"
+            for table, by_source in counts.items()
+            for source, tally in by_source.items()
         )
+        return f"coalesce(map({entries})[concat(table_name, '/', source)], 0) AS {field}"
 
-    return reduce(DataFrame.union, map(summary, reports))
+    sources = (
+        warehouse.raw(table).read().selectExpr(f"'{table}' AS table_name", "source")
+        for table in RAW_TABLES
+    )
+    totals = stack(sources).groupBy("table_name", "source").count()
+    return totals.selectExpr(
+        "table_name", "source", *map(reported, MergeCounts._fields), "count AS total_rows"
+    )
 
 
 def mart_summary(tables: Tables) -> DataFrame:
@@ -61,7 +59,7 @@ def mart_summary(tables: Tables) -> DataFrame:
         for mart in MART_SCHEMAS
     )
     return (
-        reduce(DataFrame.union, years)
+        stack(years)
         .groupBy("mart", "area_id")
         .agg(
             F.expr("count(*) AS row_count"),

@@ -1,13 +1,19 @@
 """Operators that change how work is laid out over the cluster, never its result."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A hash table of this many 64-bit ids takes well under 100 MB on each executor.
 _MAX_BROADCAST_AREAS = 1_000_000
 
+# By default Spark cuts no scan into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size. It comes from file sizes, so no job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some files to parse.
@@ -16,7 +22,7 @@ def spread(files: DataFrame) -> DataFrame:
     already wide enough is left alone, so large inputs are never shuffled for this.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
+    if estimated_bytes(files) >= cores * _SMALLEST_SPLIT_BYTES:
         return files
     return files.repartition(cores, "file_id")
 
@@ -30,20 +36,22 @@ def compute_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(column)))
 
 
-@dataclass(frozen=True)
 class AreaSet:
-    """The distinct areas that a batch touches, used to cut large tables down to them."""
+    """Distinct area ``ids``, used to cut large tables down to the areas that a batch touches.
+
+    The ids are counted first. Up to ``max_broadcast`` are broadcast, and more are shuffled.
+    """
 
-    ids: DataFrame
-    fits_broadcast: bool
+    def __init__(self, ids: DataFrame, max_broadcast: int = _MAX_BROADCAST_AREAS) -> None:
+        self.ids = ids
+        self.fits_broadcast = ids.count() <= max_broadcast
 
     @classmethod
     def of(cls, rows: DataFrame, max_broadcast: int = _MAX_BROADCAST_AREAS) -> "AreaSet":
-        """Count the areas of ``rows``. Up to ``max_broadcast`` are broadcast; more are shuffled."""
-        ids = rows.select("area_id").distinct()
-        return cls(ids, ids.count() <= max_broadcast)
+        """The areas that occur in ``rows``."""
+        return cls(rows.select("area_id").distinct(), max_broadcast)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to these areas."""
-        ids = F.broadcast(self.ids) if self.fits_broadcast else self.ids
+        ids = F.broadcast(self.ids) if self.fits_broadcast else self.ids.hint("merge")
         return rows.join(ids, "area_id", "left_semi")

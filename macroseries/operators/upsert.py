@@ -77,14 +77,13 @@ def upsert(stored: DataFrame, batch: Batch, loaded_at: LoadTime) -> DataFrame:
 
 
 def changed_rows(
-    stored: DataFrame, batch: Batch, loaded_at: LoadTime, candidates: DataFrame | None = None
+    stored: DataFrame, batch: Batch, loaded_at: LoadTime, candidates: DataFrame
 ) -> DataFrame:
     """Only the rows that :func:`upsert` would insert or update.
 
-    ``candidates`` may narrow the join to a part of ``stored`` that holds every possible match.
+    ``candidates`` is a part of ``stored`` that holds every possible match. Only it is joined.
     """
-    matchable = stored if candidates is None else candidates
-    return _merge(stored, matchable, batch, loaded_at, "right").where("action IS NOT NULL")
+    return _merge(stored, candidates, batch, loaded_at, "right").where("action IS NOT NULL")
 
 
 def _merge(
@@ -106,6 +105,7 @@ def _merge(
     )
     pairs = (
         pad(matchable, FEED_MARKS)
+        .hint("merge")
         .alias("old")
         .join(new.alias("new"), list(rule.key), how)
         .withColumns({"action": action, "unused_id": unused_id})

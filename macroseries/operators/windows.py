@@ -76,7 +76,7 @@ def number_runs(
         F.expr("min_by(next, place) AS second_start"),
     )
     return (
-        runs.join(_chunk_borders(summaries, key, chunk), [*key, chunk])
+        runs.join(_chunk_borders(summaries, key, chunk).hint("merge"), [*key, chunk])
         .where("place > continued")
         .selectExpr(
             *key,

@@ -1,14 +1,15 @@
 """The declared data rules, and their evaluation."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroseries.functions.text import sql_string
 from macroseries.plans.staging import INDICATOR_TYPES
 from macroseries.plans.tables import Tables
+from macroseries.schemas import stack
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -33,6 +34,13 @@ class Rule:
     kind: str
     allowed: tuple[str, ...] = ()
 
+    @property
+    def suspects(self) -> str:
+        """The SQL condition for the rows that the rule must look at."""
+        listed = ", ".join(map(sql_string, self.allowed))
+        tests = {NOT_NULL: "IS NULL", UNIQUE: "IS NOT NULL", ACCEPTED_VALUES: f"NOT IN ({listed})"}
+        return f"{self.column} {tests[self.kind]}"
+
 
 def _filled(table: str, *columns: str) -> list[Rule]:
     return [Rule(table, column, NOT_NULL) for column in columns]
@@ -60,86 +68,69 @@ RULES = (
 
 def quality_report(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per rule. ``failures`` counts null rows, repeated keys or distinct bad values."""
-    spark = tables.raw_indicators.sparkSession
-    declared = spark.sql(f"SELECT explode(array({', '.join(map(_label, rules))})) AS broken")
-    failures = f"""CASE broken.rule WHEN '{NOT_NULL}' THEN coalesce(sum(failing_rows), 0)
-                                    WHEN '{UNIQUE}' THEN count(failing_rows)
-                                    ELSE count(DISTINCT bad_value) END"""
-    return (
-        _offences(tables, rules)
-        .unionByName(declared, allowMissingColumns=True)
-        .groupBy("broken")
-        .agg(F.expr(f"{failures} AS failures"))
-        .selectExpr("broken.*", "failures", "failures = 0 AS passed")
+    declared = tables.raw_indicators.sparkSession.range(0, len(rules), 1, 1).toDF("rule_no")
+    failures = f"""CASE rule WHEN '{NOT_NULL}' THEN bad_rows
+                             WHEN '{UNIQUE}' THEN bad_keys
+                             ELSE bad_values END AS failures"""
+    counts = (
+        stack([_offences(tables, rules), declared])
+        .groupBy("rule_no")
+        .agg(
+            F.expr("coalesce(sum(failing_rows), 0) AS bad_rows"),
+            F.expr("count(failing_rows) AS bad_keys"),
+            F.expr("count(DISTINCT cell) AS bad_values"),
+        )
     )
+    return _named(counts, rules).selectExpr(*RULE_KEY, failures, "failures = 0 AS passed")
 
 
 def quality_failures(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The number of offending rows per failed rule, area and year."""
-    return (
+    counts = (
         _offences(tables, rules)
-        .select("broken.*", "area_id", "period_year", "failing_rows")
-        .groupBy(*RULE_KEY, "area_id", "period_year")
+        .groupBy("rule_no", "area_id", "period_year")
         .agg(F.expr("sum(failing_rows) AS failing_rows"))
     )
+    return _named(counts, rules).select(*RULE_KEY, "area_id", "period_year", "failing_rows")
 
 
 def _offences(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """A row per offending row or repeated key. A table's row rules share a single scan."""
-
-    def checks() -> Iterator[DataFrame]:
-        row_rules: dict[str, list[Rule]] = {}
-        for rule in rules:
-            if rule.kind == UNIQUE:
-                yield _repeated_keys(_with_year(tables[rule.table]), rule)
-            else:
-                row_rules.setdefault(rule.table, []).append(rule)
-        for table, of_table in row_rules.items():
-            yield _bad_rows(_with_year(tables[table]), of_table)
-
-    return reduce(DataFrame.union, checks())
-
-
-def _bad_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    findings, any_fault = [], F.lit(False)
-    for rule in rules:
-        if rule.kind == NOT_NULL:
-            fault = F.isnull(rule.column)
-        else:
-            fault = ~F.col(rule.column).isin(*rule.allowed)
-        finding = f"struct({_label(rule)} AS broken, string({rule.column}) AS bad_value)"
-        findings.append(F.when(fault, F.expr(finding)))
-        any_fault |= fault
+    """Offending rows counted by rule, area, year and value.
+
+    Each table is scanned once, and all rules share one shuffle. A repeated value is reported under
+    the first year that holds it.
+    """
+    by_table: dict[str, dict[int, Rule]] = {}
+    for number, rule in enumerate(rules):
+        by_table.setdefault(rule.table, {})[number] = rule
+    about_keys = F.col("rule_no").isin([n for n, rule in enumerate(rules) if rule.kind == UNIQUE])
     return (
-        rows.where(any_fault)
-        .select("area_id", "period_year", F.inline(F.array(*findings)))
-        .where("broken IS NOT NULL")
-        .selectExpr("*", "1L AS failing_rows")
+        stack(_suspects(tables[name], numbered) for name, numbered in by_table.items())
+        .groupBy("rule_no", "area_id", "cell", F.when(~about_keys, F.col("period_year")))
+        .agg(F.expr("min(period_year) AS period_year"), F.expr("count(*) AS failing_rows"))
+        .where(~about_keys | F.expr("failing_rows > 1"))
+        .select("rule_no", "area_id", "period_year", "cell", "failing_rows")
     )
 
 
-def _repeated_keys(rows: DataFrame, rule: Rule) -> DataFrame:
+def _suspects(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    """One row per rule and cell that breaks it or, for uniqueness, might."""
+    year = "period_year" if "period_year" in rows.columns else "year(period_date) AS period_year"
+    cells = ", ".join(
+        f"IF({rule.suspects}, struct({number} AS rule_no, string({rule.column}) AS cell), NULL)"
+        for number, rule in rules.items()
+    )
     return (
-        rows.where(f"{rule.column} IS NOT NULL")
-        .groupBy("area_id", F.expr(f"{rule.column} AS checked_value"))
-        .agg(F.expr("min(period_year) AS period_year"), F.expr("count(*) AS failing_rows"))
-        .where("failing_rows > 1")
-        .selectExpr(
-            "area_id",
-            "period_year",
-            f"{_label(rule)} AS broken",
-            "string(NULL) AS bad_value",
-            "failing_rows",
-        )
+        rows.where(" OR ".join(rule.suspects for rule in rules.values()))
+        .selectExpr("area_id", year, f"inline(array({cells}))")
+        .where("rule_no IS NOT NULL")
     )
 
 
-def _with_year(rows: DataFrame) -> DataFrame:
-    if "period_year" in rows.columns:
-        return rows
-    return rows.selectExpr("*", "year(period_date) AS period_year")
-
-
-def _label(rule: Rule) -> str:
-    parts = zip(RULE_KEY, (rule.table, rule.column, rule.kind), strict=True)
-    return "struct(" + ", ".join(f"'{text}' AS {name}" for name, text in parts) + ")"
+def _named(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    names = ", ".join(f"array('{rule.table}', '{rule.column}', '{rule.kind}')" for rule in rules)
+    return counts.selectExpr(
+        "*",
+        f"array({names})[rule_no] AS names",
+        *(f"names[{place}] AS {name}" for place, name in enumerate(RULE_KEY)),
+    )

@@ -49,26 +49,35 @@ def spikes(indicators: DataFrame, factor: float | Decimal = 5) -> DataFrame:
 
 
 def series_gaps(indicators: DataFrame) -> DataFrame:
-    """Each run of absent periods between two present ones."""
-    series = (*SERIES_KEY, "frequency")
-    in_order = Window.partitionBy(*series).orderBy("period_start")
+    """Each run of absent periods between two present ones.
+
+    Periods are numbered, and 64 of them share the bits of one integer until they are in order. That
+    removes repeats and shrinks both shuffles up to 64 times.
+    """
+    series = (*SERIES_KEY, "frequency", "months")
+    in_order = Window.partitionBy(*series).orderBy("block")
+    present = "filter(sequence(block * 64, block * 64 + 63), n -> getbit(bits, int(n % 64)) = 1)"
+    neighbours = """transform(periods, (period, place) ->
+        struct(coalesce(get(periods, place - 1), carried) AS before, period AS after))"""
+
+    def first_day(period: str) -> str:
+        return f"add_months(make_date(0, 1, 1), int(({period}) * months))"
+
     return (
         indicators.where(F.col("frequency").isin(*FREQUENCIES))
-        .selectExpr(*series, f"{_PERIOD_START} AS period_start")
-        .distinct()
-        .withColumn("previous", F.lag("period_start").over(in_order))
-        .withColumns(
-            {
-                "step": F.expr(_PERIOD_MONTHS),
-                "months_apart": month_index("period_start") - month_index("previous"),
-            }
-        )
-        .where("months_apart > step")
+        .withColumns({"months": F.expr(_PERIOD_MONTHS), "month": month_index("period_date")})
+        .groupBy(*series, F.expr("month DIV months DIV 64 AS block"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(month DIV months % 64))) AS bits"))
+        .selectExpr("*", f"{present} AS periods")
+        .withColumn("carried", F.lag(F.array_max("periods")).over(in_order))
+        .selectExpr(*series, f"inline({neighbours})")
+        .where("after > before + 1")
         .selectExpr(
-            *series,
-            "add_months(previous, step) AS gap_start",
-            "add_months(period_start, -step) AS gap_end",
-            "int(months_apart DIV step) - 1 AS missing_periods",
+            *SERIES_KEY,
+            "frequency",
+            f"{first_day('before + 1')} AS gap_start",
+            f"{first_day('after - 1')} AS gap_end",
+            "int(after - before - 1) AS missing_periods",
         )
     )
 

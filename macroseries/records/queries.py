@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +15,8 @@ from macroseries.plans.tables import Tables
 from macroseries.records import revisions, validation
 from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS, REMITTANCE_FEED, RecordFeed
 from macroseries.schemas import RAW_INDICATORS, VALUE, empty_frame
-from macroseries.session import run_together
 from macroseries.sources.catalog import describe_records
 from macroseries.sources.tables import read_table
-from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
 
 AS_OF_DAYS = tuple(date(2026, month, 1) for month in (3, 4, 5, 6))
@@ -110,14 +107,10 @@ def series_as_of(
 
 def dashboard_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard figures that merging the delivered records would change."""
-
-    def merged(feed: RecordFeed) -> DataFrame:
-        stored, records = _stored_and_delivered(spark, data_dir, feed)
-        return write_through(revisions.merged_table(stored, records, feed, LOAD_TIME))
-
-    after = Tables(*run_together(spark, *(partial(merged, feed) for feed in RECORD_FEEDS)))
-    before = Tables.read(spark, data_dir)
-    return revisions.dashboard_changes(before.economic_dashboard, after.economic_dashboard)
+    tables = Tables.read(spark, data_dir)
+    delivered = (read_table(spark, data_dir, feed.name) for feed in RECORD_FEEDS)
+    revised = revisions.revised_dashboard(tables, *delivered, LOAD_TIME)
+    return revisions.dashboard_changes(tables.economic_dashboard, revised)
 
 
 def _validate(spark: SparkSession, data_dir: str, feed: RecordFeed) -> DataFrame:

@@ -10,11 +10,21 @@ from macroseries.functions.cases import first_case
 from macroseries.functions.periods import utc_day
 from macroseries.operators.upsert import INDICATORS, Batch, upsert
 from macroseries.operators.windows import number_runs, with_range_number
+from macroseries.plans import marts
 from macroseries.plans.marts import AREA_YEAR, ECONOMIC_DASHBOARD
 from macroseries.plans.series import SERIES_KEY
-from macroseries.records.validation import RecordFeed, accepted_indicators
+from macroseries.plans.staging import stage_indicators, stage_remittances
+from macroseries.plans.tables import Tables
+from macroseries.records.validation import (
+    INDICATOR_FEED,
+    REMITTANCE_FEED,
+    RecordFeed,
+    accepted_indicators,
+)
 from macroseries.schemas import ANY_FIGURE
 from macroseries.sources.items import accepted
+from macroseries.vocabulary import GDP, PRICE_INDEX
+from macroseries.warehouse.scratch import write_through
 
 _KEY = INDICATORS.key
 
@@ -33,8 +43,9 @@ def preview_upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
         "withdrawn": "new_value IS NULL",
         "revised": "value != new_value",
     }
+    figures = stored.selectExpr(*_KEY, "value", "true AS is_stored")
     return (
-        winners.join(stored.selectExpr(*_KEY, "value", "true AS is_stored"), list(_KEY), "left")
+        winners.join(figures.hint("merge"), list(_KEY), "left")
         .withColumn("outcome", first_case(outcomes))
         .groupBy(*SERIES_KEY)
         .agg(
@@ -53,14 +64,10 @@ def revision_history(stored: DataFrame, records: DataFrame) -> DataFrame:
     """
     spark = records.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    revisions = (
-        accepted_indicators(with_range_number(records, "seq", "seq_range", ranges))
-        .select(*_KEY, "seq_range", "seq", "value")
-        .distinct()
-    )
-    starts = stored.select(*_KEY, "value").join(
-        revisions.groupBy(*_KEY).agg(F.expr("min(seq_range) AS seq_range")), list(_KEY)
-    )
+    numbered = accepted_indicators(with_range_number(records, "seq", "seq_range", ranges))
+    revisions = write_through(numbered.select(*_KEY, "seq_range", "seq", "value").distinct())
+    first_ranges = revisions.groupBy(*_KEY).agg(F.expr("min(seq_range) AS seq_range"))
+    starts = stored.select(*_KEY, "value").join(first_ranges.hint("merge"), list(_KEY))
     sequence = revisions.unionByName(starts, allowMissingColumns=True)
     return number_runs(sequence, _KEY, chunk="seq_range", order="seq", value="value").selectExpr(
         *_KEY, "int(run_no) AS version_no", "value", "run_start AS from_seq", "next_start AS to_seq"
@@ -81,10 +88,9 @@ def series_as_of(stored: DataFrame, records: DataFrame, cutoffs: Sequence[date])
         ),
         allowMissingColumns=True,
     )
+    # A stored row has no seq, and null sorts first, so any known record outranks it.
     known_values = (
-        f"""IF(bool_or(known_on < {day} AND seq IS NOT NULL),
-               max_by(value, IF(known_on < {day}, seq, NULL)),
-               max(IF(known_on < {day} AND seq IS NULL, value, NULL))) AS value_{n}"""
+        f"max(IF(known_on < {day}, struct(seq, value), NULL)).value AS value_{n}"
         for n, day in enumerate(days)
     )
     summaries = ", ".join(
@@ -113,6 +119,27 @@ def merged_table(
     return upsert(stored, batch, loaded_at).select(*stored.columns)
 
 
+def revised_dashboard(
+    tables: Tables, indicator_records: DataFrame, remittance_records: DataFrame, loaded_at: datetime
+) -> DataFrame:
+    """The dashboard as it would be after merging both feeds. Nothing is written.
+
+    Its GDP and its prices each come from one publisher, so each merges only that publisher's rows.
+    """
+
+    def revised(source: str) -> DataFrame:
+        own = F.col("source") == source
+        stored, records = tables.raw_indicators.where(own), indicator_records.where(own)
+        return stage_indicators(merged_table(stored, records, INDICATOR_FEED, loaded_at))
+
+    sent = merged_table(tables.raw_remittances, remittance_records, REMITTANCE_FEED, loaded_at)
+    return marts.economic_dashboard(
+        marts.gdp_trend(revised(GDP.source)),
+        marts.cpi_trend(revised(PRICE_INDEX.source)),
+        marts.remittance_trend(stage_remittances(sent)),
+    )
+
+
 def dashboard_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The figures that differ between two builds of the dashboard, one row each."""
     metrics = [name for name in ECONOMIC_DASHBOARD if name not in AREA_YEAR]

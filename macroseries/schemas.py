@@ -1,6 +1,7 @@
 """Declared schemas of the input and stored tables. No job infers a schema."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -127,6 +128,11 @@ def pad(frame: DataFrame, schema: Schema) -> DataFrame:
     return frame.selectExpr("*", *_nulls(absent))
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame without rows, which the optimizer can fold out of joins and unions."""
     return spark.sql(f"SELECT {', '.join(_nulls(schema))} WHERE false")

@@ -12,7 +12,7 @@ from macroseries.operators.layout import AreaSet
 from macroseries.plans.series import select_series
 from macroseries.records.validation import accepted_indicators
 from macroseries.schemas import VALUE
-from macroseries.streaming.runner import run_stream
+from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.vocabulary import INFLATION, INFLATION_TARGET
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import Table
@@ -70,8 +70,8 @@ def follow_inflation(
     readings = warehouse.table("inflation_readings", _READINGS, tuple(_READING_KEY))
     alerts = inflation_alerts(warehouse)
 
-    def take_in(arrivals: DataFrame, _number: int) -> None:
-        newest = latest_per_key(arrivals, _READING_KEY, ["seq"]).alias("new")
+    def take_in(batch: MicroBatch) -> None:
+        newest = latest_per_key(batch.rows, _READING_KEY, ["seq"]).alias("new")
         standing = newest.join(readings.read().alias("old"), _READING_KEY, "left").selectExpr(
             *_READING_KEY,
             "greatest(old.seq, new.seq) AS seq",

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from macroseries.jobs.merge import merge_as_patch
-from macroseries.jobs.records import next_piece, quarantine, validate
+from macroseries.jobs.merge import merge
+from macroseries.jobs.records import continue_feed
 from macroseries.operators.layout import AreaSet, spread
 from macroseries.operators.upsert import INDICATORS, Batch, LoadTime
 from macroseries.plans.marts import cpi_trend
@@ -13,24 +13,18 @@ from macroseries.plans.staging import stage_indicators
 from macroseries.records.validation import INDICATOR_FEED
 from macroseries.session import run_together
 from macroseries.sources import cubes, items
-from macroseries.streaming.runner import run_stream
+from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
 
 
 def follow_records(
-    warehouse: Warehouse, records: DataFrame, loaded_at: LoadTime, every: str | None = None
+    warehouse: Warehouse, records: DataFrame, loaded_at: LoadTime = None, every: str | None = None
 ) -> None:
     """Merge a stream of indicator records, with the result of merging them all at once."""
 
-    def take_in(arrivals: DataFrame, _number: int) -> None:
-        checked = validate(INDICATOR_FEED, arrivals)
-        batch = next_piece(INDICATOR_FEED, checked)
-        run_together(
-            warehouse.spark,
-            lambda: merge_as_patch(warehouse, batch, AreaSet.of(batch.records), loaded_at),
-            partial(quarantine, warehouse, INDICATOR_FEED, checked),
-        )
+    def take_in(batch: MicroBatch) -> None:
+        continue_feed(warehouse, INDICATOR_FEED, batch.rows, loaded_at, batch.folder)
 
     run_stream(records, warehouse.checkpoint("indicator_records"), take_in, every)
 
@@ -39,7 +33,7 @@ def follow_cubes(
     warehouse: Warehouse,
     files: DataFrame,
     catalog: DataFrame,
-    loaded_at: LoadTime,
+    loaded_at: LoadTime = None,
     every: str | None = None,
 ) -> None:
     """Merge a stream of cubes and rebuild the price mart of the areas that they touch.
@@ -53,16 +47,15 @@ def follow_cubes(
         mart.replace(cpi_trend(stage_indicators(stored.read())))
 
     def merge_and_refresh(records: DataFrame) -> None:
-        areas = AreaSet.of(records)
-        batch = Batch(INDICATORS, records, items.FILE_ORDER, feed="stat_cubes")
-        merge_as_patch(warehouse, batch, areas, loaded_at)
+        merge(warehouse, Batch(INDICATORS, records, items.FILE_ORDER, "stat_cubes"), loaded_at)
         if mart.exists():
+            areas = AreaSet.of(records)
             mart.patch(cpi_trend(stage_indicators(areas.restrict(stored.read()))), clear=areas.ids)
         else:
             build_whole_mart()
 
-    def take_in(arrivals: DataFrame, _number: int) -> None:
-        checked = write_through(cubes.check_series(spread(arrivals), catalog))
+    def take_in(batch: MicroBatch) -> None:
+        checked = write_through(cubes.check_series(spread(batch.rows), catalog), batch.folder)
         run_together(
             warehouse.spark,
             partial(merge_and_refresh, items.indicator_records(checked)),

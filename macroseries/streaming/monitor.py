@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.periods import utc_day
 from macroseries.records.validation import RecordFeed
-from macroseries.streaming.runner import run_stream
+from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import Table
 
@@ -32,8 +32,8 @@ def follow_load_counts(
     """
     sightings = warehouse.table("record_sightings", _SIGHTINGS, ("micro_batch",))
 
-    def take_in(arrivals: DataFrame, number: int) -> None:
-        logged = sightings.patch(arrivals.withColumn("micro_batch", F.lit(number)))
+    def take_in(batch: MicroBatch) -> None:
+        logged = sightings.patch(batch.rows.withColumn("micro_batch", F.lit(batch.number)))
         first_day, last_day = logged.agg(F.min("landed_day"), F.max("landed_day")).first()
         load_counts(warehouse).patch(
             sightings.read()

@@ -15,7 +15,7 @@ from macroseries.operators.upsert import REMITTANCES, Batch, LoadTime, changed_r
 from macroseries.schemas import ddl
 from macroseries.session import run_together
 from macroseries.sources import items, pages, sheets
-from macroseries.streaming.runner import run_stream
+from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.vocabulary import ALL_DESTINATIONS, START_YEAR, WORLD_BANK
 from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
@@ -29,18 +29,18 @@ def follow_remittance_files(
     warehouse: Warehouse,
     page_files: DataFrame,
     sheet_files: DataFrame,
-    loaded_at: LoadTime,
+    loaded_at: LoadTime = None,
     start_year: int = START_YEAR,
     every: str | None = None,
 ) -> None:
     """Merge streams of pages and sheets, with the result of merging all files at once."""
 
-    def take_in(arrivals: DataFrame, _number: int) -> None:
-        files = spread(arrivals)
+    def take_in(batch: MicroBatch) -> None:
+        files, keep = spread(batch.rows), partial(write_through, inside=batch.folder)
         points, rows = run_together(
             warehouse.spark,
-            lambda: write_through(pages.check_remittance_points(files, start_year)),
-            lambda: write_through(sheets.check_rows(files.where("is_sheet"), start_year)),
+            lambda: keep(pages.check_remittance_points(files, start_year)),
+            lambda: keep(sheets.check_rows(files.where("is_sheet"), start_year)),
         )
         areas = AreaSet.of(points.select("area_id").union(rows.select("area_id")))
         measures = _remember(warehouse, pages.latest_measures(points, start_year), areas)

@@ -1,23 +1,39 @@
 """Running a stream whose micro-batches are written to the warehouse."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from macroseries.warehouse.scratch import working_folder
+
+
+class MicroBatch(NamedTuple):
+    """Input that no earlier micro-batch had, with a working folder for the time of its turn."""
+
+    rows: DataFrame
+    number: int
+    folder: str
+
 
 def run_stream(
     stream: DataFrame,
     checkpoint: str,
-    take_in: Callable[[DataFrame, int], None],
+    take_in: Callable[[MicroBatch], object],
     every: str | None = None,
 ) -> None:
-    """Pass each micro-batch of unseen input, with its number, to ``take_in``.
+    """Pass each micro-batch to ``take_in``, which must be safe to repeat.
 
     Returns when all input that has landed is taken in. With ``every``, such as ``"10 minutes"``,
     it keeps looking for more until it is stopped.
     """
+
+    def handle(rows: DataFrame, number: int) -> None:
+        with working_folder(stream.sparkSession) as folder:
+            take_in(MicroBatch(rows, number, folder))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -1,5 +1,9 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +28,13 @@ class FileSystem:
     def touch(self, path: str) -> None:
         """Create an empty file. It is an error if the file exists."""
         self._system.create(self._path(path), False).close()
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name inside ``parent``, and remove that folder afterwards."""
+        folder = f"{parent}/run-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -2,22 +2,31 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroseries.warehouse.filesystem import FileSystem
+
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that no run has used, which every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A path that no run has used. It outlives the call, so that a result can be read from it."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def working_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder for the intermediate tables of one job, removed when the job ends."""
+    shared = _shared_folder(spark)
+    return FileSystem(spark, shared).temporary_folder(shared)
 
 
-def write_through(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch folder and read them back.
+def write_through(rows: DataFrame, inside: str | None = None) -> DataFrame:
+    """Write rows to a new scratch folder, ``inside`` a working folder if given, and read them back.
 
     Several steps can then share one computation, and losing an executor loses none of it.
     """
     spark = rows.sparkSession
-    folder = new_scratch_folder(spark, "step")
+    folder = f"{inside or _shared_folder(spark)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -26,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="macroseries-"))

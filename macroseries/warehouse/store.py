@@ -56,9 +56,9 @@ class Warehouse:
         schema = {**schemas.INPUT_TABLES[feed], "reject_reason": "string"}
         return self.table(f"quarantine/{feed}", schema, ("seq",))
 
-    def checkpoint(self, stream: str) -> str:
-        """Where a stream records which input it has taken in."""
-        return f"{self.root}/checkpoints/{stream}"
+    def checkpoint(self, job: str) -> str:
+        """Where a stream or a named load records how far it has come."""
+        return f"{self.root}/checkpoints/{job}"
 
     def read_raw(self) -> list[DataFrame]:
         """Both raw tables as of now, indicators first."""

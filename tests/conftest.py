@@ -19,9 +19,11 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[4]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # The tests plan much and compute little, so the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -51,3 +53,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """A warehouse without any table."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def seeded(spark: SparkSession, tmp_path: Path, awkward_dir: str) -> Warehouse:
+    """A warehouse that starts from the awkward raw tables."""
+    return Warehouse(spark, str(tmp_path / "seeded"), seed_dir=awkward_dir)
+
+
+@pytest.fixture
+def always_patch(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every batch as small. Next to tables as tiny as the tests', none would be."""
+    monkeypatch.setattr("macroseries.jobs.merge.MAX_PATCH_SHARE", 1e9)

@@ -152,7 +152,7 @@ def cube_body(
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order with nulls last."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _collected(result)
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return sorted(zip(*values), key=lambda row: [(cell is None, cell) for cell in row])
 
@@ -176,16 +176,21 @@ def run_sql(data_dir: str, text: str) -> pa.Table:
         return database.sql(text).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     """The result has the columns and rows of the named SQL statement. Only doubles may differ."""
     expected = run_sql(data_dir, crosscheck.statement(name))
-    assert result.columns == expected.column_names
-    actual_rows, expected_rows = rows_of(result), rows_of(expected)
+    actual = _collected(result)
+    assert actual.column_names == expected.column_names
+    actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
     assert len(actual_rows) == len(expected_rows)
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10)

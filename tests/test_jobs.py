@@ -1,12 +1,14 @@
 """The batch jobs: what they write, and how they behave when repeated or interrupted."""
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from macroseries.jobs import export, ingest, records, results
+from macroseries.jobs.ingest import LoadOptions
 from macroseries.jobs.queries import LOAD_TIME
 from macroseries.jobs.transform import transform
 from macroseries.operators.upsert import INDICATORS, REMITTANCES
@@ -17,17 +19,12 @@ from macroseries.reports.views import Years
 from macroseries.schemas import INDICATOR_RECORDS, RAW_INDICATORS
 from macroseries.sources.landing import LandedFiles
 from macroseries.sources.tables import read_table
-from macroseries.vocabulary import BSP, GDP
+from macroseries.vocabulary import BSP, GDP, WORLD_BANK
 from macroseries.warehouse.filesystem import FileSystem
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
 from tests.support import assert_matches_sql, frame, indicator, record, rows_of, texts_of
 
 
-@pytest.fixture
-def seeded(spark, tmp_path, awkward_dir):
-    return Warehouse(spark, str(tmp_path / "seeded"), seed_dir=awkward_dir)
-
-
 @pytest.fixture
 def files(spark, awkward_dir):
     return LandedFiles.from_tables(spark, awkward_dir)
@@ -41,23 +38,32 @@ def assert_ids_kept_and_unique(warehouse, data_dir):
         assert len({row[0] for row in after}) == len({row[1:] for row in after}) == len(after)
 
 
-@pytest.mark.parametrize("stopped_at", [*RAW_TABLES, "quarantine"])
+@pytest.mark.parametrize(
+    ("stopped_at", "name"),
+    [
+        ("raw_indicators/", None),
+        ("quarantine/", None),
+        ("raw_remittances/", "daily"),
+        ("pages/", "daily"),
+        ("quarantine.done", "daily"),
+    ],
+)
 def test_a_load_can_be_run_again_wherever_it_stopped(
-    seeded, files, awkward_dir, monkeypatch, stopped_at
+    seeded, files, awkward_dir, monkeypatch, stopped_at, name
 ):
-    commit = FileSystem.touch
+    commit, options = FileSystem.touch, LoadOptions(LOAD_TIME, name=name)
 
     def fail_one_commit(self, path):
-        if f"/{stopped_at}/" in path:
+        if f"/{stopped_at}" in path:
             raise OSError("the machine went away")
         commit(self, path)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="went away"):
         patched.setattr(FileSystem, "touch", fail_one_commit)
-        ingest.load(seeded, files, LOAD_TIME)
+        ingest.load(seeded, files, options)
     ids_at_stop = [set(rows_of(table, "id", "area_id")) for table in seeded.read_raw()]
 
-    ingest.load(seeded, files, LOAD_TIME)
+    ingest.load(seeded, files, options)
     assert_matches_sql(results.stored_figures(seeded), awkward_dir, "resume_interrupted_ingest")
     assert_ids_kept_and_unique(seeded, awkward_dir)
     for earlier, table in zip(ids_at_stop, seeded.read_raw()):
@@ -66,34 +72,50 @@ def test_a_load_can_be_run_again_wherever_it_stopped(
     assert len(set(quarantined)) == len(quarantined) > 0
 
 
-def test_a_load_of_one_source_leaves_the_other_table_and_the_marts_alone(seeded, files):
-    reports = ingest.ingest(seeded, files, LOAD_TIME, sources=[BSP], skip_marts=True)
+def test_a_named_load_skips_the_tables_that_it_has_finished(seeded, files):
+    first = LoadOptions(sources=[WORLD_BANK], name="daily", tables=["raw_indicators"])
+    assert list(ingest.load(seeded, files, first)) == ["raw_indicators"]
+    assert list(ingest.load(seeded, files, replace(first, tables=RAW_TABLES))) == ["raw_remittances"]
+
+
+def test_a_load_of_one_source_leaves_the_other_table_and_the_marts_alone(seeded, files, caplog):
+    with caplog.at_level(logging.INFO, logger="macroseries"):
+        ingest.ingest(seeded, files, LoadOptions(sources=[BSP]), skip_marts=True)
     assert {path.name for path in Path(seeded.root).iterdir()} == {"raw_remittances", "quarantine"}
-    assert [reports[name].total_rows for name in RAW_TABLES] == [
-        table.count() for table in seeded.read_raw()
-    ]
+    for name, table in zip(RAW_TABLES, seeded.read_raw()):
+        assert f"{name} holds {table.count()} rows" in caplog.text
 
 
-def test_an_unknown_source_is_refused(seeded, files):
+def test_an_unknown_source_is_refused():
     with pytest.raises(ValueError, match="IMF"):
-        ingest.ingest(seeded, files, LOAD_TIME, sources=[BSP, "IMF"])
+        LoadOptions(sources=[BSP, "IMF"])
 
 
 def test_a_rebuild_discards_stored_rows_only_when_confirmed(seeded, files, awkward_dir):
     with pytest.raises(ValueError, match="Confirm"):
-        ingest.rebuild(seeded, files, LOAD_TIME)
+        ingest.rebuild(seeded, files, LoadOptions(LOAD_TIME))
     assert not Path(seeded.root).exists()
-    ingest.rebuild(seeded, files, LOAD_TIME, confirm=True)
+    ingest.rebuild(seeded, files, LoadOptions(LOAD_TIME), confirm=True)
     assert_matches_sql(results.stored_figures(seeded), awkward_dir, "rebuild_from_files")
 
 
 def test_a_first_load_without_files_creates_both_tables(spark, warehouse, tmp_path):
-    ingest.rebuild(warehouse, LandedFiles.from_tables(spark, str(tmp_path)), LOAD_TIME)
+    ingest.rebuild(warehouse, LandedFiles.from_tables(spark, str(tmp_path)), LoadOptions())
     for table in map(warehouse.raw, RAW_TABLES):
         written, _ = table.versions.current()
         assert spark.read.parquet(written).dtypes == list(table.schema.items())
 
 
+def test_a_small_batch_writes_only_its_own_rows(spark, sample_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), seed_dir=sample_dir)
+    delivered = frame(spark, INDICATOR_RECORDS, [record(1, GDP, "2030", "7")])
+    records.upsert_records(warehouse, INDICATOR_FEED, delivered)
+    table = warehouse.raw("raw_indicators")
+    rewritten, [patch] = table.versions.current()
+    assert rewritten is None and spark.read.parquet(patch).count() == 1
+    assert table.read().count() == read_table(spark, sample_dir, "raw_indicators").count() + 1
+
+
 def test_a_record_replaces_even_with_null_but_keeps_the_frequency(spark, warehouse):
     def upsert(loaded_at, *delivered):
         batch = frame(spark, INDICATOR_RECORDS, delivered)
@@ -118,6 +140,7 @@ def test_a_record_replaces_even_with_null_but_keeps_the_frequency(spark, warehou
     assert rows_of(rejected, "seq", "period_date", "reject_reason") == [(6, " FY23", "period_date")]
 
 
+@pytest.mark.usefixtures("always_patch")
 def test_top_ups_in_any_order_equal_one_batch(spark, seeded, awkward_dir):
     delivered = {feed: read_table(spark, awkward_dir, feed.name) for feed in RECORD_FEEDS}
     for piece in ("seq % 3 = 2", "seq % 3 = 0", "seq % 3 > 0"):

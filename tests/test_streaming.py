@@ -19,11 +19,6 @@ from tests import support
 from tests.support import assert_matches_sql, land, record, rows_of, run_sql, texts_of
 
 
-@pytest.fixture
-def seeded(spark, tmp_path, awkward_dir):
-    return Warehouse(spark, str(tmp_path / "seeded"), seed_dir=awkward_dir)
-
-
 @pytest.fixture
 def inbox(tmp_path):
     return tmp_path / "inbox"
@@ -64,6 +59,7 @@ def deliver_roughly(awkward_dir, inbox, monkeypatch):
     return deliver
 
 
+@pytest.mark.usefixtures("always_patch")
 def test_indicator_records(spark, seeded, stream, deliver_roughly, awkward_dir):
     def run():
         indicators.follow_records(seeded, stream("indicator_records"), LOAD_TIME)

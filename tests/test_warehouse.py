@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from macroseries.warehouse.scratch import new_scratch_folder
+from macroseries.warehouse.filesystem import FileSystem
+from macroseries.warehouse.scratch import new_scratch_folder, working_folder, write_through
 from macroseries.warehouse.table import MAX_PATCHES
 from tests.support import frame, rows_of
 
@@ -68,6 +69,14 @@ def test_patches_act_like_updates_of_a_dictionary(spark, table):
         assert len(table.versions.current()[1]) < MAX_PATCHES
 
 
+def test_a_working_folder_is_removed_but_nothing_beside_it(spark):
+    kept = write_through(notes(spark, (1, "kept")))
+    with working_folder(spark) as folder:
+        assert rows_of(write_through(kept, folder)) == [(1, "kept")]
+    assert not FileSystem(spark, folder).exists(folder)
+    assert rows_of(kept) == [(1, "kept")]
+
+
 def session_with(checkpoint_dir):
     """A stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
