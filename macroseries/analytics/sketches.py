@@ -12,7 +12,7 @@ _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A rank error of at most a quarter of a percent.
 _QUANTILE_ACCURACY = 400
 
-# 2^14 registers give a standard error of 0.8%.
+# Keeping the 2^14 smallest hashes counts exactly up to that many, then with a 0.8% standard error.
 _SKETCH_BITS = 14
 
 _TRAILING_DAYS = 30
@@ -55,7 +55,8 @@ def series_quantiles(indicators: DataFrame) -> DataFrame:
 def feed_coverage(records: DataFrame) -> DataFrame:
     """Distinct areas and series that the indicator feed touched, per day and trailing 30 days.
 
-    The records are sketched once per day. The trailing counts merge those sketches.
+    The records are sketched once per day. The trailing counts merge those sketches. A theta sketch
+    depends only on the set that it has seen, so neither repeats nor row order move an estimate.
     """
     series = "IF(source IS NULL OR code IS NULL, NULL, xxhash64(area_id, source, code))"
     days = (
@@ -63,8 +64,8 @@ def feed_coverage(records: DataFrame) -> DataFrame:
         .groupBy(utc_day("landed_at").alias("day"))
         .agg(
             F.expr("count(*) AS deliveries"),
-            F.hll_sketch_agg("area_id", _SKETCH_BITS).alias("areas"),
-            F.hll_sketch_agg(F.expr(series), _SKETCH_BITS).alias("series"),
+            F.theta_sketch_agg("area_id", _SKETCH_BITS).alias("areas"),
+            F.theta_sketch_agg(F.expr(series), _SKETCH_BITS).alias("series"),
         )
     )
     return (
@@ -72,10 +73,10 @@ def feed_coverage(records: DataFrame) -> DataFrame:
         .groupBy(F.expr("date_add(day, age) AS landed_day"))
         .agg(
             F.expr("max(IF(age = 0, deliveries, NULL)) AS deliveries"),
-            F.expr("max(IF(age = 0, hll_sketch_estimate(areas), NULL)) AS areas_day"),
-            F.expr("max(IF(age = 0, hll_sketch_estimate(series), NULL)) AS series_day"),
-            F.expr("hll_sketch_estimate(hll_union_agg(areas)) AS areas_30d"),
-            F.expr("hll_sketch_estimate(hll_union_agg(series)) AS series_30d"),
+            F.expr("max(IF(age = 0, theta_sketch_estimate(areas), NULL)) AS areas_day"),
+            F.expr("max(IF(age = 0, theta_sketch_estimate(series), NULL)) AS series_day"),
+            F.expr("theta_sketch_estimate(theta_union_agg(areas)) AS areas_30d"),
+            F.expr("theta_sketch_estimate(theta_union_agg(series)) AS series_30d"),
         )
         .where("deliveries IS NOT NULL")
     )

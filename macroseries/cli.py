@@ -3,7 +3,6 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,8 @@ from macroseries.quality.freshness import warehouse_status
 from macroseries.records.validation import RECORD_FEEDS
 from macroseries.reports.adhoc import run_select
 from macroseries.reports.views import REPORT_YEARS, Years
-from macroseries.schemas import REMITTANCE_SHEETS
 from macroseries.session import build_session
-from macroseries.sources.landing import LandedFiles, read_landed_folder
+from macroseries.sources.landing import LandedFiles
 from macroseries.sources.tables import read_optional_table, read_table, stream_table
 from macroseries.streaming import alerts, indicators, monitor, remittances
 from macroseries.vocabulary import PUBLISHERS, START_YEAR
@@ -38,8 +36,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     files = LandedFiles.from_tables(spark, options.input)
     if options.landing:
         files = LandedFiles.from_folder(spark, options.landing, files.catalog)
-    if options.sheets:
-        files = replace(files, sheets=read_landed_folder(spark, options.sheets, REMITTANCE_SHEETS))
+    files = files.with_sheets_from(options.sheets)
     load = ingest.LoadOptions(
         options.loaded_at,
         sources=options.source or PUBLISHERS,
@@ -170,7 +167,8 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--day", type=date.fromisoformat, required=True, help="UTC day of arrival")
 
     following = command("follow", _follow, stored, fed, stamped)
-    following.add_argument("stream", choices=["records", "cubes", "remittances", "counts", "alerts"])
+    streams = ["records", "cubes", "remittances", "counts", "alerts"]
+    following.add_argument("stream", choices=streams)
     following.add_argument("--every", help="keep running at this interval, like '10 minutes'")
     following.add_argument("--files-per-batch", type=int)
 
@@ -184,7 +182,9 @@ def _parser() -> ArgumentParser:
 
     asking = command("sql", _sql, stored, shown)
     asking.add_argument("statement")
-    asking.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    asking.add_argument(
+        "--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
 
     command("query", _query, fed, shown).add_argument("name", choices=all_queries(), metavar="name")
     return parser

@@ -5,8 +5,7 @@ Files are parsed once, into a written table that both the quarantine and the mer
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -79,18 +78,21 @@ def load(warehouse: Warehouse, files: LandedFiles, options: LoadOptions) -> Load
     Each table is committed on its own, and merging the same files again changes nothing. After an
     interruption, run the load again.
     """
-    spark = warehouse.spark
-    named = options.name and nullcontext(warehouse.checkpoint(f"loads/{options.name}"))
-    with named or working_folder(spark) as folder:
-        return _load(warehouse, files, options, Journal(spark, folder))
+    if options.name:
+        return _load(warehouse, files, options, warehouse.checkpoint(f"loads/{options.name}"))
+    with working_folder(warehouse.spark) as folder:
+        return _load(warehouse, files, options, folder)
 
 
 def rebuild(
     warehouse: Warehouse, files: LandedFiles, options: LoadOptions, confirm: bool = False
 ) -> LoadCounts:
-    """Create the raw tables from the files alone. Existing ones go only if you ``confirm``."""
+    """Create the raw tables from the files alone. Existing ones go only if you ``confirm``.
+
+    A rebuild always starts over, so it keeps no journal.
+    """
     reset(warehouse, confirm)
-    return load(warehouse, files, options)
+    return load(warehouse, files, replace(options, name=None))
 
 
 def reset(warehouse: Warehouse, confirm: bool = False) -> None:
@@ -103,8 +105,9 @@ def reset(warehouse: Warehouse, confirm: bool = False) -> None:
 
 
 def _load(
-    warehouse: Warehouse, files: LandedFiles, options: LoadOptions, journal: Journal
+    warehouse: Warehouse, files: LandedFiles, options: LoadOptions, journal_folder: str
 ) -> LoadCounts:
+    journal = Journal(warehouse.spark, journal_folder)
     readers = (read for source, read in _READERS.items() if source in options.sources)
     deliveries = run_together(
         warehouse.spark, *(partial(read, files, options.start_year, journal) for read in readers)

@@ -1,17 +1,18 @@
 """Writing a batch into a raw table."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, Observation
 from pyspark.sql import functions as F
 
-from macroseries.operators.layout import AreaSet, estimated_bytes
+from macroseries.operators.layout import AreaSet
 from macroseries.operators.upsert import Batch, LoadTime, changed_rows, upsert
 from macroseries.vocabulary import PUBLISHERS
 from macroseries.warehouse.store import Warehouse
+from macroseries.warehouse.table import is_small_change
 
-# Up to this share of the table's size, a batch is cheaper to write and to read as a patch.
-MAX_PATCH_SHARE = 0.1
+log = logging.getLogger(__name__)
 
 
 class MergeCounts(NamedTuple):
@@ -23,20 +24,25 @@ class MergeCounts(NamedTuple):
 
 
 def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str, MergeCounts]:
-    """Commit the batch to its table, creating the table if need be. Returns counts by publisher.
+    """Commit the batch to its table, and return counts by publisher, taken during the write.
 
     A small batch is written as a patch, and only the stored rows of its areas are shuffled. A
-    large one rewrites the table in one pass. The counts are taken during the write.
+    large one rewrites the table in one pass. An empty one only creates a table that is absent.
     """
     table = warehouse.raw(batch.rule.table)
+    if table.exists() and batch.records.isEmpty():
+        return dict.fromkeys(PUBLISHERS, MergeCounts())
+
     stored, counts = table.read(), Observation()
-    if estimated_bytes(batch.records) < MAX_PATCH_SHARE * estimated_bytes(stored):
+    if is_small_change(batch.records, stored):
         candidates = AreaSet.of(batch.records).restrict(stored)
         write, rows = table.patch, changed_rows(stored, batch, loaded_at, candidates)
     else:
         write, rows = table.replace, upsert(stored, batch, loaded_at)
     write(rows.observe(counts, *map(_tally, PUBLISHERS)))
-    return {source: MergeCounts(*tally) for source, tally in counts.get.items()}
+    by_source = {source: MergeCounts(*tally) for source, tally in counts.get.items()}
+    log.info("Merged into %s: %s", batch.rule.table, by_source)
+    return by_source
 
 
 def _tally(source: str) -> Column:

@@ -4,9 +4,7 @@ Every run gets a new warehouse in the shared working folder, seeded with the fol
 and returns what it wrote there. The input tables are never changed.
 """
 
-from collections.abc import Collection
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,49 +17,68 @@ from macroseries.operators.upsert import INDICATORS, REMITTANCES
 from macroseries.plans.tables import Tables
 from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS, REMITTANCE_FEED, RecordFeed
 from macroseries.reports.views import REPORT_YEARS, Years
+from macroseries.schemas import stack
 from macroseries.sources.landing import LandedFiles
 from macroseries.sources.tables import read_table
-from macroseries.vocabulary import BSP, PSA, WORLD_BANK
+from macroseries.vocabulary import BSP, PSA, START_YEAR, WORLD_BANK
 from macroseries.warehouse.scratch import new_scratch_folder
 from macroseries.warehouse.store import Warehouse
 
 # One-off runs stamp their rows with a fixed time, so that they can be repeated exactly.
 LOAD_TIME = datetime(2026, 6, 1, 8, tzinfo=UTC)
+EVERYTHING = LoadOptions(LOAD_TIME)
 
 
-def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_sources(
+    spark: SparkSession, data_dir: str, options: LoadOptions = EVERYTHING
+) -> DataFrame:
     """The whole daily run, from landed files to checked marts. Returns the dashboard."""
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
-    ingest.ingest(warehouse, LandedFiles.from_tables(spark, data_dir), LoadOptions(LOAD_TIME))
+    ingest.ingest(warehouse, LandedFiles.from_tables(spark, data_dir), options)
     return warehouse.mart(DASHBOARD).read()
 
 
 def ingest_load_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files without building marts. Returns what was loaded per table and source."""
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
-    files = LandedFiles.from_tables(spark, data_dir)
-    return results.load_summary(warehouse, ingest.load(warehouse, files, LoadOptions(LOAD_TIME)))
+    counts = ingest.load(warehouse, LandedFiles.from_tables(spark, data_dir), EVERYTHING)
+    return results.load_summary(warehouse, counts)
 
 
 def ingest_stat_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the statistics office's cubes. Returns the indicator table."""
-    return results.stored_rows(_load(spark, data_dir, [PSA]), INDICATORS)
+    warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
+    ingest.load(warehouse, LandedFiles.from_tables(spark, data_dir), LoadOptions(LOAD_TIME, [PSA]))
+    return results.stored_rows(warehouse, INDICATORS)
 
 
-def ingest_indicator_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_indicator_pages(
+    spark: SparkSession, data_dir: str, start_year: int = START_YEAR
+) -> DataFrame:
     """Load only the annual publisher's pages. Returns the figures of both raw tables."""
-    return results.stored_figures(_load(spark, data_dir, [WORLD_BANK]))
+    warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
+    options = LoadOptions(LOAD_TIME, [WORLD_BANK], start_year=start_year)
+    ingest.load(warehouse, LandedFiles.from_tables(spark, data_dir), options)
+    return results.stored_figures(warehouse)
 
 
-def ingest_remittance_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the central bank's sheets. Returns the remittance table."""
-    return results.stored_rows(_load(spark, data_dir, [BSP]), REMITTANCES)
+def ingest_remittance_sheets(
+    spark: SparkSession, data_dir: str, sheet_folder: str | None = None
+) -> DataFrame:
+    """Load only the central bank's sheets, from their table or from a tree of files.
+
+    Returns the remittance table.
+    """
+    warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
+    files = LandedFiles.from_tables(spark, data_dir).with_sheets_from(sheet_folder)
+    ingest.load(warehouse, files, LoadOptions(LOAD_TIME, [BSP]))
+    return results.stored_rows(warehouse, REMITTANCES)
 
 
 def rebuild_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create both raw tables from the landed files alone. Returns their figures."""
     warehouse = Warehouse.scratch(spark)
-    ingest.rebuild(warehouse, LandedFiles.from_tables(spark, data_dir), LoadOptions(LOAD_TIME))
+    ingest.rebuild(warehouse, LandedFiles.from_tables(spark, data_dir), EVERYTHING)
     return results.stored_figures(warehouse)
 
 
@@ -101,7 +118,7 @@ def refresh_changed_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
     feeds = {feed: read_table(spark, data_dir, feed.name) for feed in RECORD_FEEDS}
     day = utc_day("landed_at")
-    arrivals = reduce(DataFrame.union, (rows.select("landed_at") for rows in feeds.values()))
+    arrivals = stack(rows.select("landed_at") for rows in feeds.values())
     newest = F.lit(arrivals.agg(F.max(day)).first()[0])
 
     earlier = {feed: rows.where(day < newest) for feed, rows in feeds.items()}
@@ -119,13 +136,6 @@ def export_csv(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS)
     return export.read_export(spark, target, DASHBOARD, years)
 
 
-def _load(spark: SparkSession, data_dir: str, sources: Collection[str]) -> Warehouse:
-    warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
-    files = LandedFiles.from_tables(spark, data_dir)
-    ingest.load(warehouse, files, LoadOptions(LOAD_TIME, sources))
-    return warehouse
-
-
 def _upsert(spark: SparkSession, data_dir: str, feed: RecordFeed) -> DataFrame:
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
     records.upsert_records(warehouse, feed, read_table(spark, data_dir, feed.name), LOAD_TIME)

@@ -1,4 +1,8 @@
-"""Loading delivered records: as one batch, or as a daily top-up of the areas that they touch."""
+"""Loading delivered records: as one batch, or as a daily top-up of the areas that they touch.
+
+The merge and the quarantine each check the records for themselves. A check costs less than
+writing its outcome and reading it back.
+"""
 
 import logging
 from collections.abc import Mapping
@@ -11,56 +15,52 @@ from macroseries.jobs.transform import DASHBOARD, build_marts, refresh_marts
 from macroseries.operators.layout import AreaSet
 from macroseries.operators.upsert import Batch, LoadTime
 from macroseries.plans.tables import Tables
-from macroseries.records.validation import RecordFeed, rejected_records, split_fields
+from macroseries.records.validation import RecordFeed, once_each, rejected_records, split_fields
 from macroseries.schemas import stack
 from macroseries.session import run_together
 from macroseries.sources.items import accepted
-from macroseries.warehouse.scratch import working_folder, write_through
+from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def validate(feed: RecordFeed, records: DataFrame, inside: str | None = None) -> DataFrame:
-    """Check the records once and write the outcome: typed fields, or the text and a reason."""
-    return write_through(split_fields(feed.check(records), feed), inside)
-
+def validate(warehouse: Warehouse, feed: RecordFeed, records: DataFrame) -> DataFrame:
+    """Check each record without merging it: write the typed ones, and quarantine the others.
 
-def quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> None:
-    """Add the rejected records to the feed's quarantine."""
-    warehouse.rejected_records(feed.name).patch(rejected_records(checked))
+    Returns one row per record, with its stored types or its ``reject_reason``.
+    """
+    checked = write_through(split_fields(feed.check(once_each(records)), feed))
+    _quarantine(warehouse, feed, checked)
+    return checked.drop("original", "landed_at")
 
 
 def upsert_records(
     warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime = None
 ) -> int:
     """Validate the records and merge them as a batch of their own. Returns how many passed."""
-    with working_folder(warehouse.spark) as folder:
-        checked = validate(feed, records, folder)
-        batch = Batch(feed.rule, accepted(checked), order=["seq"])
-        count, *_ = run_together(
-            warehouse.spark,
-            batch.records.select("seq").distinct().count,
-            partial(merge, warehouse, batch, loaded_at),
-            partial(quarantine, warehouse, feed, checked),
-        )
-    log.info("Accepted %d of the %s", count, feed.name)
-    return count
+    checked = feed.check(records)
+    _, delivered, rejected = run_together(
+        warehouse.spark,
+        partial(merge, warehouse, Batch(feed.rule, accepted(checked), ["seq"]), loaded_at),
+        records.select("seq").distinct().count,
+        lambda: _quarantine(warehouse, feed, checked).count(),
+    )
+    log.info("Accepted %d of %d %s", delivered - rejected, delivered, feed.name)
+    return delivered - rejected
 
 
 def continue_feed(
-    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime, inside: str
+    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime = None
 ) -> DataFrame:
-    """Merge records as the next piece of all that their feed has delivered before.
-
-    Returns the accepted records, which can be read for as long as the folder ``inside`` lasts.
-    """
-    checked = validate(feed, records, inside)
-    batch = Batch(feed.rule, accepted(checked), order=["seq"], feed=feed.name)
+    """Merge records as the next piece of all that their feed has delivered, and return those
+    that passed."""
+    checked = feed.check(records)
+    batch = Batch(feed.rule, accepted(checked), ["seq"], feed=feed.name)
     run_together(
         warehouse.spark,
         partial(merge, warehouse, batch, loaded_at),
-        partial(quarantine, warehouse, feed, checked),
+        partial(_quarantine, warehouse, feed, checked),
     )
     return batch.records
 
@@ -68,20 +68,24 @@ def continue_feed(
 def top_up(
     warehouse: Warehouse, deliveries: Mapping[RecordFeed, DataFrame], loaded_at: LoadTime = None
 ) -> DataFrame:
-    """Merge the feeds' next records, bring the marts up to date, and return the areas refreshed.
+    """Merge the feeds' next records, bring the marts up to date, and return the areas touched.
 
     However the records are cut into top-ups, the tables end as if all had come as one batch. Only
     the areas with an accepted record are refreshed, unless the warehouse has no marts yet.
     """
-    with working_folder(warehouse.spark) as folder:
-        merges = (
-            partial(continue_feed, warehouse, feed, records, loaded_at, folder)
-            for feed, records in deliveries.items()
-        )
-        merged = run_together(warehouse.spark, *merges)
-        if not warehouse.mart(DASHBOARD).exists():
-            built = build_marts(Tables(*warehouse.read_raw()), warehouse)
-            return built.economic_dashboard.select("area_id").distinct()
-        touched = write_through(stack(part.select("area_id") for part in merged).distinct())
-    refresh_marts(warehouse, AreaSet(touched))
+    merges = (
+        partial(continue_feed, warehouse, feed, records, loaded_at)
+        for feed, records in deliveries.items()
+    )
+    merged = run_together(warehouse.spark, *merges)
+    touched = stack(records.select("area_id") for records in merged).distinct()
+    if warehouse.mart(DASHBOARD).exists():
+        touched = write_through(touched)
+        refresh_marts(warehouse, AreaSet(touched))
+    else:
+        build_marts(Tables(*warehouse.read_raw()), warehouse)
     return touched
+
+
+def _quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> DataFrame:
+    return warehouse.rejected_records(feed.name).patch(rejected_records(checked))

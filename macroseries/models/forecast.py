@@ -42,14 +42,13 @@ def forecast_remittances(remittances: DataFrame, cutoff: date) -> DataFrame:
     amounts = monthly_amounts(remittances.where("remittance_usd > 0"))
     paths = write_through(_project(_fit(amounts, origins=(origin - HORIZON_MONTHS, origin))))
 
-    # One row per forecast year, so the broadcast is bounded by the horizon.
+    # To three places there are few distinct errors, so their exact percentile needs little state.
+    # It gives one row per forecast year, so the broadcast is bounded by the horizon.
+    error = "round(abs(ln(actual_usd / forecast_usd)), 3)"
     widths = (
         paths.where(f"origin < {origin} AND actual_usd IS NOT NULL")
         .groupBy("years_ahead")
-        .agg(
-            F.expr(f"percentile_approx(abs(ln(actual_usd / forecast_usd)), {COVERAGE}) AS width"),
-            F.expr("count(*) AS errors"),
-        )
+        .agg(F.expr(f"percentile({error}, {COVERAGE}) AS width"), F.expr("count(*) AS errors"))
         .where(f"errors >= {_MIN_TRIAL_ERRORS}")
     )
     margin = f"exp(coalesce(width, {_FALLBACK_WIDTH} * sqrt(years_ahead)))"
@@ -78,7 +77,7 @@ def _fit(amounts: DataFrame, origins: tuple[int, int]) -> DataFrame:
     fit = Window.partitionBy("area_id", "origin")
     same_month = Window.partitionBy("area_id", "origin", F.expr("month % 12"))
     same_year = Window.partitionBy("area_id", "origin", F.expr("floor((month - origin) / 12)"))
-    yearly_step = F.col("log_usd") - F.max("log_usd").over(fit.orderBy("month").rangeBetween(-12, -12))
+    year_before = F.max("log_usd").over(fit.orderBy("month").rangeBetween(-12, -12))
     limit = _MAX_MONTHLY_GROWTH
     return (
         amounts.withColumn("month", month_index("month_start"))
@@ -86,7 +85,7 @@ def _fit(amounts: DataFrame, origins: tuple[int, int]) -> DataFrame:
         .selectExpr("*", f"explode(array{origins}) AS origin")
         .where(f"month < origin + {HORIZON_MONTHS}")
         .selectExpr("*", "IF(month < origin, ln(remittance_usd), NULL) AS log_usd")
-        .withColumn("yearly_step", yearly_step)
+        .withColumn("yearly_step", F.col("log_usd") - year_before)
         .withColumns(
             {
                 "growth": F.median("yearly_step").over(fit),

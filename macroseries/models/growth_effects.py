@@ -26,11 +26,11 @@ def expected_growth(indicators: DataFrame) -> DataFrame:
         )
     )
     shocks = _year_effects(areas)
-    mean_shock = "aggregate(figures, 0D, (total, f) -> total + shocks[f.period_year]) / size(figures)"
+    own_shocks = "aggregate(figures.period_year, 0D, (total, year) -> total + shocks[year])"
     entries = ", ".join(f"{year}, {effect:.17e}D" for year, effect in shocks.items())
     return (
         areas.selectExpr("*", f"CAST(map({entries}) AS map<int, double>) AS shocks")
-        .selectExpr("*", f"mean_growth - {mean_shock} AS pace")
+        .selectExpr("*", f"mean_growth - {own_shocks} / size(figures) AS pace")
         .selectExpr("area_id", "pace", "shocks", "inline(figures)")
         .selectExpr(
             *("area_id", "period_year", "gdp_growth_pct"),
@@ -63,6 +63,11 @@ def _year_effects(areas: DataFrame) -> dict[int, float]:
     )
     overlap = np.array([equation.overlap.toArray() for equation in equations])
     excess = np.array([equation.excess for equation in equations])
+    return dict(zip(years, _solve((overlap + overlap.T) / 2, excess).tolist(), strict=True))
+
+
+def _solve(overlap: np.ndarray, excess: np.ndarray) -> np.ndarray:
+    """Solve the equations, which leave one constant free per group of connected years."""
     areas_in_year = overlap.sum(axis=1)
     # Scaling keeps a year with few areas from being mistaken for the free constant.
     scale = areas_in_year**-0.5
@@ -70,5 +75,4 @@ def _year_effects(areas: DataFrame) -> dict[int, float]:
     strengths, directions = np.linalg.eigh(system)
     determined = strengths > 1e-12
     basis = directions[:, determined]
-    effects = scale * (basis @ (basis.T @ (scale * excess) / strengths[determined]))
-    return dict(zip(years, effects.tolist(), strict=True))
+    return scale * (basis @ (basis.T @ (scale * excess) / strengths[determined]))

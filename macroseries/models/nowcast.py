@@ -105,8 +105,8 @@ def _departures(signals: DataFrame, cutoff_year: int) -> DataFrame:
         gap = f"{name} - usual_{name}"
         return f"CAST(IF(abs({gap}) > {limit}, sign({gap}) * {limit}, {gap}) AS decimal(6,4))"
 
-    levels = signals.withColumns({f"usual_{name}": usual(name) for name in (*_SIGNALS, "actual_pct")})
-    return levels.selectExpr(
+    levels = {f"usual_{name}": usual(name) for name in (*_SIGNALS, "actual_pct")}
+    return signals.withColumns(levels).selectExpr(
         *AREA_YEAR,
         "actual_pct",
         "usual_actual_pct AS usual_pct",

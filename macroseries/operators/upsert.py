@@ -100,9 +100,8 @@ def _merge(
     first_free_id = table.agg(F.expr("coalesce(max(id), 0) + 1")).scalar()
     unused_id = first_free_id + F.monotonically_increasing_id()
 
-    new = batch.winners().withColumns(
-        {"feed": F.lit(batch.feed).cast("string"), "loaded_at": F.lit(loaded_at or datetime.now(UTC))}
-    )
+    stamp, feed = F.lit(loaded_at or datetime.now(UTC)), F.lit(batch.feed).cast("string")
+    new = batch.winners().withColumns({"loaded_at": stamp, "feed": feed})
     pairs = (
         pad(matchable, FEED_MARKS)
         .hint("merge")

@@ -39,7 +39,7 @@ def select_series(indicators: DataFrame, *wanted: Series) -> DataFrame:
     listed = F.lit(False)
     for publisher, published in codes.items():
         listed |= (source == publisher) & code.isin(published)
-    return indicators.where(listed)
+    return indicators.where(source.isin(*codes) & listed)
 
 
 def month_start() -> Column:

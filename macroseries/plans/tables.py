@@ -20,6 +20,8 @@ class Tables:
         self.raw_indicators = raw_indicators
         self.raw_remittances = raw_remittances
         self._built = built
+        for name, mart in built.items():
+            setattr(self, name, mart)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Tables":
@@ -46,25 +48,22 @@ class Tables:
     @cached_property
     def gdp_trend(self) -> DataFrame:
         """The annual GDP mart."""
-        return self._built.get("gdp_trend") or marts.gdp_trend(self.stg_economic_indicators)
+        return marts.gdp_trend(self.stg_economic_indicators)
 
     @cached_property
     def cpi_trend(self) -> DataFrame:
         """The monthly price mart."""
-        return self._built.get("cpi_trend") or marts.cpi_trend(self.stg_economic_indicators)
+        return marts.cpi_trend(self.stg_economic_indicators)
 
     @cached_property
     def remittance_trend(self) -> DataFrame:
         """The annual remittance mart."""
-        built = self._built.get("remittance_trend")
-        return built or marts.remittance_trend(self.stg_ofw_remittances)
+        return marts.remittance_trend(self.stg_ofw_remittances)
 
     @cached_property
     def economic_dashboard(self) -> DataFrame:
         """The wide annual mart."""
-        return self._built.get("economic_dashboard") or marts.economic_dashboard(
-            self.gdp_trend, self.cpi_trend, self.remittance_trend
-        )
+        return marts.economic_dashboard(self.gdp_trend, self.cpi_trend, self.remittance_trend)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macroseries.functions.numbers import number_status, parse_decimal
 from macroseries.functions.periods import parse_period, period_form
 from macroseries.jobs.queries import LOAD_TIME
-from macroseries.jobs.records import quarantine, validate
+from macroseries.jobs.records import validate
 from macroseries.operators import latest
 from macroseries.operators.upsert import INDICATORS
 from macroseries.plans.tables import Tables
@@ -24,9 +24,9 @@ AS_OF_DAYS = tuple(date(2026, month, 1) for month in (3, 4, 5, 6))
 
 def normalize_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator record's period as a date, and the form in which it was spelled."""
-    texts = read_table(spark, data_dir, "indicator_records").selectExpr("seq", "period_date AS text")
     return (
-        validation.once_each(texts)
+        validation.once_each(read_table(spark, data_dir, "indicator_records"))
+        .selectExpr("seq", "period_date AS text")
         .withColumn("period_date", parse_period("text"))
         .withColumn("period_form", period_form("text", "period_date"))
         .drop("text")
@@ -35,9 +35,9 @@ def normalize_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator record's value as an exact decimal, or why it has none."""
-    texts = read_table(spark, data_dir, "indicator_records").selectExpr("seq", "value AS text")
     return (
-        validation.once_each(texts)
+        validation.once_each(read_table(spark, data_dir, "indicator_records"))
+        .selectExpr("seq", "value AS text")
         .withColumn("value", parse_decimal("text", VALUE))
         .withColumn("value_status", number_status("text", "value"))
         .drop("text")
@@ -114,9 +114,7 @@ def dashboard_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validate(spark: SparkSession, data_dir: str, feed: RecordFeed) -> DataFrame:
-    checked = validate(feed, validation.once_each(read_table(spark, data_dir, feed.name)))
-    quarantine(Warehouse.scratch(spark), feed, checked)
-    return checked.drop("original", "landed_at")
+    return validate(Warehouse.scratch(spark), feed, read_table(spark, data_dir, feed.name))
 
 
 def _stored_and_delivered(

@@ -8,6 +8,7 @@ SELECT area_id, source, series_code,
        nullif(max(abs(s.value - w.value)), 0) AS max_revision
 FROM latest_per_key w
 LEFT JOIN raw_indicators s USING (area_id, source, series_code, period_date)
-JOIN (SELECT area_id, source, series_code, count(*) AS records FROM accepted_indicators GROUP BY ALL)
+JOIN (SELECT area_id, source, series_code, count(*) AS records
+      FROM accepted_indicators GROUP BY ALL)
      USING (area_id, source, series_code)
 GROUP BY ALL

@@ -6,7 +6,6 @@ A check keeps every row. It types and cleans the fields, moves the delivered tex
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from macroseries.functions.numbers import is_invalid_number, parse_decimal, pars
 from macroseries.functions.periods import parse_period
 from macroseries.functions.text import normalize_code
 from macroseries.operators.upsert import INDICATORS, REMITTANCES, MergeRule
-from macroseries.schemas import DOLLARS, GDP_SHARE, VALUE, Schema
+from macroseries.schemas import DOLLARS, GDP_SHARE, VALUE, Schema, stack
 from macroseries.sources.items import accepted, with_reject_reason
 from macroseries.vocabulary import ALL_DESTINATIONS, DEFAULT_COUNTRY, FREQUENCIES, PUBLISHERS
 
@@ -144,7 +143,7 @@ def summarize_rejections(quarantines: Mapping[RecordFeed, DataFrame]) -> DataFra
         )
 
     return (
-        reduce(DataFrame.union, map(faults, quarantines))
+        stack(map(faults, quarantines))
         .groupBy("table_name", "reject_reason", "bad_text")
         .agg(
             F.expr("count(*) AS records"),

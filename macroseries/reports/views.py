@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +11,7 @@ from macroseries.functions.arithmetic import exact
 from macroseries.functions.cases import first_case
 from macroseries.functions.labels import direction
 from macroseries.plans.tables import Tables
-from macroseries.schemas import ANY_FIGURE
+from macroseries.schemas import ANY_FIGURE, stack
 from macroseries.vocabulary import FIRST_REPORT_YEAR, INFLATION_TARGET, LAST_REPORT_YEAR
 
 # The overview's columns, in order, with their display headings.
@@ -108,4 +107,4 @@ def _points(tables: Tables, metrics: Mapping[str, Sequence[str]], years: Years)
         as_metrics(years.cut(tables[mart]), ["area_id", "period_date"], names)
         for mart, names in metrics.items()
     )
-    return reduce(DataFrame.union, parts).select("area_id", "metric", "period_date", "metric_value")
+    return stack(parts).select("area_id", "metric", "period_date", "metric_value")

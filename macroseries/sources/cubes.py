@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from macroseries.functions.cases import first_case
 from macroseries.functions.numbers import is_invalid_number, parse_decimal
 from macroseries.functions.periods import parse_period
+from macroseries.operators.layout import compute_once
 from macroseries.schemas import VALUE
 from macroseries.sources import items
 from macroseries.sources.catalog import describe_files
@@ -65,15 +66,13 @@ def check_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def select_members(files: DataFrame) -> DataFrame:
     """From metadata files, the members to request: the first geography and all of the rest."""
-    wanted = f"""IF(lower(dimension.names) RLIKE '{_GEOGRAPHY_WORDS}',
-                    slice(dimension.members, 1, 1), dimension.members)"""
     return (
-        _parse_cubes(_of_kind(files, "metadata"))
-        .selectExpr("*", "posexplode(arrays_zip(names, members)) AS (dimension_pos, dimension)")
+        _selections(files)
+        .selectExpr("*", "posexplode(arrays_zip(names, wanted)) AS (dimension_pos, dimension)")
         .selectExpr(
             "*",
             "dimension.names AS dimension_name",
-            f"posexplode({wanted}) AS (member_pos, member_code)",
+            "posexplode(dimension.wanted) AS (member_pos, member_code)",
         )
         .select(
             *("file_id", "dimension_pos", "member_pos"),
@@ -82,6 +81,18 @@ def select_members(files: DataFrame) -> DataFrame:
     )
 
 
+def build_requests(files: DataFrame) -> DataFrame:
+    """Per readable metadata file, the JSON body that requests those members from the publisher."""
+    query = """zip_with(names, wanted, (name, codes) -> named_struct(
+        'code', name, 'selection', named_struct('filter', 'item', 'values', codes)))"""
+    body = f"named_struct('query', {query}, 'response', named_struct('format', 'json-stat'))"
+    requests = _selections(files).selectExpr(
+        *("file_id", "area_id", "series_code"),
+        f"IF(array_size(names) > 0, to_json({body}), NULL) AS request_body",
+    )
+    return compute_once(requests, "request_body").where("request_body IS NOT NULL")
+
+
 def audit_layout(files: DataFrame) -> DataFrame:
     """A verdict per data cube on whether :func:`check_series` would skip or misread it."""
     verdict = first_case(
@@ -136,6 +147,12 @@ def _of_kind(files: DataFrame, doc_kind: str) -> DataFrame:
     return files.where(F.col("doc_kind") == doc_kind)
 
 
+def _selections(files: DataFrame) -> DataFrame:
+    wanted = f"""zip_with(names, members, (name, codes) ->
+        IF(lower(name) RLIKE '{_GEOGRAPHY_WORDS}', slice(codes, 1, 1), codes)) AS wanted"""
+    return _parse_cubes(_of_kind(files, "metadata")).selectExpr("*", wanted)
+
+
 def _parse_cubes(files: DataFrame) -> DataFrame:
     """Add the parts of each cube. Spark computes only those that the caller goes on to use.
 

@@ -1,11 +1,10 @@
 """Reports on what the publishers delivered and what must be requested again."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.functions.cases import first_case
+from macroseries.schemas import REJECTED_FILE_ITEMS, stack
 from macroseries.sources import cubes, pages, sheets
 from macroseries.sources.landing import LandedFiles
 from macroseries.vocabulary import START_YEAR
@@ -15,16 +14,10 @@ _FETCH = ("fetch_id", "area_id", "series_code")
 
 def load_report(files: LandedFiles, start_year: int = START_YEAR) -> DataFrame:
     """Files and accepted and rejected items per area, publisher and series."""
-    series = ("area_id", "source", "series_code")
-    checked = [
-        pages.check_points(files.pages, files.catalog, start_year),
-        cubes.check_series(files.cubes, files.catalog),
-        sheets.check_rows(files.sheets, start_year),
-    ]
     status = first_case({"failed": "accepted = 0", "partial": "empty_files > 0"}, otherwise="ok")
     return (
-        reduce(DataFrame.union, (part.select(*series, "pos", "reject_reason") for part in checked))
-        .groupBy(*series)
+        _all_items(files, start_year)
+        .groupBy("area_id", "source", "series_code")
         .agg(
             F.expr("count_if(pos IS NULL OR pos = 0) AS files"),
             F.expr("count_if(pos IS NULL) AS empty_files"),
@@ -35,6 +28,20 @@ def load_report(files: LandedFiles, start_year: int = START_YEAR) -> DataFrame:
     )
 
 
+def reject_summary(files: LandedFiles, start_year: int = START_YEAR) -> DataFrame:
+    """Per publisher and reason, how many items are not loaded, from how many files and areas."""
+    return (
+        _all_items(files, start_year)
+        .where("reject_reason IS NOT NULL")
+        .groupBy("source", "reject_reason")
+        .agg(
+            F.expr("count(*) AS items"),
+            F.expr("count(DISTINCT file_id) AS files"),
+            F.expr("count(DISTINCT area_id) AS areas"),
+        )
+    )
+
+
 def fetch_completeness(page_files: DataFrame) -> DataFrame:
     """Per fetch, the pages and points that arrived against those that its pages announce.
 
@@ -70,3 +77,12 @@ def fetch_completeness(page_files: DataFrame) -> DataFrame:
             "first_missing_page IS NULL AND points_read <=> points_expected AS complete",
         )
     )
+
+
+def _all_items(files: LandedFiles, start_year: int) -> DataFrame:
+    checked = (
+        pages.check_points(files.pages, files.catalog, start_year),
+        cubes.check_series(files.cubes, files.catalog),
+        sheets.check_rows(files.sheets, start_year),
+    )
+    return stack(part.selectExpr(*REJECTED_FILE_ITEMS) for part in checked)

@@ -8,7 +8,7 @@ In a tree, folders named ``column=value`` say what was requested, and a file's n
     sheets/area_id=7/43.csv
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,13 @@ class LandedFiles:
             catalog=catalog,
         )
 
+    def with_sheets_from(self, folder: str | None) -> "LandedFiles":
+        """The same files, but the sheets of another tree if one is given."""
+        if folder is None:
+            return self
+        spark = self.sheets.sparkSession
+        return replace(self, sheets=read_landed_folder(spark, folder, schemas.REMITTANCE_SHEETS))
+
 
 def read_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of landed files, laid out for parsing."""

@@ -1,11 +1,10 @@
 """The file readers and their audits, each run over a folder of input tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.periods import parse_plain_year
+from macroseries.schemas import stack
 from macroseries.sources import cubes, deliveries, items, pages, sheets
 from macroseries.sources.landing import LandedFiles, read_landed_table
 from macroseries.sources.tables import read_table
@@ -68,6 +67,11 @@ def select_cube_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return cubes.select_members(read_landed_table(spark, data_dir, "stat_cubes"))
 
 
+def cube_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request body that fetches each cube's whole-area data."""
+    return cubes.build_requests(read_landed_table(spark, data_dir, "stat_cubes"))
+
+
 def cube_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the whole-area reader would skip or misread each data cube."""
     return cubes.audit_layout(read_landed_table(spark, data_dir, "stat_cubes"))
@@ -105,6 +109,11 @@ def source_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.load_report(LandedFiles.from_tables(spark, data_dir))
 
 
+def file_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why files and their items are not loaded, counted per publisher and reason."""
+    return deliveries.reject_summary(LandedFiles.from_tables(spark, data_dir))
+
+
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of all three publishers together, before any merge."""
     files = LandedFiles.from_tables(spark, data_dir)
@@ -115,8 +124,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         pages.remittance_records(pages.check_years(pages.latest_measures(points))),
         sheets.remittance_records(sheets.check_rows(files.sheets)),
     )
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), records)
-    return together.select(
+    return stack(records).select(
         *("area_id", "source", "series_code", "period_date", "frequency"),
         *("value", "remittance_usd", "remittance_pct_gdp"),
     )

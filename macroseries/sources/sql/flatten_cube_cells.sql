@@ -3,7 +3,8 @@ WITH fitting AS (
     FROM cube_documents
     WHERE doc_kind = 'data' AND len(names) > 0 AND list_product(sizes) = len(cells)
 ), axes AS (
-    SELECT file_id, axis, sizes[axis] AS size, axis = list_position(names, time_dimension) AS is_time,
+    SELECT file_id, axis, sizes[axis] AS size,
+           axis = list_position(names, time_dimension) AS is_time,
            coalesce(list_product(sizes[axis + 1:]), 1)::BIGINT AS stride,
            members[axis] AS codes, labels
     FROM (SELECT *, generate_subscripts(names, 1) AS axis FROM fitting)

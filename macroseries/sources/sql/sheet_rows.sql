@@ -1,7 +1,8 @@
 -- Every row of every sheet, with its first three cells and the first fault that it has.
 WITH split_lines AS (
     SELECT file_id, area_id,
-           regexp_extract_all(regexp_replace(body, '^\x{FEFF}', ''), '(?:"[^"]*"|[^\r\n])+') AS lines
+           regexp_extract_all(regexp_replace(body, '^\x{FEFF}', ''),
+                              '(?:"[^"]*"|[^\r\n])+') AS lines
     FROM remittance_sheets
 ), split_cells AS (
     SELECT file_id, area_id, pos,
@@ -21,7 +22,8 @@ WITH split_lines AS (
     SELECT * EXCLUDE (y, m, amount),
            CASE WHEN y SIMILAR TO '\d+' AND try_cast(y AS INT) BETWEEN 1 AND 9999
                 THEN try_cast(y AS INT) END AS year_no,
-           CASE WHEN m SIMILAR TO '\d+' AND try_cast(m AS INT) BETWEEN 1 AND 12 THEN try_cast(m AS INT)
+           CASE WHEN m SIMILAR TO '\d+' AND try_cast(m AS INT) BETWEEN 1 AND 12
+                THEN try_cast(m AS INT)
                 ELSE month(try_strptime(m, ['%B', '%b'])) END AS month_no,
            (number(amount, 20, 8) * 1000000)::DECIMAL(20,2) AS remittance_usd
     FROM texts

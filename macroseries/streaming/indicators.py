@@ -24,7 +24,7 @@ def follow_records(
     """Merge a stream of indicator records, with the result of merging them all at once."""
 
     def take_in(batch: MicroBatch) -> None:
-        continue_feed(warehouse, INDICATOR_FEED, batch.rows, loaded_at, batch.folder)
+        continue_feed(warehouse, INDICATOR_FEED, batch.rows, loaded_at)
 
     run_stream(records, warehouse.checkpoint("indicator_records"), take_in, every)
 

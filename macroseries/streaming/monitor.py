@@ -1,13 +1,13 @@
 """Daily counts of accepted, rejected and redelivered records, kept up while they arrive."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.functions.periods import utc_day
 from macroseries.records.validation import RecordFeed
+from macroseries.schemas import stack
 from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import Table
@@ -46,10 +46,8 @@ def follow_load_counts(
             )
         )
 
-    outcomes = (_outcomes(feed, records) for feed, records in streams.items())
-    run_stream(
-        reduce(DataFrame.union, outcomes), warehouse.checkpoint("load_counts"), take_in, every
-    )
+    outcomes = stack(_outcomes(feed, records) for feed, records in streams.items())
+    run_stream(outcomes, warehouse.checkpoint("load_counts"), take_in, every)
 
 
 def _outcomes(feed: RecordFeed, records: DataFrame) -> DataFrame:

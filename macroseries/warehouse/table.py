@@ -1,17 +1,25 @@
 """A stored Parquet table that can be replaced in full or patched by key."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.schemas import Schema, conform, ddl, empty_frame
-from macroseries.warehouse.versions import PATCH, VersionedFolder
+from macroseries.operators.layout import estimated_bytes
+from macroseries.schemas import Schema, conform, ddl, empty_frame, stack
+from macroseries.warehouse.versions import FOLDED, PATCH, VersionedFolder
 
-# Readers pay for every patch, so this many are folded into a new full copy.
+# Readers pay for every patch, so this many are folded together.
 MAX_PATCHES = 8
 
+# A change of up to this share of a table is cheaper to keep as a patch than to write it out anew.
+MAX_PATCH_SHARE = 0.1
+
+
+def is_small_change(change: DataFrame, table: DataFrame) -> bool:
+    """Whether ``change`` is small enough next to ``table`` to be kept as a patch."""
+    return estimated_bytes(change) < MAX_PATCH_SHARE * estimated_bytes(table)
+
 
 class Table:
     """A table under ``path``. Patches address its rows by ``key``, which need not be unique.
@@ -41,12 +49,10 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the frame. An absent table is empty."""
         full, patches = self.versions.current()
-        folders = [folder for folder in (full or self._seed, *patches) if folder]
-        if not folders:
-            return empty_frame(self._spark, self.schema)
+        base = full or self._seed
         if not patches:
-            return self._read_full(folders[0])
-        return self._overlay(folders)
+            return self._read_full(base)
+        return self._without_markers(self._overlay([base, *patches] if base else patches))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
@@ -59,30 +65,43 @@ class Table:
         """
         change = conform(rows, self.schema)
         if clear is not None:
-            markers = clear.selectExpr(*self.key, "true AS _cleared")
-            change = change.unionByName(markers, allowMissingColumns=True)
+            change = stack([change, clear.selectExpr(*self.key, "true AS _cleared")])
         folder = self.versions.publish(change.write.parquet, PATCH)
-        _, patches = self.versions.current()
-        if len(patches) >= MAX_PATCHES:
+        self._fold_patches()
+        return self._without_markers(self._overlay([folder]))
+
+    def _fold_patches(self) -> None:
+        """Turn too many patches into one, or into a new full copy once they have grown large."""
+        full, patches = self.versions.current()
+        if len(patches) < MAX_PATCHES:
+            return
+        folded = self._overlay(patches)
+        if is_small_change(folded, self._read_full(full or self._seed)):
+            self.versions.publish(folded.write.parquet, FOLDED)
+        else:
             self.replace(self.read())
-        return self._overlay([folder])
 
-    def _read_full(self, folder: str) -> DataFrame:
+    def _read_full(self, folder: str | None) -> DataFrame:
+        if folder is None:
+            return empty_frame(self._spark, self.schema)
         return self._spark.read.schema(ddl(self.schema)).parquet(folder)
 
     def _overlay(self, folders: Sequence[str]) -> DataFrame:
-        """For each key, the rows of the last folder that mentions it."""
+        """For each key, the rows and clearing markers of the last folder that mentions it."""
         reader = self._spark.read.schema(f"{ddl(self.schema)}, _cleared boolean")
+        if len(folders) == 1:
+            return reader.parquet(*folders)
         layers = [
             reader.parquet(folder).selectExpr("*", f"{number} AS _layer")
             for number, folder in enumerate(folders)
         ]
-        rows = layers[-1]
-        if len(layers) > 1:
-            older = reduce(DataFrame.union, layers[:-1]).alias("older")
-            patched = reduce(DataFrame.union, layers[1:]).groupBy(*self.key)
-            newer = patched.agg(F.expr("max(_layer) AS _layer")).alias("newer")
-            same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in self.key)
-            replaced = F.expr(f"{same_key} AND older._layer < newer._layer")
-            rows = older.join(newer, replaced, "left_anti").union(rows)
-        return rows.where("_cleared IS NULL").drop("_cleared", "_layer")
+        older = stack(layers[:-1]).alias("older")
+        newer = stack(layers[1:]).groupBy(*self.key).agg(F.expr("max(_layer) AS _layer"))
+        same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in self.key)
+        replaced = F.expr(f"{same_key} AND older._layer < newer._layer")
+        kept = older.join(newer.alias("newer"), replaced, "left_anti")
+        return kept.union(layers[-1]).drop("_layer")
+
+    @staticmethod
+    def _without_markers(rows: DataFrame) -> DataFrame:
+        return rows.where("_cleared IS NULL").drop("_cleared")

@@ -12,15 +12,17 @@ from pyspark.sql import SparkSession
 
 from macroseries.warehouse.filesystem import FileSystem
 
+# A version is a full copy, a patch on what came before, or all earlier patches folded into one.
 FULL = "full"
 PATCH = "patch"
+FOLDED = "folded"
 
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(rf"([0-9]{{10}})-(?:{FULL}|{PATCH})")
+_VERSION_NAME = re.compile(rf"([0-9]{{10}})-(?:{FULL}|{PATCH}|{FOLDED})")
 
 
 class VersionedFolder:
-    """The versions of one dataset: full copies, and patches on the copy before them."""
+    """The versions of one dataset."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -36,22 +38,26 @@ class VersionedFolder:
         return folder
 
     def current(self) -> tuple[str | None, list[str]]:
-        """The newest committed full copy, if any, and the patches after it, oldest first."""
+        """The newest committed full copy, if any, and the patches that apply, oldest first."""
         patches: list[str] = []
+        wanted: tuple[str, ...] = (FULL, PATCH, FOLDED)
         for name in reversed(self._names()):
             folder = f"{self.path}/{name}"
-            if not self._files.exists(f"{folder}/{_MARKER}"):
+            if not name.endswith(wanted) or not self._files.exists(f"{folder}/{_MARKER}"):
                 continue
             if name.endswith(FULL):
                 return folder, patches
             patches.insert(0, folder)
+            if name.endswith(FOLDED):
+                wanted = (FULL,)
         return None, patches
 
     def superseded(self) -> list[str]:
-        """The folders before the current full copy, which a retention policy may expire."""
-        full, _ = self.current()
+        """The older folders that no new reader opens, which a retention policy may expire."""
+        full, patches = self.current()
+        in_use = [folder for folder in (full, *patches) if folder]
         folders = (f"{self.path}/{name}" for name in self._names())
-        return [folder for folder in folders if full and folder < full]
+        return [old for old in folders if in_use and old < in_use[-1] and old not in in_use]
 
     def _names(self) -> list[str]:
         return [name for name in self._files.names_in(self.path) if _VERSION_NAME.fullmatch(name)]

@@ -88,7 +88,7 @@ def _indicator(random: Random) -> dict:
         random.choice(AMOUNTS if series == v.GDP else FIGURES),
         area_id=random.choice(AREAS),
         source=_mostly(random, series.source, v.BSP, "psa"),
-        series_code=random.choice((series.code, series.code, series.code.lower(), f" {series.code}")),
+        series_code=random.choice((*[series.code] * 2, series.code.lower(), f" {series.code}")),
         series_name=_mostly(random, "A series", " padded ", "\ttabbed"),
         unit=_mostly(random, "%", "", "  "),
         country_code=_mostly(random, "PH ", "   "),
@@ -166,8 +166,8 @@ def _landed(random: Random, file_id: int, body: str, code: str, **columns: objec
 
 def _page(random: Random, file_id: int) -> dict:
     points = [
-        (_mostly(random, str(year), year, f" {year}", None, "", "2023Q1"), random.choice(JSON_VALUES))
-        for year in random.choices(YEARS, k=6)
+        (_mostly(random, str(y), y, f" {y}", None, "", "2023Q1"), random.choice(JSON_VALUES))
+        for y in random.choices(YEARS, k=6)
     ]
     body = support.page_body(points, pages=random.choice((1, 1, 2, 3, 0, None, "2", 1.5)))
     series = random.choice((v.GDP, v.INFLATION, *(v.REMITTANCE_AMOUNT, v.REMITTANCE_SHARE) * 2))

@@ -7,26 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from macroseries.session import build_session
 from macroseries.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import local_session, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session, in a time zone far from UTC because no result may depend on it."""
-    session = build_session(
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.driver.memory": "3g",
-            # The tests plan much and compute little, so the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    """One local session for all tests."""
+    session = local_session()
     yield session
     session.stop()
 
@@ -64,4 +53,4 @@ def seeded(spark: SparkSession, tmp_path: Path, awkward_dir: str) -> Warehouse:
 @pytest.fixture
 def always_patch(monkeypatch: pytest.MonkeyPatch) -> None:
     """Treat every batch as small. Next to tables as tiny as the tests', none would be."""
-    monkeypatch.setattr("macroseries.jobs.merge.MAX_PATCH_SHARE", 1e9)
+    monkeypatch.setattr("macroseries.warehouse.table.MAX_PATCH_SHARE", 1e9)

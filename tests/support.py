@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroseries import crosscheck
 from macroseries.schemas import INPUT_TABLES, Schema
+from macroseries.session import build_session
 from macroseries.vocabulary import Series
 
 STORED_AT = datetime(2026, 1, 15, 9, tzinfo=UTC)
@@ -30,6 +31,24 @@ _ARROW_TYPES = {
 _ids = itertools.count(1)
 
 
+def local_session() -> SparkSession:
+    """A small session, in a time zone far from UTC because no result may depend on it."""
+    # The tests plan much and compute little, so the JVM's optimizing compiler never pays off.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    session = build_session(
+        "local[4]",
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": quick_start,
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def arrow_table(schema: Schema, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as a table. Absent fields are null; decimals and dates may be given as text."""
     rows, columns = list(rows), {}
@@ -177,9 +196,12 @@ def run_sql(data_dir: str, text: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
-    """The result has the columns and rows of the named SQL statement. Only doubles may differ."""
-    expected = run_sql(data_dir, crosscheck.statement(name))
-    actual = _collected(result)
+    """The result equals that of the named SQL statement."""
+    assert_same_rows(_collected(result), run_sql(data_dir, crosscheck.statement(name)))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns and rows, in any order. Only doubles may differ, slightly."""
     assert actual.column_names == expected.column_names
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):

@@ -48,7 +48,8 @@ def test_month_spellings(spark):
 
 def test_amounts_in_millions(spark):
     expected = {"2,800.5": "2800500000", "3 100": "3100000000", "-5": "-5000000"}
-    expected |= {"0.000000005": "0.01", "-0.000000005": "-0.01", "999999999999": "999999999999000000"}
+    expected |= {"0.000000005": "0.01", "-0.000000005": "-0.01"}
+    expected |= {"999999999999": "999999999999000000"}
     expected |= dict.fromkeys(["-", "..", "N/A", "", "(1.5)", "NaN", "1e12", None])
     assert apply(spark, numbers.parse_millions, expected) == expected
 

@@ -16,13 +16,13 @@ from macroseries.plans.marts import MART_SCHEMAS
 from macroseries.plans.tables import Tables
 from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS
 from macroseries.reports.views import Years
-from macroseries.schemas import INDICATOR_RECORDS, RAW_INDICATORS
+from macroseries.schemas import INDICATOR_RECORDS
 from macroseries.sources.landing import LandedFiles
 from macroseries.sources.tables import read_table
 from macroseries.vocabulary import BSP, GDP, WORLD_BANK
 from macroseries.warehouse.filesystem import FileSystem
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
-from tests.support import assert_matches_sql, frame, indicator, record, rows_of, texts_of
+from tests.support import assert_matches_sql, frame, record, rows_of, texts_of
 
 
 @pytest.fixture
@@ -75,7 +75,8 @@ def test_a_load_can_be_run_again_wherever_it_stopped(
 def test_a_named_load_skips_the_tables_that_it_has_finished(seeded, files):
     first = LoadOptions(sources=[WORLD_BANK], name="daily", tables=["raw_indicators"])
     assert list(ingest.load(seeded, files, first)) == ["raw_indicators"]
-    assert list(ingest.load(seeded, files, replace(first, tables=RAW_TABLES))) == ["raw_remittances"]
+    again = replace(first, tables=RAW_TABLES)
+    assert list(ingest.load(seeded, files, again)) == ["raw_remittances"]
 
 
 def test_a_load_of_one_source_leaves_the_other_table_and_the_marts_alone(seeded, files, caplog):
@@ -166,9 +167,11 @@ def test_a_top_up_removes_withdrawn_rows_and_writes_no_other_area(spark, warehou
         assert rows_of(spark.read.parquet(patch), "area_id") == [(1,)]
 
 
-def test_transform_builds_into_its_target_and_only_warns(spark, seeded, warehouse, awkward_dir, caplog):
-    stale = Tables(frame(spark, RAW_INDICATORS, [indicator(GDP, "1980-01-01", 1, area_id=99)]), None)
-    warehouse.mart("gdp_trend").replace(stale.gdp_trend)
+def test_transform_builds_into_its_target_and_only_warns(
+    spark, seeded, warehouse, awkward_dir, caplog
+):
+    stale = warehouse.mart("gdp_trend")
+    stale.replace(frame(spark, stale.schema, [{"area_id": 99, "period_year": 1980}]))
     with caplog.at_level(logging.WARNING):
         transform(seeded, target=warehouse)
     assert "unique failed on remittance_trend.period_year" in caplog.text

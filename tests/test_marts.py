@@ -16,7 +16,9 @@ SENT_MILLIONS = {2021: 34_882, 2022: 36_142, 2023: 37_200}
 
 
 def tables_of(spark, indicators=(), remittances=()):
-    return Tables(frame(spark, RAW_INDICATORS, indicators), frame(spark, RAW_REMITTANCES, remittances))
+    return Tables(
+        frame(spark, RAW_INDICATORS, indicators), frame(spark, RAW_REMITTANCES, remittances)
+    )
 
 
 @pytest.fixture
@@ -72,7 +74,8 @@ def test_a_year_without_gdp_splits_only_in_the_anchored_dashboard(prices_without
     tables = prices_without_gdp
     figures = ("avg_cpi_index", "avg_inflation_pct", "remittance_usd_bn")
     assert texts_of(tables.economic_dashboard, *figures) == [("204", "3.7", "1")]
-    split = marts.gdp_anchored_dashboard(tables.gdp_trend, tables.cpi_trend, tables.remittance_trend)
+    trends = tables.gdp_trend, tables.cpi_trend, tables.remittance_trend
+    split = marts.gdp_anchored_dashboard(*trends)
     assert texts_of(split, *figures) == [("204", "3.7", None), (None, None, "1")]
 
 

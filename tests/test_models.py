@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroseries.analytics import queries as analytics
-from macroseries.analytics.sketches import series_quantiles
+from macroseries.analytics.sketches import feed_coverage, series_quantiles
 from macroseries.models import anomalies, forecast, growth_effects, nowcast, peers, queries
 from macroseries.plans.staging import stage_indicators, stage_remittances
 from macroseries.plans.tables import Tables, staged_indicators, staged_remittances
@@ -68,7 +68,8 @@ def test_growth_effects_with_areas_that_share_no_year(spark):
 
 
 def test_forecast_beats_the_last_amount_on_held_out_months(spark, sample_dir):
-    forecasts = forecast.forecast_remittances(staged_remittances(spark, sample_dir), date(2023, 1, 1))
+    remittances = staged_remittances(spark, sample_dir)
+    forecasts = forecast.forecast_remittances(remittances, date(2023, 1, 1))
     accuracy = forecast.forecast_accuracy(forecasts).first()
     assert accuracy.actuals >= 1000
     assert accuracy.model_error <= 0.6 * accuracy.last_amount_error
@@ -99,7 +100,8 @@ def test_forecast_sees_through_slips_and_never_sees_the_future(spark):
 
 def test_nowcast_beats_the_area_median_on_held_out_years(spark, sample_dir):
     tables = Tables.read(spark, sample_dir)
-    nowcasts = nowcast.nowcast_growth(tables.stg_economic_indicators, tables.stg_ofw_remittances, 2022)
+    indicators, remittances = tables.stg_economic_indicators, tables.stg_ofw_remittances
+    nowcasts = nowcast.nowcast_growth(indicators, remittances, 2022)
     accuracy = nowcast.nowcast_accuracy(nowcasts).first()
     assert accuracy.predictions >= 200
     assert accuracy.model_error <= 0.8 * accuracy.area_median_error
@@ -125,7 +127,8 @@ def test_nowcast_ignores_its_labels_later_years_and_the_partitioning(spark, any_
 def test_nowcast_without_any_history(spark):
     rows = [indicator(series, "2023-01-01", 3) for series in (GDP, GDP_GROWTH)]
     nothing = stage_remittances(frame(spark, RAW_REMITTANCES, []))
-    assert rows_of(nowcast.nowcast_growth(staged(spark, rows), nothing, 2022), "predicted_pct") == [(0,)]
+    nowcasts = nowcast.nowcast_growth(staged(spark, rows), nothing, 2022)
+    assert rows_of(nowcasts, "predicted_pct") == [(0,)]
 
 
 def test_peer_groups_are_tighter_than_fifths_by_any_feature(spark, sample_dir):
@@ -216,7 +219,8 @@ def test_coverage_estimates_are_close_to_the_exact_counts(spark, any_dir):
         WITH landed AS (
             SELECT timezone('UTC', landed_at)::DATE AS day, area_id,
                    area_id || '/' || source || '/'
-                       || upper(regexp_replace(series_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS series
+                       || upper(regexp_replace(series_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+                       AS series
             FROM indicator_records)
         SELECT d.day, count(*) FILTER (l.day = d.day),
                count(DISTINCT area_id) FILTER (l.day = d.day),
@@ -230,3 +234,16 @@ def test_coverage_estimates_are_close_to_the_exact_counts(spark, any_dir):
     for estimated, counted in zip(estimates, rows_of(exact), strict=True):
         assert estimated[:2] == counted[:2]
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
+
+
+def test_coverage_estimates_ignore_repeats_and_row_order(spark):
+    records = spark.range(60_000).selectExpr(
+        "id AS area_id",
+        "'PSA' AS source",
+        "'CPI' AS series_code",
+        "timestamp_seconds(id % 2 * 86400) AS landed_at",
+    )
+    once = rows_of(feed_coverage(records.coalesce(1)).drop("deliveries"))
+    twice = records.union(records).repartition(5).sortWithinPartitions(F.desc("area_id"))
+    assert rows_of(feed_coverage(twice).drop("deliveries")) == once
+    assert once[1][1:] == pytest.approx((30_000, 30_000, 60_000, 60_000), rel=0.05)

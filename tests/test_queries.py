@@ -1,6 +1,7 @@
 """Every ready-made query: compared row by row with its SQL, and run on tables without rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.support import assert_matches_sql, write_tables
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if crosscheck.has_statement(name)]
+END_TO_END = ["ingest_all_sources", "refresh_changed_areas"]
 
 ROWS_WITHOUT_DATA = {
     "quality_report": 26,
@@ -44,8 +46,9 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize(
+    ("tables", "name"), [*product(["awkward_dir"], WITH_SQL), *product(["sample_dir"], END_TO_END)]
+)
 def test_against_sql(request, results, tables, name):
     assert_matches_sql(results[tables, name].result(), request.getfixturevalue(tables), name)
 

@@ -1,4 +1,4 @@
-"""The three file readers, on hand-made bodies. Broken ones are broken on purpose."""
+"""The three file readers. All bodies, the corrupt ones included, are made up for the tests."""
 
 import csv
 import io
@@ -38,7 +38,8 @@ def test_only_wholly_valid_pages_give_points(spark):
 
 def test_points_of_any_shape_keep_their_place(spark):
     points = [{"value": 2.5, "nested": {"date": "1"}, "date": 2023}, 7, None, [], {"value": [1]}]
-    files = landed(spark, schemas.INDICATOR_PAGES, GDP.code, json.dumps([None, points, 0], indent=1))
+    body = json.dumps([None, points, 0], indent=1)
+    files = landed(spark, schemas.INDICATOR_PAGES, GDP.code, body)
     assert texts_of(pages.read_points(files), "pos", "date_text", "value", "value_status") == [
         (0, "2023", "2.5", "ok"),
         (1, None, None, "missing"),
@@ -90,7 +91,8 @@ def test_measures_pair_up_by_year(spark):
 def test_cube_gives_its_first_geography_in_document_order(spark, catalog):
     bare = cube_body(CUBE, CUBE_VALUES, wrap=False)
     bodies = [cube_body(CUBE, CUBE_VALUES), bare, '{"dataset": {}, ' + bare[1:]]
-    checked = cubes.check_series(landed(spark, schemas.STAT_CUBES, PRICE_INDEX.code, *bodies), catalog)
+    files = landed(spark, schemas.STAT_CUBES, PRICE_INDEX.code, *bodies)
+    checked = cubes.check_series(files, catalog)
     series = [("2023-10-01", "120"), ("2023-11-01", None), ("2023-12-01", "121.5")]
     assert texts_of(items.indicator_records(checked), "file_id", "period_date", "value") == [
         (file_id, *month) for file_id in range(3) for month in series
@@ -120,7 +122,8 @@ def test_cube_layouts(spark):
 def test_cells_find_their_period_by_code_not_by_place(spark):
     time = {"category": {"index": {"b": 0, "a": 1, "c": 2}, "label": {"a": "2021", "b": "2020"}}}
     geography = {"category": {"index": {"X": 0, "": 1}}}
-    cube = {"dimension": {"id": ["Year", "Geo"], "Year": time, "Geo": geography}, "value": [*range(6)]}
+    dimensions = {"id": ["Year", "Geo"], "Year": time, "Geo": geography}
+    cube = {"dimension": dimensions, "value": [*range(6)]}
     cells = cubes.flatten_cells(landed(spark, schemas.STAT_CUBES, "ANY", json.dumps(cube)))
     assert texts_of(cells, "value", "member_codes", "period_date") == [
         ("0", "b|X", "2020-01-01"),
@@ -147,7 +150,8 @@ def test_sheets_split_like_pythons_csv_reader(spark):
 
 
 def test_sheet_rows_are_numbered_after_skipping(spark):
-    body = "\N{BYTE ORDER MARK}2022,Jan,2800.5\n1995,Jan,1\n,Feb,2\n2022,Sept,3\n2022,3,N/A\n2022,4,1"
+    lines = ["2022,Jan,2800.5", "1995,Jan,1", ",Feb,2", "2022,Sept,3", "2022,3,N/A", "2022,4,1"]
+    body = "\N{BYTE ORDER MARK}" + "\n".join(lines)
     checked = sheets.check_rows(landed(spark, schemas.REMITTANCE_SHEETS, "", body, None))
     records = sheets.number_records(sheets.remittance_records(checked))
     assert texts_of(records, "row_no", "period_date", "remittance_usd") == [

@@ -66,7 +66,8 @@ def test_indicator_records(spark, seeded, stream, deliver_roughly, awkward_dir):
 
     deliver_roughly(["indicator_records"], run, dies_after="raw_indicators")
     assert_matches_sql(stored_rows(seeded, INDICATORS), awkward_dir, "upsert_indicators")
-    rejected = rejected_records(check_indicators(read_table(spark, awkward_dir, "indicator_records")))
+    delivered = read_table(spark, awkward_dir, "indicator_records")
+    rejected = rejected_records(check_indicators(delivered))
     assert rows_of(seeded.rejected_records("indicator_records").read()) == rows_of(rejected)
 
     table = seeded.raw("raw_indicators")

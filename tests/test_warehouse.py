@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 
 from macroseries.warehouse.filesystem import FileSystem
 from macroseries.warehouse.scratch import new_scratch_folder, working_folder, write_through
-from macroseries.warehouse.table import MAX_PATCHES
 from tests.support import frame, rows_of
 
 SCHEMA = {"area_id": "bigint", "note": "string"}
@@ -54,11 +53,16 @@ def test_a_write_that_fails_or_is_never_committed_is_invisible(spark, table):
     assert rows_of(table.read()) == [(1, "old"), (2, "later")]
 
 
-def test_patches_act_like_updates_of_a_dictionary(spark, table):
+@pytest.mark.parametrize(("patch_share", "full_copies"), [(0, 3), (1e9, 1)])
+def test_patches_act_like_updates_of_a_dictionary(
+    spark, table, monkeypatch, patch_share, full_copies
+):
+    monkeypatch.setattr("macroseries.warehouse.table.MAX_PATCHES", 4)
+    monkeypatch.setattr("macroseries.warehouse.table.MAX_PATCH_SHARE", patch_share)
     random, keys = Random(7), [None, 1, 2, 3, 4, 5]
     expected = {key: ["first"] for key in keys}
     table.replace(notes(spark, *((key, "first") for key in keys)))
-    for step in range(MAX_PATCHES + 2):
+    for step in range(9):
         written, cleared = random.sample(keys, 2), random.sample(keys, 1)
         expected |= dict.fromkeys(cleared, []) | dict.fromkeys(written, [f"{step}a", f"{step}b"])
         rows = [(key, note) for key in written for note in expected[key]]
@@ -66,7 +70,11 @@ def test_patches_act_like_updates_of_a_dictionary(spark, table):
         assert set(rows_of(change)) == set(rows)
         held = [(key, note) for key, own in expected.items() for note in own]
         assert rows_of(table.read()) == rows_of(notes(spark, *held))
-        assert len(table.versions.current()[1]) < MAX_PATCHES
+        assert len(table.versions.current()[1]) < 4
+    assert len(list(Path(table.versions.path).glob("*-full"))) == full_copies
+    full, patches = table.versions.current()
+    in_use = {str(folder) for folder in Path(table.versions.path).iterdir()}
+    assert in_use - set(table.versions.superseded()) == {full, *patches}
 
 
 def test_a_working_folder_is_removed_but_nothing_beside_it(spark):
