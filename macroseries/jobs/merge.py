@@ -3,11 +3,12 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from macroseries.operators.layout import AreaSet
-from macroseries.operators.upsert import Batch, LoadTime, changed_rows, upsert
+from macroseries.operators.upsert import FIRST_FREE_ID, Batch, LoadTime, changed_rows, upsert
+from macroseries.schemas import stack
 from macroseries.vocabulary import PUBLISHERS
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import is_small_change
@@ -23,22 +24,31 @@ class MergeCounts(NamedTuple):
     updated: int = 0
 
 
-def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str, MergeCounts]:
+def merge(
+    warehouse: Warehouse, batch: Batch, loaded_at: LoadTime, delivered: DataFrame | None = None
+) -> dict[str, MergeCounts]:
     """Commit the batch to its table, and return counts by publisher, taken during the write.
 
     A small batch is written as a patch, and only the stored rows of its areas are shuffled. A
     large one rewrites the table in one pass. An empty one only creates a table that is absent.
+    If given, the unchecked input ``delivered`` is counted in the batch's place, which is cheaper.
     """
     table = warehouse.raw(batch.rule.table)
-    if table.exists() and batch.records.isEmpty():
+    stored, arriving = table.read(), batch.records if delivered is None else delivered
+    stored_rows, first_id, arriving_rows = (
+        stack([stored.select("id"), arriving.select("area_id")])
+        .selectExpr("count(id)", FIRST_FREE_ID, "count(area_id)")
+        .first()
+    )
+    if arriving_rows == 0 and table.exists():
         return dict.fromkeys(PUBLISHERS, MergeCounts())
 
-    stored, counts = table.read(), Observation()
-    if is_small_change(batch.records, stored):
-        candidates = AreaSet.of(batch.records).restrict(stored)
-        write, rows = table.patch, changed_rows(stored, batch, loaded_at, candidates)
+    if is_small_change(arriving_rows, stored_rows):
+        matchable = AreaSet.of(arriving).restrict(stored)
+        write, rows = table.patch, changed_rows(matchable, batch, loaded_at, first_id)
     else:
-        write, rows = table.replace, upsert(stored, batch, loaded_at)
+        write, rows = table.replace, upsert(stored, batch, loaded_at, first_id)
+    counts = Observation()
     write(rows.observe(counts, *map(_tally, PUBLISHERS)))
     by_source = {source: MergeCounts(*tally) for source, tally in counts.get.items()}
     log.info("Merged into %s: %s", batch.rule.table, by_source)

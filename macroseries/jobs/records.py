@@ -40,9 +40,10 @@ def upsert_records(
 ) -> int:
     """Validate the records and merge them as a batch of their own. Returns how many passed."""
     checked = feed.check(records)
+    batch = Batch(feed.rule, accepted(checked), ["seq"])
     _, delivered, rejected = run_together(
         warehouse.spark,
-        partial(merge, warehouse, Batch(feed.rule, accepted(checked), ["seq"]), loaded_at),
+        partial(merge, warehouse, batch, loaded_at, delivered=records),
         records.select("seq").distinct().count,
         lambda: _quarantine(warehouse, feed, checked).count(),
     )
@@ -59,7 +60,7 @@ def continue_feed(
     batch = Batch(feed.rule, accepted(checked), ["seq"], feed=feed.name)
     run_together(
         warehouse.spark,
-        partial(merge, warehouse, batch, loaded_at),
+        partial(merge, warehouse, batch, loaded_at, delivered=records),
         partial(_quarantine, warehouse, feed, checked),
     )
     return batch.records

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.operators.latest import latest_per_key
@@ -13,6 +13,9 @@ from macroseries.schemas import INDICATOR_FIELDS, REMITTANCE_FIELDS, Schema, pad
 LoadTime = datetime | None
 """The ``loaded_at`` to store with merged rows. None stands for the moment of the merge."""
 
+FIRST_FREE_ID = "coalesce(max(id), 0) + 1"
+"""The aggregate over a stored table that gives the ``first_id`` for its new rows."""
+
 # Which feed inserted a row, which wrote it last, and at what point of that feed's sequence.
 FEED_MARKS = {"inserted_by": "string", "updated_by": "string", "update_seq": "bigint"}
 
@@ -67,27 +70,29 @@ class Batch:
         return latest_per_key(records, self.rule.key, self.order, count_as="batch_rows")
 
 
-def upsert(stored: DataFrame, batch: Batch, loaded_at: LoadTime) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: Batch, loaded_at: LoadTime, first_id: int | Column
+) -> DataFrame:
     """The whole table after the merge.
 
-    Stored rows keep their ids, and new rows get ids above all stored ones. Two extra columns say
-    what happened: ``action`` (``inserted``, ``updated`` or null) and ``batch_rows``.
+    Stored rows keep their ids, and new rows get ids from ``first_id`` on, with gaps. Two extra
+    columns say what happened: ``action`` (``inserted``, ``updated`` or null) and ``batch_rows``.
     """
-    return _merge(stored, stored, batch, loaded_at, "full")
+    return _merge(stored, batch, loaded_at, first_id, "full")
 
 
 def changed_rows(
-    stored: DataFrame, batch: Batch, loaded_at: LoadTime, candidates: DataFrame
+    stored: DataFrame, batch: Batch, loaded_at: LoadTime, first_id: int | Column
 ) -> DataFrame:
     """Only the rows that :func:`upsert` would insert or update.
 
-    ``candidates`` is a part of ``stored`` that holds every possible match. Only it is joined.
+    ``stored`` may be any part of the table that holds every possible match.
     """
-    return _merge(stored, candidates, batch, loaded_at, "right").where("action IS NOT NULL")
+    return _merge(stored, batch, loaded_at, first_id, "right").where("action IS NOT NULL")
 
 
 def _merge(
-    table: DataFrame, matchable: DataFrame, batch: Batch, loaded_at: LoadTime, how: str
+    stored: DataFrame, batch: Batch, loaded_at: LoadTime, first_id: int | Column, how: str
 ) -> DataFrame:
     rule, sequence = batch.rule, batch.order[0]
     action = F.expr(
@@ -97,13 +102,12 @@ def _merge(
                  ELSE 'updated' END"""
     )
     # The join fixes which partition a key falls in, so the ids stay unique when a task is retried.
-    first_free_id = table.agg(F.expr("coalesce(max(id), 0) + 1")).scalar()
-    unused_id = first_free_id + F.monotonically_increasing_id()
+    unused_id = F.monotonically_increasing_id() + first_id
 
     stamp, feed = F.lit(loaded_at or datetime.now(UTC)), F.lit(batch.feed).cast("string")
     new = batch.winners().withColumns({"loaded_at": stamp, "feed": feed})
     pairs = (
-        pad(matchable, FEED_MARKS)
+        pad(stored, FEED_MARKS)
         .hint("merge")
         .alias("old")
         .join(new.alias("new"), list(rule.key), how)

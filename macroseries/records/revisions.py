@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.cases import first_case
 from macroseries.functions.periods import utc_day
-from macroseries.operators.upsert import INDICATORS, Batch, upsert
+from macroseries.operators.upsert import FIRST_FREE_ID, INDICATORS, Batch, upsert
 from macroseries.operators.windows import number_runs, with_range_number
 from macroseries.plans import marts
 from macroseries.plans.marts import AREA_YEAR, ECONOMIC_DASHBOARD
@@ -116,7 +116,8 @@ def merged_table(
 ) -> DataFrame:
     """The stored table as it would be after merging the records."""
     batch = Batch(feed.rule, accepted(feed.check(records)), order=["seq"])
-    return upsert(stored, batch, loaded_at).select(*stored.columns)
+    first_id = stored.selectExpr(FIRST_FREE_ID).scalar()
+    return upsert(stored, batch, loaded_at, first_id).select(*stored.columns)
 
 
 def revised_dashboard(

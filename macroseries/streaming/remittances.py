@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroseries.operators.layout import AreaSet, spread
-from macroseries.operators.upsert import REMITTANCES, Batch, LoadTime, changed_rows
-from macroseries.schemas import ddl
+from macroseries.jobs.merge import merge
+from macroseries.operators.layout import spread
+from macroseries.operators.upsert import REMITTANCES, Batch, LoadTime
+from macroseries.schemas import ddl, stack
 from macroseries.session import run_together
 from macroseries.sources import items, pages, sheets
 from macroseries.streaming.runner import MicroBatch, run_stream
@@ -42,22 +43,20 @@ def follow_remittance_files(
             lambda: keep(pages.check_remittance_points(files, start_year)),
             lambda: keep(sheets.check_rows(files.where("is_sheet"), start_year)),
         )
-        areas = AreaSet.of(points.select("area_id").union(rows.select("area_id")))
-        measures = _remember(warehouse, pages.latest_measures(points, start_year), areas)
-        years = pages.check_years(measures)
-        rejected = items.rejected_items(points).union(items.rejected_items(rows))
+        years = pages.check_years(_remember(warehouse, pages.latest_measures(points, start_year)))
+        rejected = stack([*map(items.rejected_items, (points, rows)), pages.rejected_years(years)])
         run_together(
             warehouse.spark,
-            partial(_merge, warehouse, years, sheets.remittance_records(rows), areas, loaded_at),
-            partial(warehouse.rejected_items().patch, rejected.union(pages.rejected_years(years))),
+            partial(_store, warehouse, years, sheets.remittance_records(rows), loaded_at),
+            partial(warehouse.rejected_items().patch, rejected),
         )
 
     # One query over both streams, so that the table has a single writer.
-    both = page_files.unionByName(sheet_files.withColumn("is_sheet", F.lit(True)), True)
+    both = stack([page_files, sheet_files.withColumn("is_sheet", F.lit(True))])
     run_stream(both, warehouse.checkpoint(_FEED), take_in, every)
 
 
-def _remember(warehouse: Warehouse, measures: DataFrame, areas: AreaSet) -> DataFrame:
+def _remember(warehouse: Warehouse, measures: DataFrame) -> DataFrame:
     """Combine a micro-batch's measures with the earlier ones of their years, and store them."""
     stored = warehouse.raw(REMITTANCES.table)
     schema = {
@@ -65,36 +64,34 @@ def _remember(warehouse: Warehouse, measures: DataFrame, areas: AreaSet) -> Data
         "period_date": "date",
         "amount": _POINT,
         "share": _POINT,
+        "came_again": "boolean",
         "first_stored": f"struct<{ddl(stored.schema)}>",
     }
     memory = warehouse.table("remittance_measures", schema, tuple(_YEAR))
     totals = (
-        areas.restrict(stored.read())
+        stored.read()
         .where(f"source = '{WORLD_BANK}' AND country_destination = '{ALL_DESTINATIONS}'")
         .select(*_YEAR, F.struct(*stored.schema).alias("stored_row"))
     )
     return memory.patch(
         measures.alias("new")
-        .join(areas.restrict(memory.read()).alias("old"), _YEAR, "left")
-        .join(totals, _YEAR, "left")
+        .join(memory.read().hint("merge").alias("old"), _YEAR, "left")
+        .join(totals.hint("merge"), _YEAR, "left")
         .selectExpr(
             *_YEAR,
             "greatest(old.amount, new.amount) AS amount",
             "greatest(old.share, new.share) AS share",
-            "IF(coalesce(old.amount, old.share) IS NULL, stored_row, first_stored) AS first_stored",
+            "old.came_again IS NOT NULL AS came_again",
+            "IF(old.came_again IS NULL, stored_row, first_stored) AS first_stored",
         )
     )
 
 
-def _merge(
-    warehouse: Warehouse, years: DataFrame, months: DataFrame, areas: AreaSet, loaded_at: LoadTime
-) -> None:
-    """In one patch, merge the accepted years and months and put dropped years back as they were."""
-    table = warehouse.raw(REMITTANCES.table)
-    stored = table.read()
-    records = pages.remittance_records(years).unionByName(months, allowMissingColumns=True)
-    batch = Batch(REMITTANCES, records, items.FILE_ORDER, feed=_FEED)
-    merged = changed_rows(stored, batch, loaded_at, candidates=areas.restrict(stored))
-    dropped = years.where("reject_reason IS NOT NULL")
-    restored = dropped.where("first_stored IS NOT NULL").select("first_stored.*")
-    table.patch(merged.unionByName(restored, allowMissingColumns=True), clear=dropped)
+def _store(warehouse: Warehouse, years: DataFrame, months: DataFrame, loaded_at: LoadTime) -> None:
+    """Merge the accepted years and months, and put spoilt years back as they first were."""
+    records = stack([pages.remittance_records(years), months])
+    merge(warehouse, Batch(REMITTANCES, records, items.FILE_ORDER, _FEED), loaded_at)
+    spoilt = years.where("reject_reason IS NOT NULL AND came_again")
+    if not spoilt.isEmpty():
+        restored = spoilt.where("first_stored IS NOT NULL").select("first_stored.*")
+        warehouse.raw(REMITTANCES.table).patch(restored, clear=spoilt)

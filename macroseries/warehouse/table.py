@@ -16,9 +16,9 @@ MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.1
 
 
-def is_small_change(change: DataFrame, table: DataFrame) -> bool:
-    """Whether ``change`` is small enough next to ``table`` to be kept as a patch."""
-    return estimated_bytes(change) < MAX_PATCH_SHARE * estimated_bytes(table)
+def is_small_change(change_size: int, table_size: int) -> bool:
+    """Whether a change should be kept as a patch. Both sizes are in the same unit."""
+    return change_size < MAX_PATCH_SHARE * table_size
 
 
 class Table:
@@ -75,8 +75,8 @@ class Table:
         full, patches = self.versions.current()
         if len(patches) < MAX_PATCHES:
             return
-        folded = self._overlay(patches)
-        if is_small_change(folded, self._read_full(full or self._seed)):
+        folded, base = self._overlay(patches), self._read_full(full or self._seed)
+        if is_small_change(estimated_bytes(folded), estimated_bytes(base)):
             self.versions.publish(folded.write.parquet, FOLDED)
         else:
             self.replace(self.read())
