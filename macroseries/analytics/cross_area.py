@@ -25,7 +25,11 @@ def rank_areas(dashboard: DataFrame) -> DataFrame:
         rank_descending(figures, ["metric", "period_year"], "metric_value")
         .withColumn("rank_before", F.max("rank_no").over(year_before))
         .selectExpr(
-            *("metric", "period_year", "area_id", "metric_value", "rank_no"),
+            "metric",
+            "period_year",
+            "area_id",
+            "metric_value",
+            "rank_no",
             "total AS areas_ranked",
             "rank_before - rank_no AS rank_change",
         )
@@ -47,7 +51,11 @@ def yearly_totals(dashboard: DataFrame, target: float | Decimal = INFLATION_TARG
     )
     medians = exact_median(dashboard, ["period_year"], "avg_inflation_pct")
     return totals.join(medians, "period_year", "left").selectExpr(
-        *("period_year", "areas", "total_gdp_bn", "total_remittance_bn", "weighted_growth_pct"),
+        "period_year",
+        "areas",
+        "total_gdp_bn",
+        "total_remittance_bn",
+        "weighted_growth_pct",
         "CAST(median AS decimal(29,3)) AS median_inflation_pct",
         "areas_above_target",
     )

@@ -8,15 +8,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.directory import all_queries
-from macroseries.functions.periods import utc_day
+from macroseries.functions.periods import on_utc_day
 from macroseries.jobs import export, ingest, records
 from macroseries.jobs.transform import transform
 from macroseries.quality.freshness import warehouse_status
 from macroseries.records.validation import RECORD_FEEDS
 from macroseries.reports.adhoc import run_select
 from macroseries.reports.views import REPORT_YEARS, Years
+from macroseries.schemas import INPUT_TABLES
 from macroseries.session import build_session
-from macroseries.sources.landing import LandedFiles
+from macroseries.sources.landing import TREES, LandedFiles, stream_landed_folder
 from macroseries.sources.tables import read_optional_table, read_table, stream_table
 from macroseries.streaming import alerts, indicators, monitor, remittances
 from macroseries.vocabulary import PUBLISHERS, START_YEAR
@@ -55,7 +56,7 @@ def _upsert(spark: SparkSession, options: Namespace) -> None:
 
 def _top_up(spark: SparkSession, options: Namespace) -> None:
     """Merge one day's records and refresh the marts of the areas that they touch."""
-    on_the_day = utc_day("landed_at") == options.day
+    on_the_day = on_utc_day("landed_at", options.day)
     deliveries = {
         feed: read_optional_table(spark, options.input, feed.name).where(on_the_day)
         for feed in RECORD_FEEDS
@@ -68,6 +69,9 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     warehouse, loaded_at, every = _warehouse(spark, options), options.loaded_at, options.every
 
     def stream(name: str) -> DataFrame:
+        if options.landing and name in TREES:
+            tree = f"{options.landing}/{TREES[name]}"
+            return stream_landed_folder(spark, tree, INPUT_TABLES[name], options.files_per_batch)
         return stream_table(spark, options.input, name, options.files_per_batch)
 
     match options.stream:
@@ -169,6 +173,7 @@ def _parser() -> ArgumentParser:
     following = command("follow", _follow, stored, fed, stamped)
     streams = ["records", "cubes", "remittances", "counts", "alerts"]
     following.add_argument("stream", choices=streams)
+    following.add_argument("--landing", help="read files from this tree, not from the tables")
     following.add_argument("--every", help="keep running at this interval, like '10 minutes'")
     following.add_argument("--files-per-batch", type=int)
 

@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (
-    *("jobs", "plans", "sources", "records", "quality"),
-    *("reports", "analytics", "streaming", "models"),
+    "jobs",
+    "plans",
+    "sources",
+    "records",
+    "quality",
+    "reports",
+    "analytics",
+    "streaming",
+    "models",
 )
 
 

@@ -1,5 +1,7 @@
 """Reading periods from text, and calendar arithmetic on them."""
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,3 +77,13 @@ def month_index(day: ColumnOrName) -> Column:
 def utc_day(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def before_utc_day(instant: ColumnOrName, day: date) -> Column:
+    """Whether a timestamp lies before that UTC day, in a form that a Parquet scan can apply."""
+    return as_column(instant) < datetime.combine(day, time.min, UTC)
+
+
+def on_utc_day(instant: ColumnOrName, day: date) -> Column:
+    """Whether a timestamp lies within that UTC day."""
+    return ~before_utc_day(instant, day) & before_utc_day(instant, day + timedelta(days=1))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from macroseries.jobs.merge import MergeCounts, merge
 from macroseries.jobs.transform import transform
+from macroseries.operators.frames import empty_frame, union_all
 from macroseries.operators.upsert import INDICATORS, REMITTANCES, Batch, LoadTime, MergeRule
-from macroseries.schemas import empty_frame, stack
 from macroseries.session import run_together
 from macroseries.sources import cubes, items, pages, sheets
 from macroseries.sources.landing import LandedFiles
@@ -117,11 +117,11 @@ def _load(
     def merge_into(rule: MergeRule) -> None:
         parts = [delivery.records[rule] for delivery in deliveries if rule in delivery.records]
         if parts:
-            batch = Batch(rule, stack(parts), items.FILE_ORDER)
+            batch = Batch(rule, union_all(parts), items.FILE_ORDER)
             counts[rule.table] = merge(warehouse, batch, options.loaded_at)
 
     def quarantine() -> None:
-        warehouse.rejected_items().patch(stack(delivery.rejected for delivery in deliveries))
+        warehouse.rejected_items().patch(union_all(delivery.rejected for delivery in deliveries))
 
     steps = {"quarantine": quarantine}
     for rule in (INDICATORS, REMITTANCES):

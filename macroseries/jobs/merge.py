@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from macroseries.operators.layout import AreaSet
+from macroseries.operators.areas import AreaSet
+from macroseries.operators.frames import union_all
 from macroseries.operators.upsert import FIRST_FREE_ID, Batch, LoadTime, changed_rows, upsert
-from macroseries.schemas import stack
 from macroseries.vocabulary import PUBLISHERS
+from macroseries.warehouse.scratch import working_folder
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import is_small_change
 
@@ -36,20 +37,24 @@ def merge(
     table = warehouse.raw(batch.rule.table)
     stored, arriving = table.read(), batch.records if delivered is None else delivered
     stored_rows, first_id, arriving_rows = (
-        stack([stored.select("id"), arriving.select("area_id")])
+        union_all([stored.select("id"), arriving.select("area_id")])
         .selectExpr("count(id)", FIRST_FREE_ID, "count(area_id)")
         .first()
     )
     if arriving_rows == 0 and table.exists():
         return dict.fromkeys(PUBLISHERS, MergeCounts())
 
+    counts = Observation()
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.observe(counts, *map(_tally, PUBLISHERS))
+
     if is_small_change(arriving_rows, stored_rows):
-        matchable = AreaSet.of(arriving).restrict(stored)
-        write, rows = table.patch, changed_rows(matchable, batch, loaded_at, first_id)
+        with working_folder(warehouse.spark) as folder:
+            matchable = AreaSet(arriving, folder).restrict(stored)
+            table.patch(counted(changed_rows(matchable, batch, loaded_at, first_id)))
     else:
-        write, rows = table.replace, upsert(stored, batch, loaded_at, first_id)
-    counts = Observation()
-    write(rows.observe(counts, *map(_tally, PUBLISHERS)))
+        table.replace(counted(upsert(stored, batch, loaded_at, first_id)))
     by_source = {source: MergeCounts(*tally) for source, tally in counts.get.items()}
     log.info("Merged into %s: %s", batch.rule.table, by_source)
     return by_source

@@ -6,18 +6,18 @@ and returns what it wrote there. The input tables are never changed.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.functions.periods import utc_day
+from macroseries.functions.periods import before_utc_day, on_utc_day, utc_day
 from macroseries.jobs import export, ingest, records, results
 from macroseries.jobs.ingest import LoadOptions
 from macroseries.jobs.transform import DASHBOARD, transform
+from macroseries.operators.frames import union_all
 from macroseries.operators.upsert import INDICATORS, REMITTANCES
 from macroseries.plans.tables import Tables
 from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS, REMITTANCE_FEED, RecordFeed
 from macroseries.reports.views import REPORT_YEARS, Years
-from macroseries.schemas import stack
 from macroseries.sources.landing import LandedFiles
 from macroseries.sources.tables import read_table
 from macroseries.vocabulary import BSP, PSA, START_YEAR, WORLD_BANK
@@ -117,14 +117,15 @@ def refresh_changed_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
     feeds = {feed: read_table(spark, data_dir, feed.name) for feed in RECORD_FEEDS}
-    day = utc_day("landed_at")
-    arrivals = stack(rows.select("landed_at") for rows in feeds.values())
-    newest = F.lit(arrivals.agg(F.max(day)).first()[0])
-
-    earlier = {feed: rows.where(day < newest) for feed, rows in feeds.items()}
-    records.top_up(warehouse, earlier, LOAD_TIME)
-    new_day = {feed: rows.where(day == newest) for feed, rows in feeds.items()}
-    touched = records.top_up(warehouse, new_day, LOAD_TIME).withColumn("refreshed", F.lit(True))
+    arrivals = union_all(rows.select("landed_at") for rows in feeds.values())
+    newest = arrivals.select(utc_day(F.max("landed_at"))).first()[0] or LOAD_TIME.date()
+
+    def top_up(landed: Column) -> DataFrame:
+        deliveries = {feed: rows.where(landed) for feed, rows in feeds.items()}
+        return records.top_up(warehouse, deliveries, LOAD_TIME)
+
+    top_up(before_utc_day("landed_at", newest))
+    touched = top_up(on_utc_day("landed_at", newest)).withColumn("refreshed", F.lit(True))
     dashboard = warehouse.mart(DASHBOARD).read()
     return dashboard.join(touched, "area_id", "left").fillna({"refreshed": False})
 

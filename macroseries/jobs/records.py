@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from macroseries.jobs.merge import merge
 from macroseries.jobs.transform import DASHBOARD, build_marts, refresh_marts
-from macroseries.operators.layout import AreaSet
+from macroseries.operators.areas import AreaSet
+from macroseries.operators.frames import union_all
 from macroseries.operators.upsert import Batch, LoadTime
 from macroseries.plans.tables import Tables
 from macroseries.records.validation import RecordFeed, once_each, rejected_records, split_fields
-from macroseries.schemas import stack
 from macroseries.session import run_together
 from macroseries.sources.items import accepted
 from macroseries.warehouse.scratch import write_through
@@ -79,13 +79,13 @@ def top_up(
         for feed, records in deliveries.items()
     )
     merged = run_together(warehouse.spark, *merges)
-    touched = stack(records.select("area_id") for records in merged).distinct()
-    if warehouse.mart(DASHBOARD).exists():
-        touched = write_through(touched)
-        refresh_marts(warehouse, AreaSet(touched))
-    else:
+    touched = union_all(records.select("area_id") for records in merged)
+    if not warehouse.mart(DASHBOARD).exists():
         build_marts(Tables(*warehouse.read_raw()), warehouse)
-    return touched
+        return touched.distinct()
+    areas = AreaSet(touched)
+    refresh_marts(warehouse, areas)
+    return areas.ids
 
 
 def _quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> DataFrame:

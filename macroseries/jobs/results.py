@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from macroseries.jobs.ingest import LoadCounts
 from macroseries.jobs.merge import MergeCounts
+from macroseries.operators.frames import union_all
 from macroseries.operators.upsert import INDICATORS, REMITTANCES, MergeRule
 from macroseries.plans.marts import MART_SCHEMAS
 from macroseries.plans.tables import Tables
-from macroseries.schemas import stack
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
 
 
@@ -26,8 +26,16 @@ def stored_figures(warehouse: Warehouse) -> DataFrame:
         "*", f"'{REMITTANCES.table}' AS table_name", "country_destination AS item"
     )
     return codes.unionByName(destinations, allowMissingColumns=True).selectExpr(
-        *("table_name", "area_id", "source", "item", "period_date", "frequency"),
-        *("value", "remittance_usd", "remittance_pct_gdp", "loaded_at"),
+        "table_name",
+        "area_id",
+        "source",
+        "item",
+        "period_date",
+        "frequency",
+        "value",
+        "remittance_usd",
+        "remittance_pct_gdp",
+        "loaded_at",
     )
 
 
@@ -46,7 +54,7 @@ def load_summary(warehouse: Warehouse, counts: LoadCounts) -> DataFrame:
         warehouse.raw(table).read().selectExpr(f"'{table}' AS table_name", "source")
         for table in RAW_TABLES
     )
-    totals = stack(sources).groupBy("table_name", "source").count()
+    totals = union_all(sources).groupBy("table_name", "source").count()
     return totals.selectExpr(
         "table_name", "source", *map(reported, MergeCounts._fields), "count AS total_rows"
     )
@@ -59,7 +67,7 @@ def mart_summary(tables: Tables) -> DataFrame:
         for mart in MART_SCHEMAS
     )
     return (
-        stack(years)
+        union_all(years)
         .groupBy("mart", "area_id")
         .agg(
             F.expr("count(*) AS row_count"),

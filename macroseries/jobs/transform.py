@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from macroseries.operators.layout import AreaSet
+from macroseries.operators.areas import AreaSet
 from macroseries.plans.marts import economic_dashboard
 from macroseries.plans.tables import STAGING_VIEWS, Tables
 from macroseries.quality.rules import QUALITY_REPORT, RULE_KEY, quality_report

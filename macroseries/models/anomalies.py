@@ -14,6 +14,7 @@ from macroseries.operators.latest import standing
 from macroseries.operators.upsert import INDICATORS
 from macroseries.plans.series import SERIES_KEY
 from macroseries.records.validation import accepted_indicators
+from macroseries.schemas import VALUE
 from macroseries.warehouse.scratch import write_through
 
 _KEY = list(INDICATORS.key)
@@ -43,7 +44,7 @@ def score_records(indicators: DataFrame, records: DataFrame, threshold: float =
         figures.join(_expectations(indicators, figures), _KEY)
         .selectExpr(
             *("seq", *_KEY, "value"),
-            f"{_LINEAR_RANGE} * sinh(expected) AS expected_value",
+            f"try_cast({_LINEAR_RANGE} * sinh(expected) AS {VALUE}) AS expected_value",
             "history_steps",
             f"abs(asinh(double(value) / {_LINEAR_RANGE}) - expected) / spread AS score",
         )

@@ -18,11 +18,6 @@ HORIZON_MONTHS = 36
 MIN_HISTORY_MONTHS = 24
 COVERAGE = 0.8
 
-FORECAST_COLUMNS = (
-    *("area_id", "month_start"),
-    *("forecast_usd", "lower_usd", "upper_usd", "actual_usd"),
-)
-
 # Limits on the log scale that keep every forecast positive and finite.
 _MAX_MONTHLY_GROWTH = 0.05
 _MAX_PROJECTED_MONTHS = 240
@@ -56,9 +51,14 @@ def forecast_remittances(remittances: DataFrame, cutoff: date) -> DataFrame:
         paths.where(f"origin = {origin}")
         .join(F.broadcast(widths), "years_ahead", "left")
         .selectExpr(
-            "*", f"forecast_usd / {margin} AS lower_usd", f"forecast_usd * {margin} AS upper_usd"
+            "area_id",
+            "month_start",
+            "forecast_usd",
+            f"forecast_usd / {margin} AS lower_usd",
+            f"forecast_usd * {margin} AS upper_usd",
+            "actual_usd",
+            "last_usd",
         )
-        .select(*FORECAST_COLUMNS, "last_usd")
     )
 
 

@@ -33,7 +33,9 @@ def expected_growth(indicators: DataFrame) -> DataFrame:
         .selectExpr("*", f"mean_growth - {own_shocks} / size(figures) AS pace")
         .selectExpr("area_id", "pace", "shocks", "inline(figures)")
         .selectExpr(
-            *("area_id", "period_year", "gdp_growth_pct"),
+            "area_id",
+            "period_year",
+            "gdp_growth_pct",
             "100 + pace + shocks[period_year] AS expected_index",
         )
     )

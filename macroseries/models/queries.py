@@ -32,7 +32,7 @@ def forecast_remittances(
     """Three years of monthly remittance forecasts beside what came. Logs their accuracy."""
     forecasts = forecast.forecast_remittances(staged_remittances(spark, data_dir), cutoff)
     log.info("Remittance forecast: %s", forecast.forecast_accuracy(forecasts).first().asDict())
-    return forecasts.select(*forecast.FORECAST_COLUMNS)
+    return forecasts.drop("last_usd")
 
 
 def nowcast_gdp_growth(

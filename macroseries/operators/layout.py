@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A hash table of this many 64-bit ids takes well under 100 MB on each executor.
-_MAX_BROADCAST_AREAS = 1_000_000
-
 # By default Spark cuts no scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -34,24 +31,3 @@ def compute_once(rows: DataFrame, column: str) -> DataFrame:
     but it pushes no filter below the generator that the column now comes from.
     """
     return rows.withColumn(column, F.explode(F.array(column)))
-
-
-class AreaSet:
-    """Distinct area ``ids``, used to cut large tables down to the areas that a batch touches.
-
-    The ids are counted first. Up to ``max_broadcast`` are broadcast, and more are shuffled.
-    """
-
-    def __init__(self, ids: DataFrame, max_broadcast: int = _MAX_BROADCAST_AREAS) -> None:
-        self.ids = ids
-        self.fits_broadcast = ids.count() <= max_broadcast
-
-    @classmethod
-    def of(cls, rows: DataFrame, max_broadcast: int = _MAX_BROADCAST_AREAS) -> "AreaSet":
-        """The areas that occur in ``rows``."""
-        return cls(rows.select("area_id").distinct(), max_broadcast)
-
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to these areas."""
-        ids = F.broadcast(self.ids) if self.fits_broadcast else self.ids.hint("merge")
-        return rows.join(ids, "area_id", "left_semi")

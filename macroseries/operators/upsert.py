@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroseries.operators.frames import pad
 from macroseries.operators.latest import latest_per_key
-from macroseries.schemas import INDICATOR_FIELDS, REMITTANCE_FIELDS, Schema, pad
+from macroseries.schemas import INDICATOR_FIELDS, REMITTANCE_FIELDS, Schema
 
 LoadTime = datetime | None
 """The ``loaded_at`` to store with merged rows. None stands for the moment of the merge."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.arithmetic import billions, percent, rounded_mean
 from macroseries.functions.periods import period_label
+from macroseries.operators.frames import conform
 from macroseries.operators.latest import standing
 from macroseries.operators.windows import look_back
 from macroseries.plans.series import (
@@ -17,7 +18,7 @@ from macroseries.plans.series import (
     is_series,
     select_series,
 )
-from macroseries.schemas import BILLIONS, DOLLARS, GDP_SHARE, TWO_PLACES, VALUE, conform
+from macroseries.schemas import BILLIONS, DOLLARS, GDP_SHARE, TWO_PLACES, VALUE
 from macroseries.vocabulary import ANNUAL_INFLATION, GDP, GDP_GROWTH, GDP_PER_CAPITA, PRICE_INDEX
 
 GDP_TREND = {

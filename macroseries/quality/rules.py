@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.functions.text import sql_string
+from macroseries.operators.frames import union_all
 from macroseries.plans.staging import INDICATOR_TYPES
 from macroseries.plans.tables import Tables
-from macroseries.schemas import stack
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -51,7 +51,11 @@ RULES = (
     *_filled("raw_remittances", "source", "period_date", "country_destination"),
     *_filled(
         "stg_economic_indicators",
-        *("series_code", "period_date", "value", "indicator_type", "country_code"),
+        "series_code",
+        "period_date",
+        "value",
+        "indicator_type",
+        "country_code",
     ),
     Rule("stg_economic_indicators", "indicator_type", ACCEPTED_VALUES, INDICATOR_TYPES),
     *_filled("stg_ofw_remittances", "source", "period_date", "country_destination"),
@@ -73,7 +77,7 @@ def quality_report(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
                              WHEN '{UNIQUE}' THEN bad_keys
                              ELSE bad_values END AS failures"""
     counts = (
-        stack([_offences(tables, rules), declared])
+        union_all([_offences(tables, rules), declared])
         .groupBy("rule_no")
         .agg(
             F.expr("coalesce(sum(failing_rows), 0) AS bad_rows"),
@@ -105,7 +109,7 @@ def _offences(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         by_table.setdefault(rule.table, {})[number] = rule
     about_keys = F.col("rule_no").isin([n for n, rule in enumerate(rules) if rule.kind == UNIQUE])
     return (
-        stack(_suspects(tables[name], numbered) for name, numbered in by_table.items())
+        union_all(_suspects(tables[name], numbered) for name, numbered in by_table.items())
         .groupBy("rule_no", "area_id", "cell", F.when(~about_keys, F.col("period_year")))
         .agg(F.expr("min(period_year) AS period_year"), F.expr("count(*) AS failing_rows"))
         .where(~about_keys | F.expr("failing_rows > 1"))

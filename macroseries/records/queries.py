@@ -10,11 +10,12 @@ from macroseries.functions.periods import parse_period, period_form
 from macroseries.jobs.queries import LOAD_TIME
 from macroseries.jobs.records import validate
 from macroseries.operators import latest
+from macroseries.operators.frames import empty_frame
 from macroseries.operators.upsert import INDICATORS
 from macroseries.plans.tables import Tables
 from macroseries.records import revisions, validation
 from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS, REMITTANCE_FEED, RecordFeed
-from macroseries.schemas import RAW_INDICATORS, VALUE, empty_frame
+from macroseries.schemas import RAW_INDICATORS, VALUE
 from macroseries.sources.catalog import describe_records
 from macroseries.sources.tables import read_table
 from macroseries.warehouse.store import Warehouse
@@ -61,8 +62,15 @@ def attach_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown = validation.unknown_series(records, catalog)
     Warehouse.scratch(spark).rejected_records(INDICATOR_FEED.name).patch(unknown)
     return describe_records(validation.once_each(records), catalog).select(
-        *("seq", "area_id", "source", "series_code", "known"),
-        *("catalog_name", "catalog_unit", "catalog_frequency", "frequency_agrees"),
+        "seq",
+        "area_id",
+        "source",
+        "series_code",
+        "known",
+        "catalog_name",
+        "catalog_unit",
+        "catalog_frequency",
+        "frequency_agrees",
     )
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from macroseries.functions.numbers import is_invalid_number, parse_decimal, parse_integer
 from macroseries.functions.periods import parse_period
 from macroseries.functions.text import normalize_code
+from macroseries.operators.frames import union_all
 from macroseries.operators.upsert import INDICATORS, REMITTANCES, MergeRule
-from macroseries.schemas import DOLLARS, GDP_SHARE, VALUE, Schema, stack
+from macroseries.schemas import DOLLARS, GDP_SHARE, VALUE, Schema
 from macroseries.sources.items import accepted, with_reject_reason
 from macroseries.vocabulary import ALL_DESTINATIONS, DEFAULT_COUNTRY, FREQUENCIES, PUBLISHERS
 
@@ -143,7 +144,7 @@ def summarize_rejections(quarantines: Mapping[RecordFeed, DataFrame]) -> DataFra
         )
 
     return (
-        stack(map(faults, quarantines))
+        union_all(map(faults, quarantines))
         .groupBy("table_name", "reject_reason", "bad_text")
         .agg(
             F.expr("count(*) AS records"),

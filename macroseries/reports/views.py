@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from macroseries.functions.arithmetic import exact
 from macroseries.functions.cases import first_case
 from macroseries.functions.labels import direction
+from macroseries.operators.frames import union_all
 from macroseries.plans.tables import Tables
-from macroseries.schemas import ANY_FIGURE, stack
+from macroseries.schemas import ANY_FIGURE
 from macroseries.vocabulary import FIRST_REPORT_YEAR, INFLATION_TARGET, LAST_REPORT_YEAR
 
 # The overview's columns, in order, with their display headings.
@@ -107,4 +108,4 @@ def _points(tables: Tables, metrics: Mapping[str, Sequence[str]], years: Years)
         as_metrics(years.cut(tables[mart]), ["area_id", "period_date"], names)
         for mart, names in metrics.items()
     )
-    return stack(parts).select("area_id", "metric", "period_date", "metric_value")
+    return union_all(parts).select("area_id", "metric", "period_date", "metric_value")

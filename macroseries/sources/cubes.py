@@ -39,8 +39,16 @@ def check_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("labels", F.map_values("labels"))
         .select("*", pairs)
         .selectExpr(
-            *("file_id", "pos", "area_id", "country_code", "readable"),
-            *("source", "series_code", "series_name", "frequency", "unit"),
+            "file_id",
+            "pos",
+            "area_id",
+            "country_code",
+            "readable",
+            "source",
+            "series_code",
+            "series_name",
+            "frequency",
+            "unit",
             "pair.labels AS period_text",
             "pair.cells AS value_text",
         )
@@ -54,8 +62,7 @@ def check_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
     checked = items.with_reject_reason(
         series,
         {
-            "unreadable_file": "NOT readable",
-            "empty_file": "pos IS NULL",
+            **items.FILE_FAULTS,
             "unlisted_series": "series_name IS NULL",
             "bad_date": "period_date IS NULL",
             "invalid_value": is_invalid_number("value_text", "value"),
@@ -75,8 +82,13 @@ def select_members(files: DataFrame) -> DataFrame:
             "posexplode(dimension.wanted) AS (member_pos, member_code)",
         )
         .select(
-            *("file_id", "dimension_pos", "member_pos"),
-            *("area_id", "series_code", "dimension_name", "member_code"),
+            "file_id",
+            "dimension_pos",
+            "member_pos",
+            "area_id",
+            "series_code",
+            "dimension_name",
+            "member_code",
         )
     )
 
@@ -87,7 +99,9 @@ def build_requests(files: DataFrame) -> DataFrame:
         'code', name, 'selection', named_struct('filter', 'item', 'values', codes)))"""
     body = f"named_struct('query', {query}, 'response', named_struct('format', 'json-stat'))"
     requests = _selections(files).selectExpr(
-        *("file_id", "area_id", "series_code"),
+        "file_id",
+        "area_id",
+        "series_code",
         f"IF(array_size(names) > 0, to_json({body}), NULL) AS request_body",
     )
     return compute_once(requests, "request_body").where("request_body IS NOT NULL")
@@ -135,7 +149,10 @@ def flatten_cells(files: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(arrays_zip(paths, cells)) AS (pos, cell)")
         .withColumn("value", parse_decimal("cell.cells", VALUE))
         .selectExpr(
-            *("file_id", "pos", "area_id", "series_code"),
+            "file_id",
+            "pos",
+            "area_id",
+            "series_code",
             "substring(cell.paths, 2) AS member_codes",
             "get(periods, int(pos DIV time_stride % array_size(periods))) AS period_date",
             "value",

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.functions.cases import first_case
-from macroseries.schemas import REJECTED_FILE_ITEMS, stack
+from macroseries.operators.frames import union_all
+from macroseries.schemas import REJECTED_FILE_ITEMS
 from macroseries.sources import cubes, pages, sheets
 from macroseries.sources.landing import LandedFiles
 from macroseries.vocabulary import START_YEAR
@@ -85,4 +86,4 @@ def _all_items(files: LandedFiles, start_year: int) -> DataFrame:
         cubes.check_series(files.cubes, files.catalog),
         sheets.check_rows(files.sheets, start_year),
     )
-    return stack(part.selectExpr(*REJECTED_FILE_ITEMS) for part in checked)
+    return union_all(part.selectExpr(*REJECTED_FILE_ITEMS) for part in checked)

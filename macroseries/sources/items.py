@@ -15,6 +15,9 @@ from macroseries.schemas import INDICATOR_FIELDS, REJECTED_FILE_ITEMS
 # Of several items for one key, the one from the newest file wins, then the last in that file.
 FILE_ORDER = ("file_id", "pos")
 
+# What can be wrong with a JSON file as a whole.
+FILE_FAULTS = {"unreadable_file": "NOT readable", "empty_file": "pos IS NULL"}
+
 
 def with_reject_reason(rows: DataFrame, faults: Mapping[str, Column | str]) -> DataFrame:
     """Add ``reject_reason``: the first of the faults that a row has, or null."""

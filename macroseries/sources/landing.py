@@ -14,10 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries import schemas
+from macroseries.operators.frames import empty_frame
 from macroseries.operators.layout import spread
 from macroseries.sources.tables import read_optional_table
 from macroseries.warehouse.filesystem import FileSystem
 
+# The tree, under a landing folder, that holds each table's files.
+TREES = {"indicator_pages": "pages", "stat_cubes": "cubes", "remittance_sheets": "sheets"}
+
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+    "ignoreMissingFiles": True,
+}
+
 
 @dataclass(frozen=True)
 class LandedFiles:
@@ -31,22 +42,17 @@ class LandedFiles:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "LandedFiles":
         """Take the files from input tables. An absent table holds no files."""
-        return cls(
-            pages=read_landed_table(spark, data_dir, "indicator_pages"),
-            cubes=read_landed_table(spark, data_dir, "stat_cubes"),
-            sheets=read_landed_table(spark, data_dir, "remittance_sheets"),
-            catalog=read_optional_table(spark, data_dir, "series_catalog"),
-        )
+        files = (read_landed_table(spark, data_dir, name) for name in TREES)
+        return cls(*files, catalog=read_optional_table(spark, data_dir, "series_catalog"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, catalog: DataFrame) -> "LandedFiles":
         """Take the files from the ``pages``, ``cubes`` and ``sheets`` trees under ``root``."""
-        return cls(
-            pages=read_landed_folder(spark, f"{root}/pages", schemas.INDICATOR_PAGES),
-            cubes=read_landed_folder(spark, f"{root}/cubes", schemas.STAT_CUBES),
-            sheets=read_landed_folder(spark, f"{root}/sheets", schemas.REMITTANCE_SHEETS),
-            catalog=catalog,
+        files = (
+            read_landed_folder(spark, f"{root}/{tree}", schemas.INPUT_TABLES[name])
+            for name, tree in TREES.items()
         )
+        return cls(*files, catalog=catalog)
 
     def with_sheets_from(self, folder: str | None) -> "LandedFiles":
         """The same files, but the sheets of another tree if one is given."""
@@ -68,12 +74,19 @@ def read_landed_folder(spark: SparkSession, folder: str, schema: schemas.Schema)
     and are passed over.
     """
     if not FileSystem(spark, folder).exists(folder):
-        return schemas.empty_frame(spark, schema)
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        .load(folder)
-    )
+        return empty_frame(spark, schema)
+    return _as_landed(spark.read.load(folder, **_WHOLE_FILES), schema)
+
+
+def stream_landed_folder(
+    spark: SparkSession, folder: str, schema: schemas.Schema, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like :func:`read_landed_folder`, as a stream of the files that are added to the tree."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _as_landed(spark.readStream.load(folder, **_WHOLE_FILES, **limit), schema)
+
+
+def _as_landed(files: DataFrame, schema: schemas.Schema) -> DataFrame:
     contents = {
         "landed_at": F.col("modificationTime"),
         "body": F.make_valid_utf8(F.col("content").cast("string")),

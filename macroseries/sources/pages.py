@@ -1,6 +1,6 @@
 """The annual publisher's paged responses: ``[{paging}, [{"date": ..., "value": ...}, ...]]``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.functions.numbers import is_invalid_number, number_status, parse_decimal
@@ -56,20 +56,14 @@ def read_points(files: DataFrame) -> DataFrame:
 
 def check_points(files: DataFrame, catalog: DataFrame, start_year: int = START_YEAR) -> DataFrame:
     """The pages' points as checked items. A placeholder such as ``..`` passes, as a null value."""
-    points = _points(describe_files(files, catalog, WORLD_BANK))
-    checked = items.with_reject_reason(
-        points.withColumn("frequency", F.lit(ANNUAL)),
-        {
-            "unreadable_file": "NOT readable",
-            "empty_file": "pos IS NULL",
-            "unlisted_series": "measure IS NULL",
-            "bad_date": "period_date IS NULL",
-            "early_year": F.year("period_date") < start_year,
-            "missing_value": "value_text IS NULL",
-            "invalid_value": is_invalid_number("value_text", "value"),
-        },
-    )
-    return checked.drop("readable", "fetch_id", "page_no", "landed_at")
+    faults = {
+        **items.FILE_FAULTS,
+        "unlisted_series": "measure IS NULL",
+        **_point_faults(start_year),
+        "invalid_value": is_invalid_number("value_text", "value"),
+    }
+    described = describe_files(files, catalog, WORLD_BANK).withColumn("frequency", F.lit(ANNUAL))
+    return items.with_reject_reason(_points(described), faults).drop("readable")
 
 
 def indicator_records(checked: DataFrame) -> DataFrame:
@@ -87,17 +81,8 @@ def rejected_points(checked: DataFrame) -> DataFrame:
 def check_remittance_points(files: DataFrame, start_year: int = START_YEAR) -> DataFrame:
     """The points of the two remittance series as checked items. They need no catalog."""
     points = _points(files.where(_IS_REMITTANCE)).withColumn("source", F.lit(WORLD_BANK))
-    checked = items.with_reject_reason(
-        points,
-        {
-            "unreadable_file": "NOT readable",
-            "empty_file": "pos IS NULL",
-            "bad_date": "period_date IS NULL",
-            "early_year": F.year("period_date") < start_year,
-            "missing_value": "value_text IS NULL",
-        },
-    )
-    return checked.drop("readable", "fetch_id", "page_no", "landed_at", "country_code", "value")
+    faults = {**items.FILE_FAULTS, **_point_faults(start_year)}
+    return items.with_reject_reason(points, faults).drop("readable", "country_code", "value")
 
 
 def latest_measures(points: DataFrame, start_year: int = START_YEAR) -> DataFrame:
@@ -164,6 +149,14 @@ def rejected_years(years: DataFrame) -> DataFrame:
     return items.rejected_items(blamed.select("*", "point.*"))
 
 
+def _point_faults(start_year: int) -> dict[str, Column | str]:
+    return {
+        "bad_date": "period_date IS NULL",
+        "early_year": F.year("period_date") < start_year,
+        "missing_value": "value_text IS NULL",
+    }
+
+
 def _points(files: DataFrame) -> DataFrame:
     return (
         parse_pages(files)
@@ -177,5 +170,5 @@ def _points(files: DataFrame) -> DataFrame:
                 "value": parse_decimal("point.value", VALUE),
             }
         )
-        .drop("paging", "points", "point")
+        .drop("paging", "points", "point", "fetch_id", "page_no", "landed_at")
     )

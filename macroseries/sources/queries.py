@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.periods import parse_plain_year
-from macroseries.schemas import stack
+from macroseries.operators.frames import union_all
 from macroseries.sources import cubes, deliveries, items, pages, sheets
 from macroseries.sources.landing import LandedFiles, read_landed_table
 from macroseries.sources.tables import read_table
@@ -124,9 +124,15 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         pages.remittance_records(pages.check_years(pages.latest_measures(points))),
         sheets.remittance_records(sheets.check_rows(files.sheets)),
     )
-    return stack(records).select(
-        *("area_id", "source", "series_code", "period_date", "frequency"),
-        *("value", "remittance_usd", "remittance_pct_gdp"),
+    return union_all(records).select(
+        "area_id",
+        "source",
+        "series_code",
+        "period_date",
+        "frequency",
+        "value",
+        "remittance_usd",
+        "remittance_pct_gdp",
     )
 
 

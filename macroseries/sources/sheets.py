@@ -62,7 +62,11 @@ def check_rows(files: DataFrame, start_year: int = START_YEAR) -> DataFrame:
         },
     )
     return checked.selectExpr(
-        *("file_id", "pos", "area_id", "period_date", "remittance_usd"),
+        "file_id",
+        "pos",
+        "area_id",
+        "period_date",
+        "remittance_usd",
         f"'{BSP}' AS source",
         f"'{SHEET_SERIES}' AS series_code",
         "concat_ws(',', year_text, month_text) AS period_text",
@@ -74,7 +78,11 @@ def check_rows(files: DataFrame, start_year: int = START_YEAR) -> DataFrame:
 def remittance_records(checked: DataFrame) -> DataFrame:
     """The accepted rows as monthly totals in dollars."""
     return items.accepted(checked).select(
-        *("file_id", "pos", "area_id", "source", "period_date"),
+        "file_id",
+        "pos",
+        "area_id",
+        "source",
+        "period_date",
         F.lit(MONTHLY).alias("frequency"),
         "remittance_usd",
         F.lit(ALL_DESTINATIONS).alias("country_destination"),

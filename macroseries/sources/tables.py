@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroseries.schemas import INPUT_TABLES, ddl, empty_frame
+from macroseries.operators.frames import empty_frame
+from macroseries.schemas import INPUT_TABLES, ddl
 from macroseries.warehouse.filesystem import FileSystem
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.arithmetic import exact
 from macroseries.functions.cases import first_case
+from macroseries.operators.areas import AreaSet
 from macroseries.operators.latest import latest_per_key
-from macroseries.operators.layout import AreaSet
 from macroseries.plans.series import select_series
 from macroseries.records.validation import accepted_indicators
 from macroseries.schemas import VALUE
@@ -77,7 +77,7 @@ def follow_inflation(
             "greatest(old.seq, new.seq) AS seq",
             "IF(old.seq > new.seq, old.value, new.value) AS value",
         )
-        areas = AreaSet.of(readings.patch(standing))
+        areas = AreaSet(readings.patch(standing), batch.folder)
         states = alert_states(areas.restrict(readings.read()), target)
         published = areas.restrict(alerts.read())
         lapsed = published.join(states, "area_id", "left_anti")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from macroseries.jobs.merge import merge
 from macroseries.jobs.records import continue_feed
-from macroseries.operators.layout import AreaSet, spread
+from macroseries.operators.areas import AreaSet
+from macroseries.operators.layout import spread
 from macroseries.operators.upsert import INDICATORS, Batch, LoadTime
 from macroseries.plans.marts import cpi_trend
 from macroseries.plans.staging import stage_indicators
@@ -46,10 +47,10 @@ def follow_cubes(
     def build_whole_mart() -> None:
         mart.replace(cpi_trend(stage_indicators(stored.read())))
 
-    def merge_and_refresh(records: DataFrame) -> None:
+    def merge_and_refresh(records: DataFrame, folder: str) -> None:
         merge(warehouse, Batch(INDICATORS, records, items.FILE_ORDER, "stat_cubes"), loaded_at)
         if mart.exists():
-            areas = AreaSet.of(records)
+            areas = AreaSet(records, folder)
             mart.patch(cpi_trend(stage_indicators(areas.restrict(stored.read()))), clear=areas.ids)
         else:
             build_whole_mart()
@@ -58,7 +59,7 @@ def follow_cubes(
         checked = write_through(cubes.check_series(spread(batch.rows), catalog), batch.folder)
         run_together(
             warehouse.spark,
-            partial(merge_and_refresh, items.indicator_records(checked)),
+            partial(merge_and_refresh, items.indicator_records(checked), batch.folder),
             partial(warehouse.rejected_items().patch, items.rejected_items(checked)),
         )
 

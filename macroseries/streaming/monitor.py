@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.functions.periods import utc_day
+from macroseries.operators.frames import union_all
 from macroseries.records.validation import RecordFeed
-from macroseries.schemas import stack
 from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import Table
@@ -27,17 +27,19 @@ def follow_load_counts(
 ) -> None:
     """Keep :func:`load_counts` current.
 
-    Copies of a record may come in any later micro-batch, so each delivery's ``seq`` is logged. The
-    days that a micro-batch touches are counted again from that log.
+    Copies of a record may come in any later micro-batch, so each delivery's ``seq`` is logged, but
+    not again on a replay. The days that a micro-batch touches are then counted from that log.
     """
-    sightings = warehouse.table("record_sightings", _SIGHTINGS, ("micro_batch",))
+    sightings = warehouse.table("record_sightings", _SIGHTINGS, key=())
 
     def take_in(batch: MicroBatch) -> None:
-        logged = sightings.patch(batch.rows.withColumn("micro_batch", F.lit(batch.number)))
-        first_day, last_day = logged.agg(F.min("landed_day"), F.max("landed_day")).first()
+        own = F.col("micro_batch") == batch.number
+        if sightings.read().where(own).isEmpty():
+            sightings.patch(batch.rows.withColumn("micro_batch", F.lit(batch.number)))
+        logged = sightings.read()
+        days = logged.where(own).selectExpr("min(landed_day)", "max(landed_day)").first()
         load_counts(warehouse).patch(
-            sightings.read()
-            .where(F.col("landed_day").between(first_day, last_day))
+            logged.where(F.col("landed_day").between(*days))
             .groupBy(*_GROUP)
             .agg(
                 F.expr("count(*) AS deliveries"),
@@ -46,7 +48,7 @@ def follow_load_counts(
             )
         )
 
-    outcomes = stack(_outcomes(feed, records) for feed, records in streams.items())
+    outcomes = union_all(_outcomes(feed, records) for feed, records in streams.items())
     run_stream(outcomes, warehouse.checkpoint("load_counts"), take_in, every)
 
 

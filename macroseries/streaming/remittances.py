@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.jobs.merge import merge
+from macroseries.operators.frames import union_all
 from macroseries.operators.layout import spread
 from macroseries.operators.upsert import REMITTANCES, Batch, LoadTime
-from macroseries.schemas import ddl, stack
+from macroseries.schemas import ddl
 from macroseries.session import run_together
 from macroseries.sources import items, pages, sheets
 from macroseries.streaming.runner import MicroBatch, run_stream
@@ -44,15 +45,15 @@ def follow_remittance_files(
             lambda: keep(sheets.check_rows(files.where("is_sheet"), start_year)),
         )
         years = pages.check_years(_remember(warehouse, pages.latest_measures(points, start_year)))
-        rejected = stack([*map(items.rejected_items, (points, rows)), pages.rejected_years(years)])
+        rejected = [*map(items.rejected_items, (points, rows)), pages.rejected_years(years)]
         run_together(
             warehouse.spark,
             partial(_store, warehouse, years, sheets.remittance_records(rows), loaded_at),
-            partial(warehouse.rejected_items().patch, rejected),
+            partial(warehouse.rejected_items().patch, union_all(rejected)),
         )
 
     # One query over both streams, so that the table has a single writer.
-    both = stack([page_files, sheet_files.withColumn("is_sheet", F.lit(True))])
+    both = union_all([page_files, sheet_files.withColumn("is_sheet", F.lit(True))])
     run_stream(both, warehouse.checkpoint(_FEED), take_in, every)
 
 
@@ -89,7 +90,7 @@ def _remember(warehouse: Warehouse, measures: DataFrame) -> DataFrame:
 
 def _store(warehouse: Warehouse, years: DataFrame, months: DataFrame, loaded_at: LoadTime) -> None:
     """Merge the accepted years and months, and put spoilt years back as they first were."""
-    records = stack([pages.remittance_records(years), months])
+    records = union_all([pages.remittance_records(years), months])
     merge(warehouse, Batch(REMITTANCES, records, items.FILE_ORDER, _FEED), loaded_at)
     spoilt = years.where("reject_reason IS NOT NULL AND came_again")
     if not spoilt.isEmpty():

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroseries.operators.frames import conform, empty_frame, union_all
 from macroseries.operators.layout import estimated_bytes
-from macroseries.schemas import Schema, conform, ddl, empty_frame, stack
+from macroseries.schemas import Schema, ddl
 from macroseries.warehouse.versions import FOLDED, PATCH, VersionedFolder
 
 # Readers pay for every patch, so this many are folded together.
@@ -24,7 +25,8 @@ def is_small_change(change_size: int, table_size: int) -> bool:
 class Table:
     """A table under ``path``. Patches address its rows by ``key``, which need not be unique.
 
-    ``seed`` names Parquet data elsewhere that serves, unchanged, as the first version.
+    Without a key, a patch only adds rows. ``seed`` names Parquet data elsewhere that serves,
+    unchanged, as the first version.
     """
 
     def __init__(
@@ -65,7 +67,7 @@ class Table:
         """
         change = conform(rows, self.schema)
         if clear is not None:
-            change = stack([change, clear.selectExpr(*self.key, "true AS _cleared")])
+            change = union_all([change, clear.selectExpr(*self.key, "true AS _cleared")])
         folder = self.versions.publish(change.write.parquet, PATCH)
         self._fold_patches()
         return self._without_markers(self._overlay([folder]))
@@ -89,14 +91,14 @@ class Table:
     def _overlay(self, folders: Sequence[str]) -> DataFrame:
         """For each key, the rows and clearing markers of the last folder that mentions it."""
         reader = self._spark.read.schema(f"{ddl(self.schema)}, _cleared boolean")
-        if len(folders) == 1:
+        if len(folders) == 1 or not self.key:
             return reader.parquet(*folders)
         layers = [
             reader.parquet(folder).selectExpr("*", f"{number} AS _layer")
             for number, folder in enumerate(folders)
         ]
-        older = stack(layers[:-1]).alias("older")
-        newer = stack(layers[1:]).groupBy(*self.key).agg(F.expr("max(_layer) AS _layer"))
+        older = union_all(layers[:-1]).alias("older")
+        newer = union_all(layers[1:]).groupBy(*self.key).agg(F.expr("max(_layer) AS _layer"))
         same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in self.key)
         replaced = F.expr(f"{same_key} AND older._layer < newer._layer")
         kept = older.join(newer.alias("newer"), replaced, "left_anti")

@@ -4,8 +4,9 @@ import pytest
 
 from macroseries.cli import main
 from macroseries.streaming.alerts import inflation_alerts
+from macroseries.vocabulary import PRICE_INDEX
 from macroseries.warehouse.store import Warehouse
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, cube_body, rows_of
 
 
 def test_a_day_in_the_warehouse(spark, awkward_dir, tmp_path, capsys):
@@ -36,6 +37,17 @@ def test_a_day_in_the_warehouse(spark, awkward_dir, tmp_path, capsys):
     assert all(table.isEmpty() for table in warehouse.read_raw())
 
 
+def test_following_a_folder_tree(warehouse, awkward_dir, tmp_path):
+    request = f"area_id=7/country_code=PH/series_code={PRICE_INDEX.code}/doc_kind=data"
+    folder = tmp_path / "landing" / "cubes" / request
+    folder.mkdir(parents=True)
+    places = ["--warehouse", warehouse.root, "--landing", str(tmp_path / "landing")]
+    for file_id, values in ((9, [100]), (8, [99, 101])):
+        (folder / f"{file_id}.json").write_text(cube_body({"Time": ["2026M01", "2026M02"]}, values))
+        main(["follow", "cubes", "--input", awkward_dir, *places])
+    assert rows_of(warehouse.tables().cpi_trend, "area_id", "cpi_index") == [(7, 100), (7, 101)]
+
+
 def test_a_ready_made_query(spark, awkward_dir, tmp_path):
     main(["query", "series_gaps", "--input", awkward_dir, "--output", str(tmp_path / "gaps")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gaps")), awkward_dir, "series_gaps")

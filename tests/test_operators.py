@@ -9,8 +9,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from macroseries.operators.areas import AreaSet
 from macroseries.operators.latest import latest_per_key
-from macroseries.operators.layout import AreaSet
 from macroseries.operators.ranking import exact_median, rank_descending
 from macroseries.operators.windows import look_back, number_runs, with_range_number
 from macroseries.schemas import VALUE
@@ -99,6 +99,16 @@ def test_ranks_and_medians(spark, rows):
 def test_areas_are_broadcast_only_up_to_the_limit(spark, rows, limit, broadcast):
     table = frame(spark, SCHEMA, rows)
     wanted = sorted(by_area(rows))[:2]
-    areas = AreaSet.of(table.where(F.col("area_id").isin(wanted)), max_broadcast=limit)
+    areas = AreaSet(table.where(F.col("area_id").isin(wanted)), max_broadcast=limit)
     assert areas.fits_broadcast is broadcast
     assert areas.restrict(table).count() == sum(row["area_id"] in wanted for row in rows)
+
+
+def test_a_hot_area_is_split_when_the_areas_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    table = session.range(0, 50_000, numPartitions=4).selectExpr("id", "IF(id < 90, id, 0) area_id")
+    restricted = AreaSet(table, max_broadcast=1).restrict(table)
+    assert restricted.toArrow().num_rows == 50_000
+    assert "skew=true" in restricted._jdf.queryExecution().executedPlan().toString()

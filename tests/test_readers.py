@@ -36,6 +36,37 @@ def test_only_wholly_valid_pages_give_points(spark):
     assert texts_of(pages.read_points(files), "file_id", "date_text", "value") == [(0, "2023", "1")]
 
 
+def corrupted(body):
+    """Every prefix of the body, and copies with a character lost, added or changed."""
+    random = Random(2)
+    variants = [body[:end] for end in range(len(body))]
+    for _ in range(3000):
+        at, stray = random.randrange(len(body) + 1), random.choice(["", *'[]{},:"\\0 x\n'])
+        variants.append(body[:at] + stray + body[at + random.randint(0, 1) :])
+    return variants
+
+
+def loaded(body):
+    try:
+        return json.loads(body)
+    except ValueError:
+        return None
+
+
+def test_corrupt_bodies_are_judged_as_pythons_json_reader_would(spark):
+    bodies = corrupted(page_body([("2023", 1.5), ("2022", None)]))
+    files = pages.parse_pages(landed(spark, schemas.INDICATOR_PAGES, GDP.code, *bodies))
+    assert rows_of(files.where("points IS NOT NULL"), "file_id") == [
+        (n,)
+        for n, page in enumerate(map(loaded, bodies))
+        if isinstance(page, list) and len(page) > 1 and isinstance(page[1], list)
+    ]
+    bodies = corrupted(cube_body(CUBE, CUBE_VALUES))
+    audit = cubes.audit_layout(landed(spark, schemas.STAT_CUBES, "ANY", *bodies))
+    readable = [verdict != "unreadable" for _, verdict in rows_of(audit, "file_id", "verdict")]
+    assert readable == [isinstance(loaded(body), dict) for body in bodies]
+
+
 def test_points_of_any_shape_keep_their_place(spark):
     points = [{"value": 2.5, "nested": {"date": "1"}, "date": 2023}, 7, None, [], {"value": [1]}]
     body = json.dumps([None, points, 0], indent=1)
