@@ -79,7 +79,9 @@ def load(warehouse: Warehouse, files: LandedFiles, options: LoadOptions) -> Load
     interruption, run the load again.
     """
     if options.name:
-        return _load(warehouse, files, options, warehouse.checkpoint(f"loads/{options.name}"))
+        scope = "-".join([*sorted(set(options.sources)), str(options.start_year)])
+        folder = warehouse.checkpoint(f"loads/{options.name}/{scope}")
+        return _load(warehouse, files, options, folder)
     with working_folder(warehouse.spark) as folder:
         return _load(warehouse, files, options, folder)
 
@@ -96,7 +98,10 @@ def rebuild(
 
 
 def reset(warehouse: Warehouse, confirm: bool = False) -> None:
-    """Empty whichever raw tables exist. Refuses to unless you ``confirm``."""
+    """Empty whichever raw tables exist. Refuses to unless you ``confirm``.
+
+    Streams and named loads keep their checkpoints, so they don't take in their old input again.
+    """
     existing = [table for table in map(warehouse.raw, RAW_TABLES) if table.exists()]
     if existing and not confirm:
         raise ValueError("The warehouse has raw tables. Confirm to discard their rows.")

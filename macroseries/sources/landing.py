@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from macroseries import schemas
 from macroseries.operators.frames import empty_frame
 from macroseries.operators.layout import spread
-from macroseries.sources.tables import read_optional_table
+from macroseries.sources.tables import file_stream_options, read_optional_table
 from macroseries.warehouse.filesystem import FileSystem
 
 # The tree, under a landing folder, that holds each table's files.
@@ -82,8 +82,8 @@ def stream_landed_folder(
     spark: SparkSession, folder: str, schema: schemas.Schema, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_landed_folder`, as a stream of the files that are added to the tree."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _as_landed(spark.readStream.load(folder, **_WHOLE_FILES, **limit), schema)
+    files = spark.readStream.load(folder, **_WHOLE_FILES, **file_stream_options(files_per_batch))
+    return _as_landed(files, schema)
 
 
 def _as_landed(files: DataFrame, schema: schemas.Schema) -> DataFrame:

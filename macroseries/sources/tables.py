@@ -29,7 +29,16 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of the Parquet files that are added to it."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.options(**file_stream_options(files_per_batch))
     # The file source takes a directory or a pattern. As a pattern, a single file works too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def file_stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Options for any stream of files.
+
+    By default Spark ignores a new file that is dated over a week before the newest one it has seen.
+    No delivery is too late here.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"maxFileAge": "36500d", **limit}

@@ -42,6 +42,8 @@ class Table:
         self.versions = VersionedFolder(spark, path)
         self._spark = spark
         self._seed = seed
+        self._files = FileSystem(spark, path)
+        self._seed_note = f"{path}/_SEEDED"
 
     def exists(self) -> bool:
         """Whether the table has a seed or was ever written."""
@@ -54,6 +56,8 @@ class Table:
         base = full or self._seed
         if not patches:
             return self._read_full(base)
+        if not base and self._files.exists(self._seed_note):
+            raise ValueError(f"{self.versions.path} holds patches on a seed. Name that seed too.")
         return self._without_markers(self._overlay([base, *patches] if base else patches))
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -68,6 +72,8 @@ class Table:
         change = conform(rows, self.schema)
         if clear is not None:
             change = union_all([change, clear.selectExpr(*self.key, "true AS _cleared")])
+        if self._seed and not self._files.exists(self._seed_note):
+            self._files.touch(self._seed_note)
         folder = self.versions.publish(change.write.parquet, PATCH)
         self._fold_patches()
         return self._without_markers(self._overlay([folder]))

@@ -1,5 +1,8 @@
 """The command line, driven the way an operator would."""
 
+import os
+from datetime import UTC, datetime
+
 import pytest
 
 from macroseries.cli import main
@@ -37,13 +40,16 @@ def test_a_day_in_the_warehouse(spark, awkward_dir, tmp_path, capsys):
     assert all(table.isEmpty() for table in warehouse.read_raw())
 
 
-def test_following_a_folder_tree(warehouse, awkward_dir, tmp_path):
+def test_following_a_folder_tree_with_a_late_draft(warehouse, awkward_dir, tmp_path):
     request = f"area_id=7/country_code=PH/series_code={PRICE_INDEX.code}/doc_kind=data"
     folder = tmp_path / "landing" / "cubes" / request
     folder.mkdir(parents=True)
     places = ["--warehouse", warehouse.root, "--landing", str(tmp_path / "landing")]
     for file_id, values in ((9, [100]), (8, [99, 101])):
-        (folder / f"{file_id}.json").write_text(cube_body({"Time": ["2026M01", "2026M02"]}, values))
+        file = folder / f"{file_id}.json"
+        file.write_text(cube_body({"Time": ["2026M01", "2026M02"]}, values))
+        issued = datetime(2026, file_id, 1, tzinfo=UTC).timestamp()
+        os.utime(file, (issued, issued))
         main(["follow", "cubes", "--input", awkward_dir, *places])
     assert rows_of(warehouse.tables().cpi_trend, "area_id", "cpi_index") == [(7, 100), (7, 101)]
 

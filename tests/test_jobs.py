@@ -115,6 +115,8 @@ def test_a_small_batch_writes_only_its_own_rows(spark, sample_dir, tmp_path):
     rewritten, [patch] = table.versions.current()
     assert rewritten is None and spark.read.parquet(patch).count() == 1
     assert table.read().count() == read_table(spark, sample_dir, "raw_indicators").count() + 1
+    with pytest.raises(ValueError, match="seed"):
+        Warehouse(spark, warehouse.root).read_raw()
 
 
 def test_a_record_replaces_even_with_null_but_keeps_the_frequency(spark, warehouse):
