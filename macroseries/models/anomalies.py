@@ -32,7 +32,7 @@ def score_records(indicators: DataFrame, records: DataFrame, threshold: float =
     """One row per accepted record with a value, scored against the staged ``indicators``.
 
     ``score`` is the distance from ``expected_value`` in usual steps. The ``verdict`` is ``review``
-    above ``threshold``, else ``plausible``, or ``no_history`` if the series is too short to judge.
+    above ``threshold``, else ``plausible``, or ``no_history`` if the series is too short to tell.
     """
     figures = write_through(
         accepted_indicators(records).select("seq", *_KEY, "value").distinct()

@@ -115,6 +115,7 @@ def _merge(
         .withColumns({"action": action, "unused_id": unused_id})
     )
     written = "action IS NOT NULL"
+    # A record sets the kept fields too if its row is new, or was new earlier in the same feed.
     owned = "action = 'inserted' OR action = 'updated' AND old.inserted_by = new.feed"
     return pairs.selectExpr(
         "coalesce(old.id, unused_id) AS id",

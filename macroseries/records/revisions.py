@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.cases import first_case
 from macroseries.functions.periods import utc_day
+from macroseries.operators.frames import union_all
 from macroseries.operators.upsert import FIRST_FREE_ID, INDICATORS, Batch, upsert
 from macroseries.operators.windows import number_runs, with_range_number
 from macroseries.plans import marts
@@ -82,12 +83,8 @@ def series_as_of(stored: DataFrame, records: DataFrame, cutoffs: Sequence[date])
     days = [f"DATE '{day.isoformat()}'" for day in sorted(set(cutoffs))]
     if not days:
         raise ValueError("Give at least one cutoff day.")
-    facts = stored.select(*_KEY, "value", utc_day("loaded_at").alias("known_on")).unionByName(
-        accepted_indicators(records).select(
-            *_KEY, "value", utc_day("landed_at").alias("known_on"), "seq"
-        ),
-        allowMissingColumns=True,
-    )
+    delivered = accepted_indicators(records).withColumn("known_on", utc_day("landed_at"))
+    facts = union_all([stored.withColumn("known_on", utc_day("loaded_at")), delivered])
     # A stored row has no seq, and null sorts first, so any known record outranks it.
     known_values = (
         f"max(IF(known_on < {day}, struct(seq, value), NULL)).value AS value_{n}"

@@ -8,6 +8,7 @@ In a tree, folders named ``column=value`` say what was requested, and a file's n
     sheets/area_id=7/43.csv
 """
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from macroseries.operators.layout import spread
 from macroseries.sources.tables import file_stream_options, read_optional_table
 from macroseries.warehouse.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 # The tree, under a landing folder, that holds each table's files.
 TREES = {"indicator_pages": "pages", "stat_cubes": "cubes", "remittance_sheets": "sheets"}
 
@@ -74,6 +77,7 @@ def read_landed_folder(spark: SparkSession, folder: str, schema: schemas.Schema)
     and are passed over.
     """
     if not FileSystem(spark, folder).exists(folder):
+        log.warning("There is no %s; taking it as empty", folder)
         return empty_frame(spark, schema)
     return _as_landed(spark.read.load(folder, **_WHOLE_FILES), schema)
 

@@ -1,11 +1,15 @@
 """Input tables: a folder with one ``<name>.parquet`` file or directory per table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.operators.frames import empty_frame
 from macroseries.schemas import INPUT_TABLES, ddl
 from macroseries.warehouse.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -21,6 +25,7 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     """Like :func:`read_table`, but an absent table is an empty one."""
     if FileSystem(spark, data_dir).exists(table_path(data_dir, name)):
         return read_table(spark, data_dir, name)
+    log.warning("There is no %s; taking it as empty", table_path(data_dir, name))
     return empty_frame(spark, INPUT_TABLES[name])
 
 
