@@ -12,7 +12,7 @@ from pathlib import Path
 # Shorthands, each of which may use those after it. DuckDB divides decimals as doubles, so
 # ``ratio`` rounds its quotient in integers.
 _SHORTHANDS = {
-    "percent": "ratio(({0}) * 100, {1}, 2)",
+    "percent": "CAST(ratio({0}, {1}, 4) * 100 AS DECIMAL(30,2))",
     "ratio": """CAST(CAST(sign({0}) * sign({1})
         * ((2 * billionths({0}) * (10 ** {2})::HUGEINT + billionths({1}))
            // nullif(2 * billionths({1}), 0)) AS DECIMAL(30,0))

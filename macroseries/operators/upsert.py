@@ -14,8 +14,12 @@ from macroseries.schemas import INDICATOR_FIELDS, REMITTANCE_FIELDS, Schema
 LoadTime = datetime | None
 """The ``loaded_at`` to store with merged rows. None stands for the moment of the merge."""
 
-FIRST_FREE_ID = "coalesce(max(id), 0) + 1"
-"""The aggregate over a stored table that gives the ``first_id`` for its new rows."""
+# Room for the ids of one merge, which takes 2^33 of them per partition.
+_ID_ROOM = 2**53
+
+FIRST_FREE_ID = f"""IF(max(id) > {2**63 - _ID_ROOM} AND min(id) > {_ID_ROOM - 2**63},
+                       min(id) - {_ID_ROOM}, coalesce(max(id), 0) + 1)"""
+"""The aggregate that finds a table's ``first_id``: above its ids, or below if there is no room."""
 
 # Which feed inserted a row, which wrote it last, and at what point of that feed's sequence.
 FEED_MARKS = {"inserted_by": "string", "updated_by": "string", "update_seq": "bigint"}

@@ -1,6 +1,7 @@
 SELECT area_id, metric, period_year,
        coalesce(CASE WHEN metric LIKE '%_bn' THEN format('${:,.1f}B', figure)
-                     WHEN metric LIKE '%_usd' THEN format('${:,}', round_even(figure, 0)::BIGINT)
+                     WHEN metric LIKE '%_usd' THEN format('${}{:,}', if(figure < 0, '-', ''),
+                                                          round_even(abs(figure), 0)::BIGINT)
                      ELSE if(figure > 0, '+', '') || printf('%.1f%%', figure) END, '—')
            AS value_label,
        CASE WHEN metric LIKE '%_bn'

@@ -14,15 +14,16 @@ from macroseries.jobs.transform import transform
 from macroseries.operators.upsert import INDICATORS, REMITTANCES
 from macroseries.plans.marts import MART_SCHEMAS
 from macroseries.plans.tables import Tables
+from macroseries.records.revisions import merged_table
 from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS
 from macroseries.reports.views import Years
-from macroseries.schemas import INDICATOR_RECORDS
+from macroseries.schemas import INDICATOR_RECORDS, RAW_INDICATORS
 from macroseries.sources.landing import LandedFiles
 from macroseries.sources.tables import read_table
 from macroseries.vocabulary import BSP, GDP, WORLD_BANK
 from macroseries.warehouse.filesystem import FileSystem
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
-from tests.support import assert_matches_sql, frame, record, rows_of, texts_of
+from tests.support import assert_matches_sql, frame, indicator, record, rows_of, texts_of
 
 
 @pytest.fixture
@@ -119,6 +120,15 @@ def test_a_small_batch_writes_only_its_own_rows(spark, sample_dir, tmp_path):
         Warehouse(spark, warehouse.root).read_raw()
 
 
+@pytest.mark.parametrize("stored_id", [-5, 2**63 - 1])
+def test_a_new_row_gets_an_unused_id_whatever_is_stored(spark, stored_id):
+    stored = frame(spark, RAW_INDICATORS, [indicator(GDP, "2022-01-01", 1, id=stored_id)])
+    delivered = frame(spark, INDICATOR_RECORDS, [record(1, GDP, "2023", "7")])
+    merged = merged_table(stored, delivered, INDICATOR_FEED, LOAD_TIME)
+    [(_, kept), (_, given)] = rows_of(merged, "period_date", "id")
+    assert kept == stored_id and given not in (stored_id, None)
+
+
 def test_a_record_replaces_even_with_null_but_keeps_the_frequency(spark, warehouse):
     def upsert(loaded_at, *delivered):
         batch = frame(spark, INDICATOR_RECORDS, delivered)

@@ -6,6 +6,7 @@ from pyspark.errors import ParseException
 from macroseries.plans import marts
 from macroseries.plans.tables import TABLE_NAMES, Tables
 from macroseries.quality import rules
+from macroseries.quality.queries import warehouse_status
 from macroseries.reports import adhoc, views
 from macroseries.schemas import RAW_INDICATORS, RAW_REMITTANCES
 from macroseries.vocabulary import GDP, INFLATION, PRICE_INDEX
@@ -128,3 +129,10 @@ def test_each_kind_of_rule_counts_its_own_way(spark):
     ]
     offenders = rows_of(rules.quality_failures(tables, checks), "column_name", "failing_rows")
     assert offenders == [("period_year", 3), ("remittance_usd", 3), ("source", 4), ("unit", 3)]
+
+
+def test_absent_raw_tables_report_as_empty(spark, tmp_path):
+    assert rows_of(warehouse_status(spark, str(tmp_path)), "item", "row_count") == [
+        ("raw_indicators", 0),
+        ("raw_remittances", 0),
+    ]
