@@ -14,15 +14,13 @@ from macroseries.operators.layout import compute_once
 from macroseries.schemas import VALUE
 from macroseries.sources import items
 from macroseries.sources.catalog import describe_files
-from macroseries.sources.documents import with_document
+from macroseries.sources.documents import OBJECT, structures, with_document
 from macroseries.vocabulary import PSA
 
 # Words that mark a dimension's name as time or as geography, in any case.
 _TIME_WORDS = "time|year|month|period"
 _GEOGRAPHY_WORDS = "geo|location"
 
-_OBJECT = "map<string, string>"
-
 
 def check_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """The whole-area series of each data cube as checked items.
@@ -178,7 +176,7 @@ def _parse_cubes(files: DataFrame) -> DataFrame:
 
     def category(dimension: Column, part: str) -> Column:
         text = F.try_element_at("dimensions", dimension)
-        return F.from_json(text, f"category struct<{part}: {_OBJECT}>")["category"][part]
+        return F.from_json(text, f"category struct<{part}: {OBJECT}>")["category"][part]
 
     def member_codes(dimension: Column) -> Column:
         return F.coalesce(F.map_keys(category(dimension, "index")), F.array())
@@ -186,17 +184,19 @@ def _parse_cubes(files: DataFrame) -> DataFrame:
     time_dimension = f"get(filter(names, name -> lower(name) RLIKE '{_TIME_WORDS}'), 0)"
     time_place = "int(array_position(names, time_dimension))"
     return (
-        with_document(files, _OBJECT)
-        .selectExpr(
-            "*",
-            "document IS NOT NULL AS readable",
-            f"from_json(document['dataset'], '{_OBJECT}') AS dataset",
+        with_document(files, OBJECT)
+        .withColumns(
+            {
+                "readable": F.isnotnull("document"),
+                "dataset": structures(F.col("document")["dataset"], OBJECT),
+            }
         )
         .selectExpr("*", "IF(size(dataset) > 0, dataset, document) AS content")
-        .selectExpr(
-            "*",
-            f"from_json(content['dimension'], '{_OBJECT}') AS dimensions",
-            "from_json(content['value'], 'array<string>') AS cells",
+        .withColumns(
+            {
+                "dimensions": structures(F.col("content")["dimension"], OBJECT),
+                "cells": F.expr("from_json(content['value'], 'array<string>')"),
+            }
         )
         .selectExpr("*", "from_json(dimensions['id'], 'array<string>') AS names")
         .selectExpr("*", f"{time_dimension} AS time_dimension")

@@ -1,19 +1,58 @@
 """Strict reading of JSON bodies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ARRAY = "array<string>"
+OBJECT = "map<string, string>"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The opening quote of a string whose text may start like an array or an object.
+_LOOKALIKE = r'"(?=\s*+[\[{\\])(?<!\\")'
+
 
-def with_document(files: DataFrame, document_type: str) -> DataFrame:
-    """Add ``document``: the body as that type, or null unless the whole body is valid JSON.
+def with_document(files: DataFrame, container: str) -> DataFrame:
+    """Add ``document``: the body's :func:`structures`, or null unless all of it is valid JSON.
 
-    Spark stops reading after the first JSON value. Reading the body as the first of two array
-    elements makes it notice anything that trails that value.
+    Spark stops reading after the first JSON value. The body is therefore read as the first of two
+    array elements. The second is the body's hash, which nothing that trails the value can forge.
     """
-    wrapped = F.expr("concat('[', body, ',null]')")
-    pair = F.from_json(wrapped, f"array<{document_type}>", _STRICT)
-    return files.withColumn("document", pair).withColumn(
-        "document", F.expr("IF(array_size(document) = 2, get(document, 0), NULL)")
+    seal = F.xxhash64("body").cast("string")
+    opening, closing = ('["', '"]') if container == ARRAY else ('{"0": "', '"}')
+    wrapped = F.concat(F.lit("["), "body", F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+    second = F.get("pair", 1)
+    is_sealed = (F.get(second, 0) if container == ARRAY else second["0"]) == seal
+    document = _without_lookalikes(F.get("pair", 0), F.col("body"), container)
+    return (
+        files.withColumn("pair", F.from_json(wrapped, f"array<{container}>", _STRICT))
+        .withColumn("has_lookalikes", F.col("body").rlike(_LOOKALIKE))
+        .withColumn("document", F.when(is_sealed, document))
+        .drop("pair")
     )
+
+
+def structures(text: Column, container: str) -> Column:
+    """The members, as JSON, of an ``ARRAY`` or ``OBJECT`` inside a document.
+
+    Spark gives a string member without its quotes. One that could then pass for an array or an
+    object is null here.
+    """
+    return _without_lookalikes(F.from_json(text, container), text, container)
+
+
+def _without_lookalikes(members: Column, text: Column, container: str) -> Column:
+    """Only a body that has such strings is read a second time, with a mark in front of each."""
+    marked = F.from_json(F.regexp_replace(text, _LOOKALIKE, '"!'), container)
+
+    def unless_marked(member: Column, twin: Column) -> Column:
+        return F.when(~twin.startswith("!"), member)
+
+    if container == ARRAY:
+        checked = F.zip_with(members, marked, unless_marked)
+    else:
+        checked = F.transform(
+            F.array(marked),
+            lambda twins: F.transform_values(members, lambda k, v: unless_marked(v, twins[k])),
+        )[0]
+    return F.when(F.col("has_lookalikes"), checked).otherwise(members)

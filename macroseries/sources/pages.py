@@ -8,7 +8,7 @@ from macroseries.functions.periods import parse_plain_year
 from macroseries.schemas import DOLLARS, GDP_SHARE, VALUE
 from macroseries.sources import items
 from macroseries.sources.catalog import describe_files
-from macroseries.sources.documents import with_document
+from macroseries.sources.documents import ARRAY, structures, with_document
 from macroseries.vocabulary import (
     ALL_DESTINATIONS,
     ANNUAL,
@@ -30,16 +30,16 @@ def parse_pages(files: DataFrame) -> DataFrame:
     data = F.get("document", 1)
     all_objects = F.from_json(data, f"array<{_POINT}>")
     # A stray scalar fails the typed read of the array, so such a page is read point by point.
-    one_by_one = F.transform(F.from_json(data, "array<string>"), lambda p: F.from_json(p, _POINT))
+    one_by_one = F.transform(structures(data, ARRAY), lambda p: F.from_json(p, _POINT))
     return (
-        with_document(files, "array<string>")
+        with_document(files, ARRAY)
         .withColumns(
             {
                 "paging": F.from_json(F.get("document", 0), "pages bigint, total bigint"),
                 "points": F.when(data.startswith("["), F.coalesce(all_objects, one_by_one)),
             }
         )
-        .drop("body", "document")
+        .drop("body", "document", "has_lookalikes")
     )
 
 
