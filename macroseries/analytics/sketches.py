@@ -1,13 +1,16 @@
 """Approximate summaries from mergeable sketches, whose size doesn't follow the data's."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.periods import utc_day
 from macroseries.functions.text import normalize_code
 from macroseries.schemas import VALUE
+from macroseries.warehouse.scratch import write_through
 
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+_GROUP = ["source", "series_code", "period_date"]
+_IS_LONG = "{} NOT BETWEEN -999999999 AND 999999999"
 
 # A rank error of at most a quarter of a percent.
 _QUANTILE_ACCURACY = 400
@@ -24,31 +27,51 @@ def series_quantiles(indicators: DataFrame) -> DataFrame:
     The sketch works on doubles. Values of a billion or more can have more digits than a double, so
     a second scan, of those values only, finds the stored value behind such an answer.
     """
-    group = ["source", "series_code", "period_date"]
-    values = indicators.selectExpr(*group, "value", "double(value) AS nearest")
-    sketched = values.groupBy(*group).agg(
+    values = indicators.selectExpr(*_GROUP, "value", "double(value) AS nearest")
+    sketched = values.groupBy(*_GROUP).agg(
         F.expr("count(*) AS observations"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
         F.percentile_approx("nearest", [*_PERCENTILES.values()], _QUANTILE_ACCURACY).alias("bands"),
     )
-    long_values = (
-        values.where("value NOT BETWEEN -999999999 AND 999999999")
-        .groupBy(*group, "nearest")
-        .agg(F.expr("min(value) AS value"))
-    )
-    stored = f"coalesce(value, try_cast(nearest AS {VALUE}))"
+    bands = sketched.selectExpr("* EXCEPT (bands)", "posexplode(bands) AS (band, answer)")
+    bands = write_through(bands)
+    stored = f"coalesce(value, try_cast(answer AS {VALUE}))"
     return (
-        sketched.selectExpr("* EXCEPT (bands)", "posexplode(bands) AS (band, nearest)")
-        .join(long_values.hint("merge"), [*group, "nearest"], "left")
-        .groupBy(*group, "observations", "min_value", "max_value")
+        bands.join(_long_values(values, bands), [*_GROUP, "band"], "left")
+        .groupBy(*_GROUP, "observations", "min_value", "max_value")
         .agg(
             *(
                 F.expr(f"min(IF(band = {band}, {stored}, NULL)) AS {name}")
                 for band, name in enumerate(_PERCENTILES)
             )
         )
-        .select(*group, "observations", "min_value", *_PERCENTILES, "max_value")
+        .select(*_GROUP, "observations", "min_value", *_PERCENTILES, "max_value")
+    )
+
+
+def _long_values(values: DataFrame, bands: DataFrame) -> DataFrame:
+    """Of the long values that share a band's double, the one whose rank is nearest the band's.
+
+    Ranks count from the far end towards zero, so no short value is needed. At most 15,625 decimals
+    share a double, which bounds the window.
+    """
+    share = F.lit([*_PERCENTILES.values()])[F.col("band")]
+    rank = F.ceil(share * F.col("observations"))
+    wanted = F.when(F.col("answer") < 0, rank).otherwise(F.col("observations") + 1 - rank)
+    answers = bands.where(_IS_LONG.format("answer")).withColumn("wanted", wanted)
+    inwards = Window.partitionBy(*_GROUP, "band").orderBy(F.abs("value").desc_nulls_first())
+    reached = F.sum("count").over(inwards)
+    return (
+        values.where(_IS_LONG.format("value"))
+        .join(answers, _GROUP)
+        .where("IF(answer < 0, nearest <= answer, nearest >= answer)")
+        .groupBy(*_GROUP, "band", "wanted", F.expr("IF(nearest = answer, value, NULL) AS value"))
+        .count()
+        .withColumn("short_by", F.greatest(F.col("wanted") - reached, F.lit(0)))
+        .where("value IS NOT NULL")
+        .groupBy(*_GROUP, "band")
+        .agg(F.expr("min_by(value, struct(short_by, -abs(value))) AS value"))
     )
 
 
@@ -75,8 +98,8 @@ def feed_coverage(records: DataFrame) -> DataFrame:
             F.expr("max(IF(age = 0, deliveries, NULL)) AS deliveries"),
             F.expr("max(IF(age = 0, theta_sketch_estimate(areas), NULL)) AS areas_day"),
             F.expr("max(IF(age = 0, theta_sketch_estimate(series), NULL)) AS series_day"),
-            F.expr("theta_sketch_estimate(theta_union_agg(areas)) AS areas_30d"),
-            F.expr("theta_sketch_estimate(theta_union_agg(series)) AS series_30d"),
+            F.theta_sketch_estimate(F.theta_union_agg("areas", _SKETCH_BITS)).alias("areas_30d"),
+            F.theta_sketch_estimate(F.theta_union_agg("series", _SKETCH_BITS)).alias("series_30d"),
         )
         .where("deliveries IS NOT NULL")
     )

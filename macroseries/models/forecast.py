@@ -5,6 +5,7 @@ three are medians, so a slipped decimal point doesn't move them. The range is no
 model is also fitted one horizon before the cutoff, and its errors up to the cutoff set the width.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -18,16 +19,26 @@ HORIZON_MONTHS = 36
 MIN_HISTORY_MONTHS = 24
 COVERAGE = 0.8
 
-# Limits on the log scale that keep every forecast positive and finite.
-_MAX_MONTHLY_GROWTH = 0.05
-_MAX_PROJECTED_MONTHS = 240
 
-# The half-width of the range after one year, on the log scale, while the trial has too few errors.
-_FALLBACK_WIDTH = 0.08
-_MIN_TRIAL_ERRORS = 30
+@dataclass(frozen=True)
+class Caution:
+    """What keeps a forecast and its range sensible on thin or wild data.
+
+    Growth is held to ``max_monthly_growth`` on the log scale and ends ``max_projected_months``
+    after an area's last amount, so that every forecast is positive and finite. The range's
+    half-width is a weighted mean of what the trial errors give and of ``prior_width`` times the
+    root of the years ahead, which counts as much as ``prior_errors`` of them.
+    """
+
+    max_monthly_growth: float = 0.05
+    max_projected_months: int = 240
+    prior_width: float = 0.08
+    prior_errors: int = 10
 
 
-def forecast_remittances(remittances: DataFrame, cutoff: date) -> DataFrame:
+def forecast_remittances(
+    remittances: DataFrame, cutoff: date, caution: Caution = Caution()
+) -> DataFrame:
     """Forecast 36 months from the month of ``cutoff``, using only the months before it.
 
     Areas need 24 earlier months. ``actual_usd`` is what came, and ``last_usd`` the last amount
@@ -35,7 +46,8 @@ def forecast_remittances(remittances: DataFrame, cutoff: date) -> DataFrame:
     """
     origin = cutoff.year * 12 + cutoff.month - 1
     amounts = monthly_amounts(remittances.where("remittance_usd > 0"))
-    paths = write_through(_project(_fit(amounts, origins=(origin - HORIZON_MONTHS, origin))))
+    models = _fit(amounts, (origin - HORIZON_MONTHS, origin), caution.max_monthly_growth)
+    paths = write_through(_project(models, caution.max_projected_months))
 
     # To three places there are few distinct errors, so their exact percentile needs little state.
     # It gives one row per forecast year, so the broadcast is bounded by the horizon.
@@ -44,12 +56,13 @@ def forecast_remittances(remittances: DataFrame, cutoff: date) -> DataFrame:
         paths.where(f"origin < {origin} AND actual_usd IS NOT NULL")
         .groupBy("years_ahead")
         .agg(F.expr(f"percentile({error}, {COVERAGE}) AS width"), F.expr("count(*) AS errors"))
-        .where(f"errors >= {_MIN_TRIAL_ERRORS}")
     )
-    margin = f"exp(coalesce(width, {_FALLBACK_WIDTH} * sqrt(years_ahead)))"
+    prior = f"{caution.prior_errors} * {caution.prior_width} * sqrt(years_ahead)"
+    margin = f"exp((errors * width + {prior}) / greatest(errors + {caution.prior_errors}, 1))"
     return (
         paths.where(f"origin = {origin}")
         .join(F.broadcast(widths), "years_ahead", "left")
+        .fillna({"errors": 0, "width": 0.0})
         .selectExpr(
             "area_id",
             "month_start",
@@ -72,13 +85,12 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _fit(amounts: DataFrame, origins: tuple[int, int]) -> DataFrame:
+def _fit(amounts: DataFrame, origins: tuple[int, int], limit: float) -> DataFrame:
     """One model per area and origin. All steps share a single shuffle by area."""
     fit = Window.partitionBy("area_id", "origin")
     same_month = Window.partitionBy("area_id", "origin", F.expr("month % 12"))
     same_year = Window.partitionBy("area_id", "origin", F.expr("floor((month - origin) / 12)"))
     year_before = F.max("log_usd").over(fit.orderBy("month").rangeBetween(-12, -12))
-    limit = _MAX_MONTHLY_GROWTH
     return (
         amounts.withColumn("month", month_index("month_start"))
         .repartition("area_id")
@@ -112,8 +124,8 @@ def _fit(amounts: DataFrame, origins: tuple[int, int]) -> DataFrame:
     )
 
 
-def _project(models: DataFrame) -> DataFrame:
-    grown_until = f"least(month, last.month + {_MAX_PROJECTED_MONTHS})"
+def _project(models: DataFrame, max_months: int) -> DataFrame:
+    grown_until = f"least(month, last.month + {max_months})"
     log_forecast = f"level + growth * ({grown_until} - origin) + ifnull(seasons[month % 12], 0)"
     months = f"explode(sequence(origin, origin + {HORIZON_MONTHS - 1})) AS month"
     return models.selectExpr("*", months).selectExpr(

@@ -98,6 +98,23 @@ def test_forecast_sees_through_slips_and_never_sees_the_future(spark):
     np.testing.assert_allclose(steady, [amount(month) for month in range(60, 96)], rtol=1e-6)
 
 
+def test_the_range_narrows_smoothly_as_trial_errors_add_up(spark):
+    def half_width(areas, caution):
+        monthly = {"source": "BSP", "frequency": "MONTHLY"}
+        rows = [
+            remittance(date(2018 + month // 12, month % 12 + 1, 1), 5, area_id=area, **monthly)
+            for area in range(areas)
+            for month in range(60)
+        ]
+        remittances = stage_remittances(frame(spark, RAW_REMITTANCES, rows))
+        forecasts = forecast.forecast_remittances(remittances, date(2023, 1, 1), caution)
+        return forecasts.selectExpr("min(ln(upper_usd / forecast_usd))").first()[0]
+
+    caution = forecast.Caution(prior_width=0.2, prior_errors=6)
+    assert half_width(2, caution) == pytest.approx(0.2 * 6 / (6 + 24))
+    assert half_width(3, caution) == pytest.approx(0.2 * 6 / (6 + 36))
+
+
 def test_nowcast_beats_the_area_median_on_held_out_years(spark, sample_dir):
     tables = Tables.read(spark, sample_dir)
     indicators, remittances = tables.stg_economic_indicators, tables.stg_ofw_remittances
@@ -212,6 +229,22 @@ def test_quantiles_keep_digits_that_a_double_would_lose(spark):
     assert_within_rank_error(staged(spark, rows).repartition(7))
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_quantiles_choose_by_rank_among_values_that_share_a_double(spark, sign):
+    values = [sign * (20_000_000_000_000 + Decimal(n) / 10**6) for n in range(1, 101)]
+    rows = [indicator(GDP, "2023-01-01", value) for value in values]
+    rows += [indicator(GDP, "2024-01-01", value) for value in (*values, *range(40), 3 * 10**13)]
+    assert_within_rank_error(staged(spark, rows))
+
+
+def test_trailing_coverage_is_as_precise_as_a_single_day(spark):
+    records = spark.range(19_800_000, 19_850_000).selectExpr(
+        "id AS area_id", "'PSA' AS source", "'CPI' AS series_code", "now() AS landed_at"
+    )
+    [(day, trailing)] = rows_of(feed_coverage(records), "areas_day", "areas_30d")
+    assert (day, trailing) == pytest.approx((50_000, 50_000), rel=0.025)
+
+
 def test_coverage_estimates_are_close_to_the_exact_counts(spark, any_dir):
     exact = run_sql(
         any_dir,
