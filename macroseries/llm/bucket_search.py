@@ -66,7 +66,7 @@ class Bucket:
             yield rows, np.arange(reach[rows[-1]])
 
     def _near(self, direction: np.ndarray, cosine: float) -> np.ndarray:
-        """Within an angle of the query, a vector's angle to any axis is within it of the query's."""
+        """Two directions' angles to an axis differ by no more than the angle between them."""
         directions, order, in_order = self._coordinate_index
         focus = np.argsort(-np.abs(direction))[:_FOCUS_COORDINATES]
         to_axes, widest = np.arccos(np.clip(direction[focus], -1, 1)), np.arccos(min(cosine, 1))

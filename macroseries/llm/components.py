@@ -19,7 +19,9 @@ def connected_components(links: DataFrame, inside: str) -> Saved:
     while True:
         least = Saved(edges.rows.groupBy("node").agg(F.min("parent").alias("least")), inside)
         own = least.join_to(edges.rows, ["node"], spread_by="parent").selectExpr(
-            "IF(parent = least, node, least) AS holder", "parent AS node", "parent <> least AS moved"
+            "IF(parent = least, node, least) AS holder",
+            "parent AS node",
+            "parent <> least AS moved",
         )
         stepped = (
             least.join_to(own, ["node"], "left", spread_by="holder")

@@ -133,10 +133,8 @@ def _slots(offsets: list[Column], match: Match) -> list[Column]:
 
 def _band_keys(windows: DataFrame, bands: range, rows: int) -> DataFrame:
     """One row per window and band. Slots as columns keep all the hashing in generated code."""
-    minima = [
-        F.least(*(F.xxhash64(F.col(slot).bitwiseXOR(F.col("band") * rows + row)) for slot in _SLOTS))
-        for row in range(rows)
-    ]
+    seeds = [F.col("band") * rows + row for row in range(rows)]
+    minima = [F.least(*(F.xxhash64(seed.bitwiseXOR(F.col(s))) for s in _SLOTS)) for seed in seeds]
     numbers = F.sequence(F.lit(bands[0]), F.lit(bands[-1]), F.lit(bands.step))
     return windows.withColumn("band", F.explode(numbers)).withColumn("key", F.xxhash64(*minima))
 
@@ -158,6 +156,7 @@ def _retrieve(windows: DataFrame, index: Saved, bands: Bands) -> DataFrame:
 def _best(matches: DataFrame) -> DataFrame:
     found = F.collect_set(F.struct("license", "containment", "shared")).alias("found")
     unexplained = """inline(filter(found, one -> NOT exists(found, other ->
-        other.containment > one.containment AND size(array_except(one.shared, other.shared)) = 0)))"""
+        other.containment > one.containment
+        AND size(array_except(one.shared, other.shared)) = 0)))"""
     standing = matches.groupBy("doc").agg(found).selectExpr("doc.doc_id", unexplained)
     return standing.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))

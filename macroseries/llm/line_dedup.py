@@ -32,9 +32,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
             F.expr(f"min({place}) AS first"), F.expr("count(*) AS occurrences")
         )
         repeated = Saved(firsts.where("occurrences > 1").drop("occurrences"), folder)
-        later = repeated.join_to(windows, ["high", "low"], spread_by="doc").where(f"{place} > first")
+        matched = repeated.join_to(windows, ["high", "low"], spread_by="doc")
         starts = F.sort_array(F.collect_set("start")).alias("starts")
-        repeats = Saved(later.groupBy("doc").agg(starts))
+        repeats = Saved(matched.where(f"{place} > first").groupBy("doc").agg(starts))
     marked = repeats.join_to(pack(docs, doc=document_key()), ["doc"], "left")
     return _cut(marked, window_lines)
 
@@ -62,7 +62,7 @@ def _cut(marked: DataFrame, size: int) -> DataFrame:
     spans = f"""zip_with(
         filter(starts, (s, i) -> i = 0 OR s > get(starts, i - 1) + {size}),
         filter(starts, (s, i) -> i = size(starts) - 1 OR get(starts, i + 1) > s + {size}),
-        (opening, closing) -> struct(filled[opening] AS first, filled[closing + {size - 1}] AS last))"""
+        (head, tail) -> struct(filled[head] AS first, filled[tail + {size - 1}] AS last))"""
     gaps = """zip_with(array_prepend(spans.last, -1), array_append(spans.first, size(lines)),
         (ended, begun) -> IF(begun > ended + 1, sequence(ended + 1, begun - 1), array()))"""
     cut = (

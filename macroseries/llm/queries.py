@@ -95,7 +95,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with row counts at most one apart and equal texts together."""
+    """Each document's shard and slot. Row counts are at most one apart; equal texts go together."""
     digests = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
         (_text_bytes() + 1).alias("size"),

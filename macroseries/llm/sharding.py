@@ -56,11 +56,11 @@ class Ring:
         """The shards that a key on the arc meets in one turn."""
         return (self.owners[(arc + step) % len(self.owners)] for step in range(len(self.owners)))
 
-    def place(self, arrivals: Sequence[Arrival], capacities: Sequence[int]) -> list[tuple[int, ...]]:
+    def place(self, arrivals: Sequence[Arrival], capacities: Sequence[int]) -> list[tuple]:
         """Stretches of arrivals, each followed by its shard and its first slot there.
 
         Larger groups come first. Within a tier, rows that fit their own shard go before any that
-        overflow. Groups move on whole while some shard can hold them, and single rows fill the gaps.
+        overflow. Groups move on whole while some shard can hold them, and single rows fill up.
         """
         room, placed = list(capacities), []
 
@@ -80,7 +80,8 @@ class Ring:
             for rest in overflow:
                 while rest.rows:
                     wanted = min(rest.rows, max(room)) if tier else 1
-                    rest = admit(rest, next(s for s in self.clockwise(rest.arc) if room[s] >= wanted))
+                    roomy = (shard for shard in self.clockwise(rest.arc) if room[shard] >= wanted)
+                    rest = admit(rest, next(roomy))
         return placed
 
 
@@ -135,7 +136,7 @@ def _on_ring(packed: DataFrame, ring: Ring, folder: str) -> DataFrame:
     keys = write_through(keys.select("*", "key.position"), folder)
     tiers = keys.groupBy("position").agg(F.expr("int(log2(sum(copies))) AS tier"))
     tiered = Saved(tiers.where("tier > 0"), folder).join_to(keys, ["position"], "left", "key")
-    return tiered.fillna({"tier": 0}).select("key", "copies", "tier", ring.arc("position").alias("arc"))
+    return tiered.fillna({"tier": 0}).withColumn("arc", ring.arc("position")).drop("position")
 
 
 def _position(name: str) -> int:

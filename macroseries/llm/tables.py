@@ -6,5 +6,5 @@ from macroseries.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``, with all its columns."""
+    """``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``, as stored."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -1,4 +1,4 @@
-"""Exact top-k inner products over buckets of vectors of similar length, as in LEMP (Teflioudi et al.).
+"""Exact top-k inner products over buckets of similar length, as in LEMP (Teflioudi et al.).
 
 The bucket with the longest vectors is searched first, which gives every query a score to beat. A
 query then visits only the buckets that are long enough to reach that score. Queries and vectors
@@ -91,14 +91,15 @@ def top_inner_products(
         visits = visits.withColumn("bucket", F.expr("explode(sequence(1, reach - 1))"))
         visited = vectors.where(F.col("bucket").between(1, (bounded.totals["reach"] or 0) - 1))
         hits = seeds.union(_search(visits, visited, query_blocks, k))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
         return write_through(ranked.where(F.col("rank") <= k))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     usable = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return usable.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
+    return usable.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
 
 
 def _with_norm(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ class Policy:
 def judge_urls(
     pages: DataFrame, outcomes: DataFrame, rules: Mapping[str, str], policy: Policy = Policy()
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_floor`` by ``url``.
+    """Add each ``url``'s ``host, path, rule, verdict, bad_rate, bad_rate_floor``.
 
     ``rules`` maps a host and the start of a path, like ``example.org/es/``, to ``allow`` or
     ``block``. A rule fits its host and all subdomains. The longest that fits decides, and of

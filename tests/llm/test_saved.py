@@ -1,0 +1,39 @@
+"""Measured tables, their joins and running totals."""
+
+from pyspark.sql import functions as F
+
+from macroseries.llm.saved import Saved, running_total
+from tests.support import plan_of, rows_of
+
+
+def test_a_table_is_broadcast_by_its_bytes_not_by_its_rows(spark):
+    rows = spark.range(3)
+    assert "BroadcastHashJoin" in plan_of(Saved(rows).join_to(rows, ["id"]))
+    wide = Saved(rows.selectExpr("id", "array(struct(repeat('x', 6000000))) AS payload"))
+    assert wide.count == 3 and "Broadcast" not in plan_of(wide.join_to(rows, ["id"]))
+
+
+def test_a_shuffled_join_deals_a_hot_key_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("macroseries.llm.saved.MAX_BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "30")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(90_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    table = Saved(session.range(0, 90_000, 5).selectExpr("id AS key", "-id AS value"))
+    joined = table.join_to(rows, ["key"], "left", spread_by="id")
+
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value"))
+    _, sizes, matched = zip(*rows_of(tasks))
+    assert (sum(sizes), sum(matched)) == (90_000, 54_000)
+    assert max(sizes) < 15_000
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(200).selectExpr("id", "id % 10 = 0 AS rare", "id AS amount")
+    expected = [
+        (row, sum(n for n in range(row) if (n % 10 == 0) == (row % 10 == 0))) for row in range(200)
+    ]
+    assert rows_of(running_total(rows, ["rare"], ["id"], "amount"), "id", "before") == expected
