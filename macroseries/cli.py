@@ -15,7 +15,6 @@ from macroseries.quality.freshness import warehouse_status
 from macroseries.records.validation import RECORD_FEEDS
 from macroseries.reports.adhoc import run_select
 from macroseries.reports.views import REPORT_YEARS, Years
-from macroseries.schemas import INPUT_TABLES
 from macroseries.session import build_session
 from macroseries.sources.landing import TREES, LandedFiles, stream_landed_folder
 from macroseries.sources.tables import read_optional_table, read_table, stream_table
@@ -29,7 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("macroseries").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    if options.run in (_ingest, _upsert, _top_up, _follow):
+        _warehouse(spark, options).adopt_seed()
+    options.run(spark, options)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -37,7 +39,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     files = LandedFiles.from_tables(spark, options.input)
     if options.landing:
         files = LandedFiles.from_folder(spark, options.landing, files.catalog)
-    files = files.with_sheets_from(options.sheets)
+    files = files.with_sheets_from(options.sheets, options.area)
     load = ingest.LoadOptions(
         options.loaded_at,
         sources=options.source or PUBLISHERS,
@@ -70,8 +72,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
 
     def stream(name: str) -> DataFrame:
         if options.landing and name in TREES:
-            tree = f"{options.landing}/{TREES[name]}"
-            return stream_landed_folder(spark, tree, INPUT_TABLES[name], options.files_per_batch)
+            return stream_landed_folder(spark, options.landing, name, options.files_per_batch)
         return stream_table(spark, options.input, name, options.files_per_batch)
 
     match options.stream:
@@ -161,7 +162,8 @@ def _parser() -> ArgumentParser:
     loading = command("ingest", _ingest, stored, fed, stamped)
     loading.add_argument("--source", action="append", choices=PUBLISHERS, help="default: all")
     loading.add_argument("--landing", help="read the files from this tree, not from the tables")
-    loading.add_argument("--sheets", help="read the monthly sheets from this tree")
+    loading.add_argument("--sheets", help="read the monthly sheets from this tree or single file")
+    loading.add_argument("--area", type=int, help="the area of sheets whose path names none")
     loading.add_argument("--start-year", type=int, default=START_YEAR)
     loading.add_argument("--name", help="keep a journal, so that a restart skips finished steps")
     loading.add_argument("--skip-marts", action="store_true")

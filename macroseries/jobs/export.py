@@ -1,5 +1,6 @@
 """CSV exports of the marts, for download."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from macroseries.plans.tables import Tables
 from macroseries.reports.views import REPORT_YEARS, Years, year_slice
 from macroseries.schemas import ddl
 from macroseries.session import run_together
-from macroseries.warehouse.versions import VersionedFolder
+from macroseries.warehouse.filesystem import FileSystem
 
 _FORMAT = {"header": True, "encoding": "UTF-8"}
 
@@ -17,14 +18,21 @@ _FORMAT = {"header": True, "encoding": "UTF-8"}
 def export_marts(tables: Tables, target: str, years: Years = REPORT_YEARS) -> dict[str, str]:
     """Export a range of each mart under ``target``, and return the folders with the CSV files.
 
-    An export is named like ``gdp_trend_2005_2024``. Exporting again replaces it with a new
-    version, so a download that is under way still finishes.
+    An export is named like ``gdp_trend_2005_2024``, and that folder holds only the newest one. It
+    is finished elsewhere and then moved in. The export that it replaces is archived under
+    ``_replaced``, for a retention policy to expire.
     """
     spark = tables.raw_indicators.sparkSession
+    files, run = FileSystem(spark, target), uuid.uuid4().hex
 
     def export(mart: str) -> str:
-        writer = year_slice(tables[mart], years).write.options(**_FORMAT)
-        return _versions(spark, target, mart, years).publish(writer.csv)
+        name = _export_name(mart, years)
+        draft, folder = f"{target}/_{name}-{run}", f"{target}/{name}"
+        year_slice(tables[mart], years).write.options(**_FORMAT).csv(draft)
+        if files.exists(folder):
+            files.move(folder, f"{target}/_replaced/{name}-{run}")
+        files.move(draft, folder)
+        return folder
 
     folders = run_together(spark, *(partial(export, mart) for mart in MART_SCHEMAS))
     return dict(zip(MART_SCHEMAS, folders, strict=True))
@@ -33,14 +41,13 @@ def export_marts(tables: Tables, target: str, years: Years = REPORT_YEARS) -> di
 def read_export(
     spark: SparkSession, target: str, mart: str, years: Years = REPORT_YEARS
 ) -> DataFrame:
-    """Read a mart's current export back with the mart's types."""
-    versions = _versions(spark, target, mart, years)
-    folder, _ = versions.current()
-    if folder is None:
-        raise FileNotFoundError(f"There is no export at {versions.path}.")
+    """Read a mart's export back with the mart's types."""
+    folder = f"{target}/{_export_name(mart, years)}"
+    if not FileSystem(spark, target).exists(folder):
+        raise FileNotFoundError(f"There is no export at {folder}.")
     reader = spark.read.schema(ddl(MART_SCHEMAS[mart])).options(**_FORMAT, mode="FAILFAST")
     return reader.csv(folder)
 
 
-def _versions(spark: SparkSession, target: str, mart: str, years: Years) -> VersionedFolder:
-    return VersionedFolder(spark, f"{target}/{mart}_{years.first}_{years.last}")
+def _export_name(mart: str, years: Years) -> str:
+    return f"{mart}_{years.first}_{years.last}"

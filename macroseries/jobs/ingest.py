@@ -10,16 +10,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from macroseries.jobs.merge import MergeCounts, merge
+from macroseries.jobs.merge import Extent, MergeCounts, merge
 from macroseries.jobs.transform import transform
 from macroseries.operators.frames import empty_frame, union_all
 from macroseries.operators.upsert import INDICATORS, REMITTANCES, Batch, LoadTime, MergeRule
 from macroseries.session import run_together
 from macroseries.sources import cubes, items, pages, sheets
-from macroseries.sources.landing import LandedFiles
+from macroseries.sources.landing import LandedFiles, identified, strays
 from macroseries.vocabulary import BSP, PSA, PUBLISHERS, START_YEAR, WORLD_BANK
 from macroseries.warehouse.journal import Journal
-from macroseries.warehouse.scratch import working_folder
+from macroseries.warehouse.scratch import working_folder, write_through
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,14 +61,10 @@ def ingest(
 ) -> LoadCounts:
     """The daily run: :func:`load` the files, log the tables' sizes, then rebuild the marts."""
     counts = load(warehouse, files, options)
-
-    def log_size(table: str) -> None:
-        log.info("%s holds %d rows", table, warehouse.raw(table).read().count())
-
-    follow_ups = [partial(log_size, table) for table in RAW_TABLES]
+    for table in RAW_TABLES:
+        log.info("%s holds %d rows", table, Extent.of(warehouse.raw(table)).rows)
     if not skip_marts:
-        follow_ups.append(partial(transform, warehouse))
-    run_together(warehouse.spark, *follow_ups)
+        transform(warehouse)
     return counts
 
 
@@ -109,6 +105,18 @@ def reset(warehouse: Warehouse, confirm: bool = False) -> None:
         table.replace(empty_frame(warehouse.spark, table.schema))
 
 
+def quarantine_strays(warehouse: Warehouse, files: DataFrame) -> None:
+    """Record, and warn of, the files of a folder tree whose path doesn't say what they are."""
+    found = strays(files)
+    if found is None:
+        return
+    with working_folder(warehouse.spark) as folder:
+        found = write_through(found, folder)
+        if count := found.count():
+            warehouse.stray_files().update(found)
+            log.warning("Quarantined %d files whose paths don't identify them", count)
+
+
 def _load(
     warehouse: Warehouse, files: LandedFiles, options: LoadOptions, journal_folder: str
 ) -> LoadCounts:
@@ -122,11 +130,14 @@ def _load(
     def merge_into(rule: MergeRule) -> None:
         parts = [delivery.records[rule] for delivery in deliveries if rule in delivery.records]
         if parts:
-            batch = Batch(rule, union_all(parts), items.FILE_ORDER)
+            batch = Batch(rule, union_all(parts), items.FILE_ORDER, items.FILE_FEED)
             counts[rule.table] = merge(warehouse, batch, options.loaded_at)
 
     def quarantine() -> None:
-        warehouse.rejected_items().patch(union_all(delivery.rejected for delivery in deliveries))
+        warehouse.rejected_items().update(union_all(delivery.rejected for delivery in deliveries))
+        trees = {PSA: files.cubes, BSP: files.sheets, WORLD_BANK: files.pages}
+        for source in options.sources:
+            quarantine_strays(warehouse, trees[source])
 
     steps = {"quarantine": quarantine}
     for rule in (INDICATORS, REMITTANCES):
@@ -137,19 +148,20 @@ def _load(
 
 
 def _read_cubes(files: LandedFiles, _start_year: int, journal: Journal) -> Delivery:
-    checked = journal.table("cubes", cubes.check_series(files.cubes, files.catalog))
+    checked = journal.table("cubes", cubes.check_series(identified(files.cubes), files.catalog))
     return Delivery({INDICATORS: items.indicator_records(checked)}, items.rejected_items(checked))
 
 
 def _read_sheets(files: LandedFiles, start_year: int, journal: Journal) -> Delivery:
-    checked = journal.table("sheets", sheets.check_rows(files.sheets, start_year))
+    checked = journal.table("sheets", sheets.check_rows(identified(files.sheets), start_year))
     records = {REMITTANCES: sheets.remittance_records(checked)}
     return Delivery(records, items.rejected_items(checked))
 
 
 def _read_pages(files: LandedFiles, start_year: int, journal: Journal) -> Delivery:
-    checked = journal.table("pages", pages.check_points(files.pages, files.catalog, start_year))
-    years = pages.check_years(pages.latest_measures(checked, start_year))
+    points = pages.check_points(identified(files.pages), files.catalog, start_year)
+    checked = journal.table("pages", points)
+    years = journal.table("years", pages.check_years(pages.latest_measures(checked, start_year)))
     records = {
         INDICATORS: pages.indicator_records(checked),
         REMITTANCES: pages.remittance_records(years),

@@ -3,16 +3,14 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macroseries.operators.areas import AreaSet
-from macroseries.operators.frames import union_all
-from macroseries.operators.upsert import FIRST_FREE_ID, Batch, LoadTime, changed_rows, upsert
+from macroseries.operators.upsert import Batch, LoadTime, first_free_id, upsert
+from macroseries.plans.staging import with_clean_code
 from macroseries.vocabulary import PUBLISHERS
-from macroseries.warehouse.scratch import working_folder
 from macroseries.warehouse.store import Warehouse
-from macroseries.warehouse.table import is_small_change
+from macroseries.warehouse.table import Measured, Table
 
 log = logging.getLogger(__name__)
 
@@ -25,41 +23,52 @@ class MergeCounts(NamedTuple):
     updated: int = 0
 
 
-def merge(
-    warehouse: Warehouse, batch: Batch, loaded_at: LoadTime, delivered: DataFrame | None = None
-) -> dict[str, MergeCounts]:
+class Extent(NamedTuple):
+    """A raw table's number of rows, and a range that holds all of their ids and 0."""
+
+    rows: int
+    min_id: int
+    max_id: int
+
+    @classmethod
+    def of(cls, table: Table) -> "Extent":
+        """As the last merge noted it. Only a table written in another way has its ids scanned."""
+        if notes := table.notes():
+            return cls(**notes)
+        return cls(*table.read().agg(F.count("*"), *_id_range()).first())
+
+
+def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str, MergeCounts]:
     """Commit the batch to its table, and return counts by publisher, taken during the write.
 
-    A small batch is written as a patch, and only the stored rows of its areas are shuffled. A
-    large one rewrites the table in one pass. An empty one only creates a table that is absent.
-    If given, the unchecked input ``delivered`` is counted in the batch's place, which is cheaper.
+    Only the sources and years that the batch has are read and rewritten, whatever its size. An
+    empty batch only creates a table that is absent. The records are read twice.
     """
     table = warehouse.raw(batch.rule.table)
-    stored, arriving = table.read(), batch.records if delivered is None else delivered
-    stored_rows, first_id, arriving_rows = (
-        union_all([stored.select("id"), arriving.select("area_id")])
-        .selectExpr("count(id)", FIRST_FREE_ID, "count(area_id)")
-        .first()
-    )
-    if arriving_rows == 0 and table.exists():
+    touched = table.partitions_of(batch.records)
+    if not touched and table.is_written():
         return dict.fromkeys(PUBLISHERS, MergeCounts())
+    before = Extent.of(table)
 
-    counts = Observation()
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.observe(counts, *map(_tally, PUBLISHERS))
+    def after(written: Measured) -> dict[str, int]:
+        return Extent(
+            before.rows + sum(MergeCounts(*written[source]).inserted for source in PUBLISHERS),
+            min(before.min_id, written["min_id"]),
+            max(before.max_id, written["max_id"]),
+        )._asdict()
 
-    if is_small_change(arriving_rows, stored_rows):
-        with working_folder(warehouse.spark) as folder:
-            matchable = AreaSet(arriving, folder).restrict(stored)
-            table.patch(counted(changed_rows(matchable, batch, loaded_at, first_id)))
-    else:
-        table.replace(counted(upsert(stored, batch, loaded_at, first_id)))
-    by_source = {source: MergeCounts(*tally) for source, tally in counts.get.items()}
+    first_id = first_free_id(before.min_id, before.max_id)
+    merged = with_clean_code(upsert(table.read(touched), batch, loaded_at, first_id))
+    written = table.rewrite(touched, merged, [*map(_tally, PUBLISHERS), *_id_range()], after)
+    by_source = {source: MergeCounts(*written[source]) for source in PUBLISHERS}
     log.info("Merged into %s: %s", batch.rule.table, by_source)
     return by_source
 
 
+def _id_range() -> list[Column]:
+    return [F.expr("least(min(id), 0) AS min_id"), F.expr("greatest(max(id), 0) AS max_id")]
+
+
 def _tally(source: str) -> Column:
     return F.expr(
         f"""array(coalesce(sum(IF(source = '{source}', batch_rows, 0)), 0),

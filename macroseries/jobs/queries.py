@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from macroseries.functions.periods import before_utc_day, on_utc_day, utc_day
 from macroseries.jobs import export, ingest, records, results
 from macroseries.jobs.ingest import LoadOptions
-from macroseries.jobs.transform import DASHBOARD, transform
+from macroseries.jobs.transform import DASHBOARD, built_once, transform
 from macroseries.operators.frames import union_all
 from macroseries.operators.upsert import INDICATORS, REMITTANCES
-from macroseries.plans.tables import Tables
 from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS, REMITTANCE_FEED, RecordFeed
 from macroseries.reports.views import REPORT_YEARS, Years
 from macroseries.sources.landing import LandedFiles
@@ -133,7 +132,7 @@ def refresh_changed_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS) -> DataFrame:
     """Export a year range of all four marts as CSV. Returns the dashboard, read back."""
     target = new_scratch_folder(spark, "export")
-    export.export_marts(Tables.read(spark, data_dir), target, years)
+    export.export_marts(built_once(spark, data_dir), target, years)
     return export.read_export(spark, target, DASHBOARD, years)
 
 

@@ -1,7 +1,6 @@
 """Loading delivered records: as one batch, or as a daily top-up of the areas that they touch.
 
-The merge and the quarantine each check the records for themselves. A check costs less than
-writing its outcome and reading it back.
+The records are read and checked once, into a written table that all later steps share.
 """
 
 import logging
@@ -19,51 +18,54 @@ from macroseries.plans.tables import Tables
 from macroseries.records.validation import RecordFeed, once_each, rejected_records, split_fields
 from macroseries.session import run_together
 from macroseries.sources.items import accepted
-from macroseries.warehouse.scratch import write_through
+from macroseries.warehouse.scratch import working_folder, write_through
 from macroseries.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def validate(warehouse: Warehouse, feed: RecordFeed, records: DataFrame) -> DataFrame:
-    """Check each record without merging it: write the typed ones, and quarantine the others.
+    """Check each record without merging it: store the typed ones, and quarantine the others.
 
-    Returns one row per record, with its stored types or its ``reject_reason``.
+    Returns one row per record of both tables, with its stored types or its ``reject_reason``.
     """
-    checked = write_through(split_fields(feed.check(once_each(records)), feed))
-    _quarantine(warehouse, feed, checked)
-    return checked.drop("original", "landed_at")
+    passed = warehouse.accepted_records(feed.name, feed.rule)
+    with working_folder(warehouse.spark) as folder:
+        checked = _check(feed, records, folder)
+        run_together(
+            warehouse.spark,
+            partial(passed.update, once_each(accepted(checked).select(*passed.schema))),
+            partial(_quarantine, warehouse, feed, checked),
+        )
+    failed = warehouse.rejected_records(feed.name).read().select("seq", "area_id", "reject_reason")
+    return union_all([passed.read().drop("landed_at"), failed])
 
 
 def upsert_records(
     warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime = None
 ) -> int:
     """Validate the records and merge them as a batch of their own. Returns how many passed."""
-    checked = feed.check(records)
-    batch = Batch(feed.rule, accepted(checked), ["seq"])
-    _, delivered, rejected = run_together(
-        warehouse.spark,
-        partial(merge, warehouse, batch, loaded_at, delivered=records),
-        records.select("seq").distinct().count,
-        lambda: _quarantine(warehouse, feed, checked).count(),
-    )
-    log.info("Accepted %d of %d %s", delivered - rejected, delivered, feed.name)
-    return delivered - rejected
+    with working_folder(warehouse.spark) as folder:
+        checked = _check(feed, records, folder)
+        _, passed = run_together(
+            warehouse.spark,
+            partial(_store, warehouse, feed, checked, loaded_at, continues=False),
+            accepted(checked).select("seq").distinct().count,
+        )
+    log.info("Accepted %d %s", passed, feed.name)
+    return passed
 
 
 def continue_feed(
-    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime = None
+    warehouse: Warehouse, feed: RecordFeed, records: DataFrame, loaded_at: LoadTime, folder: str
 ) -> DataFrame:
-    """Merge records as the next piece of all that their feed has delivered, and return those
-    that passed."""
-    checked = feed.check(records)
-    batch = Batch(feed.rule, accepted(checked), ["seq"], feed=feed.name)
-    run_together(
-        warehouse.spark,
-        partial(merge, warehouse, batch, loaded_at, delivered=records),
-        partial(_quarantine, warehouse, feed, checked),
-    )
-    return batch.records
+    """Merge records as the next piece of all that their feed has delivered.
+
+    Returns those that passed, as written to the working ``folder``.
+    """
+    checked = _check(feed, records, folder)
+    _store(warehouse, feed, checked, loaded_at, continues=True)
+    return accepted(checked)
 
 
 def top_up(
@@ -72,21 +74,37 @@ def top_up(
     """Merge the feeds' next records, bring the marts up to date, and return the areas touched.
 
     However the records are cut into top-ups, the tables end as if all had come as one batch. Only
-    the areas with an accepted record are refreshed, unless the warehouse has no marts yet.
+    the areas with an accepted record are refreshed, unless the warehouse has no marts yet. They
+    are kept in the table ``refreshed_areas``.
     """
-    merges = (
-        partial(continue_feed, warehouse, feed, records, loaded_at)
-        for feed, records in deliveries.items()
+    with working_folder(warehouse.spark) as folder:
+        merges = (
+            partial(continue_feed, warehouse, feed, records, loaded_at, folder)
+            for feed, records in deliveries.items()
+        )
+        merged = run_together(warehouse.spark, *merges)
+        areas = AreaSet(union_all(records.select("area_id") for records in merged), folder)
+        if warehouse.mart(DASHBOARD).exists():
+            refresh_marts(warehouse, areas, folder)
+        else:
+            build_marts(Tables(*warehouse.read_raw()), warehouse)
+        return warehouse.table("refreshed_areas", {"area_id": "bigint"}).replace(areas.ids)
+
+
+def _check(feed: RecordFeed, records: DataFrame, folder: str) -> DataFrame:
+    return write_through(split_fields(feed.check(records), feed), folder)
+
+
+def _store(
+    warehouse: Warehouse, feed: RecordFeed, checked: DataFrame, loaded_at: LoadTime, continues: bool
+) -> None:
+    batch = Batch(feed.rule, accepted(checked), ["seq"], feed.name, continues)
+    run_together(
+        warehouse.spark,
+        partial(merge, warehouse, batch, loaded_at),
+        partial(_quarantine, warehouse, feed, checked),
     )
-    merged = run_together(warehouse.spark, *merges)
-    touched = union_all(records.select("area_id") for records in merged)
-    if not warehouse.mart(DASHBOARD).exists():
-        build_marts(Tables(*warehouse.read_raw()), warehouse)
-        return touched.distinct()
-    areas = AreaSet(touched)
-    refresh_marts(warehouse, areas)
-    return areas.ids
-
-
-def _quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> DataFrame:
-    return warehouse.rejected_records(feed.name).patch(rejected_records(checked))
+
+
+def _quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> None:
+    warehouse.rejected_records(feed.name).update(rejected_records(checked))

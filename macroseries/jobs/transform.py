@@ -3,13 +3,14 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.operators.areas import AreaSet
 from macroseries.plans.marts import economic_dashboard
 from macroseries.plans.tables import STAGING_VIEWS, Tables
-from macroseries.quality.rules import QUALITY_REPORT, RULE_KEY, quality_report
+from macroseries.quality.rules import QUALITY_REPORT, quality_report
 from macroseries.session import run_together
+from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,20 +44,33 @@ def build_marts(tables: Tables, target: Warehouse) -> Tables:
     return with_trends.using(economic_dashboard=build_mart(with_trends, DASHBOARD, target))
 
 
-def refresh_marts(warehouse: Warehouse, areas: AreaSet) -> None:
-    """Rebuild all four marts for ``areas`` only. The other areas' rows are not even rewritten."""
+def built_once(spark: SparkSession, data_dir: str) -> Tables:
+    """The tables of an input folder with their marts written, for a run that reuses them."""
+    return build_marts(Tables.read(spark, data_dir), Warehouse.scratch(spark))
+
+
+def refresh_marts(warehouse: Warehouse, areas: AreaSet, folder: str) -> None:
+    """Rebuild all four marts for ``areas`` only, by way of a working ``folder``."""
     tables = Tables(*map(areas.restrict, warehouse.read_raw()))
+    refresh = partial(refresh_mart, warehouse, areas, folder)
+    trends = run_together(
+        warehouse.spark, *(partial(refresh, name, tables[name]) for name in TREND_MARTS)
+    )
+    refresh(DASHBOARD, economic_dashboard(*trends))
 
-    def refresh(name: str) -> DataFrame:
-        return warehouse.mart(name).patch(tables[name], clear=areas.ids)
 
-    trends = run_together(warehouse.spark, *(partial(refresh, name) for name in TREND_MARTS))
-    warehouse.mart(DASHBOARD).patch(economic_dashboard(*trends), clear=areas.ids)
+def refresh_mart(
+    warehouse: Warehouse, areas: AreaSet, folder: str, name: str, rows: DataFrame
+) -> DataFrame:
+    """Make ``rows`` all that a mart holds for ``areas``, and return them as written."""
+    written = write_through(rows, folder)
+    warehouse.mart(name).update(written, clear=areas.ids)
+    return written
 
 
 def check_rules(tables: Tables, target: Warehouse) -> DataFrame:
     """Write the quality report, warn of each failed rule, and return the report."""
-    stored = target.table("quality_report", QUALITY_REPORT, RULE_KEY)
+    stored = target.table("quality_report", QUALITY_REPORT)
     report = stored.replace(quality_report(tables))
     for table, column, rule, failures, _ in report.where("NOT passed").collect():
         log.warning("Rule %s failed on %s.%s: %d failures", rule, table, column, failures)

@@ -26,5 +26,12 @@ class AreaSet:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to these areas."""
+        return self._join(rows, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other areas."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         ids = F.broadcast(self.ids) if self.fits_broadcast else self.ids.hint("merge")
-        return rows.join(ids, "area_id", "left_semi")
+        return rows.join(ids, "area_id", how)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from macroseries.schemas import Schema
 
 
-def conform(frame: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the schema's columns, in its order and types. A missing column is an error."""
-    return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+def conform(frame: DataFrame, schema: Schema, keep: Iterable[str] = ()) -> DataFrame:
+    """The schema's columns, in its order and types, then ``keep``. A missing one is an error."""
+    return frame.selectExpr(
+        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()), *keep
+    )
 
 
 def pad(frame: DataFrame, schema: Schema) -> DataFrame:

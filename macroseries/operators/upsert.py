@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.operators.frames import pad
@@ -17,10 +17,6 @@ LoadTime = datetime | None
 # Room for the ids of one merge, which takes 2^33 of them per partition.
 _ID_ROOM = 2**53
 
-FIRST_FREE_ID = f"""IF(max(id) > {2**63 - _ID_ROOM} AND min(id) > {_ID_ROOM - 2**63},
-                       min(id) - {_ID_ROOM}, coalesce(max(id), 0) + 1)"""
-"""The aggregate that finds a table's ``first_id``: above its ids, or below if there is no room."""
-
 # Which feed inserted a row, which wrote it last, and at what point of that feed's sequence.
 FEED_MARKS = {"inserted_by": "string", "updated_by": "string", "update_seq": "bigint"}
 
@@ -58,15 +54,17 @@ REMITTANCES = MergeRule(
 class Batch:
     """Accepted records for one table. Per key the highest ``order`` wins; absent fields are null.
 
-    A batch normally overrides whatever is stored. Batches that name the same ``feed`` are pieces
-    of one long batch instead: a late record never replaces one that the feed issued after it, and
-    a key that the feed inserted takes even its kept fields from the final winner.
+    Every row written remembers the ``feed`` and the point in its order that it came from. A batch
+    overrides whatever is stored, unless it ``continues`` its feed. It is then the next piece of one
+    long batch: a late record never replaces one that the feed issued after it, and a key that the
+    feed inserted takes even its kept fields from the final winner.
     """
 
     rule: MergeRule
     records: DataFrame
     order: Sequence[str]
     feed: str | None = None
+    continues: bool = False
 
     def winners(self) -> DataFrame:
         """Each key's winning record, and in ``batch_rows`` how many records the key had."""
@@ -75,52 +73,41 @@ class Batch:
         return latest_per_key(records, self.rule.key, self.order, count_as="batch_rows")
 
 
-def upsert(
-    stored: DataFrame, batch: Batch, loaded_at: LoadTime, first_id: int | Column
-) -> DataFrame:
-    """The whole table after the merge.
-
-    Stored rows keep their ids, and new rows get ids from ``first_id`` on, with gaps. Two extra
-    columns say what happened: ``action`` (``inserted``, ``updated`` or null) and ``batch_rows``.
-    """
-    return _merge(stored, batch, loaded_at, first_id, "full")
+def first_free_id(min_id: int, max_id: int) -> int:
+    """Where a merge's new ids start: above a table's ids, or below if there is no room."""
+    is_full_above = max_id > 2**63 - _ID_ROOM and min_id > _ID_ROOM - 2**63
+    return min_id - _ID_ROOM if is_full_above else max_id + 1
 
 
-def changed_rows(
-    stored: DataFrame, batch: Batch, loaded_at: LoadTime, first_id: int | Column
-) -> DataFrame:
-    """Only the rows that :func:`upsert` would insert or update.
+def upsert(stored: DataFrame, batch: Batch, loaded_at: LoadTime, first_id: int) -> DataFrame:
+    """The rows after the merge. ``stored`` is any part of the table that holds every match.
 
-    ``stored`` may be any part of the table that holds every possible match.
+    Stored rows keep their ids, and new rows get ids from ``first_id`` on, with gaps. Two extra
+    columns say what happened: ``action`` (``inserted``, ``updated`` or null) and ``batch_rows``.
     """
-    return _merge(stored, batch, loaded_at, first_id, "right").where("action IS NOT NULL")
-
-
-def _merge(
-    stored: DataFrame, batch: Batch, loaded_at: LoadTime, first_id: int | Column, how: str
-) -> DataFrame:
     rule, sequence = batch.rule, batch.order[0]
     action = F.expr(
         f"""CASE WHEN new.batch_rows IS NULL THEN NULL
                  WHEN old.id IS NULL THEN 'inserted'
-                 WHEN old.updated_by = new.feed AND old.update_seq > new.{sequence} THEN NULL
+                 WHEN old.updated_by = new.continued AND old.update_seq > new.{sequence} THEN NULL
                  ELSE 'updated' END"""
     )
     # The join fixes which partition a key falls in, so the ids stay unique when a task is retried.
     unused_id = F.monotonically_increasing_id() + first_id
 
     stamp, feed = F.lit(loaded_at or datetime.now(UTC)), F.lit(batch.feed).cast("string")
-    new = batch.winners().withColumns({"loaded_at": stamp, "feed": feed})
+    continued = F.when(F.lit(batch.continues), feed)
+    new = batch.winners().withColumns({"loaded_at": stamp, "feed": feed, "continued": continued})
     pairs = (
         pad(stored, FEED_MARKS)
         .hint("merge")
         .alias("old")
-        .join(new.alias("new"), list(rule.key), how)
+        .join(new.alias("new"), list(rule.key), "full")
         .withColumns({"action": action, "unused_id": unused_id})
     )
     written = "action IS NOT NULL"
     # A record sets the kept fields too if its row is new, or was new earlier in the same feed.
-    owned = "action = 'inserted' OR action = 'updated' AND old.inserted_by = new.feed"
+    owned = "action = 'inserted' OR action = 'updated' AND old.inserted_by = new.continued"
     return pairs.selectExpr(
         "coalesce(old.id, unused_id) AS id",
         *rule.key,

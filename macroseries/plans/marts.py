@@ -82,6 +82,7 @@ MART_SCHEMAS = {
 }
 
 AREA_YEAR = ["area_id", "period_year"]
+DASHBOARD_SERIES = (GDP, GDP_GROWTH, GDP_PER_CAPITA, *PRICE_COLUMNS.values())
 
 # A year may hold several remittance totals. This is their order, ascending with nulls first.
 REMITTANCE_ORDER = ("source", "period_date", "remittance_usd", "remittance_pct_gdp", "ofw_count")

@@ -10,6 +10,13 @@ from macroseries.vocabulary import ALL_DESTINATIONS, DEFAULT_COUNTRY, UNEMPLOYME
 
 INDICATOR_TYPES = ("gdp", "cpi", "employment", "other")
 
+# The conditions on which raw rows are staged.
+HAS_VALUE = "value IS NOT NULL"
+HAS_MEASURE = "remittance_usd IS NOT NULL OR remittance_pct_gdp IS NOT NULL"
+
+# The warehouse stores each cleaned code in this column, so that series filters reach the scan.
+CLEAN_CODE = "clean_code"
+
 
 def clean_code() -> Column:
     """A stored series code, trimmed of spaces and upper-cased."""
@@ -21,24 +28,25 @@ def clean_destination() -> Column:
     return F.expr(f"coalesce(nullif(trim(country_destination), ''), '{ALL_DESTINATIONS}')")
 
 
-def clean_indicators(raw: DataFrame) -> DataFrame:
-    """The observations that have a value, with their text tidied."""
-    return raw.where("value IS NOT NULL").withColumns(
-        {
-            "series_code": clean_code(),
-            "series_name": F.trim("series_name"),
-            "unit": F.expr("nullif(trim(unit), '')"),
-            "country_code": F.expr(
-                f"coalesce(nullif(trim(country_code), ''), '{DEFAULT_COUNTRY}')"
-            ),
-        }
-    )
+def with_clean_code(raw: DataFrame) -> DataFrame:
+    """Add ``CLEAN_CODE`` to rows that have a series code."""
+    return raw.withColumn(CLEAN_CODE, clean_code()) if "series_code" in raw.columns else raw
+
+
+def clean_indicators(raw: DataFrame, wanted: str = HAS_VALUE) -> DataFrame:
+    """The ``wanted`` observations, normally those with a value, with their text tidied."""
+    tidied = {
+        "series_code": F.col(CLEAN_CODE) if CLEAN_CODE in raw.columns else clean_code(),
+        "series_name": F.trim("series_name"),
+        "unit": F.expr("nullif(trim(unit), '')"),
+        "country_code": F.expr(f"coalesce(nullif(trim(country_code), ''), '{DEFAULT_COUNTRY}')"),
+    }
+    return raw.where(wanted).withColumns(tidied).drop(CLEAN_CODE)
 
 
-def clean_remittances(raw: DataFrame) -> DataFrame:
-    """The remittance rows that have either measure, with their destination tidied."""
-    measured = raw.where("remittance_usd IS NOT NULL OR remittance_pct_gdp IS NOT NULL")
-    return measured.withColumn("country_destination", clean_destination())
+def clean_remittances(raw: DataFrame, wanted: str = HAS_MEASURE) -> DataFrame:
+    """The ``wanted`` remittances, normally those with a measure, with their destination tidied."""
+    return raw.where(wanted).withColumn("country_destination", clean_destination())
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -64,14 +72,14 @@ def with_indicator_type(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("indicator_type", topic)
 
 
-def stage_indicators(raw: DataFrame) -> DataFrame:
+def stage_indicators(raw: DataFrame, wanted: str = HAS_VALUE) -> DataFrame:
     """The ``stg_economic_indicators`` view."""
-    return with_indicator_type(with_calendar(clean_indicators(raw)))
+    return with_indicator_type(with_calendar(clean_indicators(raw, wanted)))
 
 
-def stage_remittances(raw: DataFrame) -> DataFrame:
+def stage_remittances(raw: DataFrame, wanted: str = HAS_MEASURE) -> DataFrame:
     """The ``stg_ofw_remittances`` view."""
-    return with_calendar(clean_remittances(raw)).withColumns(
+    return with_calendar(clean_remittances(raw, wanted)).withColumns(
         {
             "remittance_usd_bn": billions("remittance_usd"),
             "period_label": period_label("period_date"),

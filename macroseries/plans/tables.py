@@ -17,7 +17,8 @@ class Tables:
     def __init__(
         self, raw_indicators: DataFrame, raw_remittances: DataFrame, **built: DataFrame
     ) -> None:
-        self.raw_indicators = raw_indicators
+        self._stored_indicators = raw_indicators
+        self.raw_indicators = raw_indicators.drop(staging.CLEAN_CODE)
         self.raw_remittances = raw_remittances
         self._built = built
         for name, mart in built.items():
@@ -33,12 +34,12 @@ class Tables:
 
     def using(self, **built: DataFrame) -> "Tables":
         """The same tables, with these marts taken as given too."""
-        return Tables(self.raw_indicators, self.raw_remittances, **{**self._built, **built})
+        return Tables(self._stored_indicators, self.raw_remittances, **{**self._built, **built})
 
     @cached_property
     def stg_economic_indicators(self) -> DataFrame:
         """Cleaned, dated and classified indicators."""
-        return staging.stage_indicators(self.raw_indicators)
+        return staging.stage_indicators(self._stored_indicators)
 
     @cached_property
     def stg_ofw_remittances(self) -> DataFrame:

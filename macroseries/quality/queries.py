@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroseries.jobs.transform import check_rules
+from macroseries.jobs.transform import built_once, check_rules
 from macroseries.plans import marts
 from macroseries.plans.tables import Tables, staged_indicators, staged_remittances
 from macroseries.quality import freshness, reconciliation, rules, screens
@@ -16,27 +16,27 @@ REPORT_DATE = date(2026, 2, 1)
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared rule. Failed rules are also logged as warnings."""
-    return check_rules(Tables.read(spark, data_dir), Warehouse.scratch(spark))
+    return check_rules(built_once(spark, data_dir), Warehouse.scratch(spark))
 
 
 def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas and years behind each failed rule."""
-    return rules.quality_failures(Tables.read(spark, data_dir))
+    return rules.quality_failures(built_once(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the rules that a column must be filled."""
-    return _check(spark, data_dir, rules.NOT_NULL)
+    return _check(built_once(spark, data_dir), rules.NOT_NULL)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the rules that a mart holds each period once per area."""
-    return _check(spark, data_dir, rules.UNIQUE)
+    return _check(built_once(spark, data_dir), rules.UNIQUE)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the rules that a column holds only listed values."""
-    return _check(spark, data_dir, rules.ACCEPTED_VALUES)
+    return _check(Tables.read(spark, data_dir), rules.ACCEPTED_VALUES)
 
 
 def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +106,8 @@ def remittance_share_check(spark: SparkSession, data_dir: str, tolerance: float
     return reconciliation.share_against_gdp(dashboard, tolerance)
 
 
-def _check(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    chosen = [rule for rule in rules.RULES if rule.kind == kind]
-    return rules.quality_report(Tables.read(spark, data_dir), chosen)
+def _check(tables: Tables, kind: str) -> DataFrame:
+    return rules.quality_report(tables, [rule for rule in rules.RULES if rule.kind == kind])
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.text import sql_string
 from macroseries.operators.frames import union_all
-from macroseries.plans.staging import INDICATOR_TYPES
+from macroseries.plans.staging import (
+    HAS_MEASURE,
+    HAS_VALUE,
+    INDICATOR_TYPES,
+    stage_indicators,
+    stage_remittances,
+)
 from macroseries.plans.tables import Tables
 
 NOT_NULL = "not_null"
@@ -24,6 +30,13 @@ QUALITY_REPORT = {
 }
 RULE_KEY = ("table_name", "column_name", "rule")
 
+# A staging view is checked in the pass over its raw table: the table, the view, and its rows there.
+_STAGING = {
+    "stg_economic_indicators": ("raw_indicators", stage_indicators, HAS_VALUE),
+    "stg_ofw_remittances": ("raw_remittances", stage_remittances, HAS_MEASURE),
+}
+_VIEW_OF = {raw: view for view, (raw, *_) in _STAGING.items()}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -34,12 +47,18 @@ class Rule:
     kind: str
     allowed: tuple[str, ...] = ()
 
+    @property
+    def cell(self) -> str:
+        """The column in the pass that checks the rule, where a raw row is the struct ``raw``."""
+        return f"raw.{self.column}" if self.table in _VIEW_OF else self.column
+
     @property
     def suspects(self) -> str:
         """The SQL condition for the rows that the rule must look at."""
         listed = ", ".join(map(sql_string, self.allowed))
         tests = {NOT_NULL: "IS NULL", UNIQUE: "IS NOT NULL", ACCEPTED_VALUES: f"NOT IN ({listed})"}
-        return f"{self.column} {tests[self.kind]}"
+        scope = _STAGING[self.table][-1] if self.table in _STAGING else "true"
+        return f"({scope}) AND {self.cell} {tests[self.kind]}"
 
 
 def _filled(table: str, *columns: str) -> list[Rule]:
@@ -101,15 +120,15 @@ def quality_failures(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame
 def _offences(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """Offending rows counted by rule, area, year and value.
 
-    Each table is scanned once, and all rules share one shuffle. A repeated value is reported under
-    the first year that holds it.
+    Each table is scanned once, a raw one together with its staging view, and all rules share one
+    shuffle. A repeated value is reported under the first year that holds it.
     """
     by_table: dict[str, dict[int, Rule]] = {}
     for number, rule in enumerate(rules):
-        by_table.setdefault(rule.table, {})[number] = rule
+        by_table.setdefault(_VIEW_OF.get(rule.table, rule.table), {})[number] = rule
     about_keys = F.col("rule_no").isin([n for n, rule in enumerate(rules) if rule.kind == UNIQUE])
     return (
-        union_all(_suspects(tables[name], numbered) for name, numbered in by_table.items())
+        union_all(_suspects(_scan(tables, name), numbered) for name, numbered in by_table.items())
         .groupBy("rule_no", "area_id", "cell", F.when(~about_keys, F.col("period_year")))
         .agg(F.expr("min(period_year) AS period_year"), F.expr("count(*) AS failing_rows"))
         .where(~about_keys | F.expr("failing_rows > 1"))
@@ -117,11 +136,18 @@ def _offences(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _scan(tables: Tables, name: str) -> DataFrame:
+    if name not in _STAGING:
+        return tables[name]
+    raw, stage, _ = _STAGING[name]
+    return stage(tables[raw].selectExpr("*", "struct(*) AS raw"), wanted="true")
+
+
 def _suspects(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
     """One row per rule and cell that breaks it or, for uniqueness, might."""
     year = "period_year" if "period_year" in rows.columns else "year(period_date) AS period_year"
     cells = ", ".join(
-        f"IF({rule.suspects}, struct({number} AS rule_no, string({rule.column}) AS cell), NULL)"
+        f"IF({rule.suspects}, struct({number} AS rule_no, string({rule.cell}) AS cell), NULL)"
         for number, rule in rules.items()
     )
     return (

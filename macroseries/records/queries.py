@@ -60,7 +60,7 @@ def attach_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "indicator_records")
     catalog = read_table(spark, data_dir, "series_catalog")
     unknown = validation.unknown_series(records, catalog)
-    Warehouse.scratch(spark).rejected_records(INDICATOR_FEED.name).patch(unknown)
+    Warehouse.scratch(spark).rejected_records(INDICATOR_FEED.name).update(unknown)
     return describe_records(validation.once_each(records), catalog).select(
         "seq",
         "area_id",
@@ -91,9 +91,9 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator records as the rows that they would be in an empty table, ids left out."""
-    records = read_table(spark, data_dir, "indicator_records")
+    records = validation.accepted_indicators(read_table(spark, data_dir, "indicator_records"))
     nothing = empty_frame(spark, RAW_INDICATORS)
-    return revisions.merged_table(nothing, records, INDICATOR_FEED, LOAD_TIME).drop("id")
+    return revisions.merged_table(nothing, records, INDICATORS, LOAD_TIME).drop("id")
 
 
 def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +115,8 @@ def series_as_of(
 
 def dashboard_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard figures that merging the delivered records would change."""
-    tables = Tables.read(spark, data_dir)
     delivered = (read_table(spark, data_dir, feed.name) for feed in RECORD_FEEDS)
-    revised = revisions.revised_dashboard(tables, *delivered, LOAD_TIME)
-    return revisions.dashboard_changes(tables.economic_dashboard, revised)
+    return revisions.dashboard_revisions(Tables.read(spark, data_dir), *delivered, LOAD_TIME)
 
 
 def _validate(spark: SparkSession, data_dir: str, feed: RecordFeed) -> DataFrame:

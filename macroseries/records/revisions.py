@@ -2,30 +2,34 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.functions.cases import first_case
 from macroseries.functions.periods import utc_day
-from macroseries.operators.frames import union_all
-from macroseries.operators.upsert import FIRST_FREE_ID, INDICATORS, Batch, upsert
+from macroseries.operators.areas import AreaSet
+from macroseries.operators.frames import pad, union_all
+from macroseries.operators.upsert import (
+    INDICATORS,
+    REMITTANCES,
+    Batch,
+    MergeRule,
+    first_free_id,
+    upsert,
+)
 from macroseries.operators.windows import number_runs, with_range_number
-from macroseries.plans import marts
-from macroseries.plans.marts import AREA_YEAR, ECONOMIC_DASHBOARD
+from macroseries.plans.marts import AREA_YEAR, DASHBOARD_SERIES, ECONOMIC_DASHBOARD
 from macroseries.plans.series import SERIES_KEY
-from macroseries.plans.staging import stage_indicators, stage_remittances
+from macroseries.plans.staging import clean_code, clean_destination
 from macroseries.plans.tables import Tables
-from macroseries.records.validation import (
-    INDICATOR_FEED,
-    REMITTANCE_FEED,
-    RecordFeed,
-    accepted_indicators,
-)
+from macroseries.records.validation import accepted_indicators, check_remittances
 from macroseries.schemas import ANY_FIGURE
+from macroseries.session import run_together
 from macroseries.sources.items import accepted
-from macroseries.vocabulary import GDP, PRICE_INDEX
-from macroseries.warehouse.scratch import write_through
+from macroseries.vocabulary import ALL_DESTINATIONS
+from macroseries.warehouse.scratch import working_folder, write_through
 
 _KEY = INDICATORS.key
 
@@ -109,33 +113,44 @@ def series_as_of(stored: DataFrame, records: DataFrame, cutoffs: Sequence[date])
 
 
 def merged_table(
-    stored: DataFrame, records: DataFrame, feed: RecordFeed, loaded_at: datetime
+    stored: DataFrame, records: DataFrame, rule: MergeRule, loaded_at: datetime
 ) -> DataFrame:
-    """The stored table as it would be after merging the records."""
-    batch = Batch(feed.rule, accepted(feed.check(records)), order=["seq"])
-    first_id = stored.selectExpr(FIRST_FREE_ID).scalar()
-    return upsert(stored, batch, loaded_at, first_id).select(*stored.columns)
+    """The stored rows as they would be after merging accepted records."""
+    ids = stored.selectExpr("least(min(id), 0)", "greatest(max(id), 0)").first()
+    batch = Batch(rule, records, order=["seq"])
+    merged = upsert(pad(stored, rule.fields), batch, loaded_at, first_free_id(*ids))
+    return merged.select(*stored.columns)
 
 
-def revised_dashboard(
+def dashboard_revisions(
     tables: Tables, indicator_records: DataFrame, remittance_records: DataFrame, loaded_at: datetime
 ) -> DataFrame:
-    """The dashboard as it would be after merging both feeds. Nothing is written.
+    """The dashboard figures that merging both feeds would change. No stored table is written.
 
-    Its GDP and its prices each come from one publisher, so each merges only that publisher's rows.
+    Each input is scanned once. It is cut down to the series that the dashboard shows and to the
+    areas with an accepted record for one, since no other area can differ.
     """
+    spark = tables.raw_indicators.sparkSession
+    is_shown = clean_code().isin([series.code for series in DASHBOARD_SERIES])
+    is_total = clean_destination() == ALL_DESTINATIONS
 
-    def revised(source: str) -> DataFrame:
-        own = F.col("source") == source
-        stored, records = tables.raw_indicators.where(own), indicator_records.where(own)
-        return stage_indicators(merged_table(stored, records, INDICATOR_FEED, loaded_at))
+    with working_folder(spark) as folder:
 
-    sent = merged_table(tables.raw_remittances, remittance_records, REMITTANCE_FEED, loaded_at)
-    return marts.economic_dashboard(
-        marts.gdp_trend(revised(GDP.source)),
-        marts.cpi_trend(revised(PRICE_INDEX.source)),
-        marts.remittance_trend(stage_remittances(sent)),
-    )
+        def keep(indicators: DataFrame, remittances: DataFrame) -> list[DataFrame]:
+            shown = (indicators.where(is_shown), remittances.where(is_total))
+            narrow = (rows.drop("notes", "original") for rows in shown)
+            return run_together(spark, *(partial(write_through, rows, folder) for rows in narrow))
+
+        records = keep(
+            accepted_indicators(indicator_records), accepted(check_remittances(remittance_records))
+        )
+        areas = AreaSet(union_all(rows.select("area_id") for rows in records), folder)
+        old = keep(areas.restrict(tables.raw_indicators), areas.restrict(tables.raw_remittances))
+        merge = partial(merged_table, loaded_at=loaded_at)
+        new = keep(*map(merge, old, records, (INDICATORS, REMITTANCES)))
+        return write_through(
+            dashboard_changes(Tables(*old).economic_dashboard, Tables(*new).economic_dashboard)
+        )
 
 
 def dashboard_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -107,6 +107,9 @@ REJECTED_FILE_ITEMS = {
     "reject_reason": "string",
 }
 
+# A file in a folder tree that was not read, because its path doesn't say what it is.
+STRAY_FILES = {"path": "string", "landed_at": "timestamp", "reject_reason": "string"}
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when an aggregation on the same keys follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table's partition folders are listed sooner directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A full load compiles several hundred classes, and every micro-batch uses the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.

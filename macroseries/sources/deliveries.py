@@ -7,7 +7,7 @@ from macroseries.functions.cases import first_case
 from macroseries.operators.frames import union_all
 from macroseries.schemas import REJECTED_FILE_ITEMS
 from macroseries.sources import cubes, pages, sheets
-from macroseries.sources.landing import LandedFiles
+from macroseries.sources.landing import LandedFiles, identified
 from macroseries.vocabulary import START_YEAR
 
 _FETCH = ("fetch_id", "area_id", "series_code")
@@ -82,8 +82,8 @@ def fetch_completeness(page_files: DataFrame) -> DataFrame:
 
 def _all_items(files: LandedFiles, start_year: int) -> DataFrame:
     checked = (
-        pages.check_points(files.pages, files.catalog, start_year),
-        cubes.check_series(files.cubes, files.catalog),
-        sheets.check_rows(files.sheets, start_year),
+        pages.check_points(identified(files.pages), files.catalog, start_year),
+        cubes.check_series(identified(files.cubes), files.catalog),
+        sheets.check_rows(identified(files.sheets), start_year),
     )
     return union_all(part.selectExpr(*REJECTED_FILE_ITEMS) for part in checked)

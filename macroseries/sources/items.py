@@ -15,6 +15,9 @@ from macroseries.schemas import INDICATOR_FIELDS, REJECTED_FILE_ITEMS
 # Of several items for one key, the one from the newest file wins, then the last in that file.
 FILE_ORDER = ("file_id", "pos")
 
+# The feed that rows from landed files are marked with, whether a load or a stream wrote them.
+FILE_FEED = "landed_files"
+
 # What can be wrong with a JSON file as a whole.
 FILE_FAULTS = {"unreadable_file": "NOT readable", "empty_file": "pos IS NULL"}
 

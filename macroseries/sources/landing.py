@@ -6,15 +6,20 @@ In a tree, folders named ``column=value`` say what was requested, and a file's n
     pages/area_id=7/country_code=PH/series_code=NY.GDP.MKTP.CD/fetch_id=3/page_no=1/41.json
     cubes/area_id=7/country_code=PH/series_code=CPI_ALL_ITEMS/doc_kind=data/42.json
     sheets/area_id=7/43.csv
+
+A file whose path lacks any of this is a stray. It stays among the rows, without a body, so that a
+load can quarantine it.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries import schemas
+from macroseries.functions.cases import first_case
 from macroseries.operators.frames import empty_frame
 from macroseries.operators.layout import spread
 from macroseries.sources.tables import file_stream_options, read_optional_table
@@ -57,12 +62,19 @@ class LandedFiles:
         )
         return cls(*files, catalog=catalog)
 
-    def with_sheets_from(self, folder: str | None) -> "LandedFiles":
-        """The same files, but the sheets of another tree if one is given."""
-        if folder is None:
+    def with_sheets_from(self, location: str | None, area_id: int | None = None) -> "LandedFiles":
+        """The same files, but the sheets of another tree, or a single sheet, if one is given.
+
+        ``area_id`` stands in where a path names no area. A single sheet may have any name; unless
+        that is a number, it counts as file 0, which any numbered sheet outranks in a stream.
+        """
+        if location is None:
             return self
         spark = self.sheets.sparkSession
-        return replace(self, sheets=read_landed_folder(spark, folder, schemas.REMITTANCE_SHEETS))
+        is_single = FileSystem(spark, location).is_file(location)
+        defaults = {"area_id": area_id, "file_id": 0 if is_single else None}
+        sheets = read_landed_folder(spark, location, schemas.REMITTANCE_SHEETS, **defaults)
+        return replace(self, sheets=sheets)
 
 
 def read_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,37 +82,55 @@ def read_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spread(read_optional_table(spark, data_dir, name))
 
 
-def read_landed_folder(spark: SparkSession, folder: str, schema: schemas.Schema) -> DataFrame:
+def read_landed_folder(
+    spark: SparkSession, folder: str, schema: schemas.Schema, **defaults: int | None
+) -> DataFrame:
     """A tree of files as the rows of a landed table. A missing folder holds no files.
 
-    Files whose path doesn't give every identifying column, such as a README, are not deliveries
-    and are passed over.
+    ``defaults`` stand in for identifying columns that a path doesn't give.
     """
     if not FileSystem(spark, folder).exists(folder):
         log.warning("There is no %s; taking it as empty", folder)
         return empty_frame(spark, schema)
-    return _as_landed(spark.read.load(folder, **_WHOLE_FILES), schema)
+    return _as_landed(spark.read.load(folder, **_WHOLE_FILES), schema, defaults)
 
 
 def stream_landed_folder(
-    spark: SparkSession, folder: str, schema: schemas.Schema, files_per_batch: int | None = None
+    spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like :func:`read_landed_folder`, as a stream of the files that are added to the tree."""
-    files = spark.readStream.load(folder, **_WHOLE_FILES, **file_stream_options(files_per_batch))
-    return _as_landed(files, schema)
+    """The files that are added to the tree of the table ``name``, which need not exist yet."""
+    # Spark insists that a plain path exists, but waits for a pattern to match.
+    pattern = f"{root}/{{{TREES[name]}}}"
+    files = spark.readStream.load(pattern, **_WHOLE_FILES, **file_stream_options(files_per_batch))
+    return _as_landed(files, schemas.INPUT_TABLES[name], {})
 
 
-def _as_landed(files: DataFrame, schema: schemas.Schema) -> DataFrame:
-    contents = {
-        "landed_at": F.col("modificationTime"),
-        "body": F.make_valid_utf8(F.col("content").cast("string")),
-    }
+def identified(files: DataFrame) -> DataFrame:
+    """The files that are no strays."""
+    return files.where("stray IS NULL").drop("stray") if "stray" in files.columns else files
+
+
+def strays(files: DataFrame) -> DataFrame | None:
+    """The strays, each with the first thing that its path lacks. None for files from a table."""
+    return files.where("stray IS NOT NULL").select("stray.*") if "stray" in files.columns else None
+
+
+def _as_landed(
+    files: DataFrame, schema: schemas.Schema, defaults: Mapping[str, int | None]
+) -> DataFrame:
     identity = {
-        name: _path_value(name).try_cast(kind)
+        name: F.coalesce(_path_value(name).try_cast(kind), F.lit(defaults.get(name)))
         for name, kind in schema.items()
-        if name not in contents
+        if name not in ("landed_at", "body")
     }
-    return files.withColumns({**identity, **contents}).dropna(subset=list(identity)).select(*schema)
+    lacking = first_case({f"no_{name}_in_path": F.isnull(name) for name in identity})
+    described = files.withColumns({**identity, "landed_at": F.col("modificationTime")})
+    return described.withColumn("reject_reason", lacking).selectExpr(
+        *identity,
+        "landed_at",
+        "IF(reject_reason IS NULL, make_valid_utf8(string(content)), NULL) AS body",
+        "IF(reject_reason IS NULL, NULL, struct(path, landed_at, reject_reason)) AS stray",
+    )
 
 
 def _path_value(name: str) -> Column:

@@ -33,7 +33,7 @@ def points_to_indicators(
     files = read_landed_table(spark, data_dir, "indicator_pages")
     catalog = read_table(spark, data_dir, "series_catalog")
     checked = write_through(pages.check_points(files, catalog, start_year))
-    Warehouse.scratch(spark).rejected_items().patch(pages.rejected_points(checked))
+    Warehouse.scratch(spark).rejected_items().update(pages.rejected_points(checked))
     return pages.indicator_records(checked)
 
 
@@ -44,7 +44,7 @@ def merge_remittance_measures(
     files = read_landed_table(spark, data_dir, "indicator_pages")
     points = pages.check_remittance_points(files, start_year)
     years = write_through(pages.check_years(pages.latest_measures(points, start_year)))
-    Warehouse.scratch(spark).rejected_items().patch(pages.rejected_years(years))
+    Warehouse.scratch(spark).rejected_items().update(pages.rejected_years(years))
     return pages.remittance_records(years).drop(*items.FILE_ORDER)
 
 
@@ -58,7 +58,7 @@ def read_jsonstat_series(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_landed_table(spark, data_dir, "stat_cubes")
     catalog = read_table(spark, data_dir, "series_catalog")
     checked = write_through(cubes.check_series(files, catalog))
-    Warehouse.scratch(spark).rejected_items().patch(items.rejected_items(checked))
+    Warehouse.scratch(spark).rejected_items().update(items.rejected_items(checked))
     return items.indicator_records(checked)
 
 

@@ -14,6 +14,8 @@ from macroseries.records.validation import accepted_indicators
 from macroseries.schemas import VALUE
 from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.vocabulary import INFLATION, INFLATION_TARGET
+from macroseries.warehouse.layouts import BY_AREA
+from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import Table
 
@@ -29,8 +31,8 @@ _ALERTS = {
 
 
 def inflation_alerts(warehouse: Warehouse) -> Table:
-    """The published state of each area. Each of its patches holds only states that changed."""
-    return warehouse.table("inflation_alerts", _ALERTS, ("area_id",))
+    """The published state of each area. It is written only when a state changes."""
+    return warehouse.table("inflation_alerts", _ALERTS, ("area_id",), BY_AREA)
 
 
 def alert_states(readings: DataFrame, target: float | Decimal = INFLATION_TARGET) -> DataFrame:
@@ -65,23 +67,27 @@ def follow_inflation(
 ) -> None:
     """Keep :func:`inflation_alerts` current from a stream of indicator records.
 
-    Every period's standing reading is stored, because a withdrawal can uncover any earlier one.
+    Every period's standing reading is stored, because a withdrawal can uncover any earlier one. A
+    micro-batch reads only its areas' partitions, and shuffles only its areas' readings.
     """
-    readings = warehouse.table("inflation_readings", _READINGS, tuple(_READING_KEY))
+    readings = warehouse.table("inflation_readings", _READINGS, layout=BY_AREA)
     alerts = inflation_alerts(warehouse)
 
     def take_in(batch: MicroBatch) -> None:
-        newest = latest_per_key(batch.rows, _READING_KEY, ["seq"]).alias("new")
-        standing = newest.join(readings.read().alias("old"), _READING_KEY, "left").selectExpr(
-            *_READING_KEY,
-            "greatest(old.seq, new.seq) AS seq",
-            "IF(old.seq > new.seq, old.value, new.value) AS value",
-        )
-        areas = AreaSet(readings.patch(standing), batch.folder)
-        states = alert_states(areas.restrict(readings.read()), target)
-        published = areas.restrict(alerts.read())
-        lapsed = published.join(states, "area_id", "left_anti")
-        alerts.patch(states.subtract(published), clear=lapsed)
+        arrived = write_through(batch.rows, batch.folder)
+        touched = readings.partitions_of(arrived)
+        if not touched:
+            return
+        areas, stored = AreaSet(arrived, batch.folder), readings.read(touched)
+        standing = latest_per_key(areas.restrict(stored).union(arrived), _READING_KEY, ["seq"])
+        standing = write_through(standing, batch.folder)
+        readings.rewrite(touched, areas.exclude(stored).unionByName(standing))
+
+        states = alert_states(standing, target).selectExpr("area_id", "struct(*) AS state")
+        published = areas.restrict(alerts.read(touched)).selectExpr("area_id", "struct(*) AS old")
+        changes = states.join(published, "area_id", "full").where("NOT state <=> old")
+        changes = write_through(changes.drop("old"), batch.folder)
+        alerts.update(changes.where("state IS NOT NULL").select("state.*"), clear=changes)
 
     inflation = select_series(accepted_indicators(records), INFLATION).select(*_READINGS)
     run_stream(inflation, warehouse.checkpoint("inflation_alerts"), take_in, every)

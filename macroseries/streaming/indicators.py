@@ -4,8 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from macroseries.jobs.ingest import quarantine_strays
 from macroseries.jobs.merge import merge
 from macroseries.jobs.records import continue_feed
+from macroseries.jobs.transform import refresh_mart
 from macroseries.operators.areas import AreaSet
 from macroseries.operators.layout import spread
 from macroseries.operators.upsert import INDICATORS, Batch, LoadTime
@@ -14,6 +16,7 @@ from macroseries.plans.staging import stage_indicators
 from macroseries.records.validation import INDICATOR_FEED
 from macroseries.session import run_together
 from macroseries.sources import cubes, items
+from macroseries.sources.landing import identified
 from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
@@ -25,7 +28,7 @@ def follow_records(
     """Merge a stream of indicator records, with the result of merging them all at once."""
 
     def take_in(batch: MicroBatch) -> None:
-        continue_feed(warehouse, INDICATOR_FEED, batch.rows, loaded_at)
+        continue_feed(warehouse, INDICATOR_FEED, batch.rows, loaded_at, batch.folder)
 
     run_stream(records, warehouse.checkpoint("indicator_records"), take_in, every)
 
@@ -48,19 +51,23 @@ def follow_cubes(
         mart.replace(cpi_trend(stage_indicators(stored.read())))
 
     def merge_and_refresh(records: DataFrame, folder: str) -> None:
-        merge(warehouse, Batch(INDICATORS, records, items.FILE_ORDER, "stat_cubes"), loaded_at)
+        batch = Batch(INDICATORS, records, items.FILE_ORDER, items.FILE_FEED, continues=True)
+        merge(warehouse, batch, loaded_at)
         if mart.exists():
             areas = AreaSet(records, folder)
-            mart.patch(cpi_trend(stage_indicators(areas.restrict(stored.read()))), clear=areas.ids)
+            months = cpi_trend(stage_indicators(areas.restrict(stored.read())))
+            refresh_mart(warehouse, areas, folder, "cpi_trend", months)
         else:
             build_whole_mart()
 
     def take_in(batch: MicroBatch) -> None:
-        checked = write_through(cubes.check_series(spread(batch.rows), catalog), batch.folder)
+        checked = cubes.check_series(spread(identified(batch.rows)), catalog)
+        checked = write_through(checked, batch.folder)
         run_together(
             warehouse.spark,
             partial(merge_and_refresh, items.indicator_records(checked), batch.folder),
-            partial(warehouse.rejected_items().patch, items.rejected_items(checked)),
+            partial(warehouse.rejected_items().update, items.rejected_items(checked)),
+            partial(quarantine_strays, warehouse, batch.rows),
         )
 
     run_stream(files, warehouse.checkpoint("stat_cubes"), take_in, every)

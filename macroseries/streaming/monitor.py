@@ -9,6 +9,8 @@ from macroseries.functions.periods import utc_day
 from macroseries.operators.frames import union_all
 from macroseries.records.validation import RecordFeed
 from macroseries.streaming.runner import MicroBatch, run_stream
+from macroseries.warehouse.layouts import BY_LANDED_DAY
+from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import Table
 
@@ -28,18 +30,18 @@ def follow_load_counts(
     """Keep :func:`load_counts` current.
 
     Copies of a record may come in any later micro-batch, so each delivery's ``seq`` is logged, but
-    not again on a replay. The days that a micro-batch touches are then counted from that log.
+    not again on a replay. The log is partitioned by day, and a micro-batch reads and counts only
+    the days on which its own records landed.
     """
-    sightings = warehouse.table("record_sightings", _SIGHTINGS, key=())
+    sightings = warehouse.table("record_sightings", _SIGHTINGS, layout=BY_LANDED_DAY)
 
     def take_in(batch: MicroBatch) -> None:
-        own = F.col("micro_batch") == batch.number
-        if sightings.read().where(own).isEmpty():
-            sightings.patch(batch.rows.withColumn("micro_batch", F.lit(batch.number)))
-        logged = sightings.read()
-        days = logged.where(own).selectExpr("min(landed_day)", "max(landed_day)").first()
-        load_counts(warehouse).patch(
-            logged.where(F.col("landed_day").between(*days))
+        own = write_through(batch.rows.withColumn("micro_batch", F.lit(batch.number)), batch.folder)
+        days = sightings.partitions_of(own)
+        earlier = sightings.read(days).where(F.col("micro_batch") != batch.number)
+        sightings.rewrite(days, earlier.unionByName(own))
+        counts = (
+            sightings.read(days)
             .groupBy(*_GROUP)
             .agg(
                 F.expr("count(*) AS deliveries"),
@@ -47,6 +49,7 @@ def follow_load_counts(
                 F.expr("max(seq) AS last_seq"),
             )
         )
+        load_counts(warehouse).update(write_through(counts, batch.folder))
 
     outcomes = union_all(_outcomes(feed, records) for feed, records in streams.items())
     run_stream(outcomes, warehouse.checkpoint("load_counts"), take_in, every)

@@ -10,19 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroseries.jobs.ingest import quarantine_strays
 from macroseries.jobs.merge import merge
+from macroseries.operators.areas import AreaSet
 from macroseries.operators.frames import union_all
 from macroseries.operators.layout import spread
 from macroseries.operators.upsert import REMITTANCES, Batch, LoadTime
 from macroseries.schemas import ddl
 from macroseries.session import run_together
 from macroseries.sources import items, pages, sheets
+from macroseries.sources.landing import identified
 from macroseries.streaming.runner import MicroBatch, run_stream
 from macroseries.vocabulary import ALL_DESTINATIONS, START_YEAR, WORLD_BANK
+from macroseries.warehouse.layouts import BY_AREA
 from macroseries.warehouse.scratch import write_through
 from macroseries.warehouse.store import Warehouse
 
-_FEED = "remittance_files"
 _YEAR = ["area_id", "period_date"]
 _POINT = "struct<file_id bigint, pos int, value_text string>"
 
@@ -38,26 +41,28 @@ def follow_remittance_files(
     """Merge streams of pages and sheets, with the result of merging all files at once."""
 
     def take_in(batch: MicroBatch) -> None:
-        files, keep = spread(batch.rows), partial(write_through, inside=batch.folder)
+        files, keep = spread(identified(batch.rows)), partial(write_through, inside=batch.folder)
         points, rows = run_together(
             warehouse.spark,
             lambda: keep(pages.check_remittance_points(files, start_year)),
             lambda: keep(sheets.check_rows(files.where("is_sheet"), start_year)),
         )
-        years = pages.check_years(_remember(warehouse, pages.latest_measures(points, start_year)))
+        measures = keep(pages.latest_measures(points, start_year))
+        years = pages.check_years(_remember(warehouse, measures, batch.folder))
         rejected = [*map(items.rejected_items, (points, rows)), pages.rejected_years(years)]
         run_together(
             warehouse.spark,
             partial(_store, warehouse, years, sheets.remittance_records(rows), loaded_at),
-            partial(warehouse.rejected_items().patch, union_all(rejected)),
+            partial(warehouse.rejected_items().update, union_all(rejected)),
+            partial(quarantine_strays, warehouse, batch.rows),
         )
 
     # One query over both streams, so that the table has a single writer.
     both = union_all([page_files, sheet_files.withColumn("is_sheet", F.lit(True))])
-    run_stream(both, warehouse.checkpoint(_FEED), take_in, every)
+    run_stream(both, warehouse.checkpoint("remittance_files"), take_in, every)
 
 
-def _remember(warehouse: Warehouse, measures: DataFrame) -> DataFrame:
+def _remember(warehouse: Warehouse, measures: DataFrame, folder: str) -> DataFrame:
     """Combine a micro-batch's measures with the earlier ones of their years, and store them."""
     stored = warehouse.raw(REMITTANCES.table)
     schema = {
@@ -68,15 +73,18 @@ def _remember(warehouse: Warehouse, measures: DataFrame) -> DataFrame:
         "came_again": "boolean",
         "first_stored": f"struct<{ddl(stored.schema)}>",
     }
-    memory = warehouse.table("remittance_measures", schema, tuple(_YEAR))
+    memory = warehouse.table("remittance_measures", schema, tuple(_YEAR), BY_AREA)
+    areas = AreaSet(measures, folder)
+    remembered = areas.restrict(memory.read(memory.partitions_of(areas.ids)))
+    years = stored.partitions_of(measures.withColumn("source", F.lit(WORLD_BANK)))
     totals = (
-        stored.read()
+        areas.restrict(stored.read(years))
         .where(f"source = '{WORLD_BANK}' AND country_destination = '{ALL_DESTINATIONS}'")
         .select(*_YEAR, F.struct(*stored.schema).alias("stored_row"))
     )
-    return memory.patch(
+    combined = (
         measures.alias("new")
-        .join(memory.read().hint("merge").alias("old"), _YEAR, "left")
+        .join(remembered.hint("merge").alias("old"), _YEAR, "left")
         .join(totals.hint("merge"), _YEAR, "left")
         .selectExpr(
             *_YEAR,
@@ -86,13 +94,17 @@ def _remember(warehouse: Warehouse, measures: DataFrame) -> DataFrame:
             "IF(old.came_again IS NULL, stored_row, first_stored) AS first_stored",
         )
     )
+    combined = write_through(combined, folder)
+    memory.update(combined)
+    return combined
 
 
 def _store(warehouse: Warehouse, years: DataFrame, months: DataFrame, loaded_at: LoadTime) -> None:
     """Merge the accepted years and months, and put spoilt years back as they first were."""
     records = union_all([pages.remittance_records(years), months])
-    merge(warehouse, Batch(REMITTANCES, records, items.FILE_ORDER, _FEED), loaded_at)
+    batch = Batch(REMITTANCES, records, items.FILE_ORDER, items.FILE_FEED, continues=True)
+    merge(warehouse, batch, loaded_at)
     spoilt = years.where("reject_reason IS NOT NULL AND came_again")
     if not spoilt.isEmpty():
         restored = spoilt.where("first_stored IS NOT NULL").select("first_stored.*")
-        warehouse.raw(REMITTANCES.table).patch(restored, clear=spoilt)
+        warehouse.raw(REMITTANCES.table).update(restored, clear=spoilt)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file is there, and not a folder."""
+        return self._system.isFile(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, sorted, and none if the folder is absent."""
         if not self.exists(folder):
@@ -25,9 +29,24 @@ class FileSystem:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def touch(self, path: str) -> None:
-        """Create an empty file. It is an error if the file exists."""
-        self._system.create(self._path(path), False).close()
+    def commit(self, path: str, text: str = "") -> None:
+        """Create a small file that appears whole or not at all. It is an error if it exists."""
+        draft = f"{path}-{uuid.uuid4().hex}"
+        with closing(self._system.create(self._path(draft), False)) as stream:
+            stream.write(bytearray(text.encode()))
+        self.move(draft, path)
+
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder another path. Nothing is overwritten: the new one must be free."""
+        target = self._path(new_path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(path), target):
+            raise OSError(f"Could not move {path} to {new_path}.")
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.warehouse.filesystem import FileSystem
-from macroseries.warehouse.versions import VersionedFolder
+from macroseries.warehouse.table import Table
 
 
 class Journal:
@@ -18,14 +18,12 @@ class Journal:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows as a written table. They are computed only if no earlier attempt wrote them."""
-        versions = VersionedFolder(self._spark, f"{self._folder}/{name}")
-        written, _ = versions.current()
-        folder = written or versions.publish(rows.write.parquet)
-        return self._spark.read.schema(rows.schema).parquet(folder)
+        table = Table(self._spark, f"{self._folder}/{name}", dict(rows.dtypes))
+        return table.read() if table.exists() else table.replace(rows)
 
     def once(self, name: str, step: Callable[[], None]) -> None:
         """Run a step that is safe to repeat, unless an earlier attempt has finished it."""
         note = f"{self._folder}/{name}.done"
         if not self._files.exists(note):
             step()
-            self._files.touch(note)
+            self._files.commit(note)

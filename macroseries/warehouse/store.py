@@ -3,63 +3,109 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macroseries import schemas
-from macroseries.operators.upsert import FEED_MARKS, INDICATORS, REMITTANCES
+from macroseries.operators.frames import pad
+from macroseries.operators.upsert import FEED_MARKS, INDICATORS, REMITTANCES, MergeRule
 from macroseries.plans.marts import MART_SCHEMAS
+from macroseries.plans.staging import CLEAN_CODE, with_clean_code
 from macroseries.plans.tables import Tables
-from macroseries.sources.tables import table_path
+from macroseries.sources.tables import read_table, table_path
 from macroseries.warehouse.filesystem import FileSystem
+from macroseries.warehouse.layouts import (
+    BY_AREA,
+    BY_LANDED_MONTH,
+    UNPARTITIONED,
+    Layout,
+    by_source_and_year,
+)
 from macroseries.warehouse.scratch import new_scratch_folder
 from macroseries.warehouse.table import Table
 
 RAW_TABLES = (INDICATORS.table, REMITTANCES.table)
 
+_RAW_SCHEMAS = {
+    INDICATORS.table: {**schemas.RAW_INDICATORS, CLEAN_CODE: "string", **FEED_MARKS},
+    REMITTANCES.table: {**schemas.RAW_REMITTANCES, **FEED_MARKS},
+}
+_RAW_LAYOUTS = {
+    INDICATORS.table: by_source_and_year(CLEAN_CODE, "area_id"),
+    REMITTANCES.table: by_source_and_year("frequency", "area_id"),
+}
 _RAW_KEYS = {INDICATORS.table: INDICATORS.key, REMITTANCES.table: REMITTANCES.key}
 
 
 class Warehouse:
     """Raw tables, marts, quarantine and stream checkpoints under ``root``.
 
-    ``seed_dir`` may hold existing ``raw_indicators`` and ``raw_remittances`` input tables. They
-    are then the first version of the raw tables, and are neither copied nor changed.
+    ``seed_dir`` holds existing ``raw_indicators`` or ``raw_remittances`` input tables, which are
+    never changed. Each stands in for its raw table until that is first written. A seed folder with
+    neither table raises ``FileNotFoundError``, as a mistyped path would hide all history.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
         self.spark = spark
         self.root = root
-        self._seed_dir = seed_dir
+        self._seeds = {} if seed_dir is None else _read_seeds(spark, seed_dir)
+        if seed_dir is not None and not self._seeds:
+            raise FileNotFoundError(f"The seed folder {seed_dir} holds no raw table.")
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed_dir: str | None = None) -> "Warehouse":
-        """A new warehouse in the cluster's shared working folder, for a one-off run."""
-        return cls(spark, new_scratch_folder(spark, "warehouse"), seed_dir)
-
-    def table(self, name: str, schema: schemas.Schema, key: tuple[str, ...]) -> Table:
+        """A new warehouse in the cluster's shared working folder, for a one-off run.
+
+        It starts from whichever raw tables ``seed_dir`` holds, if any.
+        """
+        warehouse = cls(spark, new_scratch_folder(spark, "warehouse"))
+        if seed_dir is not None:
+            warehouse._seeds = _read_seeds(spark, seed_dir)
+        return warehouse
+
+    def table(
+        self,
+        name: str,
+        schema: schemas.Schema,
+        key: tuple[str, ...] = (),
+        layout: Layout = UNPARTITIONED,
+    ) -> Table:
         """Any table that a job keeps."""
-        return Table(self.spark, f"{self.root}/{name}", schema, key)
+        return Table(self.spark, f"{self.root}/{name}", schema, key, layout, self._seeds.get(name))
 
     def raw(self, name: str) -> Table:
-        """``raw_indicators`` or ``raw_remittances``, patched by merge key."""
-        schema = {**schemas.INPUT_TABLES[name], **FEED_MARKS}
-        return Table(self.spark, f"{self.root}/{name}", schema, _RAW_KEYS[name], self._seed(name))
+        """``raw_indicators`` or ``raw_remittances``, partitioned by source and year."""
+        return self.table(name, _RAW_SCHEMAS[name], _RAW_KEYS[name], _RAW_LAYOUTS[name])
 
     def mart(self, name: str) -> Table:
-        """One of the four marts, patched by area."""
-        return self.table(name, MART_SCHEMAS[name], ("area_id",))
+        """One of the four marts, updated by area."""
+        return self.table(name, MART_SCHEMAS[name], ("area_id",), BY_AREA)
 
     def rejected_items(self) -> Table:
-        """The quarantine for landed files. Rejecting an item again doesn't add a row."""
-        key = ("source", "file_id", "pos")
-        return self.table("quarantine/file_items", schemas.REJECTED_FILE_ITEMS, key)
+        """The quarantine for the items of landed files. Rejecting one again doesn't add a row."""
+        key = ("area_id", "source", "file_id", "pos")
+        return self.table("quarantine/file_items", schemas.REJECTED_FILE_ITEMS, key, BY_AREA)
+
+    def stray_files(self) -> Table:
+        """The quarantine for files whose path doesn't say what they are, once per path."""
+        return self.table("quarantine/stray_files", schemas.STRAY_FILES, ("path",))
 
     def rejected_records(self, feed: str) -> Table:
         """The quarantine for ``indicator_records`` or ``remittance_records``, once per ``seq``."""
         schema = {**schemas.INPUT_TABLES[feed], "reject_reason": "string"}
-        return self.table(f"quarantine/{feed}", schema, ("seq",))
+        return self.table(f"quarantine/{feed}", schema, ("seq",), BY_LANDED_MONTH)
+
+    def accepted_records(self, feed: str, rule: MergeRule) -> Table:
+        """A feed's validated records with their stored types, once per ``seq``."""
+        schema = {**schemas.INPUT_TABLES[feed], **rule.fields}
+        return self.table(f"accepted/{feed}", schema, ("seq",), BY_LANDED_MONTH)
 
     def checkpoint(self, job: str) -> str:
         """Where a stream or a named load records how far it has come."""
         return f"{self.root}/checkpoints/{job}"
 
+    def adopt_seed(self) -> None:
+        """Write the raw tables that still read as their seed, which is then no longer needed."""
+        for table in map(self.raw, self._seeds):
+            if not table.is_written():
+                table.rewrite(None, table.read())
+
     def read_raw(self) -> list[DataFrame]:
         """Both raw tables as of now, indicators first."""
         return [self.raw(name).read().drop(*FEED_MARKS) for name in RAW_TABLES]
@@ -70,8 +116,11 @@ class Warehouse:
         built = {name: mart.read() for name, mart in marts.items() if mart.exists()}
         return Tables(*self.read_raw(), **built)
 
-    def _seed(self, name: str) -> str | None:
-        if self._seed_dir is None:
-            return None
-        path = table_path(self._seed_dir, name)
-        return path if FileSystem(self.spark, path).exists(path) else None
+
+def _read_seeds(spark: SparkSession, seed_dir: str) -> dict[str, DataFrame]:
+    files = FileSystem(spark, seed_dir)
+    return {
+        name: pad(with_clean_code(read_table(spark, seed_dir, name)), FEED_MARKS)
+        for name in RAW_TABLES
+        if files.exists(table_path(seed_dir, name))
+    }

@@ -1,33 +1,25 @@
-"""A stored Parquet table that can be replaced in full or patched by key."""
+"""A stored table of partitioned, sorted Parquet. A change rewrites only its own partitions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.operators.frames import conform, empty_frame, union_all
-from macroseries.operators.layout import estimated_bytes
 from macroseries.schemas import Schema, ddl
-from macroseries.warehouse.filesystem import FileSystem
-from macroseries.warehouse.versions import FOLDED, PATCH, VersionedFolder
+from macroseries.warehouse.layouts import UNPARTITIONED, Layout
+from macroseries.warehouse.versions import VersionedFolder
 
-# Readers pay for every patch, so this many are folded together.
-MAX_PATCHES = 8
-
-# A change of up to this share of a table is cheaper to keep as a patch than to write it out anew.
-MAX_PATCH_SHARE = 0.1
-
-
-def is_small_change(change_size: int, table_size: int) -> bool:
-    """Whether a change should be kept as a patch. Both sizes are in the same unit."""
-    return change_size < MAX_PATCH_SHARE * table_size
+Measured = Mapping[str, Any]
+"""The values of aggregates that were taken while rows were written, by name."""
 
 
 class Table:
-    """A table under ``path``. Patches address its rows by ``key``, which need not be unique.
+    """A table under ``path``. Updates address its rows by ``key``, which need not be unique.
 
-    Without a key, a patch only adds rows. ``seed`` names Parquet data elsewhere that serves,
-    unchanged, as the first version.
+    Until its first write the table reads as ``seed``, if given. That write takes in all of the
+    seed's rows, so the table no longer depends on it.
     """
 
     def __init__(
@@ -35,82 +27,105 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        key: Sequence[str],
-        seed: str | None = None,
+        key: Sequence[str] = (),
+        layout: Layout = UNPARTITIONED,
+        seed: DataFrame | None = None,
     ) -> None:
         self.schema = schema
         self.key = list(key)
-        self.versions = VersionedFolder(spark, path)
+        self.versions = VersionedFolder(spark, path, len(layout.partitions))
         self._spark = spark
+        self._layout = layout
         self._seed = seed
-        self._files = FileSystem(spark, path)
-        self._seed_note = f"{path}/_SEEDED"
+
+    def is_written(self) -> bool:
+        """Whether a write was ever committed."""
+        return self.versions.current() is not None
 
     def exists(self) -> bool:
         """Whether the table has a seed or was ever written."""
-        full, patches = self.versions.current()
-        return bool(full or patches or self._seed)
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes don't change the frame. An absent table is empty."""
-        full, patches = self.versions.current()
-        base = full or self._seed
-        if not patches:
-            return self._read_full(base)
-        if not base and self._files.exists(self._seed_note):
-            raise ValueError(f"{self.versions.path} holds patches on a seed. Name that seed too.")
-        return self._without_markers(self._overlay([base, *patches] if base else patches))
+        return self._seed is not None or self.is_written()
+
+    def notes(self) -> Mapping[str, int]:
+        """What the last writer noted about the table."""
+        current = self.versions.current()
+        return current.notes if current else {}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong in."""
+        return {name for (name,) in rows.select(self._layout.folder()).distinct().collect()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, by a plain scan; later writes don't change the frame.
+
+        With ``partitions``, only the rows that a rewrite of those replaces: theirs, or all of a
+        seed. An absent table is empty.
+        """
+        current = self.versions.current()
+        if current is None and self._seed is not None:
+            return conform(self._seed, self.schema)
+        folders = [
+            f"{self.versions.path}/{version}{partition}"
+            for partition, version in (current.partitions.items() if current else ())
+            if partitions is None or partition in partitions
+        ]
+        if not folders:
+            return empty_frame(self._spark, self.schema)
+        reader = self._spark.read.schema(ddl(self.schema)).option("basePath", self.versions.path)
+        # Spark files an empty text under the null partition.
+        texts = {name: "" for name in self._layout.partitions if self.schema.get(name) == "string"}
+        rows = reader.parquet(*folders).selectExpr(*self.schema)
+        return rows.fillna(texts) if texts else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
-        return self._read_full(self.versions.publish(conform(rows, self.schema).write.parquet))
+        self.rewrite(None, rows)
+        return self.read()
 
-    def patch(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
+    def update(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows`` or ``clear`` by ``rows``.
 
-        Writes only the change. Returns ``rows`` as read back from it.
+        Both are read more than once, so they should be cheap to compute.
         """
-        change = conform(rows, self.schema)
-        if clear is not None:
-            change = union_all([change, clear.selectExpr(*self.key, "true AS _cleared")])
-        if self._seed and not self._files.exists(self._seed_note):
-            self._files.touch(self._seed_note)
-        folder = self.versions.publish(change.write.parquet, PATCH)
-        self._fold_patches()
-        return self._without_markers(self._overlay([folder]))
-
-    def _fold_patches(self) -> None:
-        """Turn too many patches into one, or into a new full copy once they have grown large."""
-        full, patches = self.versions.current()
-        if len(patches) < MAX_PATCHES:
+        if not self.exists():
+            self.rewrite(None, rows)
             return
-        folded, base = self._overlay(patches), self._read_full(full or self._seed)
-        if is_small_change(estimated_bytes(folded), estimated_bytes(base)):
-            self.versions.publish(folded.write.parquet, FOLDED)
-        else:
-            self.replace(self.read())
-
-    def _read_full(self, folder: str | None) -> DataFrame:
-        if folder is None:
-            return empty_frame(self._spark, self.schema)
-        return self._spark.read.schema(ddl(self.schema)).parquet(folder)
-
-    def _overlay(self, folders: Sequence[str]) -> DataFrame:
-        """For each key, the rows and clearing markers of the last folder that mentions it."""
-        reader = self._spark.read.schema(f"{ddl(self.schema)}, _cleared boolean")
-        if len(folders) == 1 or not self.key:
-            return reader.parquet(*folders)
-        layers = [
-            reader.parquet(folder).selectExpr("*", f"{number} AS _layer")
-            for number, folder in enumerate(folders)
-        ]
-        older = union_all(layers[:-1]).alias("older")
-        newer = union_all(layers[1:]).groupBy(*self.key).agg(F.expr("max(_layer) AS _layer"))
-        same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in self.key)
-        replaced = F.expr(f"{same_key} AND older._layer < newer._layer")
-        kept = older.join(newer.alias("newer"), replaced, "left_anti")
-        return kept.union(layers[-1]).drop("_layer")
-
-    @staticmethod
-    def _without_markers(rows: DataFrame) -> DataFrame:
-        return rows.where("_cleared IS NULL").drop("_cleared")
+        changed = rows if clear is None else union_all([rows, clear.select(*self.key)])
+        if touched := self.partitions_of(changed):
+            same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
+            keys = changed.select(*self.key).distinct().alias("new")
+            others = self.read(touched).alias("old").join(keys, same_key, "left_anti")
+            self.rewrite(touched, others.union(conform(rows, self.schema)))
+
+    def rewrite(
+        self,
+        partitions: Collection[str] | None,
+        rows: DataFrame,
+        measures: Sequence[Column] = (),
+        notes: Callable[[Measured], Mapping[str, int]] | None = None,
+    ) -> Measured:
+        """Put ``rows`` in the place of those partitions, or of all, in one commit.
+
+        ``measures`` are named aggregates over the rows, taken as they are written and returned.
+        ``notes`` may turn them into what the commit records for the next writer.
+        """
+        layout, current = self._layout, self.versions.current()
+        stored = current.partitions if current and partitions is not None else {}
+        kept = {name: version for name, version in stored.items() if name not in partitions}
+
+        extra = [name for name in rows.columns if name not in self.schema]
+        rows = conform(rows, self.schema, keep=extra).withColumns(layout.columns())
+        if layout.gathered:
+            rows = rows.hint("rebalance", *layout.partitions)
+        observation = Observation()
+        if measures:
+            rows = rows.observe(observation, *measures)
+        rows = rows.selectExpr(*{**self.schema, **layout.partitions})
+        if layout.partitions:
+            rows = rows.sortWithinPartitions(*layout.partitions, *layout.order)
+
+        version = self.versions.unused_name()
+        rows.write.partitionBy(*layout.partitions).parquet(f"{self.versions.path}/{version}")
+        measured = observation.get if measures else {}
+        self.versions.commit(version, kept, notes(measured) if notes else {})
+        return measured

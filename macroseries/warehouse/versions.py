@@ -1,63 +1,85 @@
-"""Atomic replacement of a dataset on a plain file system.
+"""Committing a table in one step on a plain file system.
 
-Every write goes to a new numbered folder and counts only once a marker file is added to it. A
-stopped write leaves a folder that readers ignore. Nothing is overwritten or deleted, so a reader
-that has started is never disturbed. A dataset has one writer at a time.
+Every write goes to a new numbered folder and counts only once a marker file is added to it. The
+marker names the folder of each partition, so those that the write left alone stay where they are.
+A stopped write leaves a folder that readers ignore. Nothing is overwritten or deleted, so a reader
+that has started is never disturbed. A table has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Callable
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from macroseries.warehouse.filesystem import FileSystem
 
-# A version is a full copy, a patch on what came before, or all earlier patches folded into one.
-FULL = "full"
-PATCH = "patch"
-FOLDED = "folded"
-
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(rf"([0-9]{{10}})-(?:{FULL}|{PATCH}|{FOLDED})")
+_VERSION_NAME = re.compile(r"version=([0-9]{10})")
+
+
+class Commit(NamedTuple):
+    """For each partition the version that holds it, and what its writer noted about the table."""
+
+    partitions: Mapping[str, str]
+    notes: Mapping[str, int]
 
 
 class VersionedFolder:
-    """The versions of one dataset."""
+    """The versions of one table, whose partition folders are ``depth`` levels deep."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, depth: int) -> None:
         self.path = path
+        self._depth = depth
         self._files = FileSystem(spark, path)
 
-    def publish(self, write: Callable[[str], None], kind: str = FULL) -> str:
-        """Have ``write`` fill a new folder, commit that, and return its path."""
+    def current(self) -> Commit | None:
+        """The newest commit, if there is any."""
+        for name in filter(self._is_committed, reversed(self._names())):
+            return Commit(**json.loads(self._files.read_text(f"{self.path}/{name}/{_MARKER}")))
+        return None
+
+    def unused_name(self) -> str:
+        """The version to write next."""
         names = self._names()
-        number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-        folder = f"{self.path}/{number:010d}-{kind}"
-        write(folder)
-        self._files.touch(f"{folder}/{_MARKER}")
-        return folder
-
-    def current(self) -> tuple[str | None, list[str]]:
-        """The newest committed full copy, if any, and the patches that apply, oldest first."""
-        patches: list[str] = []
-        wanted: tuple[str, ...] = (FULL, PATCH, FOLDED)
-        for name in reversed(self._names()):
-            folder = f"{self.path}/{name}"
-            if not name.endswith(wanted) or not self._files.exists(f"{folder}/{_MARKER}"):
-                continue
-            if name.endswith(FULL):
-                return folder, patches
-            patches.insert(0, folder)
-            if name.endswith(FOLDED):
-                wanted = (FULL,)
-        return None, patches
+        return f"version={int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1:010d}"
+
+    def commit(self, version: str, kept: Mapping[str, str], notes: Mapping[str, int]) -> None:
+        """Make the table consist of the partitions written to ``version`` and the ``kept``."""
+        written = dict.fromkeys(self.partitions_in(version), version)
+        if both := written.keys() & kept.keys():
+            raise ValueError(f"Rows were written to partitions that were to be kept: {both}.")
+        marker = json.dumps(Commit({**kept, **written}, notes)._asdict(), indent=1, sort_keys=True)
+        self._files.commit(f"{self.path}/{version}/{_MARKER}", marker)
+
+    def partitions_in(self, version: str) -> list[str]:
+        """The partitions written to a version, each like ``/source=PSA/year=2024``."""
+        found = [""]
+        for _ in range(self._depth):
+            found = [
+                f"{parent}/{name}"
+                for parent in found
+                for name in self._files.names_in(f"{self.path}/{version}{parent}")
+                if "=" in name
+            ]
+        return found
 
     def superseded(self) -> list[str]:
         """The older folders that no new reader opens, which a retention policy may expire."""
-        full, patches = self.current()
-        in_use = [folder for folder in (full, *patches) if folder]
-        folders = (f"{self.path}/{name}" for name in self._names())
-        return [old for old in folders if in_use and old < in_use[-1] and old not in in_use]
+        names = self._names()
+        newest = next((name for name in reversed(names) if self._is_committed(name)), "")
+        in_use = self.current().partitions if newest else {}
+        return [
+            f"{self.path}/{version}{partition}"
+            for version in names
+            if version < newest
+            for partition in self.partitions_in(version)
+            if in_use.get(partition) != version
+        ]
+
+    def _is_committed(self, version: str) -> bool:
+        return self._files.exists(f"{self.path}/{version}/{_MARKER}")
 
     def _names(self) -> list[str]:
         return [name for name in self._files.names_in(self.path) if _VERSION_NAME.fullmatch(name)]

@@ -107,7 +107,8 @@ def _remittance(random: Random) -> dict:
         frequency=random.choice((v.ANNUAL, v.ANNUAL, v.MONTHLY, v.QUARTERLY)),
         remittance_pct_gdp=random.choice((None, 0, "8.85", "-0.04", "0.25")),
         country_destination=random.choice(("ALL", "ALL", "", " ALL", "all", *"ABCDÉ", " A")),
-        ofw_count=random.choice((None, 0, -1, 3)),
+        ofw_count=(workers := random.choice((None, 0, -1, 3))),
+        notes="counted" if workers else None,
         loaded_at=_loaded_at(random),
     )
 
@@ -154,6 +155,7 @@ def _remittance_record(random: Random, seq: int) -> dict:
         "remittance_pct_gdp": random.choice(VALUE_TEXTS),
         "country_destination": _mostly(random, "ALL", None, "", " ALL"),
         "ofw_count": _mostly(random, None, " +7 ", "-2147483648", "2147483648", "1.0", ""),
+        "notes": None if seq % 2 else "revised",
         "landed_at": _landed_at(random),
     }
 

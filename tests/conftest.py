@@ -1,12 +1,14 @@
 """Fixtures that all tests share."""
 
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from macroseries.directory import all_queries
 from macroseries.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import local_session, write_tables
@@ -51,6 +53,12 @@ def seeded(spark: SparkSession, tmp_path: Path, awkward_dir: str) -> Warehouse:
 
 
 @pytest.fixture
-def always_patch(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treat every batch as small. Next to tables as tiny as the tests', none would be."""
-    monkeypatch.setattr("macroseries.warehouse.table.MAX_PATCH_SHARE", 1e9)
+def ask(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a ready-made query, with any further arguments, over tables given as rows."""
+    numbers = itertools.count()
+
+    def run(name: str, *arguments: object, **tables: Iterable[Mapping]) -> DataFrame:
+        data_dir = write_tables(tmp_path / f"tables-{next(numbers)}", **tables)
+        return all_queries()[name](spark, data_dir, *arguments)
+
+    return run

@@ -118,6 +118,22 @@ def remittance(period_date: str | date, usd: object, **changes: object) -> dict:
     }
 
 
+def figures(series: Series, values: Mapping[str, object], **changes: object) -> list[dict]:
+    """Stored indicator rows, from values by year or by month, like ``2023`` or ``2023-04``."""
+    return [
+        indicator(series, f"{period}-01-01"[:10], value, **changes)
+        for period, value in values.items()
+    ]
+
+
+def monthly_totals(amounts: Mapping[str, object], **changes: object) -> list[dict]:
+    """The central bank's stored totals, from amounts by month."""
+    return [
+        remittance(f"{month}-01", usd, source="BSP", frequency="MONTHLY", **changes)
+        for month, usd in amounts.items()
+    ]
+
+
 def record(seq: int, series: Series, period: str, value: str | None, **changes: object) -> dict:
     """A delivered indicator record."""
     return {**indicator(series, period, value), "seq": seq, "landed_at": LANDED_AT, **changes}
@@ -187,6 +203,11 @@ def texts_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(map(show, row)) for row in rows_of(result, *columns)]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of input tables."""
     with duckdb.connect() as database:

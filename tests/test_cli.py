@@ -14,10 +14,10 @@ from tests.support import assert_matches_sql, cube_body, rows_of
 
 def test_a_day_in_the_warehouse(spark, awkward_dir, tmp_path, capsys):
     root = str(tmp_path / "warehouse")
-    place = ["--warehouse", root, "--seed", awkward_dir]
-    warehouse = Warehouse(spark, root, awkward_dir)
+    place, warehouse = ["--warehouse", root], Warehouse(spark, root)
 
-    main(["ingest", *place, "--input", awkward_dir, "--loaded-at", "2026-06-01T08:00"])
+    first_run = ["--seed", awkward_dir, "--loaded-at", "2026-06-01T08:00"]
+    main(["ingest", *place, "--input", awkward_dir, *first_run])
     assert_matches_sql(warehouse.tables().economic_dashboard, awkward_dir, "ingest_all_sources")
 
     main(["top-up", *place, "--input", awkward_dir, "--day", "2026-03-01"])
@@ -54,6 +54,39 @@ def test_following_a_folder_tree_with_a_late_draft(warehouse, awkward_dir, tmp_p
     assert rows_of(warehouse.tables().cpi_trend, "area_id", "cpi_index") == [(7, 100), (7, 101)]
 
 
+def test_a_single_sheet_loads_under_any_name_and_strays_are_quarantined(
+    warehouse, tmp_path, caplog
+):
+    sheet = tmp_path / "sheets" / "area_id=7" / "monthly_remittances.csv"
+    sheet.parent.mkdir(parents=True)
+    sheet.write_text("Year,Month,Total\n2024,Jan,2.5\n")
+    loading = ["ingest", "--warehouse", warehouse.root, "--input", str(tmp_path), "--skip-marts"]
+
+    main([*loading, "--source", "BSP", "--sheets", str(tmp_path / "sheets")])
+    assert "Quarantined 1 files" in caplog.text and warehouse.read_raw()[1].isEmpty()
+    assert rows_of(warehouse.stray_files().read(), "path", "reject_reason") == [
+        (f"file:{sheet}", "no_file_id_in_path")
+    ]
+
+    download = tmp_path / "download.csv"
+    download.write_text(sheet.read_text())
+    main([*loading, "--source", "BSP", "--sheets", str(download), "--area", "9"])
+    assert rows_of(warehouse.read_raw()[1], "area_id", "remittance_usd") == [(9, 2_500_000)]
+
+
+def test_a_stream_waits_for_absent_trees_and_quarantines_strays(warehouse, tmp_path):
+    places = ["--warehouse", warehouse.root, "--landing", str(tmp_path / "landing")]
+    following = ["follow", "remittances", "--input", str(tmp_path), *places]
+    main(following)
+    folder = tmp_path / "landing" / "sheets" / "area_id=7"
+    folder.mkdir(parents=True)
+    for file in (folder / "1.csv", folder.parent / "2.csv"):
+        file.write_text("2024,Jan,2.5")
+    main(following)
+    assert rows_of(warehouse.read_raw()[1], "area_id") == [(7,)]
+    assert rows_of(warehouse.stray_files().read(), "reject_reason") == [("no_area_id_in_path",)]
+
+
 def test_a_ready_made_query(spark, awkward_dir, tmp_path):
     main(["query", "series_gaps", "--input", awkward_dir, "--output", str(tmp_path / "gaps")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gaps")), awkward_dir, "series_gaps")

@@ -1,6 +1,7 @@
 """The batch jobs: what they write, and how they behave when repeated or interrupted."""
 
 import logging
+import re
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -15,15 +16,15 @@ from macroseries.operators.upsert import INDICATORS, REMITTANCES
 from macroseries.plans.marts import MART_SCHEMAS
 from macroseries.plans.tables import Tables
 from macroseries.records.revisions import merged_table
-from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS
+from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS, accepted_indicators
 from macroseries.reports.views import Years
 from macroseries.schemas import INDICATOR_RECORDS, RAW_INDICATORS
 from macroseries.sources.landing import LandedFiles
 from macroseries.sources.tables import read_table
-from macroseries.vocabulary import BSP, GDP, WORLD_BANK
+from macroseries.vocabulary import BSP, GDP, PSA, WORLD_BANK
 from macroseries.warehouse.filesystem import FileSystem
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
-from tests.support import assert_matches_sql, frame, indicator, record, rows_of, texts_of
+from tests.support import assert_matches_sql, frame, indicator, plan_of, record, rows_of, texts_of
 
 
 @pytest.fixture
@@ -52,15 +53,15 @@ def assert_ids_kept_and_unique(warehouse, data_dir):
 def test_a_load_can_be_run_again_wherever_it_stopped(
     seeded, files, awkward_dir, monkeypatch, stopped_at, name
 ):
-    commit, options = FileSystem.touch, LoadOptions(LOAD_TIME, name=name)
+    commit, options = FileSystem.commit, LoadOptions(LOAD_TIME, name=name)
 
-    def fail_one_commit(self, path):
+    def fail_one_commit(self, path, text=""):
         if f"/{stopped_at}" in path:
             raise OSError("the machine went away")
-        commit(self, path)
+        commit(self, path, text)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="went away"):
-        patched.setattr(FileSystem, "touch", fail_one_commit)
+        patched.setattr(FileSystem, "commit", fail_one_commit)
         ingest.load(seeded, files, options)
     ids_at_stop = [set(rows_of(table, "id", "area_id")) for table in seeded.read_raw()]
 
@@ -104,27 +105,47 @@ def test_a_rebuild_discards_stored_rows_only_when_confirmed(seeded, files, awkwa
 def test_a_first_load_without_files_creates_both_tables(spark, warehouse, tmp_path):
     ingest.rebuild(warehouse, LandedFiles.from_tables(spark, str(tmp_path)), LoadOptions())
     for table in map(warehouse.raw, RAW_TABLES):
-        written, _ = table.versions.current()
-        assert spark.read.parquet(written).dtypes == list(table.schema.items())
+        assert table.is_written() and table.read().dtypes == list(table.schema.items())
 
 
-def test_a_small_batch_writes_only_its_own_rows(spark, sample_dir, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), seed_dir=sample_dir)
-    delivered = frame(spark, INDICATOR_RECORDS, [record(1, GDP, "2030", "7")])
-    records.upsert_records(warehouse, INDICATOR_FEED, delivered)
-    table = warehouse.raw("raw_indicators")
-    rewritten, [patch] = table.versions.current()
-    assert rewritten is None and spark.read.parquet(patch).count() == 1
-    assert table.read().count() == read_table(spark, sample_dir, "raw_indicators").count() + 1
-    with pytest.raises(ValueError, match="seed"):
-        Warehouse(spark, warehouse.root).read_raw()
+def test_merges_rewrite_only_their_partitions_and_need_no_seed(spark, seeded, awkward_dir):
+    def merge_one(warehouse, year):
+        delivered = frame(spark, INDICATOR_RECORDS, [record(year, GDP, str(year), "7")])
+        records.upsert_records(warehouse, INDICATOR_FEED, delivered)
+
+    merge_one(seeded, 2030)
+    alone = Warehouse(spark, seeded.root)
+    table = alone.raw("raw_indicators")
+    first_files = set(table.read().inputFiles())
+    for year in range(2031, 2040):
+        merge_one(alone, year)
+    added = set(table.read().inputFiles()) ^ first_files
+    assert len(added) == 9 and all("/source=WORLD_BANK/year=203" in file for file in added)
+
+    ids = [row_id for (row_id,) in rows_of(table.read(), "id")]
+    assert len(set(ids)) == read_table(spark, awkward_dir, "raw_indicators").count() + 10
+    assert table.notes() == {"rows": len(ids), "min_id": 0, "max_id": max(ids)}
+    assert not re.search("Join|Exchange|Union", plan_of(table.read()))
+
+
+def test_a_load_of_one_source_rewrites_no_file_of_another(seeded, files):
+    seeded.adopt_seed()
+    before = set(seeded.read_raw()[0].inputFiles())
+    ingest.load(seeded, files, LoadOptions(sources=[PSA]))
+    changed = before ^ set(seeded.read_raw()[0].inputFiles())
+    assert changed and all("/source=PSA/" in file for file in changed)
+
+
+def test_a_mistyped_seed_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="seed"):
+        Warehouse(spark, str(tmp_path), seed_dir=str(tmp_path / "absent"))
 
 
 @pytest.mark.parametrize("stored_id", [-5, 2**63 - 1])
 def test_a_new_row_gets_an_unused_id_whatever_is_stored(spark, stored_id):
     stored = frame(spark, RAW_INDICATORS, [indicator(GDP, "2022-01-01", 1, id=stored_id)])
     delivered = frame(spark, INDICATOR_RECORDS, [record(1, GDP, "2023", "7")])
-    merged = merged_table(stored, delivered, INDICATOR_FEED, LOAD_TIME)
+    merged = merged_table(stored, accepted_indicators(delivered), INDICATORS, LOAD_TIME)
     [(_, kept), (_, given)] = rows_of(merged, "period_date", "id")
     assert kept == stored_id and given not in (stored_id, None)
 
@@ -153,7 +174,6 @@ def test_a_record_replaces_even_with_null_but_keeps_the_frequency(spark, warehou
     assert rows_of(rejected, "seq", "period_date", "reject_reason") == [(6, " FY23", "period_date")]
 
 
-@pytest.mark.usefixtures("always_patch")
 def test_top_ups_in_any_order_equal_one_batch(spark, seeded, awkward_dir):
     delivered = {feed: read_table(spark, awkward_dir, feed.name) for feed in RECORD_FEEDS}
     for piece in ("seq % 3 = 2", "seq % 3 = 0", "seq % 3 > 0"):
@@ -172,11 +192,22 @@ def test_a_top_up_removes_withdrawn_rows_and_writes_no_other_area(spark, warehou
         return rows_of(records.top_up(warehouse, batch, LOAD_TIME))
 
     top_up(record(1, GDP, "2023", "5"), record(2, GDP, "2023", "6", area_id=2))
+    marts = [warehouse.mart(name) for name in ("gdp_trend", "economic_dashboard")]
+    before = {file for mart in marts for file in mart.read().inputFiles()}
     assert top_up(record(3, GDP, "2023", None)) == [(1,)]
-    for mart in map(warehouse.mart, ("gdp_trend", "economic_dashboard")):
+    for mart in marts:
         assert rows_of(mart.read(), "area_id") == [(2,)]
-        _, [patch] = mart.versions.current()
-        assert rows_of(spark.read.parquet(patch), "area_id") == [(1,)]
+        assert set(mart.read().inputFiles()) < before
+
+
+def test_a_top_up_never_lets_a_draft_undo_an_upserted_correction(spark, warehouse):
+    correction, draft = (
+        frame(spark, INDICATOR_RECORDS, [record(seq, GDP, "2023", value)])
+        for seq, value in ((10, "100"), (5, "1"))
+    )
+    records.upsert_records(warehouse, INDICATOR_FEED, correction)
+    records.top_up(warehouse, {INDICATOR_FEED: draft})
+    assert rows_of(warehouse.mart("gdp_trend").read(), "gdp_usd") == [(100,)]
 
 
 def test_transform_builds_into_its_target_and_only_warns(
@@ -198,7 +229,9 @@ def test_exports_are_exact_ordered_and_replaced(spark, awkward_dir, tmp_path):
     export.export_marts(tables, target, years)
     folders = export.export_marts(tables, target, years)
     for mart, folder in folders.items():
-        assert Path(folder).parent.name == f"{mart}_2020_2023"
+        assert Path(folder).name == f"{mart}_2020_2023"
+        downloaded = spark.read.options(header=True, recursiveFileLookup=True).csv(folder)
+        assert downloaded.count() == years.cut(tables[mart]).count()
         read_back = export.read_export(spark, target, mart, years)
         assert texts_of(read_back) == texts_of(years.cut(tables[mart]))
         for part in Path(folder).glob("*.csv"):

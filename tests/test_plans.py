@@ -6,15 +6,15 @@ import pytest
 
 from macroseries.analytics import cross_area
 from macroseries.directory import all_queries
+from macroseries.jobs.transform import built_once
 from macroseries.operators.upsert import INDICATORS, Batch
 from macroseries.plans.series import dated_values
 from macroseries.plans.tables import Tables
+from macroseries.quality.rules import quality_report
 from macroseries.records.validation import accepted_indicators, once_each
 from macroseries.sources.tables import read_table
-
-
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+from macroseries.warehouse.store import Warehouse
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,21 @@ def test_marts_need_no_join_and_read_only_what_they_use(session, sample_dir, mar
         assert re.search(r"(EqualTo|In)\((source|frequency)", pushed)
 
 
+def test_stored_tables_are_pruned_by_source_and_series(session, awkward_dir, tmp_path):
+    warehouse = Warehouse(session, str(tmp_path), awkward_dir)
+    warehouse.adopt_seed()
+    for mart, code in (("gdp_trend", "NY.GDP.MKTP.CD"), ("cpi_trend", "CPI_ALL_ITEMS")):
+        plan = plan_of(warehouse.tables()[mart])
+        assert re.search(r"PartitionFilters: \[[^]]*source#\d+[^]]*WORLD_BANK", plan)
+        assert re.search(rf"PushedFilters: \[.*In\(clean_code, \[[^]]*{code}", plan)
+
+
+def test_the_rules_scan_each_table_once(session, awkward_dir):
+    plan = plan_of(quality_report(built_once(session, awkward_dir)))
+    assert plan.count("FileScan") == 6 and "Window" not in plan
+    assert plan.count("raw_indicators.parquet") == plan.count("raw_remittances.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -9,7 +9,7 @@ import pytest
 
 from macroseries import schemas
 from macroseries.sources import cubes, items, pages, sheets
-from macroseries.sources.landing import LandedFiles
+from macroseries.sources.landing import LandedFiles, identified, strays
 from macroseries.vocabulary import GDP, PRICE_INDEX, REMITTANCE_AMOUNT, REMITTANCE_SHARE
 from tests.support import catalog_entry, cube_body, frame, landed_file, page_body, rows_of, texts_of
 
@@ -32,6 +32,7 @@ def test_only_wholly_valid_pages_give_points(spark):
     broken = [None, "", good[:-1], good + "]", good + " x", good + "," + good, "<html></html>"]
     broken += ['{"error": 1}', "[{}]", "[{}, null]", '[{}, {"date": "2023", "value": 1}]']
     broken += [good.replace('"', "'"), '[{}, [{"date": "2023", "value": NaN}]]']
+    broken += [good + ",null] <html>", json.dumps([{}, '[{"date": "2023", "value": 1}]'])]
     files = landed(spark, schemas.INDICATOR_PAGES, GDP.code, f"\n {good}\r\n", *broken)
     assert texts_of(pages.read_points(files), "file_id", "date_text", "value") == [(0, "2023", "1")]
 
@@ -69,6 +70,7 @@ def test_corrupt_bodies_are_judged_as_pythons_json_reader_would(spark):
 
 def test_points_of_any_shape_keep_their_place(spark):
     points = [{"value": 2.5, "nested": {"date": "1"}, "date": 2023}, 7, None, [], {"value": [1]}]
+    points += ['{"date": "2023", "value": 1}', {"date": '["2023"]', "value": "{}"}]
     body = json.dumps([None, points, 0], indent=1)
     files = landed(spark, schemas.INDICATOR_PAGES, GDP.code, body)
     assert texts_of(pages.read_points(files), "pos", "date_text", "value", "value_status") == [
@@ -77,6 +79,8 @@ def test_points_of_any_shape_keep_their_place(spark):
         (2, None, None, "missing"),
         (3, None, None, "missing"),
         (4, None, None, "unreadable"),
+        (5, None, None, "missing"),
+        (6, '["2023"]', None, "unreadable"),
     ]
 
 
@@ -144,6 +148,11 @@ def test_cube_layouts(spark):
         "{}": "no_time",
         f"[{whole}]": "unreadable",
         whole + "}": "unreadable",
+        whole + ",null] <html>": "unreadable",
+        cube_body(CUBE, json.dumps(CUBE_VALUES)): "wrong_length",
+        json.dumps({"dataset": whole}): "no_time",
+        whole.replace('["Geolocation", "Time"]', r'"\n[\"Time\"]"'): "no_time",
+        cube_body({"Géo": ["[all]"], "Time": MONTHS}, [1, "{}", 3]): "ok",
         None: "unreadable",
     }
     audit = cubes.audit_layout(landed(spark, schemas.STAT_CUBES, "ANY", *verdicts))
@@ -208,7 +217,8 @@ def test_a_folder_tree_reads_like_the_tables(spark, catalog, tmp_path):
     assert rows_of(files.pages, *identity) == [(41, 7, "PH", GDP.code, 3, 2)]
     assert pages.indicator_records(pages.check_points(files.pages, catalog)).count() == 1
     assert items.indicator_records(cubes.check_series(files.cubes, catalog)).count() == 3
-    months = sheets.remittance_records(sheets.check_rows(files.sheets))
+    assert rows_of(strays(files.sheets), "reject_reason") == [("no_file_id_in_path",)]
+    months = sheets.remittance_records(sheets.check_rows(identified(files.sheets)))
     assert texts_of(months, "file_id", "area_id", "period_date") == [(43, 7, "2022-01-01")]
 
 

@@ -1,18 +1,27 @@
 """Each stream ends with the batch result, whatever the arrival order, the cuts and the stops."""
 
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from macroseries.jobs import ingest, records
 from macroseries.jobs.queries import LOAD_TIME
 from macroseries.jobs.results import stored_rows
 from macroseries.operators.upsert import INDICATORS, REMITTANCES
-from macroseries.records.validation import RECORD_FEEDS, check_indicators, rejected_records
+from macroseries.records.validation import (
+    INDICATOR_FEED,
+    RECORD_FEEDS,
+    check_indicators,
+    rejected_records,
+)
+from macroseries.sources.landing import LandedFiles
 from macroseries.sources.tables import read_table, stream_table
 from macroseries.streaming import alerts, indicators, monitor, remittances
-from macroseries.vocabulary import INFLATION, REMITTANCE_AMOUNT, REMITTANCE_SHARE
+from macroseries.vocabulary import INFLATION, PRICE_INDEX, REMITTANCE_AMOUNT, REMITTANCE_SHARE
 from macroseries.warehouse.filesystem import FileSystem
 from macroseries.warehouse.store import Warehouse
 from tests import support
@@ -44,22 +53,21 @@ def deliver_roughly(awkward_dir, inbox, monkeypatch):
         for name in names:
             land(inbox, name, thirds[name][1])
             land(inbox, name, thirds[name][2])
-        commit = FileSystem.touch
+        commit = FileSystem.commit
 
-        def commit_and_die(self, path):
-            commit(self, path)
+        def commit_and_die(self, path, text):
+            commit(self, path, text)
             if f"/{dies_after}/" in path:
                 raise OSError("the machine went away")
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(FileSystem, "touch", commit_and_die)
+            patched.setattr(FileSystem, "commit", commit_and_die)
             run()
         run()
 
     return deliver
 
 
-@pytest.mark.usefixtures("always_patch")
 def test_indicator_records(spark, seeded, stream, deliver_roughly, awkward_dir):
     def run():
         indicators.follow_records(seeded, stream("indicator_records"), LOAD_TIME)
@@ -114,7 +122,7 @@ def test_inflation_alerts(warehouse, stream, deliver_roughly, awkward_dir):
     assert_matches_sql(published, awkward_dir, "stream_inflation_alerts")
 
 
-def test_an_alert_follows_revisions_and_withdrawals(spark, warehouse, stream, inbox):
+def test_an_alert_follows_revisions_and_withdrawals(warehouse, stream, inbox):
     table = alerts.inflation_alerts(warehouse)
 
     def after(*readings):
@@ -123,8 +131,9 @@ def test_an_alert_follows_revisions_and_withdrawals(spark, warehouse, stream, in
         return texts_of(table.read(), "latest_period", "alert_state")
 
     assert after((1, "2026-01", "4"), (5, "2026-03", "4.1")) == [("2026-03-01", "breached")]
+    published = table.versions.current()
     assert after((2, "2026-03", "1")) == [("2026-03-01", "breached")]
-    assert spark.read.parquet(table.versions.current()[1][-1]).isEmpty()
+    assert table.versions.current() == published
     assert after((6, "2026-03", None)) == [("2026-01-01", "calm")]
     assert after((7, "2026-01", "..")) == []
 
@@ -147,3 +156,67 @@ def test_a_spoilt_year_goes_back_to_how_it_was_first_stored(spark, stream, inbox
     spoilt = after(2, REMITTANCE_SHARE, "NaN")
     assert rows_of(spoilt) == rows_of(read_table(spark, seed_dir, "raw_remittances"))
     assert texts_of(after(3, REMITTANCE_SHARE, 8), *measures) == [("7", "8", None)] * 2
+
+
+def test_a_late_draft_never_undoes_a_correction_that_a_batch_loaded(
+    spark, warehouse, stream, inbox, tmp_path
+):
+    def deliveries(number, value):
+        page = support.page_body([("2023", value)])
+        cube = support.cube_body({"Time": ["2026M01"]}, [value])
+        return {
+            "indicator_records": [record(number, INFLATION, "2026-01", str(value))],
+            "stat_cubes": [support.landed_file(number, cube, PRICE_INDEX.code)],
+            "indicator_pages": [support.landed_file(number, page, REMITTANCE_AMOUNT.code)],
+            "remittance_sheets": [support.landed_file(number, f"2026,Jan,{value}")],
+        }
+
+    catalog = {"series_catalog": [support.catalog_entry(PRICE_INDEX)]}
+    batch_dir = support.write_tables(tmp_path / "batch", **catalog, **deliveries(10, 9))
+    ingest.load(warehouse, LandedFiles.from_tables(spark, batch_dir), ingest.LoadOptions())
+    corrections = read_table(spark, batch_dir, "indicator_records")
+    records.upsert_records(warehouse, INDICATOR_FEED, corrections)
+    corrected = [rows_of(table) for table in warehouse.read_raw()]
+    assert [len(rows) for rows in corrected] == [2, 2]
+
+    for name, drafts in deliveries(5, 1).items():
+        land(inbox, name, drafts)
+    indicators.follow_records(warehouse, stream("indicator_records"))
+    listed = read_table(spark, batch_dir, "series_catalog")
+    indicators.follow_cubes(warehouse, stream("stat_cubes"), listed)
+    files = stream("indicator_pages"), stream("remittance_sheets")
+    remittances.follow_remittance_files(warehouse, *files)
+    assert [rows_of(table) for table in warehouse.read_raw()] == corrected
+
+
+def test_a_small_batch_opens_only_the_state_that_it_touches(warehouse, stream, inbox):
+    def deliver(seq, places):
+        readings, pages = [], []
+        for area, year in places:
+            when = {"area_id": area, "landed_at": support.LANDED_AT + timedelta(days=area)}
+            readings.append(record(seq + area, INFLATION, f"{year}-01", str(seq), **when))
+            body = support.page_body([(str(year), seq)])
+            pages.append(support.landed_file(seq + area, body, REMITTANCE_AMOUNT.code, **when))
+        land(inbox, "indicator_records", readings)
+        land(inbox, "indicator_pages", pages)
+        indicators.follow_records(warehouse, stream("indicator_records"))
+        alerts.follow_inflation(warehouse, stream("indicator_records"))
+        monitor.follow_load_counts(warehouse, {INDICATOR_FEED: stream("indicator_records")})
+        files = stream("indicator_pages"), stream("remittance_sheets")
+        remittances.follow_remittance_files(warehouse, *files)
+
+    def partition_files():
+        return set(Path(warehouse.root).glob("*/version=*/*=*/**/*.parquet"))
+
+    land(inbox, "remittance_sheets", [])
+    deliver(100, [(1, 2020)])
+    own = partition_files()
+    deliver(200, [(2, 2021), (4, 2022)])
+    others = partition_files() - own
+    assert len({file.relative_to(warehouse.root).parts[0] for file in others}) == 6
+    # Made-up damage: any scan of another area's, year's or day's state would now fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    deliver(300, [(1, 2020)])
+    newest = warehouse.raw("raw_indicators").read(["/source=PSA/year=2020"])
+    assert rows_of(newest, "value") == [(300,)]

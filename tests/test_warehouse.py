@@ -1,4 +1,4 @@
-"""Stored tables: atomic replacement, patches, and where working files go."""
+"""Stored tables: atomic replacement, updates by partition, and where working files go."""
 
 from pathlib import Path
 from random import Random
@@ -8,15 +8,16 @@ import pytest
 from pyspark.errors import PySparkException
 
 from macroseries.warehouse.filesystem import FileSystem
+from macroseries.warehouse.layouts import BY_AREA, Layout
 from macroseries.warehouse.scratch import new_scratch_folder, working_folder, write_through
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 SCHEMA = {"area_id": "bigint", "note": "string"}
 
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.table("notes", SCHEMA, ("area_id",))
+    return warehouse.table("notes", SCHEMA, ("area_id",), BY_AREA)
 
 
 def notes(spark, *rows):
@@ -34,47 +35,57 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, table):
     table.replace(notes(spark, (2, "new")))
     assert rows_of(opened) == [(1, "old")]
     assert rows_of(table.read()) == [(2, "new")]
-    assert [Path(folder).name for folder in table.versions.superseded()] == ["0000000001-full"]
+    [expired] = table.versions.superseded()
+    assert rows_of(spark.read.parquet(expired)) == [(1, "old")]
 
 
-def test_a_write_that_fails_or_is_never_committed_is_invisible(spark, table):
+def test_a_write_that_fails_or_is_never_committed_is_invisible(spark, table, monkeypatch):
     table.replace(notes(spark, (1, "old")))
     with pytest.raises(PySparkException):
         table.replace(spark.range(4).selectExpr("id AS area_id", "raise_error('lost') AS note"))
 
-    def stop_before_commit(folder):
-        notes(spark, (1, "half")).write.parquet(folder)
+    def stop_before_commit(*_):
         raise KeyboardInterrupt
 
-    with pytest.raises(KeyboardInterrupt):
-        table.versions.publish(stop_before_commit)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(FileSystem, "move", stop_before_commit)
+        table.update(notes(spark, (1, "half"), (3, "half")))
     assert rows_of(table.read()) == [(1, "old")]
-    table.patch(notes(spark, (2, "later")))
+    table.update(notes(spark, (2, "later")))
     assert rows_of(table.read()) == [(1, "old"), (2, "later")]
 
 
-@pytest.mark.parametrize(("patch_share", "full_copies"), [(0, 3), (1e9, 1)])
-def test_patches_act_like_updates_of_a_dictionary(
-    spark, table, monkeypatch, patch_share, full_copies
-):
-    monkeypatch.setattr("macroseries.warehouse.table.MAX_PATCHES", 4)
-    monkeypatch.setattr("macroseries.warehouse.table.MAX_PATCH_SHARE", patch_share)
+def test_updates_act_like_those_of_a_dictionary_and_leave_a_plain_scan(spark, table):
     random, keys = Random(7), [None, 1, 2, 3, 4, 5]
     expected = {key: ["first"] for key in keys}
     table.replace(notes(spark, *((key, "first") for key in keys)))
-    for step in range(9):
+    for step in range(10):
         written, cleared = random.sample(keys, 2), random.sample(keys, 1)
         expected |= dict.fromkeys(cleared, []) | dict.fromkeys(written, [f"{step}a", f"{step}b"])
         rows = [(key, note) for key in written for note in expected[key]]
-        change = table.patch(notes(spark, *rows), clear=notes(spark, (cleared[0], "")))
-        assert set(rows_of(change)) == set(rows)
+        table.update(notes(spark, *rows), clear=notes(spark, (cleared[0], "")))
         held = [(key, note) for key, own in expected.items() for note in own]
         assert rows_of(table.read()) == rows_of(notes(spark, *held))
-        assert len(table.versions.current()[1]) < 4
-    assert len(list(Path(table.versions.path).glob("*-full"))) == full_copies
-    full, patches = table.versions.current()
-    in_use = {str(folder) for folder in Path(table.versions.path).iterdir()}
-    assert in_use - set(table.versions.superseded()) == {full, *patches}
+    plan = plan_of(table.read())
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    folders = {str(folder) for folder in Path(table.versions.path).glob("*/*=*")}
+    in_use = folders - set(table.versions.superseded())
+    assert rows_of(spark.read.option("recursiveFileLookup", True).parquet(*in_use)) == rows_of(
+        table.read()
+    )
+
+
+def test_rows_outside_the_named_partitions_are_refused(spark, table):
+    table.replace(notes(spark, (1, "old")))
+    with pytest.raises(ValueError, match="to be kept"):
+        table.rewrite(set(), notes(spark, (1, "misplaced")))
+    assert rows_of(table.read()) == [(1, "old")]
+
+
+def test_any_text_survives_as_a_partition_value(spark, warehouse):
+    table = warehouse.table("by_note", SCHEMA, layout=Layout({"note": "note"}))
+    rows = notes(spark, *enumerate(["", " psa ", "a/b=c%", "007", "PSA"]))
+    assert rows_of(table.replace(rows)) == rows_of(rows)
 
 
 def test_a_working_folder_is_removed_but_nothing_beside_it(spark):
