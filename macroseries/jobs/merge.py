@@ -1,14 +1,18 @@
 """Writing a batch into a raw table."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macroseries.operators.areas import AreaSet
 from macroseries.operators.upsert import Batch, LoadTime, first_free_id, upsert
 from macroseries.plans.staging import with_clean_code
+from macroseries.session import run_together
 from macroseries.vocabulary import PUBLISHERS
+from macroseries.warehouse.scratch import working_folder
 from macroseries.warehouse.store import Warehouse
 from macroseries.warehouse.table import Measured, Table
 
@@ -37,29 +41,40 @@ class Extent(NamedTuple):
             return cls(**notes)
         return cls(*table.read().agg(F.count("*"), *_id_range()).first())
 
+    def after(self, written: Measured) -> dict[str, int]:
+        """The notes of a merge that wrote rows with these measures."""
+        return Extent(
+            self.rows + sum(MergeCounts(*written[source]).inserted for source in PUBLISHERS),
+            min(self.min_id, written["min_id"]),
+            max(self.max_id, written["max_id"]),
+        )._asdict()
+
 
 def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str, MergeCounts]:
     """Commit the batch to its table, and return counts by publisher, taken during the write.
 
-    Only the sources and years that the batch has are read and rewritten, whatever its size. An
-    empty batch only creates a table that is absent. The records are read twice.
+    Only the batch's sources and years are read and rewritten, whatever its size. Of their rows,
+    those of the batch's areas are joined with it, and the others are copied. An empty batch only
+    creates a table that is absent. The records should be cheap to read again.
     """
     table = warehouse.raw(batch.rule.table)
-    touched = table.partitions_of(batch.records)
-    if not touched and table.is_written():
-        return dict.fromkeys(PUBLISHERS, MergeCounts())
-    before = Extent.of(table)
-
-    def after(written: Measured) -> dict[str, int]:
-        return Extent(
-            before.rows + sum(MergeCounts(*written[source]).inserted for source in PUBLISHERS),
-            min(before.min_id, written["min_id"]),
-            max(before.max_id, written["max_id"]),
-        )._asdict()
-
-    first_id = first_free_id(before.min_id, before.max_id)
-    merged = with_clean_code(upsert(table.read(touched), batch, loaded_at, first_id))
-    written = table.rewrite(touched, merged, [*map(_tally, PUBLISHERS), *_id_range()], after)
+    with working_folder(warehouse.spark) as folder:
+        touched, areas, extent = run_together(
+            warehouse.spark,
+            partial(table.partitions_of, batch.records),
+            partial(AreaSet, batch.records, folder),
+            partial(Extent.of, table),
+        )
+        if not touched and table.is_written():
+            return dict.fromkeys(PUBLISHERS, MergeCounts())
+        stored, first_id = table.read(touched), first_free_id(extent.min_id, extent.max_id)
+        written = table.rewrite(
+            touched,
+            with_clean_code(upsert(areas.restrict(stored), batch, loaded_at, first_id)),
+            carried=areas.exclude(stored),
+            measures=[*map(_tally, PUBLISHERS), *_id_range()],
+            notes=extent.after,
+        )
     by_source = {source: MergeCounts(*written[source]) for source in PUBLISHERS}
     log.info("Merged into %s: %s", batch.rule.table, by_source)
     return by_source

@@ -81,7 +81,7 @@ def follow_inflation(
         areas, stored = AreaSet(arrived, batch.folder), readings.read(touched)
         standing = latest_per_key(areas.restrict(stored).union(arrived), _READING_KEY, ["seq"])
         standing = write_through(standing, batch.folder)
-        readings.rewrite(touched, areas.exclude(stored).unionByName(standing))
+        readings.rewrite(touched, standing, carried=areas.exclude(stored))
 
         states = alert_states(standing, target).selectExpr("area_id", "struct(*) AS state")
         published = areas.restrict(alerts.read(touched)).selectExpr("area_id", "struct(*) AS old")

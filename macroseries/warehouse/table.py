@@ -101,31 +101,43 @@ class Table:
         self,
         partitions: Collection[str] | None,
         rows: DataFrame,
+        carried: DataFrame | None = None,
         measures: Sequence[Column] = (),
         notes: Callable[[Measured], Mapping[str, int]] | None = None,
     ) -> Measured:
         """Put ``rows`` in the place of those partitions, or of all, in one commit.
 
-        ``measures`` are named aggregates over the rows, taken as they are written and returned.
+        ``carried`` are rows read from them that stay as they are, and are copied without a shuffle.
+        ``measures`` are named aggregates over ``rows``, taken as they are written and returned.
         ``notes`` may turn them into what the commit records for the next writer.
         """
-        layout, current = self._layout, self.versions.current()
-        stored = current.partitions if current and partitions is not None else {}
-        kept = {name: version for name, version in stored.items() if name not in partitions}
-
-        extra = [name for name in rows.columns if name not in self.schema]
-        rows = conform(rows, self.schema, keep=extra).withColumns(layout.columns())
+        layout, current, observation = self._layout, self.versions.current(), Observation()
+        if current is None and carried is not None:
+            # A seed's rows are not yet laid out.
+            rows, carried = union_all([rows, carried]), None
+        rows = self._with_partitions(rows)
         if layout.gathered:
             rows = rows.hint("rebalance", *layout.partitions)
-        observation = Observation()
         if measures:
             rows = rows.observe(observation, *measures)
-        rows = rows.selectExpr(*{**self.schema, **layout.partitions})
-        if layout.partitions:
-            rows = rows.sortWithinPartitions(*layout.partitions, *layout.order)
+        if carried is not None:
+            rows = union_all([rows, self._with_partitions(carried)])
+        version = self._write(rows)
 
-        version = self.versions.unused_name()
-        rows.write.partitionBy(*layout.partitions).parquet(f"{self.versions.path}/{version}")
+        stored = current.partitions if current and partitions is not None else {}
+        kept = {name: held_by for name, held_by in stored.items() if name not in partitions}
         measured = observation.get if measures else {}
         self.versions.commit(version, kept, notes(measured) if notes else {})
         return measured
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        extra = [name for name in rows.columns if name not in self.schema]
+        return conform(rows, self.schema, keep=extra).withColumns(self._layout.columns())
+
+    def _write(self, rows: DataFrame) -> str:
+        partitions, version = self._layout.partitions, self.versions.unused_name()
+        rows = rows.selectExpr(*{**self.schema, **partitions})
+        if partitions:
+            rows = rows.sortWithinPartitions(*partitions, *self._layout.order)
+        rows.write.partitionBy(*partitions).parquet(f"{self.versions.path}/{version}")
+        return version

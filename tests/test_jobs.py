@@ -10,9 +10,10 @@ import pytest
 
 from macroseries.jobs import export, ingest, records, results
 from macroseries.jobs.ingest import LoadOptions
+from macroseries.jobs.merge import merge
 from macroseries.jobs.queries import LOAD_TIME
 from macroseries.jobs.transform import transform
-from macroseries.operators.upsert import INDICATORS, REMITTANCES
+from macroseries.operators.upsert import INDICATORS, REMITTANCES, Batch
 from macroseries.plans.marts import MART_SCHEMAS
 from macroseries.plans.tables import Tables
 from macroseries.records.revisions import merged_table
@@ -24,6 +25,7 @@ from macroseries.sources.tables import read_table
 from macroseries.vocabulary import BSP, GDP, PSA, WORLD_BANK
 from macroseries.warehouse.filesystem import FileSystem
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
+from macroseries.warehouse.table import Table
 from tests.support import assert_matches_sql, frame, indicator, plan_of, record, rows_of, texts_of
 
 
@@ -128,6 +130,23 @@ def test_merges_rewrite_only_their_partitions_and_need_no_seed(spark, seeded, aw
     assert not re.search("Join|Exchange|Union", plan_of(table.read()))
 
 
+def test_a_small_batch_shuffles_only_its_own_areas(spark, sample_dir, tmp_path, monkeypatch):
+    warehouse, write, shuffled = Warehouse(spark, str(tmp_path), sample_dir), Table._write, []
+    warehouse.adopt_seed()
+
+    def measure_and_write(table, rows):
+        written = len(rows.collect())
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        shuffled.extend(float(n) / written for n in re.findall(r"ShuffleQ.*rowCount=([^)]+)", plan))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", measure_and_write)
+    area = warehouse.read_raw()[0].groupBy("area_id").count().orderBy("count").first().area_id
+    delivered = frame(spark, INDICATOR_RECORDS, [record(1, GDP, "2020", "7", area_id=area)])
+    merge(warehouse, Batch(INDICATORS, accepted_indicators(delivered), ["seq"]), LOAD_TIME)
+    assert shuffled and max(shuffled) < 0.05
+
+
 def test_a_load_of_one_source_rewrites_no_file_of_another(seeded, files):
     seeded.adopt_seed()
     before = set(seeded.read_raw()[0].inputFiles())
