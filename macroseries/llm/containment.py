@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroseries.llm.rows import document_key
 from macroseries.llm.saved import Saved
 from macroseries.operators.layout import compute_once
+from macroseries.warehouse.scratch import write_through
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -55,17 +56,24 @@ def verify_containment(
     """The candidates (``doc``, ``passage``) whose document has enough of the passage's shingles.
 
     ``passages`` has ``passage``, ``width``, ``shingles`` and ``needed``. The result keeps its other
-    columns, and adds the ``shared`` shingles and their share as ``containment``.
+    columns, and adds the ``shared`` shingles and their share as ``containment``. A document is
+    shingled once, however many candidates it has.
     """
-    # A document's list is bounded by the passages, and lets its text be fetched only once.
-    listed = candidates.distinct().groupBy("doc").agg(F.collect_list("passage").alias("passages"))
-    texts = Saved(listed, inside).join_to(docs.select(document_key().alias("doc"), "text"), ["doc"])
-    pairs = texts.select("doc", "text", F.explode("passages").alias("passage"))
-    pairs = with_words(passages.join_to(pairs, ["passage"], spread_by="doc"))
-    shared = pairs.withColumn("shared", F.array_intersect(distinct_shingles(), "shingles"))
+    candidates = write_through(candidates.distinct(), inside)
+    pairs = passages.join_to(candidates, ["passage"], spread_by="doc")
+    texts = docs.select(document_key().alias("doc"), "text")
+    texts = Saved(pairs.select("doc", "width").distinct(), inside).join_to(texts, ["doc"])
+    held = with_words(texts).select("doc", F.explode(distinct_shingles()).alias("shingle"))
+
+    each_shingle = F.explode("shingles").alias("shingle")
+    known = Saved(passages.rows.select(each_shingle), inside)
+    if known.fits_broadcast:
+        held = known.join_to(held, ["shingle"], "left_semi")
+    wanted = pairs.select("*", F.size("shingles").alias("total"), each_shingle).drop("shingles")
     return (
-        compute_once(shared.drop("words"), "shared")
+        wanted.join(held, ["doc", "shingle"], "left_semi")
+        .groupBy(*wanted.drop("shingle").columns)
+        .agg(F.collect_list("shingle").alias("shared"))
         .where("size(shared) >= needed")
-        .withColumn("containment", F.size("shared") / F.size("shingles"))
-        .drop("shingles")
+        .withColumn("containment", F.size("shared") / F.col("total"))
     )

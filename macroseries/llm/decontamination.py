@@ -9,7 +9,7 @@ whose signatures share a hash is then verified on its shingles as spelled.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries.llm.containment import (
@@ -29,6 +29,9 @@ from macroseries.warehouse.scratch import working_folder, write_through
 
 _PARTITIONS_PER_DOUBLING = 4
 
+# A shingle that more items than this share is a stock phrase, like "which of the following is".
+_MAX_SHARERS = 4
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -70,11 +73,11 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, folder: str) -> DataFrame:
-    partitions = F.collect_set(F.struct("width", "least_needed"))
-    items = Saved(_items(benchmark, overlap), folder, partitions=partitions)
-    index = Saved(_item_signatures(items.rows, overlap), folder)
+    items = Saved(_items(benchmark, overlap), folder)
+    index = _item_signatures(_telling_hashes(items.rows, folder), overlap)
+    index = Saved(index, folder, partitions=F.collect_set(F.struct("width", "least_needed")))
     bounds: dict[int, list[int]] = {}
-    for width, least_needed in items.totals["partitions"] or [(overlap.shingle_words, 1)]:
+    for width, least_needed in index.totals["partitions"] or [(overlap.shingle_words, 1)]:
         bounds.setdefault(width, []).append(least_needed)
 
     signatures = union_all(
@@ -88,29 +91,49 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, folder: st
 
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Items are partitioned by the shingles that a match needs; ``least_needed`` is the bound."""
     return (
         with_words(benchmark.select("item_id", "text").distinct())
         .where(F.size("words") >= max(overlap.min_words, 1))
         .withColumn("width", F.least(F.size("words"), F.lit(overlap.shingle_words)))
         .withColumn("shingles", distinct_shingles())
         .withColumn("needed", shingles_needed(overlap.threshold))
-        .withColumn("least_needed", _partition_bounds(F.col("needed"))[0])
         .withColumn("passage", F.monotonically_increasing_id())
         .drop("words")
     )
 
 
-def _item_signatures(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Enough of an item's smallest hashes to include the smallest that a match shares with it."""
-    length = F.size("shingles") - F.col("needed") + 1
-    if overlap.threshold < 1:
-        likely_enough = math.log(overlap.miss_rate / 2) / math.log(1 - overlap.threshold)
-        length = F.least(length, F.lit(math.ceil(likely_enough)))
+def _telling_hashes(items: DataFrame, folder: str) -> DataFrame:
+    """Each item's sorted ``hashes``, and how many of them a match is still ``needed`` to share.
+
+    A stock phrase would pair all of its items with all of its documents. Such shingles are left
+    out, the commonest first, as long as every match must still share one of the others.
+    """
     # An array hashes as its elements do one after the other, which is how documents are hashed.
-    hashes = F.sort_array(F.transform("shingles", lambda text: F.xxhash64(F.split(text, " "))))
-    signature = F.explode(F.slice(hashes, 1, length))
-    return items.select("passage", "least_needed", signature.alias("hash"))
+    each_hash = "explode(transform(shingles, text -> xxhash64(split(text, ' ')))) AS hash"
+    item = ["passage", "width", "needed", "size"]
+    hashed = items.withColumn("size", F.size("shingles")).selectExpr(*item, each_hash)
+    stock = Saved(hashed.groupBy("hash").count().where(F.col("count") > _MAX_SHARERS), folder)
+    commonest_first = Window.partitionBy("passage").orderBy(F.desc("count"), F.desc("hash"))
+    return (
+        stock.join_to(hashed, ["hash"], "left", spread_by="passage")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where("count IS NULL OR place >= needed")
+        .groupBy(*item)
+        .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
+        .withColumn("needed", F.expr("needed - size + size(hashes)"))
+    )
+
+
+def _item_signatures(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Enough of an item's smallest hashes to include the smallest that a match shares with it.
+
+    Items are partitioned by the hashes that a match needs, and ``least_needed`` is the bound.
+    """
+    spare = F.size("hashes") - F.col("needed")
+    likely_enough = F.ceil(math.log(overlap.miss_rate / 2) / F.log(spare / F.size("hashes")))
+    signature = F.slice("hashes", 1, F.least(spare + 1, likely_enough).cast("int"))
+    least_needed = _partition_bounds(F.col("needed"))[0].alias("least_needed")
+    return items.select("passage", "width", least_needed, F.explode(signature).alias("hash"))
 
 
 def _document_signatures(

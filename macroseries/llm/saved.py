@@ -30,6 +30,7 @@ class Saved:
         self.totals = measured.get
         self.count: int = self.totals["count"]
         self.bytes: int = self.totals["bytes"] or 0
+        self.fits_broadcast = self.bytes <= MAX_BROADCAST_BYTES
         self._inside = inside
 
     def join_to(
@@ -40,7 +41,7 @@ class Saved:
         Where many of the rows may share a key, ``spread_by`` names a column that differs among
         them. A shuffled join then deals such a key over as many tasks as its share calls for.
         """
-        if self.bytes <= MAX_BROADCAST_BYTES:
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), list(on), how)
         if spread_by is None:
             return rows.join(self.rows.hint("merge"), list(on), how)

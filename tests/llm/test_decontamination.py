@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from macroseries.llm import decontamination
 from macroseries.llm.decontamination import Overlap, drop_contaminated, find_benchmark_items
 from macroseries.llm.queries import benchmark_overlaps
 from tests.llm.corpus import (
@@ -67,6 +68,30 @@ def test_odd_rows(spark):
     assert_carried_through(clean)
 
 
+def test_a_stock_phrase_pairs_no_clean_document_with_its_items(spark, monkeypatch):
+    phrase = "which of the following best describes the purpose of"
+    items = [(n, " ".join([phrase, *prose(f"item{n}", 10 + n % 20)])) for n in range(2000)]
+    docs = [(n, " ".join([*prose(n, 50), phrase])) for n in range(1, 500)]
+    docs.append((0, "\n".join(text for _, text in items)))
+    verify, candidates = decontamination.verify_containment, []
+
+    def count_and_verify(texts, pairs, *rest):
+        candidates.append(pairs.distinct().count())
+        return verify(texts, pairs, *rest)
+
+    monkeypatch.setattr(decontamination, "verify_containment", count_and_verify)
+    found = find_benchmark_items(documents(spark, docs), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id") == [(0, n) for n in range(2000)]
+    assert candidates == [2000]
+
+
+def test_items_that_are_all_stock_phrases_are_still_found(spark):
+    words = prose("item", 24)
+    items = benchmark(spark, [(n, " ".join(words)) for n in range(9)])
+    docs = documents(spark, [(1, " ".join(words[4:])), (2, " ".join(words[5:]))])
+    assert rows_of(find_benchmark_items(docs, items)) == [(1, n, 16, 0.8) for n in range(9)]
+
+
 def test_empty_tables(spark):
     some = [(1, "one two three four five six")]
     assert drop_contaminated(documents(spark, some), benchmark(spark, [])).count() == 1
