@@ -4,6 +4,9 @@ Every stage takes the session, the documents that the stage before it kept, and
 tables. All but the last return the columns that they were given. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.llm.decontamination import drop_contaminated
@@ -11,8 +14,9 @@ from macroseries.llm.mixing import cycle_weights, mix_sources
 from macroseries.llm.near_duplicates import drop_near_duplicates
 from macroseries.llm.quality import drop_low_quality
 from macroseries.llm.queries import MIX_BUDGET, SHARDS, SOURCE_WEIGHTS, quality_classifier
-from macroseries.llm.sharding import assign_shards
+from macroseries.llm.sharding import assign_shards, write_shards
 from macroseries.llm.tables import read_corpus_table
+from macroseries.session import build_session
 from macroseries.warehouse.scratch import working_folder, write_through
 
 
@@ -61,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = write_through(stage(spark, docs, sf_dir), folder)
         return write_through(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--input", required=True, help="folder with documents, labels, benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    write_shards(run(spark, options.input), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -60,7 +60,7 @@ class Vocabulary(NamedTuple):
             from sentencepiece import SentencePieceProcessor
 
             pieces = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: [len(pieces.encode(text.decode())) for text in texts]
+            return lambda texts: [len(pieces.encode(_decoded(text))) for text in texts]
 
         from tokenizers import Tokenizer
 
@@ -68,7 +68,7 @@ class Vocabulary(NamedTuple):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return lambda texts: [
-            len(tokenizer.encode(text.decode(), add_special_tokens=False)) for text in texts
+            len(tokenizer.encode(_decoded(text), add_special_tokens=False)) for text in texts
         ]
 
     def split(self, texts: Sequence[bytes]) -> Pretokens:
@@ -134,6 +134,10 @@ class LengthTable(NamedTuple):
         return (mixed >> np.uint64(65 - len(self.high).bit_length())).astype(np.intp)
 
 
+def _decoded(text: bytes) -> str:
+    return text.decode(errors="replace")
+
+
 def _keys(stream: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each range's first 15 bytes and its size, in two words. No stored key has a size of 16."""
     words = np.ndarray(len(stream) + 9, "<u8", stream + bytes(16), strides=(1,))

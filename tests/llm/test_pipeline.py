@@ -26,8 +26,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     labels = [(n, int(n < 200)) for n in (*range(30), *range(205, 222))]
     data_dir = write_corpus(spark, tmp_path, docs, labels, [(1, " ".join(item))])
 
-    result = corpus_pipeline.run(spark, data_dir)
-    assert result.columns == [*documents(spark, []).columns, "shard", "slot"]
+    corpus_pipeline.main(["--input", data_dir, "--output", f"{tmp_path}/shards"])
+    result = spark.read.parquet(f"{tmp_path}/shards")
+    assert result.columns == [*documents(spark, []).columns, "slot", "shard"]
     assert_carried_through(result)
     copies = Counter(doc_id for (doc_id,) in rows_of(result, "doc_id"))
     assert copies.keys() == clean.keys() and set(copies.values()) == {1, 2}
