@@ -127,7 +127,7 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, folder: st
     rest = so_far.join_to(around.where("node <> pivot"), ["node"], "left").selectExpr(
         "pivot", "node", "places", "coalesce(parent, node) AS component"
     )
-    among_rest = confirmed(_mark_largest_component(write_through(rest, folder), folder))
+    among_rest = confirmed(_still_apart(write_through(rest, folder), folder))
     return connected_components(so_far.rows.select("node", "parent").union(among_rest), folder)
 
 
@@ -141,11 +141,30 @@ def _around_pivots(nodes: DataFrame, folder: str) -> DataFrame:
     return shared.join_to(banded, ["bucket"], spread_by="node").drop("bucket").distinct()
 
 
-def _mark_largest_component(members: DataFrame, folder: str) -> DataFrame:
+def _still_apart(members: DataFrame, folder: str) -> DataFrame:
+    """The nodes around pivots that have several components, the largest of them as the core.
+
+    A crowd of near copies gathers around many pivots, and would be compared again at each. Pivots
+    with the same core are therefore pooled, where that leaves no more pairs than they have apart.
+    """
     sizes = members.groupBy("pivot", "component").count()
-    largest = sizes.groupBy("pivot").agg(F.expr("max(struct(count, component)).component AS core"))
-    marked = Saved(largest, folder).join_to(members, ["pivot"], spread_by="node")
-    return marked.withColumn("is_core", F.expr("component = core"))
+    cores = sizes.groupBy("pivot").agg(
+        F.expr("max(struct(count, component)).component AS core"),
+        F.expr("double(sum(count) - max(count)) * sum(count) AS pairs"),
+    )
+    cores = Saved(cores.where("pairs > 0"), folder)
+    marked = cores.join_to(members, ["pivot"], spread_by="node")
+    marked = write_through(marked.withColumn("is_core", F.expr("component = core")), folder)
+
+    pools = marked.select("core", "node", "is_core").distinct().groupBy("core")
+    pools = pools.agg(F.expr("double(count_if(NOT is_core)) * count(*) AS pooled_pairs"))
+    apart = cores.rows.groupBy("core").agg(F.sum("pairs").alias("pairs"))
+    pools = pools.join(apart, "core").where("pooled_pairs <= pairs")
+    pools = Saved(pools.selectExpr("core", "-1 - core AS pool"), folder)
+    pooled = pools.join_to(marked, ["core"], "left", spread_by="node").selectExpr(
+        "coalesce(pool, pivot) AS pivot", "node", "component", "places", "is_core"
+    )
+    return write_through(pooled.distinct(), folder)
 
 
 def _sketch(similarity: Similarity) -> Column:
