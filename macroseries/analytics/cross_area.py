@@ -22,7 +22,7 @@ def rank_areas(dashboard: DataFrame) -> DataFrame:
         Window.partitionBy("area_id", "metric").orderBy("period_year").rangeBetween(-1, -1)
     )
     return (
-        rank_descending(figures, ["metric", "period_year"], "metric_value")
+        rank_descending(figures, ["metric", "period_year"], "metric_value", "area_id")
         .withColumn("rank_before", F.max("rank_no").over(year_before))
         .selectExpr(
             "metric",

@@ -12,6 +12,7 @@ from macroseries.functions.cases import first_case
 from macroseries.functions.periods import month_index
 from macroseries.operators.latest import standing
 from macroseries.operators.upsert import INDICATORS
+from macroseries.operators.saved import Saved
 from macroseries.plans.series import SERIES_KEY
 from macroseries.records.validation import accepted_indicators
 from macroseries.schemas import VALUE
@@ -41,7 +42,8 @@ def score_records(indicators: DataFrame, records: DataFrame, threshold: float =
         {"no_history": "score IS NULL", "review": F.col("score") > threshold}, otherwise="plausible"
     )
     return (
-        figures.join(_expectations(indicators, figures), _KEY)
+        Saved(_expectations(indicators, figures))
+        .join_to(figures, _KEY, spread_by="seq")
         .selectExpr(
             *("seq", *_KEY, "value"),
             f"try_cast({_LINEAR_RANGE} * sinh(expected) AS {VALUE}) AS expected_value",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from macroseries.operators.saved import salted_join
 from macroseries.warehouse.scratch import write_through
 
 # A hash table of this many 64-bit ids takes well under 100 MB on each executor.
@@ -13,7 +14,7 @@ class AreaSet:
     """The distinct areas of some rows, written once, ``inside`` a working folder if given.
 
     They are counted as they are written, and broadcast up to ``max_broadcast``. More are joined by
-    a shuffle; with a plain scan on their side, Spark can split a hot area over many tasks.
+    a shuffle, in which the observations of a hot area are dealt over many tasks by their dates.
     """
 
     def __init__(
@@ -23,6 +24,7 @@ class AreaSet:
         distinct = rows.select("area_id").distinct().observe(size, F.expr("count(*) AS areas"))
         self.ids = write_through(distinct, inside)
         self.fits_broadcast = size.get["areas"] <= max_broadcast
+        self._inside = inside
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to these areas."""
@@ -33,5 +35,8 @@ class AreaSet:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        ids = F.broadcast(self.ids) if self.fits_broadcast else self.ids.hint("merge")
-        return rows.join(ids, "area_id", how)
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.ids), "area_id", how)
+        if "period_date" in rows.columns:
+            return salted_join(rows, self.ids, ["area_id"], how, "period_date", self._inside)
+        return rows.join(self.ids.hint("merge"), "area_id", how)

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroseries.operators.saved import Saved
+from macroseries.warehouse.scratch import write_through
+
 # Values are banded on a logarithmic scale. A band spans under half a percent, and all decimal
 # values together fall into fewer than 50,000 bands.
 _BANDS_PER_LOG_UNIT = 256
@@ -44,12 +47,16 @@ def value_ladder(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     )
 
 
-def rank_descending(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Add ``rank_no``, shared by ties, and the group's ``total``. Rows without a value go."""
+def rank_descending(rows: DataFrame, group: Sequence[str], value: str, member: str) -> DataFrame:
+    """Add ``rank_no``, shared by ties, and the group's ``total``. Rows without a value go.
+
+    The column ``member`` tells a group's rows apart, so that a much-tied value can be spread out.
+    """
+    rows = write_through(rows.dropna(subset=[*group, value]))
     ranks = value_ladder(rows, group, value).selectExpr(
         *group, value, "above + 1 AS rank_no", "total"
     )
-    return rows.join(ranks, [*group, value])
+    return Saved(ranks).join_to(rows, [*group, value], spread_by=member)
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Working folders inside the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import AbstractContextManager
@@ -38,5 +40,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="macroseries-"))
+    own = tempfile.mkdtemp(prefix="macroseries-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()

@@ -84,7 +84,7 @@ def test_ranges_share_out_a_skewed_order_evenly(spark, rows):
 def test_ranks_and_medians(spark, rows):
     valued = by_area(row for row in rows if row["value"] is not None)
     table = frame(spark, SCHEMA, rows)
-    ranked = rank_descending(table, ["area_id"], "value")
+    ranked = rank_descending(table, ["area_id"], "value", "seq")
     assert rows_of(ranked, "seq", "rank_no", "total") == sorted(
         (row["seq"], 1 + sum(other["value"] > row["value"] for other in own), len(own))
         for own in valued.values()

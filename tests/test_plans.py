@@ -7,6 +7,7 @@ import pytest
 from macroseries.analytics import cross_area
 from macroseries.directory import all_queries
 from macroseries.jobs.transform import built_once
+from macroseries.operators import ranking
 from macroseries.operators.upsert import INDICATORS, Batch
 from macroseries.plans.series import dated_values
 from macroseries.plans.tables import Tables
@@ -77,8 +78,11 @@ def test_no_single_task_no_pairing_and_no_python(session, sample_dir, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Broadcast|Python", plan)
 
 
-def test_no_window_holds_all_areas_of_a_year(session, sample_dir):
-    plan = plan_of(cross_area.rank_areas(Tables.read(session, sample_dir).economic_dashboard))
+def test_no_window_holds_all_areas_of_a_year(session, sample_dir, monkeypatch):
+    plans, measure = [], ranking.Saved
+    monkeypatch.setattr(ranking, "Saved", lambda rows: plans.append(plan_of(rows)) or measure(rows))
+    ranked = cross_area.rank_areas(Tables.read(session, sample_dir).economic_dashboard)
+    plan = "\n".join([*plans, plan_of(ranked)])
     by_year = [line for line in plan.splitlines() if "windowspecdefinition(metric" in line]
     assert by_year
     for window in by_year:
