@@ -23,8 +23,8 @@ from macroseries.llm.containment import (
     with_words,
 )
 from macroseries.llm.license_notices import COMMON_NOTICES, Notices
-from macroseries.llm.saved import MAX_BROADCAST_BYTES, Saved
 from macroseries.operators.frames import union_all
+from macroseries.operators.saved import MAX_BROADCAST_BYTES, Saved
 from macroseries.warehouse.scratch import working_folder, write_through
 
 # Windows hold this many shingles, and one starts at every STRIDE-th.

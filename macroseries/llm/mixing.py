@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.llm.rows import document_key, pack, unpack
-from macroseries.llm.saved import Saved, running_total
+from macroseries.llm.running_totals import running_total
+from macroseries.operators.saved import Saved
 from macroseries.warehouse.scratch import working_folder, write_through
 
 _WORD = r"[^\x20\x09-\x0D]+"
