@@ -5,6 +5,7 @@ them. Each filter is max-pooled over each chunk. Its strongest and its average c
 text's length, feed one hidden layer that gives the probability.
 """
 
+import io
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -66,6 +67,16 @@ class ByteNetwork(NamedTuple):
             np.array([np.log(prior / (1 - prior))]),
         )
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "ByteNetwork":
+        """Load what :meth:`to_bytes` gave."""
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        """The weights as a NumPy archive, to keep for later runs."""
+        np.savez(archive := io.BytesIO(), **self._asdict())
+        return archive.getvalue()
+
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of label 1 for each text."""
         chunks = Chunks.of(texts)

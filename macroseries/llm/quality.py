@@ -1,11 +1,14 @@
 """Scoring the quality of documents with a byte-level convolutional network."""
 
 from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.llm.batches import map_texts, utf8_bytes
@@ -37,11 +40,42 @@ def train_classifier(
 
     Labels other than 0 and 1, labels without a document and documents with contradicting labels
     are left out. Repeated rows count once. If the sample lacks one of the labels, the network
-    gives every text the smoothed share of label 1, which is 0.5 for an empty sample.
+    gives every text the smoothed share of label 1, which is 0.5 for an empty sample. The fit runs
+    in a task, so only the weights come back to the caller.
     """
-    sample = _training_sample(docs, labels, training)
-    texts = [row.text.encode() for row in sample]
-    return fit(texts, [row.label for row in sample], training.steps, training.seed)
+    with working_folder(docs.sparkSession) as folder:
+        sample = training_sample(docs, labels, training, folder).coalesce(1)
+        [(weights,)] = sample.mapInArrow(partial(_fit, training), "weights binary").collect()
+    return ByteNetwork.from_bytes(weights)
+
+
+def training_sample(
+    docs: DataFrame, labels: DataFrame, training: Training, inside: str
+) -> DataFrame:
+    """The examples within the bounds: ``text`` as bytes, ``label``, and their random ``draw``."""
+    seed = F.lit(training.seed)
+    drawn = (
+        labels.where("label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+        .where("label = highest")
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        .orderBy(F.xxhash64(seed, "doc_id"), "doc_id")
+        .limit(training.max_rows)
+    )
+    examples = (
+        docs.selectExpr("doc_id", "binary(coalesce(text, '')) AS text")
+        .join(F.broadcast(drawn), "doc_id")
+        .where(F.octet_length("text") <= training.max_text_bytes)
+        .select("text", "label", F.xxhash64(seed, "doc_id", "text").alias("draw"))
+        .distinct()
+    )
+    examples = write_through(examples, inside)
+    sizes = examples.selectExpr("draw", "octet_length(text) AS size")
+    sizes = sizes.orderBy("draw").take(training.max_rows + 1)
+    totals = list(accumulate(row.size for row in sizes[: training.max_rows]))
+    left_out = sizes[bisect_right(totals, training.max_bytes) :]
+    return examples.where(F.col("draw") < left_out[0].draw) if left_out else examples
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
@@ -63,30 +97,8 @@ def _score(network: ByteNetwork) -> Column:
     return map_texts(lambda texts: pa.array(network.probabilities(utf8_bytes(texts))), "double")
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[Row]:
-    seed = F.lit(training.seed)
-    drawn = (
-        labels.where("label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(seed, "doc_id"), "doc_id")
-        .limit(training.max_rows)
-    )
-    examples = (
-        docs.selectExpr("doc_id", "coalesce(text, '') AS text")
-        .join(F.broadcast(drawn), "doc_id")
-        .where(F.octet_length("text") <= training.max_text_bytes)
-        .select("text", "label", F.xxhash64(seed, "doc_id", "text").alias("draw"))
-        .distinct()
-    )
-    with working_folder(docs.sparkSession) as folder:
-        examples = write_through(examples, folder)
-        sizes = examples.selectExpr("draw", "octet_length(text) AS size")
-        sizes = sizes.orderBy("draw").take(training.max_rows)
-        fitting = bisect_right(list(accumulate(row.size for row in sizes)), training.max_bytes)
-        if not fitting:
-            return []
-        sample = examples.where(F.col("draw") <= sizes[fitting - 1].draw).collect()
-    return sorted(sample, key=lambda row: row.draw)
+def _fit(training: Training, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("draw"))
+    texts, labels = [row["text"] for row in rows], [row["label"] for row in rows]
+    network = fit(texts, labels, training.steps, training.seed)
+    yield pa.record_batch({"weights": [network.to_bytes()]})

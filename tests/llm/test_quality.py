@@ -5,9 +5,14 @@ import zlib
 import numpy as np
 import pytest
 
-from macroseries.llm import quality
 from macroseries.llm.byte_cnn import STRIDE, WIDTH, ByteNetwork, Chunks
-from macroseries.llm.quality import Training, drop_low_quality, score_quality, train_classifier
+from macroseries.llm.quality import (
+    Training,
+    drop_low_quality,
+    score_quality,
+    train_classifier,
+    training_sample,
+)
 from macroseries.llm.queries import quality_scores
 from tests.llm.corpus import assert_carried_through, documents, prose, sample_rows
 from tests.support import rows_of
@@ -65,15 +70,15 @@ def test_unseen_and_odd_rows_are_scored_by_their_whole_text(spark):
     assert_carried_through(kept)
 
 
-def test_the_sample_keeps_its_bounds_and_leaves_out_doubtful_labels(spark, monkeypatch):
-    monkeypatch.setattr(quality, "fit", lambda texts, *_: sorted(texts))
+def test_the_sample_keeps_its_bounds_and_leaves_out_doubtful_labels(spark, tmp_path):
     rows = [(n, f"text{n:06}") for n in range(50)] + [(50, "x" * 101), (0, "text000000")]
     doubtful = [(1, 0), (2, None), (3, 7), (None, 1), (99, 1)]
     known = labels(spark, [(n, 1) for n in range(51) if n not in (2, 3)] + doubtful)
 
     def sample(**bounds):
         training = Training(max_text_bytes=100, **bounds)
-        return train_classifier(documents(spark, rows), known, training)
+        drawn = training_sample(documents(spark, rows), known, training, str(tmp_path))
+        return [text for (text,) in rows_of(drawn, "text")]
 
     assert sample() == [f"text{n:06}".encode() for n in range(50) if n not in (1, 2, 3)]
     assert len(sample(max_rows=8)) in (7, 8) and len(sample(max_bytes=59)) == 5
