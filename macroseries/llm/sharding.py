@@ -1,7 +1,7 @@
 """Sharding by consistent hashing with bounded loads (Mirrokni, Thorup and Zadimoghaddam).
 
 Each shard has many virtual nodes on a ring. A key goes to the next node clockwise whose shard has
-room. All keys on the arc before a node take the same way round, so the overflow is worked out on
+room. All keys on the arc before a node follow the same path, so the overflow is worked out on
 the arcs' row counts alone, and a row then needs only its rank on its arc.
 """
 
