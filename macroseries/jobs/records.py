@@ -13,6 +13,7 @@ from macroseries.jobs.merge import merge
 from macroseries.jobs.transform import DASHBOARD, build_marts, refresh_marts
 from macroseries.operators.areas import AreaSet
 from macroseries.operators.frames import union_all
+from macroseries.operators.layout import spread
 from macroseries.operators.upsert import Batch, LoadTime
 from macroseries.plans.tables import Tables
 from macroseries.records.validation import RecordFeed, once_each, rejected_records, split_fields
@@ -92,7 +93,7 @@ def top_up(
 
 
 def _check(feed: RecordFeed, records: DataFrame, folder: str) -> DataFrame:
-    return write_through(split_fields(feed.check(records), feed), folder)
+    return write_through(split_fields(feed.check(spread(records, "seq")), feed), folder)
 
 
 def _store(

@@ -1,6 +1,7 @@
 """The transform run: staging and marts from the raw tables, then the data rules."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +39,12 @@ def build_mart(tables: Tables, name: str, target: Warehouse) -> DataFrame:
 
 def build_marts(tables: Tables, target: Warehouse) -> Tables:
     """Replace all four marts. The dashboard is made from the three trend tables as stored."""
-    builds = (partial(build_mart, tables, name, target) for name in TREND_MARTS)
-    trends = dict(zip(TREND_MARTS, run_together(target.spark, *builds), strict=True))
-    with_trends = tables.using(**trends)
-    return with_trends.using(economic_dashboard=build_mart(with_trends, DASHBOARD, target))
+    return _with_marts(tables, lambda name, rows: target.mart(name).replace(rows))
 
 
 def built_once(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of an input folder with their marts written, for a run that reuses them."""
-    return build_marts(Tables.read(spark, data_dir), Warehouse.scratch(spark))
+    return _with_marts(Tables.read(spark, data_dir), lambda _, rows: write_through(rows))
 
 
 def refresh_marts(warehouse: Warehouse, areas: AreaSet, folder: str) -> None:
@@ -75,3 +73,10 @@ def check_rules(tables: Tables, target: Warehouse) -> DataFrame:
     for table, column, rule, failures, _ in report.where("NOT passed").collect():
         log.warning("Rule %s failed on %s.%s: %d failures", rule, table, column, failures)
     return report
+
+
+def _with_marts(tables: Tables, write: Callable[[str, DataFrame], DataFrame]) -> Tables:
+    builds = (lambda name=name: write(name, tables[name]) for name in TREND_MARTS)
+    trends = run_together(tables.raw_indicators.sparkSession, *builds)
+    tables = tables.using(**dict(zip(TREND_MARTS, trends, strict=True)))
+    return tables.using(economic_dashboard=write(DASHBOARD, tables[DASHBOARD]))

@@ -7,21 +7,15 @@ from pyspark.sql import functions as F
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size. It comes from file sizes, so no job runs."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def spread(rows: DataFrame, key: str = "file_id") -> DataFrame:
+    """Give every core some files or records to parse.
 
-
-def spread(files: DataFrame) -> DataFrame:
-    """Give every core some files to parse.
-
-    Bodies compress so well that a small table is one split but a lot of work. A scan that is
-    already wide enough is left alone, so large inputs are never shuffled for this.
+    They compress so well that a small table is one split but a lot of work. A scan that is already
+    wide enough, by the sizes of its files, is left alone, so large inputs are never shuffled.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) >= cores * _SMALLEST_SPLIT_BYTES:
-        return files
-    return files.repartition(cores, "file_id")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows if size >= cores * _SMALLEST_SPLIT_BYTES else rows.repartition(cores, key)
 
 
 def compute_once(rows: DataFrame, column: str) -> DataFrame:

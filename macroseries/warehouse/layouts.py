@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AREA_BUCKETS = 16
+AREA_BUCKETS = 8
 
 # The folder name that Spark gives a partition whose value is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"

@@ -1,5 +1,7 @@
 """The warehouse: all stored tables, by name, under one root folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from macroseries import schemas
@@ -79,8 +81,8 @@ class Warehouse:
 
     def rejected_items(self) -> Table:
         """The quarantine for the items of landed files. Rejecting one again doesn't add a row."""
-        key = ("area_id", "source", "file_id", "pos")
-        return self.table("quarantine/file_items", schemas.REJECTED_FILE_ITEMS, key, BY_AREA)
+        key, layout = ("area_id", "source", "file_id", "pos"), replace(BY_AREA, gathered=True)
+        return self.table("quarantine/file_items", schemas.REJECTED_FILE_ITEMS, key, layout)
 
     def stray_files(self) -> Table:
         """The quarantine for files whose path doesn't say what they are, once per path."""
