@@ -88,23 +88,31 @@ def screen(tiles: DataFrame, threshold: float) -> DataFrame:
 
 def verify(screened: DataFrame, threshold: float) -> DataFrame:
     """From screened rows with their ``shingles``, confirmed links between their components."""
-    exact = Fraction(threshold).limit_denominator(10**6)
+    least, scale = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         nodes, components = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
-        sets = [np.frombuffer(stored, np.uint64) for stored in tile["shingles"].to_pylist()]
-        before = components.copy()
-        for row, partners in enumerate(tile["partners"].to_pylist()):
-            for other in np.flatnonzero(np.isin(nodes, partners)) if partners else ():
-                low, high = sorted((components[row], components[other]))
-                if low != high and _is_similar(sets[row], sets[other], exact):
-                    components[components == high] = low
+        sets, sizes, universe = _numbered(tile["shingles"].to_pylist())
+        before, is_own = components.copy(), np.zeros(universe, bool)
+        for row, partners in enumerate(tile["partners"].to_numpy()):
+            others = np.flatnonzero(np.isin(nodes, partners) & (components != components[row]))
+            if not len(others):
+                continue
+            is_own[sets[row]] = True
+            hits = is_own[np.concatenate([sets[other] for other in others])]
+            is_own[sets[row]] = False
+            shared = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            union = sizes[row] + sizes[others] - shared
+            linked = components[[row, *others[shared * scale >= least * union]]]
+            components[np.isin(components, linked)] = linked.min()
         joined = components != before
         return pa.table({"node": before[joined], "parent": components[joined]})
 
     return screened.groupBy(*_TILE).applyInArrow(verify_tile, "node long, parent long")
 
 
-def _is_similar(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> bool:
-    shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-    return shared * threshold.denominator >= threshold.numerator * (len(one) + len(other) - shared)
+def _numbered(stored: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, int]:
+    """Sets of hashes as sets of small numbers, with their sizes and how many numbers there are."""
+    hashes, numbers = np.unique(np.frombuffer(b"".join(stored), np.uint64), return_inverse=True)
+    sizes = np.array([len(one) // hashes.itemsize for one in stored])
+    return np.split(numbers, np.cumsum(sizes)[:-1]), sizes, len(hashes)
