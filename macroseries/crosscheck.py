@@ -31,7 +31,8 @@ _SHORTHANDS = {
         WHEN stripped({0}) SIMILAR TO '\d\d\d\d[Mm-]\d\d'
             THEN left(stripped({0}), 4) || '-' || right(stripped({0}), 2) || '-01'
         WHEN stripped({0}) SIMILAR TO '\d\d\d\d-\d\d-\d\d' THEN stripped({0}) END AS DATE)""",
-    "stripped": r"regexp_replace({0}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')",
+    "stripped": r"""regexp_replace({0},
+        '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')""",
 }
 
 _ARGUMENTS = r"\(((?:[^()]|\([^()]*\))*)\)"

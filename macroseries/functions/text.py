@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from macroseries.functions import ColumnOrName
 
-# The characters with Unicode's White_Space property.
+# The characters with Unicode's White_Space property, and the separators U+001C to U+001F.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -20,7 +21,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def stripped_match(text: ColumnOrName, pattern: str) -> Column:
     """The text without surrounding white space if all of it matches the pattern, else null."""
-    padded = rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+    padded = rf"\A{_PADDING}({pattern}){_PADDING}\z"
     return F.nullif(F.regexp_extract(text, padded, 1), F.lit(""))
 
 

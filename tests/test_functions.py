@@ -54,6 +54,14 @@ def test_amounts_in_millions(spark):
     assert apply(spark, numbers.parse_millions, expected) == expected
 
 
+def test_separator_controls_are_white_space_only_at_the_ends(spark):
+    assert set(WHITE_SPACE) == set(filter(str.isspace, map(chr, range(0x110000))))
+    expected = {"\x1c\x1d1.5\x1e\x1f": "1.5", "1\x1f5": None, "\x1b1": None}
+    expected |= {"\N{ZERO WIDTH SPACE}1": None}
+    assert apply(spark, lambda text: numbers.parse_decimal(text, VALUE), expected) == expected
+    assert apply(spark, numbers.parse_integer, ["\x1c7\x1f"]) == {"\x1c7\x1f": 7}
+
+
 def test_extreme_exponents_neither_fail_nor_stall(spark):
     expected = {"0e99": "0", "1e-999999999": "0", "1e-99999999999": "0", "1e99999999999": None}
     expected |= {"0." + "0" * 60 + "5e61": "5", "9" * 5000: None, "0" * 5000 + "1": "1"}
