@@ -8,8 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.directory import all_queries
-from macroseries.functions.periods import on_utc_day
-from macroseries.jobs import export, ingest, records
+from macroseries.jobs import archive, downloads, export, ingest, prune, records
 from macroseries.jobs.transform import transform
 from macroseries.quality.freshness import warehouse_status
 from macroseries.records.validation import RECORD_FEEDS
@@ -17,29 +16,31 @@ from macroseries.reports.adhoc import run_select
 from macroseries.reports.views import REPORT_YEARS, Years
 from macroseries.session import build_session
 from macroseries.sources.landing import TREES, LandedFiles, stream_landed_folder
-from macroseries.sources.tables import read_optional_table, read_table, stream_table
+from macroseries.sources.listed import download_list
+from macroseries.sources.tables import ALL_DAYS, Days, read_optional_table, read_table, stream_table
 from macroseries.streaming import alerts, indicators, monitor, remittances
 from macroseries.vocabulary import PUBLISHERS, START_YEAR
-from macroseries.warehouse.store import Warehouse
+from macroseries.warehouse.lookup import Lookup, find_rows
+from macroseries.warehouse.store import RAW_TABLES, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.run is _follow and options.replay and (options.every or options.landing):
+        parser.error("--replay reads an archive once; it takes neither --every nor --landing")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("macroseries").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if options.run in (_ingest, _upsert, _top_up, _follow):
+    if options.run in (_ingest, _load_sheets, _upsert, _top_up, _follow):
         _warehouse(spark, options).adopt_seed()
     options.run(spark, options)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load landed files into the raw tables, then rebuild and check the marts."""
-    files = LandedFiles.from_tables(spark, options.input)
-    if options.landing:
-        files = LandedFiles.from_folder(spark, options.landing, files.catalog)
-    files = files.with_sheets_from(options.sheets, options.area)
+    files = _landed_files(spark, options).with_sheets_from(options.sheets, options.area)
     load = ingest.LoadOptions(
         options.loaded_at,
         sources=options.source or PUBLISHERS,
@@ -49,6 +50,17 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest.ingest(_warehouse(spark, options), files, load, options.skip_marts)
 
 
+def _load_sheets(spark: SparkSession, options: Namespace) -> None:
+    """Load downloaded sheets of any name by their paths, and report on each."""
+    if options.list:
+        listed = spark.read.parquet(options.list)
+    else:
+        listed = download_list(spark, [(path, int(area)) for path, area in options.sheet])
+    warehouse = _warehouse(spark, options)
+    report = downloads.load_sheets(warehouse, listed, options.loaded_at, options.start_year)
+    _deliver(report.orderBy("position"), options)
+
+
 def _upsert(spark: SparkSession, options: Namespace) -> None:
     """Validate the delivered records and merge them into the raw tables."""
     for feed in RECORD_FEEDS:
@@ -58,22 +70,29 @@ def _upsert(spark: SparkSession, options: Namespace) -> None:
 
 def _top_up(spark: SparkSession, options: Namespace) -> None:
     """Merge one day's records and refresh the marts of the areas that they touch."""
-    on_the_day = on_utc_day("landed_at", options.day)
+    day = Days(options.day, options.day)
     deliveries = {
-        feed: read_optional_table(spark, options.input, feed.name).where(on_the_day)
-        for feed in RECORD_FEEDS
+        feed: read_optional_table(spark, options.input, feed.name, day) for feed in RECORD_FEEDS
     }
     records.top_up(_warehouse(spark, options), deliveries, options.loaded_at)
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
-    """Take in the input that a stream has not seen yet."""
+    """Take in the input that a stream has not seen yet, or replay an archive day by day."""
+    if not options.replay:
+        _run_stream(spark, options)
+        return
+    for day in archive.archived_days(spark, options.input, Days(*options.replay)):
+        _run_stream(spark, options, day)
+
+
+def _run_stream(spark: SparkSession, options: Namespace, day: date | None = None) -> None:
     warehouse, loaded_at, every = _warehouse(spark, options), options.loaded_at, options.every
 
     def stream(name: str) -> DataFrame:
         if options.landing and name in TREES:
             return stream_landed_folder(spark, options.landing, name, options.files_per_batch)
-        return stream_table(spark, options.input, name, options.files_per_batch)
+        return stream_table(spark, options.input, name, options.files_per_batch, day)
 
     match options.stream:
         case "records":
@@ -115,6 +134,26 @@ def _export(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Pack the landed records and files into an archive by day, and report those days' contents."""
+    days = Days(*options.days)
+    archive.archive_days(spark, options.input, options.target, days)
+    contents = archive.manifest(spark, options.target, days)
+    _deliver(contents.orderBy("table_name", "landed_day"), options)
+
+
+def _prune(spark: SparkSession, options: Namespace) -> None:
+    """Copy the landed files that a full reload still needs, and report on every file."""
+    files = _landed_files(spark, options)
+    _deliver(prune.prune_files(files, options.target, options.start_year), options)
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Fetch stored rows by source, series or destination, and dates."""
+    lookup = Lookup(options.table, options.source, options.item, options.first, options.last)
+    _deliver(find_rows(_warehouse(spark, options), lookup), options)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer a SELECT over the raw, staging and mart tables."""
     tables = _warehouse(spark, options).tables()
@@ -130,6 +169,13 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.seed)
 
 
+def _landed_files(spark: SparkSession, options: Namespace) -> LandedFiles:
+    files = LandedFiles.from_tables(spark, options.input, Days(*options.days))
+    if options.landing:
+        return LandedFiles.from_folder(spark, options.landing, files.catalog)
+    return files
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -143,10 +189,16 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> ArgumentParser:
-    stored, fed, stamped, shown = (ArgumentParser(add_help=False) for _ in range(4))
+    day_range = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
+    some_days = {**day_range, "default": ALL_DAYS, "help": "UTC days of arrival (default: all)"}
+    stored, fed, landed, parsed, stamped, shown = (ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     stored.add_argument("--seed", help="input tables whose raw tables the warehouse starts from")
     fed.add_argument("--input", required=True, help="folder of input tables")
+    origin = landed.add_mutually_exclusive_group()
+    origin.add_argument("--landing", help="read the files from this tree, not from the tables")
+    origin.add_argument("--days", **some_days)
+    parsed.add_argument("--start-year", type=int, default=START_YEAR)
     stamped.add_argument("--loaded-at", type=_instant, help="load time to store (default: now)")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder")
     shown.add_argument("--show", type=int, default=50, help="rows to print without --output")
@@ -159,15 +211,20 @@ def _parser() -> ArgumentParser:
         subcommand.set_defaults(run=run)
         return subcommand
 
-    loading = command("ingest", _ingest, stored, fed, stamped)
+    loading = command("ingest", _ingest, stored, fed, landed, parsed, stamped)
     loading.add_argument("--source", action="append", choices=PUBLISHERS, help="default: all")
-    loading.add_argument("--landing", help="read the files from this tree, not from the tables")
     loading.add_argument("--sheets", help="read the monthly sheets from this tree or single file")
     loading.add_argument("--area", type=int, help="the area of sheets whose path names none")
-    loading.add_argument("--start-year", type=int, default=START_YEAR)
     loading.add_argument("--name", help="keep a journal, so that a restart skips finished steps")
     loading.add_argument("--skip-marts", action="store_true")
 
+    by_path = command("load-sheets", _load_sheets, stored, parsed, stamped, shown)
+    paths = by_path.add_mutually_exclusive_group(required=True)
+    paths.add_argument(
+        "--sheet", nargs=2, action="append", metavar=("PATH", "AREA"), help="later ones win"
+    )
+    paths.add_argument("--list", help="Parquet table of position, path and area_id")
+
     command("upsert", _upsert, stored, fed, stamped)
     daily = command("top-up", _top_up, stored, fed, stamped)
     daily.add_argument("--day", type=date.fromisoformat, required=True, help="UTC day of arrival")
@@ -178,6 +235,14 @@ def _parser() -> ArgumentParser:
     following.add_argument("--landing", help="read files from this tree, not from the tables")
     following.add_argument("--every", help="keep running at this interval, like '10 minutes'")
     following.add_argument("--files-per-batch", type=int)
+    following.add_argument("--replay", **day_range, help="take an archive's days one at a time")
+
+    packing = command("archive", _archive, fed, shown)
+    packing.add_argument("--target", required=True, help="root folder of the archive")
+    packing.add_argument("--days", **some_days)
+
+    pruning = command("prune", _prune, fed, landed, parsed, shown)
+    pruning.add_argument("--target", required=True, help="new folder for the files that are kept")
 
     command("transform", _transform, stored).add_argument("--target", help="build the marts here")
     command("status", _status, stored, shown)
@@ -187,6 +252,13 @@ def _parser() -> ArgumentParser:
     exporting.add_argument("--target", required=True)
     exporting.add_argument("--years", type=int, nargs=2, default=REPORT_YEARS)
 
+    finding = command("lookup", _lookup, stored, shown)
+    finding.add_argument("table", choices=RAW_TABLES)
+    finding.add_argument("--source")
+    finding.add_argument("--item", help="series code or destination, exactly as stored")
+    finding.add_argument("--first", type=date.fromisoformat, help="earliest period date")
+    finding.add_argument("--last", type=date.fromisoformat, help="latest period date")
+
     asking = command("sql", _sql, stored, shown)
     asking.add_argument("statement")
     asking.add_argument(

@@ -4,13 +4,14 @@ Every run gets a new warehouse in the shared working folder, seeded with the fol
 and returns what it wrote there. The input tables are never changed.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Mapping
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.periods import before_utc_day, on_utc_day, utc_day
-from macroseries.jobs import export, ingest, records, results
+from macroseries.jobs import archive, export, ingest, prune, records, results
 from macroseries.jobs.ingest import LoadOptions
 from macroseries.jobs.transform import DASHBOARD, built_once, transform
 from macroseries.operators.frames import union_all
@@ -18,8 +19,9 @@ from macroseries.operators.upsert import INDICATORS, REMITTANCES
 from macroseries.records.validation import INDICATOR_FEED, RECORD_FEEDS, REMITTANCE_FEED, RecordFeed
 from macroseries.reports.views import REPORT_YEARS, Years
 from macroseries.sources.landing import LandedFiles
-from macroseries.sources.tables import read_table
-from macroseries.vocabulary import BSP, PSA, START_YEAR, WORLD_BANK
+from macroseries.sources.tables import ALL_DAYS, Days, read_table
+from macroseries.vocabulary import BSP, PRICE_INDEX, PSA, START_YEAR, WORLD_BANK
+from macroseries.warehouse.lookup import Lookup, answer_lookups
 from macroseries.warehouse.scratch import new_scratch_folder
 from macroseries.warehouse.store import Warehouse
 
@@ -27,6 +29,14 @@ from macroseries.warehouse.store import Warehouse
 LOAD_TIME = datetime(2026, 6, 1, 8, tzinfo=UTC)
 EVERYTHING = LoadOptions(LOAD_TIME)
 
+_IN_2024 = {"first": date(2024, 1, 1), "last": date(2024, 12, 31)}
+COMMON_LOOKUPS = {
+    "indicator_series": Lookup(INDICATORS.table, item=PRICE_INDEX.code, **_IN_2024),
+    "indicator_source": Lookup(INDICATORS.table, source=WORLD_BANK),
+    "remittance_dates": Lookup(REMITTANCES.table, **_IN_2024),
+    "remittance_source": Lookup(REMITTANCES.table, source=BSP),
+}
+
 
 def ingest_all_sources(
     spark: SparkSession, data_dir: str, options: LoadOptions = EVERYTHING
@@ -136,6 +146,30 @@ def export_csv(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS)
     return export.read_export(spark, target, DASHBOARD, years)
 
 
+def lookup_stored_rows(
+    spark: SparkSession, data_dir: str, lookups: Mapping[str, Lookup] = COMMON_LOOKUPS
+) -> DataFrame:
+    """Store both raw tables. Returns, from that store, the rows that each named lookup finds."""
+    warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
+    warehouse.adopt_seed()
+    return answer_lookups(warehouse, lookups)
+
+
+def archive_by_landing_day(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Archive all landed records and files by day. Returns what each table holds per day."""
+    target = new_scratch_folder(spark, "archive")
+    archive.archive_days(spark, data_dir, target, days)
+    return archive.manifest(spark, target)
+
+
+def prune_landed_files(
+    spark: SparkSession, data_dir: str, start_year: int = START_YEAR
+) -> DataFrame:
+    """Copy the landed files that a full reload still needs. Returns a verdict on every file."""
+    target = new_scratch_folder(spark, "pruned")
+    return prune.prune_files(LandedFiles.from_tables(spark, data_dir), target, start_year)
+
+
 def _upsert(spark: SparkSession, data_dir: str, feed: RecordFeed) -> DataFrame:
     warehouse = Warehouse.scratch(spark, seed_dir=data_dir)
     records.upsert_records(warehouse, feed, read_table(spark, data_dir, feed.name), LOAD_TIME)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from macroseries.jobs.ingest import LoadCounts
 from macroseries.jobs.merge import MergeCounts
 from macroseries.operators.frames import union_all
-from macroseries.operators.upsert import INDICATORS, REMITTANCES, MergeRule
+from macroseries.operators.upsert import MergeRule
 from macroseries.plans.marts import MART_SCHEMAS
 from macroseries.plans.tables import Tables
+from macroseries.warehouse.lookup import as_figures
 from macroseries.warehouse.store import RAW_TABLES, Warehouse
 
 
@@ -20,22 +21,9 @@ def stored_rows(warehouse: Warehouse, rule: MergeRule) -> DataFrame:
 
 def stored_figures(warehouse: Warehouse) -> DataFrame:
     """Both raw tables as one list, with the series code or the destination as ``item``."""
-    indicators, remittances = warehouse.read_raw()
-    codes = indicators.selectExpr("*", f"'{INDICATORS.table}' AS table_name", "series_code AS item")
-    destinations = remittances.selectExpr(
-        "*", f"'{REMITTANCES.table}' AS table_name", "country_destination AS item"
-    )
-    return codes.unionByName(destinations, allowMissingColumns=True).selectExpr(
-        "table_name",
-        "area_id",
-        "source",
-        "item",
-        "period_date",
-        "frequency",
-        "value",
-        "remittance_usd",
-        "remittance_pct_gdp",
-        "loaded_at",
+    return union_all(
+        as_figures(rows, table).selectExpr(f"'{table}' AS table_name", "* EXCEPT (id)")
+        for table, rows in zip(RAW_TABLES, warehouse.read_raw(), strict=True)
     )
 
 

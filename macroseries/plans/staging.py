@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroseries.functions import ColumnOrName
 from macroseries.functions.arithmetic import billions
 from macroseries.functions.cases import first_case
 from macroseries.functions.periods import period_label
@@ -18,9 +19,9 @@ HAS_MEASURE = "remittance_usd IS NOT NULL OR remittance_pct_gdp IS NOT NULL"
 CLEAN_CODE = "clean_code"
 
 
-def clean_code() -> Column:
+def clean_code(code: ColumnOrName = "series_code") -> Column:
     """A stored series code, trimmed of spaces and upper-cased."""
-    return F.expr("upper(trim(series_code))")
+    return F.upper(F.trim(code))
 
 
 def clean_destination() -> Column:

@@ -110,6 +110,19 @@ REJECTED_FILE_ITEMS = {
 # A file in a folder tree that was not read, because its path doesn't say what it is.
 STRAY_FILES = {"path": "string", "landed_at": "timestamp", "reject_reason": "string"}
 
+# Downloaded files to load. Of two that hold the same figure, the higher position wins.
+DOWNLOAD_LIST = {"position": "bigint", "path": "string", "area_id": "bigint"}
+
+# A row of a downloaded sheet that was not loaded. ``pos`` is null for a whole file.
+REJECTED_DOWNLOADS = {
+    "path": "string",
+    "pos": "int",
+    "area_id": "bigint",
+    "period_text": "string",
+    "value_text": "string",
+    "reject_reason": "string",
+}
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""

@@ -22,7 +22,7 @@ from macroseries import schemas
 from macroseries.functions.cases import first_case
 from macroseries.operators.frames import empty_frame
 from macroseries.operators.layout import spread
-from macroseries.sources.tables import file_stream_options, read_optional_table
+from macroseries.sources.tables import ALL_DAYS, Days, file_stream_options, read_optional_table
 from macroseries.warehouse.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -48,9 +48,11 @@ class LandedFiles:
     catalog: DataFrame
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "LandedFiles":
-        """Take the files from input tables. An absent table holds no files."""
-        files = (read_landed_table(spark, data_dir, name) for name in TREES)
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, days: Days = ALL_DAYS
+    ) -> "LandedFiles":
+        """Take the files of those days from input tables. An absent table holds no files."""
+        files = (read_landed_table(spark, data_dir, name, days) for name in TREES)
         return cls(*files, catalog=read_optional_table(spark, data_dir, "series_catalog"))
 
     @classmethod
@@ -77,9 +79,11 @@ class LandedFiles:
         return replace(self, sheets=sheets)
 
 
-def read_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_landed_table(
+    spark: SparkSession, data_dir: str, name: str, days: Days = ALL_DAYS
+) -> DataFrame:
     """A table of landed files, laid out for parsing."""
-    return spread(read_optional_table(spark, data_dir, name))
+    return spread(read_optional_table(spark, data_dir, name, days))
 
 
 def read_landed_folder(

@@ -71,6 +71,12 @@ def indicator_records(checked: DataFrame) -> DataFrame:
     return items.indicator_records(checked.where("measure = 'value'"))
 
 
+def competing_points(checked: DataFrame, start_year: int = START_YEAR) -> DataFrame:
+    """The points that can decide a stored figure. An invalid remittance can: it drops its year."""
+    is_record = F.expr("measure = 'value' AND reject_reason IS NULL")
+    return checked.where(is_record | _states_remittance(start_year))
+
+
 def rejected_points(checked: DataFrame) -> DataFrame:
     """Rejected points and files. Remittance values are left to :func:`check_years`, because
     their columns hold other ranges than an indicator's."""
@@ -95,8 +101,7 @@ def latest_measures(points: DataFrame, start_year: int = START_YEAR) -> DataFram
         return f"max(struct(file_id, pos, value_text)) FILTER (WHERE series_code = '{code}')"
 
     return (
-        points.where(f"{_IS_REMITTANCE} AND value_text IS NOT NULL")
-        .where(F.year("period_date") >= start_year)
+        points.where(_states_remittance(start_year))
         .groupBy("area_id", "period_date")
         .agg(
             F.expr(f"{newest(REMITTANCE_AMOUNT.code)} AS amount"),
@@ -149,6 +154,11 @@ def rejected_years(years: DataFrame) -> DataFrame:
     return items.rejected_items(blamed.select("*", "point.*"))
 
 
+def _states_remittance(start_year: int) -> Column:
+    has_value = F.expr(f"{_IS_REMITTANCE} AND value_text IS NOT NULL")
+    return has_value & (F.year("period_date") >= start_year)
+
+
 def _point_faults(start_year: int) -> dict[str, Column | str]:
     return {
         "bad_date": "period_date IS NULL",

@@ -1,42 +1,79 @@
-"""Input tables: a folder with one ``<name>.parquet`` file or directory per table."""
+"""Input tables: a folder with one ``<name>.parquet`` file or directory per table.
+
+In an archive, each directory has one folder per UTC day of arrival, like ``landed_day=2026-03-01``.
+"""
 
 import logging
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from macroseries.functions.periods import before_utc_day
 from macroseries.operators.frames import empty_frame
 from macroseries.schemas import INPUT_TABLES, ddl
 from macroseries.warehouse.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
+LANDED_DAY = "landed_day"
+
+
+class Days(NamedTuple):
+    """A range of UTC days of arrival, both inclusive. An end that is left out is open."""
+
+    first: date = date.min
+    last: date = date.max
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that landed on these days. Of an archive, no other day's files are opened."""
+        if self != ALL_DAYS and LANDED_DAY in rows.columns:
+            return rows.where(F.col(LANDED_DAY).between(*self))
+        if self.first > date.min:
+            rows = rows.where(~before_utc_day("landed_at", self.first))
+        if self.last < date.max:
+            rows = rows.where(before_utc_day("landed_at", self.last + timedelta(days=1)))
+        return rows
+
+
+ALL_DAYS = Days()
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Read an input table, or the rows that landed on some ``days``, with its declared schema."""
+    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    return days.select(rows).drop(LANDED_DAY)
 
 
-def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_optional_table(
+    spark: SparkSession, data_dir: str, name: str, days: Days = ALL_DAYS
+) -> DataFrame:
     """Like :func:`read_table`, but an absent table is an empty one."""
     if FileSystem(spark, data_dir).exists(table_path(data_dir, name)):
-        return read_table(spark, data_dir, name)
+        return read_table(spark, data_dir, name, days)
     log.warning("There is no %s; taking it as empty", table_path(data_dir, name))
     return empty_frame(spark, INPUT_TABLES[name])
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    day: date | None = None,
 ) -> DataFrame:
-    """Read an input table as a stream of the Parquet files that are added to it."""
+    """Stream the Parquet files that are added to an input table, or to a ``day`` of an archive."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    reader = reader.options(**file_stream_options(files_per_batch))
+    reader = reader.options(recursiveFileLookup=True, **file_stream_options(files_per_batch))
     # The file source takes a directory or a pattern. As a pattern, a single file works too.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return reader.parquet(f"{pattern}/{LANDED_DAY}={day}" if day else pattern)
 
 
 def file_stream_options(files_per_batch: int | None) -> dict[str, str | int]:

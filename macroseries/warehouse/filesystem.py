@@ -22,6 +22,14 @@ class FileSystem:
         """Whether a file is there, and not a folder."""
         return self._system.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they are there."""
+        self._system.mkdirs(self._path(folder))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, sorted, and none if the folder is absent."""
         if not self.exists(folder):
@@ -52,7 +60,7 @@ class FileSystem:
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new name inside ``parent``, and remove that folder afterwards."""
         folder = f"{parent}/run-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         try:
             yield folder
         finally:

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AREA_BUCKETS = 8
+PATH_BUCKETS = 8
 
 # The folder name that Spark gives a partition whose value is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -44,6 +45,7 @@ def by_source_and_year(*order: str) -> Layout:
 
 UNPARTITIONED = Layout()
 BY_AREA = Layout({"area_bucket": f"pmod(hash(area_id), {AREA_BUCKETS})"}, ["area_id"])
+BY_PATH = Layout({"path_bucket": f"pmod(hash(path), {PATH_BUCKETS})"}, ["path"], gathered=True)
 BY_LANDED_DAY = Layout({"landed_day": "landed_day"}, gathered=True)
 BY_LANDED_MONTH = Layout(
     {"landed_month": "trunc(date_from_unix_date(int(unix_seconds(landed_at) DIV 86400)), 'month')"},

@@ -1,6 +1,7 @@
 """The warehouse: all stored tables, by name, under one root folder."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,13 @@ from macroseries.operators.upsert import FEED_MARKS, INDICATORS, REMITTANCES, Me
 from macroseries.plans.marts import MART_SCHEMAS
 from macroseries.plans.staging import CLEAN_CODE, with_clean_code
 from macroseries.plans.tables import Tables
+from macroseries.session import run_together
 from macroseries.sources.tables import read_table, table_path
 from macroseries.warehouse.filesystem import FileSystem
 from macroseries.warehouse.layouts import (
     BY_AREA,
     BY_LANDED_MONTH,
+    BY_PATH,
     UNPARTITIONED,
     Layout,
     by_source_and_year,
@@ -30,7 +33,7 @@ _RAW_SCHEMAS = {
 }
 _RAW_LAYOUTS = {
     INDICATORS.table: by_source_and_year(CLEAN_CODE, "area_id"),
-    REMITTANCES.table: by_source_and_year("frequency", "area_id"),
+    REMITTANCES.table: by_source_and_year("frequency", "country_destination", "area_id"),
 }
 _RAW_KEYS = {INDICATORS.table: INDICATORS.key, REMITTANCES.table: REMITTANCES.key}
 
@@ -88,6 +91,10 @@ class Warehouse:
         """The quarantine for files whose path doesn't say what they are, once per path."""
         return self.table("quarantine/stray_files", schemas.STRAY_FILES, ("path",))
 
+    def rejected_downloads(self) -> Table:
+        """The quarantine for sheets loaded by path, and their rows, as of each path's last load."""
+        return self.table("quarantine/downloads", schemas.REJECTED_DOWNLOADS, ("path",), BY_PATH)
+
     def rejected_records(self, feed: str) -> Table:
         """The quarantine for ``indicator_records`` or ``remittance_records``, once per ``seq``."""
         schema = {**schemas.INPUT_TABLES[feed], "reject_reason": "string"}
@@ -104,9 +111,8 @@ class Warehouse:
 
     def adopt_seed(self) -> None:
         """Write the raw tables that still read as their seed, which is then no longer needed."""
-        for table in map(self.raw, self._seeds):
-            if not table.is_written():
-                table.rewrite(None, table.read())
+        waiting = (table for table in map(self.raw, self._seeds) if not table.is_written())
+        run_together(self.spark, *(partial(table.rewrite, None, table.read()) for table in waiting))
 
     def read_raw(self) -> list[DataFrame]:
         """Both raw tables as of now, indicators first."""

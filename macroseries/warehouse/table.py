@@ -61,21 +61,11 @@ class Table:
         With ``partitions``, only the rows that a rewrite of those replaces: theirs, or all of a
         seed. An absent table is empty.
         """
-        current = self.versions.current()
-        if current is None and self._seed is not None:
-            return conform(self._seed, self.schema)
-        folders = [
-            f"{self.versions.path}/{version}{partition}"
-            for partition, version in (current.partitions.items() if current else ())
-            if partitions is None or partition in partitions
-        ]
-        if not folders:
-            return empty_frame(self._spark, self.schema)
-        reader = self._spark.read.schema(ddl(self.schema)).option("basePath", self.versions.path)
-        # Spark files an empty text under the null partition.
-        texts = {name: "" for name in self._layout.partitions if self.schema.get(name) == "string"}
-        rows = reader.parquet(*folders).selectExpr(*self.schema)
-        return rows.fillna(texts) if texts else rows
+        return self._scan(partitions).selectExpr(*self.schema)
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition. It may name partition columns, to skip their folders."""
+        return self._scan(None).where(condition).selectExpr(*self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
@@ -130,6 +120,23 @@ class Table:
         self.versions.commit(version, kept, notes(measured) if notes else {})
         return measured
 
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        current = self.versions.current()
+        if current is None and self._seed is not None:
+            return self._with_partitions(self._seed)
+        folders = [
+            f"{self.versions.path}/{version}{partition}"
+            for partition, version in (current.partitions.items() if current else ())
+            if partitions is None or partition in partitions
+        ]
+        if not folders:
+            return self._with_partitions(empty_frame(self._spark, self.schema))
+        reader = self._spark.read.schema(ddl(self.schema)).option("basePath", self.versions.path)
+        # Spark files an empty text under the null partition.
+        texts = {name: "" for name in self._layout.partitions if self.schema.get(name) == "string"}
+        rows = reader.parquet(*folders)
+        return rows.fillna(texts) if texts else rows
+
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         extra = [name for name in rows.columns if name not in self.schema]
         return conform(rows, self.schema, keep=extra).withColumns(self._layout.columns())

@@ -208,6 +208,14 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(result: DataFrame) -> dict[str, int]:
+    """Run a plan of one scan and no shuffle, and count the files opened and the rows decoded."""
+    result.collect()
+    metrics = result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    names = {"files": "numFiles", "rows": "numOutputRows"}
+    return {name: metrics.apply(metric).value() for name, metric in names.items()}
+
+
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of input tables."""
     with duckdb.connect() as database:
