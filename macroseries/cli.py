@@ -82,7 +82,10 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     if not options.replay:
         _run_stream(spark, options)
         return
-    for day in archive.archived_days(spark, options.input, Days(*options.replay)):
+    days = archive.archived_days(spark, options.input, Days(*options.replay))
+    if not days:
+        raise FileNotFoundError(f"{options.input} holds no archived day in that range.")
+    for day in days:
         _run_stream(spark, options, day)
 
 

@@ -38,9 +38,9 @@ def load_sheets(
 ) -> DataFrame:
     """Merge the listed sheets into the stored remittances as one batch. Each is read once.
 
-    ``listed`` has a unique ``position``, a ``path`` and an ``area_id``. Per area and month, the last
-    row of the last file wins. A missing file is only a warning. Files without an area or a record,
-    and the rows that were skipped, are quarantined under their path.
+    ``listed`` has a unique ``position``, a ``path`` and an ``area_id``. Per area and month, the
+    last row of the last file wins. A missing file is only a warning. Files without an area or a
+    record, and the rows that were skipped, are quarantined under their path.
 
     Returns the list with each file's ``status`` (``missing``, ``no_area``, ``no_records`` or
     ``loaded``), its ``records``, and how many were ``inserted``, ``updated`` or ``superseded``.

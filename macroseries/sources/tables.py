@@ -7,7 +7,7 @@ import logging
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.periods import before_utc_day
@@ -28,12 +28,15 @@ class Days(NamedTuple):
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that landed on these days. Of an archive, no other day's files are opened."""
-        if self != ALL_DAYS and LANDED_DAY in rows.columns:
-            return rows.where(F.col(LANDED_DAY).between(*self))
+
+        def before(day: date) -> Column:
+            is_archive = LANDED_DAY in rows.columns
+            return F.col(LANDED_DAY) < day if is_archive else before_utc_day("landed_at", day)
+
         if self.first > date.min:
-            rows = rows.where(~before_utc_day("landed_at", self.first))
+            rows = rows.where(~before(self.first))
         if self.last < date.max:
-            rows = rows.where(before_utc_day("landed_at", self.last + timedelta(days=1)))
+            rows = rows.where(before(self.last + timedelta(days=1)))
         return rows
 
 

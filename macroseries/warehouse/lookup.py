@@ -30,7 +30,7 @@ class Lookup:
     """The rows of a raw table that meet every condition given.
 
     ``item`` is a series code or a destination. Texts compare exactly as stored. ``first`` and
-    ``last`` bound the period's date, inclusively. An unknown text or a reversed range finds nothing.
+    ``last`` bound the period's date, inclusively. Unknown texts and reversed ranges find nothing.
     """
 
     table: str

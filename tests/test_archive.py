@@ -73,6 +73,8 @@ def test_rows_are_kept_unchanged_under_the_utc_day_that_they_landed(spark, lande
 def test_a_day_is_read_without_the_others(spark, archive):
     one_day = read_table(spark, archive, "indicator_records", Days(SECOND, SECOND))
     assert scanned(one_day) == {"files": 1, "rows": 2}
+    until_then = read_table(spark, archive, "indicator_records", Days(last=SECOND))
+    assert scanned(until_then) == {"files": 2, "rows": 4}
 
 
 def test_archiving_a_day_again_replaces_only_that_day(spark, landed_dir, tmp_path):
@@ -117,3 +119,9 @@ def test_a_replay_passes_days_on_which_a_table_has_no_rows(warehouse, archive):
     places = ["--warehouse", warehouse.root, "--input", archive]
     main(["follow", "remittances", *places, "--replay", str(SECOND), str(THIRD)])
     assert rows_of(warehouse.rejected_items().read(), "file_id") == [(4,), (5,)]
+
+
+def test_only_an_archive_can_be_replayed(warehouse, landed_dir):
+    places = ["--warehouse", warehouse.root, "--input", landed_dir]
+    with pytest.raises(FileNotFoundError, match="no archived day"):
+        main(["follow", "records", *places, "--replay", str(FIRST), str(THIRD)])

@@ -66,9 +66,7 @@ def test_figures_before_the_start_year_keep_no_file(ask):
     assert rows_of(verdicts, *VERDICT) == [(1, 0, 0, "unused"), (2, 1, 1, "keep")]
 
 
-def test_the_kept_files_are_unchanged_enough_for_a_rebuild_and_all_needed(
-    spark, awkward_dir, tmp_path
-):
+def test_the_kept_files_are_exact_copies_that_rebuild_the_same_tables(spark, awkward_dir, tmp_path):
     target, report = str(tmp_path / "kept"), str(tmp_path / "verdicts")
     main(["prune", "--input", awkward_dir, "--target", target, "--output", report])
     verdicts = spark.read.parquet(report)
