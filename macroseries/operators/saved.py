@@ -13,6 +13,11 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # Hot keys are spotted in this share of the rows. It affects the layout of a join, not its result.
 _SKEW_SAMPLE = 0.02
 
+# A Bloom filter has at most this many 64-bit words: with their numbers, one full broadcast.
+_FILTER_WORDS = MAX_BROADCAST_BYTES // 16
+# With more keys than this, over half of all other keys would pass it too.
+_MAX_FILTERED_KEYS = 32 * _FILTER_WORDS
+
 
 class Saved:
     """Rows written ``inside`` a working folder, or else to the shared one, and measured on the way.
@@ -38,8 +43,8 @@ class Saved:
     ) -> DataFrame:
         """Join ``rows`` with this table, which is broadcast only if it was measured as small.
 
-        Where many of the rows may share a key, ``spread_by`` names a column that differs among
-        them. A shuffled join then deals such a key over as many tasks as its share calls for.
+        Where many of the rows may share a key, ``spread_by`` names a column that tends to differ
+        among them. A shuffled join then deals such a key over as many tasks as its share calls for.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), list(on), how)
@@ -47,6 +52,23 @@ class Saved:
             return rows.join(self.rows.hint("merge"), list(on), how)
         return salted_join(rows, self.rows, on, how, spread_by, self._inside)
 
+    def join_to_few(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """The result of :meth:`join_to`, for wide ``rows`` of which most have no match.
+
+        If the table is too large to broadcast, a Bloom filter of its keys is sent instead, and only
+        the rows that pass it are shuffled. A left or anti join gets the others by a second scan.
+        """
+        if self.fits_broadcast or self.count > _MAX_FILTERED_KEYS:
+            return self.join_to(rows, on, how)
+        word, bits = _place_in_filter([F.col(k).cast(self.rows.schema[k].dataType) for k in on])
+        words = self.rows.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("set_bits"))
+        words = F.broadcast(write_through(words, self._inside))
+        passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
+        joined = self.join_to(rows.join(words, passes, "left_semi"), on, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(rows.join(words, passes, "left_anti"), allowMissingColumns=True)
+
 
 def salted_join(
     rows: DataFrame,
@@ -58,7 +80,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that deals each hot key's ``rows`` over tasks by ``spread_by``.
 
-    The table's rows for such a key are copied to all of those tasks. The keys are read beforehand.
+    Rows that are equal in that too are dealt by the partition that they come from, which a retried
+    task finds unchanged. The table's rows for such a key are copied to all of those tasks. The keys
+    are read beforehand.
     """
     hot = F.broadcast(write_through(_hot_keys(rows, on), inside))
 
@@ -66,7 +90,8 @@ def salted_join(
         marked = side.join(hot, F.xxhash64(*on) == F.col("hot_key"), "left")
         return marked.withColumn("salt", F.expr(salt)).drop("hot_key", "salts")
 
-    left = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(salts, 1))")
+    turn = f"shiftright(xxhash64({spread_by}), 1) + spark_partition_id()"
+    left = salted(rows, f"pmod({turn}, coalesce(salts, 1))")
     right = salted(table, "explode(sequence(0L, coalesce(salts, 1) - 1))")
     return left.join(right.hint("merge"), [*on, "salt"], how).drop("salt")
 
@@ -80,6 +105,16 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return sample.groupBy("hot_key").agg(salts).where("salts > 1")
 
 
+def _place_in_filter(key: Sequence[Column]) -> tuple[Column, Column]:
+    """The number of a key's word in a Bloom filter, and the three bits that it sets there."""
+    hashed = F.xxhash64(*key)
+    one, two, three = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+        for position in (F.shiftrightunsigned(hashed, shift) % 64 for shift in (46, 52, 58))
+    )
+    return F.pmod(hashed, F.lit(_FILTER_WORDS)), one.bitwiseOR(two).bitwiseOR(three)
+
+
 def _width(value: Column, kind: DataType) -> Column:
     """About as many bytes as a value takes in one of Spark's rows."""
     if isinstance(kind, StructType):

@@ -1,5 +1,7 @@
 """Measured tables, and joins that spread hot keys without the help of adaptive execution."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,35 @@ def test_a_shuffled_join_deals_a_hot_key_over_many_tasks(skewed):
     assert max(task_sizes(joined)) < 15_000
 
 
+def test_a_shuffled_join_deals_even_identical_rows_over_many_tasks(skewed):
+    rows = skewed.sparkSession.range(0, 90_000, numPartitions=30).selectExpr("0L AS area_id")
+    joined = Saved(rows.distinct()).join_to(rows, ["area_id"], spread_by="area_id")
+    sizes = task_sizes(joined)
+    assert sum(sizes) == 90_000 and max(sizes) < 15_000
+
+
+@pytest.mark.parametrize("filter_words", [16, 2**20])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_filtered_join_equals_a_plain_one(skewed, monkeypatch, how, filter_words):
+    monkeypatch.setattr("macroseries.operators.saved._FILTER_WORDS", filter_words)
+    ids, key = skewed.sparkSession.range(3000), "IF(id % 1000 = 7, NULL, struct(nullif({}, 0) n))"
+    rows = ids.selectExpr("id", f"{key.format('int(id % 2000)')} AS key")
+    table = ids.where("id % 7 = 0").selectExpr(f"{key.format('id % 2100')} AS key", "-id AS value")
+    plain = rows.join(table, "key", how)
+    filtered = Saved(table).join_to_few(rows, ["key"], how)
+    assert sorted(map(str, filtered.collect())) == sorted(map(str, plain.collect()))
+
+
+@pytest.mark.parametrize(("how", "returned"), [("left_semi", 200), ("left_anti", 19_800)])
+def test_a_filtered_join_shuffles_few_rows_that_do_not_match(spark, monkeypatch, how, returned):
+    monkeypatch.setattr("macroseries.operators.saved.MAX_BROADCAST_BYTES", -1)
+    joined = Saved(spark.range(0, 20_000, 100)).join_to_few(spark.range(20_000), ["id"], how)
+    assert len(joined.collect()) == returned
+    described = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", described)
+    assert shuffled and max(map(float, shuffled)) < 220
+
+
 def test_a_hot_area_is_dealt_out_on_both_sides_of_an_area_set(skewed):
     areas = AreaSet(skewed.where("area_id < 1000"), max_broadcast=1)
     inside, outside = task_sizes(areas.restrict(skewed)), task_sizes(areas.exclude(skewed))
