@@ -62,7 +62,7 @@ def verify_containment(
     candidates = write_through(candidates.distinct(), inside)
     pairs = passages.join_to(candidates, ["passage"], spread_by="doc")
     texts = docs.select(document_key().alias("doc"), "text")
-    texts = Saved(pairs.select("doc", "width").distinct(), inside).join_to(texts, ["doc"])
+    texts = Saved(pairs.select("doc", "width").distinct(), inside).join_to_few(texts, ["doc"])
     held = with_words(texts).select("doc", F.explode(distinct_shingles()).alias("shingle"))
 
     each_shingle = F.explode("shingles").alias("shingle")

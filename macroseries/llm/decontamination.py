@@ -69,7 +69,7 @@ def drop_contaminated(
     """The rows that contain no item, unchanged. Null and empty texts stay."""
     with working_folder(docs.sparkSession) as folder:
         contaminated = Saved(_matches(docs, benchmark, overlap, folder).select("doc").distinct())
-    return unpack(contaminated.join_to(pack(docs, doc=document_key()), ["doc"], "left_anti"))
+    return unpack(contaminated.join_to_few(pack(docs, doc=document_key()), ["doc"], "left_anti"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         matched = repeated.join_to(windows, ["high", "low"], spread_by="doc")
         starts = F.sort_array(F.collect_set("start")).alias("starts")
         repeats = Saved(matched.where(f"{place} > first").groupBy("doc").agg(starts))
-    marked = repeats.join_to(pack(docs, doc=document_key()), ["doc"], "left")
+    marked = repeats.join_to_few(pack(docs, doc=document_key()), ["doc"], "left")
     return _cut(marked, window_lines)
 
 

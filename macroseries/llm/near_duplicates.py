@@ -64,8 +64,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         members = Saved(in_groups.select("doc", "component", "kept").distinct())
     leaders = Saved(members.rows.where("kept").groupBy("component").agg(F.min("doc").alias("doc")))
     packed = pack(docs, doc=document_key())
-    alone = members.join_to(packed, ["doc"], "left_anti")
-    leading = leaders.join_to(packed, ["doc"], "left_semi").dropDuplicates(["doc"])
+    alone = members.join_to_few(packed, ["doc"], "left_anti")
+    leading = leaders.join_to_few(packed, ["doc"], "left_semi").dropDuplicates(["doc"])
     return unpack(alone.unionByName(leading))
 
 
@@ -113,8 +113,8 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, folder: st
     """The components of the confirmed links between nodes."""
     around = write_through(_around_pivots(nodes, folder), folder)
     contested = nodes.join(around.select("node").distinct(), "node").select("doc", "node")
-    full_sets = Saved(contested, folder).join_to(texts, ["doc"]).select("node", "text").distinct()
-    full_sets = write_through(full_sets.select("node", _shingles(similarity)), folder)
+    fetched = Saved(contested, folder).join_to_few(texts, ["doc"]).select("node", "text").distinct()
+    full_sets = write_through(fetched.select("node", _shingles(similarity)), folder)
     sketches = nodes.select("node", "n_shingles", "registers")
 
     def confirmed(members: DataFrame) -> DataFrame:
