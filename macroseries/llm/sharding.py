@@ -21,6 +21,9 @@ from macroseries.llm.running_totals import running_total
 from macroseries.operators.saved import Saved
 from macroseries.warehouse.scratch import working_folder, write_through
 
+# Rows that agree in id and group are numbered by one task up to this many, and by several beyond.
+_REPEATS_PER_TASK = 1024
+
 
 class Arrival(NamedTuple):
     """The rows on an arc, from rank ``first`` on, whose groups have ``2 ** tier`` rows or more."""
@@ -107,7 +110,7 @@ def assign_shards(
         # At most one row for each virtual node and power of two.
         counts = keys.groupBy("tier", "arc").agg(F.sum("copies")).collect()
         ranked = running_total(keys, ["tier", "arc"], ["key"], "copies", folder)
-        ranks = Saved(ranked.drop("copies"))
+        ranks = Saved(ranked.withColumnRenamed("before", "first_rank"), most=F.max("copies"))
 
     arrivals = [Arrival(*row) for row in counts]
     each, more = divmod(math.ceil(sum(one.rows for one in arrivals) * (1 + slack)), shards)
@@ -115,10 +118,9 @@ def assign_shards(
         ring.place(arrivals, [each + (shard < more) for shard in range(shards)]),
         "tier int, arc long, rows long, first long, shard int, first_slot long",
     )
-    among_repeats = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
     placed = (
-        ranks.join_to(packed, ["key"])
-        .withColumn("rank", F.col("before") + among_repeats)
+        _number_repeats(packed, ranks)
+        .withColumn("rank", F.col("first_rank") + F.col("before"))
         .join(F.broadcast(stretches), ["tier", "arc"])
         .where("rank >= first AND rank < first + rows")
     )
@@ -140,5 +142,17 @@ def _on_ring(packed: DataFrame, ring: Ring, folder: str) -> DataFrame:
     return tiered.fillna({"tier": 0}).withColumn("arc", ring.arc("position")).drop("position")
 
 
+def _number_repeats(packed: DataFrame, ranks: Saved) -> DataFrame:
+    """The rows with their keys' ranks, and how many rows of the same key come ``before`` each."""
+    before = F.row_number().over(Window.partitionBy("key").orderBy("key")).cast("long") - 1
+    if (ranks.totals["most"] or 0) <= _REPEATS_PER_TASK:
+        return ranks.join_to(packed, ["key"]).withColumn("before", before)
+    ranked = ranks.join_to(packed, ["key"], spread_by="key")
+    is_hot = F.col("copies") > _REPEATS_PER_TASK
+    hot = ranked.where(is_hot).withColumns({"origin": F.spark_partition_id(), "one": F.lit(1)})
+    hot = running_total(hot, ["key"], ["origin"], "one").drop("origin", "one")
+    return ranked.where(~is_hot).withColumn("before", before).unionByName(hot)
+
+
 def _position(name: str) -> int:
     return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), signed=True)

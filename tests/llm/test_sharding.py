@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from macroseries.llm.queries import shard_layout
 from macroseries.llm.sharding import Arrival, Ring, assign_shards, write_shards
@@ -56,6 +57,19 @@ def test_groups_stay_together_unless_one_would_overfill_a_shard(spark):
     assert rows_of(reordered, "text", "doc_id", "shard", "slot") == placed
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_much_repeated_row_is_numbered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    ids = session.range(0, 24_000, numPartitions=24).selectExpr("IF(id % 2 = 0, 0, id) AS doc_id")
+    sharded = assign_shards(ids.selectExpr("*", "string(doc_id) AS text"), 5)
+    placed = rows_of(sharded.withColumn("task", F.spark_partition_id()), "task", "shard", "slot")
+    assert len(placed) == 24_000
+    assert_even_and_gapless([row[1:] for row in placed], 5)
+    assert max(Counter(task for task, *_ in placed).values()) < 8000
+
+
 def test_fewer_rows_than_shards(spark):
     assert assign_shards(documents(spark, []), 3).collect() == []
     sharded = assign_shards(documents(spark, [(1, "a"), (2, "a")]), 5)
