@@ -96,20 +96,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Row counts are at most one apart; equal texts go together."""
-    digests = read_corpus_table(spark, data_dir, "documents").select(
+    return assign_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
         (_text_bytes() + 1).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    return assign_shards(digests, SHARDS, group="text_hash").selectExpr(
-        "doc_id",
-        "size",
-        "text_crc32",
-        "'rows' AS law",
+        F.lit("rows").alias("law"),
         "shard",
         "slot",
-        "CAST(NULL AS int) AS grown_shard",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
