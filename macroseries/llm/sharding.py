@@ -144,8 +144,10 @@ def _on_ring(packed: DataFrame, ring: Ring, folder: str) -> DataFrame:
 
 def _number_repeats(packed: DataFrame, ranks: Saved) -> DataFrame:
     """The rows with their keys' ranks, and how many rows of the same key come ``before`` each."""
-    before = F.row_number().over(Window.partitionBy("key").orderBy("key")).cast("long") - 1
-    if (ranks.totals["most"] or 0) <= _REPEATS_PER_TASK:
+    most = ranks.totals["most"] or 1
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key")) if most > 1 else F.lit(1)
+    before = number.cast("long") - 1
+    if most <= _REPEATS_PER_TASK:
         return ranks.join_to(packed, ["key"]).withColumn("before", before)
     ranked = ranks.join_to(packed, ["key"], spread_by="key")
     is_hot = F.col("copies") > _REPEATS_PER_TASK
