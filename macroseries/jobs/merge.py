@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from macroseries.operators.areas import AreaSet
-from macroseries.operators.upsert import Batch, LoadTime, first_free_id, upsert
+from macroseries.operators.upsert import Arrangement, Batch, LoadTime, first_free_id, upsert
 from macroseries.plans.staging import with_clean_code
 from macroseries.session import run_together
 from macroseries.vocabulary import PUBLISHERS
@@ -54,8 +54,8 @@ def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str,
     """Commit the batch to its table, and return counts by publisher, taken during the write.
 
     Only the batch's sources and years are read and rewritten, whatever its size. Of their rows,
-    those of the batch's areas are joined with it, and the others are copied. An empty batch only
-    creates a table that is absent. The records should be cheap to read again.
+    those of the batch's areas are shuffled with it, once, and the others are copied. An empty batch
+    only creates a table that is absent. The records should be cheap to read again.
     """
     table = warehouse.raw(batch.rule.table)
     with working_folder(warehouse.spark) as folder:
@@ -68,12 +68,24 @@ def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str,
         if not touched and table.is_written():
             return dict.fromkeys(PUBLISHERS, MergeCounts())
         stored, first_id = table.read(touched), first_free_id(extent.min_id, extent.max_id)
+        if table.is_written():
+            stored, carried = areas.restrict(stored), areas.exclude(stored)
+            row_count = stored.count() + areas.row_count
+        else:
+            # All of a seed's rows have yet to be laid out.
+            carried, row_count = None, extent.rows + areas.row_count
+        # A record and its stored row may differ in any field outside the key.
+        order = [c for c in table.order if c not in (*batch.rule.kept, *batch.rule.replaced)]
+        as_stored = Arrangement(
+            lambda rows: table.arrange(with_clean_code(rows), order, row_count), order
+        )
         written = table.rewrite(
             touched,
-            with_clean_code(upsert(areas.restrict(stored), batch, loaded_at, first_id)),
-            carried=areas.exclude(stored),
+            upsert(stored, batch, loaded_at, first_id, as_stored, areas),
+            carried,
             measures=[*map(_tally, PUBLISHERS), *_id_range()],
             notes=extent.after,
+            arranged=True,
         )
     by_source = {source: MergeCounts(*written[source]) for source in PUBLISHERS}
     log.info("Merged into %s: %s", batch.rule.table, by_source)

@@ -1,11 +1,30 @@
 """Operators that change how work is laid out over the cluster, never its result."""
 
-from pyspark.sql import DataFrame
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # By default Spark cuts no scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# Fewer rows are not worth a task and a file. The most take about 150 MB to sort.
+_FEWEST_TASK_ROWS = 20_000
+_MOST_TASK_ROWS = 500_000
+
+# Observations take some twenty times more room in a sort than in Parquet.
+_SORTED_SPLIT_BYTES = 16 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+_split_lock = Lock()
+_split_users: Counter[SparkSession] = Counter()
+_usual_splits: dict[SparkSession, str] = {}
+
 
 def spread(rows: DataFrame, key: str = "file_id") -> DataFrame:
     """Give every core some files or records to parse.
@@ -18,6 +37,38 @@ def spread(rows: DataFrame, key: str = "file_id") -> DataFrame:
     return rows if size >= cores * _SMALLEST_SPLIT_BYTES else rows.repartition(cores, key)
 
 
+def into_ranges(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows into ranges of ``order`` that a task can sort in memory."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, row_count // _FEWEST_TASK_ROWS + 1)
+    return rows.repartitionByRange(max(busy_cores, ceil(row_count / _MOST_TASK_ROWS)), *order)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the session's scans read no more per task than the task can sort without spilling.
+
+    Spark has no such option for a single scan. The setting is put back when the last thread that
+    asked for it is done, and one that is already small enough is left alone.
+    """
+    with _split_lock:
+        usual = spark.conf.get(_SPLIT_SETTING)
+        number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", usual.lower()).groups()
+        if int(number) * 1024 ** "bkmgtp".index(unit or "b") > _SORTED_SPLIT_BYTES:
+            _usual_splits[spark] = usual
+            spark.conf.set(_SPLIT_SETTING, _SORTED_SPLIT_BYTES)
+        _split_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _split_lock:
+            _split_users[spark] -= 1
+            if not _split_users[spark]:
+                del _split_users[spark]
+                if spark in _usual_splits:
+                    spark.conf.set(_SPLIT_SETTING, _usual_splits.pop(spark))
+
+
 def compute_once(rows: DataFrame, column: str) -> DataFrame:
     """Make later filters on ``column`` use its value instead of repeating the parsing behind it.
 

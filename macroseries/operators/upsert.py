@@ -1,13 +1,15 @@
 """Merging a batch of records into a stored table, as a function of the two."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroseries.operators.frames import pad
+from macroseries.operators.areas import AreaSet
+from macroseries.operators.frames import pad, union_all
 from macroseries.operators.latest import latest_per_key
 from macroseries.schemas import INDICATOR_FIELDS, REMITTANCE_FIELDS, Schema
 
@@ -68,9 +70,32 @@ class Batch:
 
     def winners(self) -> DataFrame:
         """Each key's winning record, and in ``batch_rows`` how many records the key had."""
+        return latest_per_key(self._padded(), self.rule.key, self.order, count_as="batch_rows")
+
+    def contenders(self, areas: AreaSet) -> DataFrame:
+        """The :meth:`winners` of the crowded ones among its ``areas``, and all other records.
+
+        That leaves no key with too many rows for a task, and spares most records a shuffle.
+        """
+        singles = self._padded().selectExpr("*", "1L AS batch_rows")
+        if areas.crowded is None:
+            return singles
+        crowds = replace(self, records=self.records.join(areas.crowded, "area_id", "left_semi"))
+        return singles.join(areas.crowded, "area_id", "left_anti").unionByName(crowds.winners())
+
+    def _padded(self) -> DataFrame:
         fields = self.rule.fields
-        records = pad(self.records, fields).selectExpr("area_id", *fields, *self.order)
-        return latest_per_key(records, self.rule.key, self.order, count_as="batch_rows")
+        return pad(self.records, fields).selectExpr("area_id", *fields, *self.order)
+
+
+class Arrangement(NamedTuple):
+    """How the rows of a merge are shuffled, and the ``order`` in which each task returns them.
+
+    ``shuffle`` keeps a key's rows together. It may add columns of ``order`` that the key decides.
+    """
+
+    shuffle: Callable[[DataFrame], DataFrame]
+    order: Sequence[str] = ()
 
 
 def first_free_id(min_id: int, max_id: int) -> int:
@@ -79,44 +104,76 @@ def first_free_id(min_id: int, max_id: int) -> int:
     return min_id - _ID_ROOM if is_full_above else max_id + 1
 
 
-def upsert(stored: DataFrame, batch: Batch, loaded_at: LoadTime, first_id: int) -> DataFrame:
+def upsert(
+    stored: DataFrame,
+    batch: Batch,
+    loaded_at: LoadTime,
+    first_id: int,
+    arrangement: Arrangement | None = None,
+    areas: AreaSet | None = None,
+) -> DataFrame:
     """The rows after the merge. ``stored`` is any part of the table that holds every match.
 
     Stored rows keep their ids, and new rows get ids from ``first_id`` on, with gaps. Two extra
     columns say what happened: ``action`` (``inserted``, ``updated`` or null) and ``batch_rows``.
+
+    Stored rows and records are stacked, not joined, so one shuffle and one sort both match them
+    and leave them in the ``arrangement`` that a writer needs. Pass the batch's ``areas``, if
+    known, to have only the crowded ones reduced to their winners beforehand.
     """
     rule, sequence = batch.rule, batch.order[0]
+    old = pad(stored, FEED_MARKS).select("id", "area_id", *rule.fields, "loaded_at", *FEED_MARKS)
+    rows = union_all([old, batch.contenders(areas) if areas else batch.winners()])
+    order = arrangement.order if arrangement else ()
+    pairs = _with_winner(arrangement.shuffle(rows) if arrangement else rows, batch, order)
+
     action = F.expr(
-        f"""CASE WHEN new.batch_rows IS NULL THEN NULL
-                 WHEN old.id IS NULL THEN 'inserted'
-                 WHEN old.updated_by = new.continued AND old.update_seq > new.{sequence} THEN NULL
+        f"""CASE WHEN batch_rows IS NULL THEN NULL
+                 WHEN id IS NULL THEN 'inserted'
+                 WHEN updated_by = continued AND update_seq > new.{sequence} THEN NULL
                  ELSE 'updated' END"""
     )
-    # The join fixes which partition a key falls in, so the ids stay unique when a task is retried.
+    # The shuffle fixes which partition a key falls in, so ids stay unique when a task is retried.
     unused_id = F.monotonically_increasing_id() + first_id
-
     stamp, feed = F.lit(loaded_at or datetime.now(UTC)), F.lit(batch.feed).cast("string")
     continued = F.when(F.lit(batch.continues), feed)
-    new = batch.winners().withColumns({"loaded_at": stamp, "feed": feed, "continued": continued})
-    pairs = (
-        pad(stored, FEED_MARKS)
-        .hint("merge")
-        .alias("old")
-        .join(new.alias("new"), list(rule.key), "full")
-        .withColumns({"action": action, "unused_id": unused_id})
-    )
     written = "action IS NOT NULL"
     # A record sets the kept fields too if its row is new, or was new earlier in the same feed.
-    owned = "action = 'inserted' OR action = 'updated' AND old.inserted_by = new.continued"
-    return pairs.selectExpr(
-        "coalesce(old.id, unused_id) AS id",
-        *rule.key,
-        *(f"IF({owned}, new.{name}, old.{name}) AS {name}" for name in rule.kept),
-        *(f"IF({written}, new.{name}, old.{name}) AS {name}" for name in rule.replaced),
-        f"IF({written}, new.loaded_at, old.loaded_at) AS loaded_at",
-        f"IF({owned}, new.feed, old.inserted_by) AS inserted_by",
-        f"IF({written}, new.feed, old.updated_by) AS updated_by",
-        f"IF({written}, new.{sequence}, old.update_seq) AS update_seq",
-        "action",
-        "batch_rows",
+    owned = "action = 'inserted' OR action = 'updated' AND inserted_by = continued"
+    return (
+        pairs.withColumns({"stamp": stamp, "feed": feed, "continued": continued})
+        .withColumns({"action": action, "unused_id": unused_id})
+        .selectExpr(
+            "coalesce(id, unused_id) AS id",
+            *dict.fromkeys((*rule.key, *order)),
+            *(f"IF({owned}, new.{name}, {name}) AS {name}" for name in rule.kept),
+            *(f"IF({written}, new.{name}, {name}) AS {name}" for name in rule.replaced),
+            f"IF({written}, stamp, loaded_at) AS loaded_at",
+            f"IF({owned}, feed, inserted_by) AS inserted_by",
+            f"IF({written}, feed, updated_by) AS updated_by",
+            f"IF({written}, new.{sequence}, update_seq) AS update_seq",
+            "action",
+            "batch_rows",
+        )
+    )
+
+
+def _with_winner(rows: DataFrame, batch: Batch, order: Sequence[str]) -> DataFrame:
+    """Every stored row, and one record of each new key, with the key's winner as ``new``."""
+    key = batch.rule.key
+    fields = [name for name in batch.rule.fields if name not in key]
+    record = F.expr(f"IF(batch_rows IS NULL, NULL, struct({', '.join([*batch.order, *fields])}))")
+    # A stored key that holds a null matches no record.
+    unmatchable = f"batch_rows IS NULL AND ({' OR '.join(f'{name} IS NULL' for name in key)})"
+    records_first = Window.partitionBy(*dict.fromkeys((*order, *key)), F.expr(unmatchable)).orderBy(
+        F.asc_nulls_last("batch_rows")
     )
+    so_far = records_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {
+            "is_stored": F.isnull("batch_rows"),
+            "is_followed": F.lead(F.lit(True), 1, False).over(records_first),
+            "new": F.max(record).over(so_far),
+            "batch_rows": F.sum("batch_rows").over(so_far),
+        }
+    ).where("is_stored OR NOT is_followed")

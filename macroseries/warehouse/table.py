@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.operators.frames import conform, empty_frame, union_all
+from macroseries.operators.layout import into_ranges, small_splits
 from macroseries.schemas import Schema, ddl
 from macroseries.warehouse.layouts import UNPARTITIONED, Layout
 from macroseries.warehouse.versions import VersionedFolder
@@ -33,6 +34,7 @@ class Table:
     ) -> None:
         self.schema = schema
         self.key = list(key)
+        self.order = list(dict.fromkeys([*layout.partitions, *layout.order, *key]))
         self.versions = VersionedFolder(spark, path, len(layout.partitions))
         self._spark = spark
         self._layout = layout
@@ -67,6 +69,13 @@ class Table:
         """The rows that meet a condition. It may name partition columns, to skip their folders."""
         return self._scan(None).where(condition).selectExpr(*self.schema)
 
+    def arrange(self, rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+        """Add the partition columns to about so many rows, and cut them into ranges of ``order``.
+
+        If that starts like the table's own, each task holds part of a partition, or a few of them.
+        """
+        return into_ranges(rows.withColumns(self._layout.columns()), order, row_count)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
         self.rewrite(None, rows)
@@ -94,19 +103,22 @@ class Table:
         carried: DataFrame | None = None,
         measures: Sequence[Column] = (),
         notes: Callable[[Measured], Mapping[str, int]] | None = None,
+        arranged: bool = False,
     ) -> Measured:
         """Put ``rows`` in the place of those partitions, or of all, in one commit.
 
         ``carried`` are rows read from them that stay as they are, and are copied without a shuffle.
         ``measures`` are named aggregates over ``rows``, taken as they are written and returned.
         ``notes`` may turn them into what the commit records for the next writer.
+        ``arranged`` says that ``rows`` went through :meth:`arrange`, and need no further shuffle.
         """
         layout, current, observation = self._layout, self.versions.current(), Observation()
         if current is None and carried is not None:
             # A seed's rows are not yet laid out.
-            rows, carried = union_all([rows, carried]), None
-        rows = self._with_partitions(rows)
-        if layout.gathered:
+            rows, carried, arranged = union_all([rows, carried]), None, False
+        # Computing the partition columns anew would hide from Spark that the rows are sorted.
+        rows = self._conformed(rows) if arranged else self._with_partitions(rows)
+        if layout.gathered and not arranged:
             rows = rows.hint("rebalance", *layout.partitions)
         if measures:
             rows = rows.observe(observation, *measures)
@@ -137,14 +149,19 @@ class Table:
         rows = reader.parquet(*folders)
         return rows.fillna(texts) if texts else rows
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         extra = [name for name in rows.columns if name not in self.schema]
-        return conform(rows, self.schema, keep=extra).withColumns(self._layout.columns())
+        return conform(rows, self.schema, keep=extra)
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return self._conformed(rows).withColumns(self._layout.columns())
 
     def _write(self, rows: DataFrame) -> str:
         partitions, version = self._layout.partitions, self.versions.unused_name()
         rows = rows.selectExpr(*{**self.schema, **partitions})
         if partitions:
             rows = rows.sortWithinPartitions(*partitions, *self._layout.order)
-        rows.write.partitionBy(*partitions).parquet(f"{self.versions.path}/{version}")
+        with small_splits(self._spark):
+            writer = rows.write.partitionBy(*partitions)
+            writer.parquet(f"{self.versions.path}/{version}", compression="zstd")
         return version
