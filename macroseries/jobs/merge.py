@@ -8,7 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from macroseries.operators.areas import AreaSet
-from macroseries.operators.upsert import Arrangement, Batch, LoadTime, first_free_id, upsert
+from macroseries.operators.layout import SLICE
+from macroseries.operators.upsert import (
+    Arrangement,
+    Batch,
+    LoadTime,
+    MergeRule,
+    first_free_id,
+    upsert,
+)
 from macroseries.plans.staging import with_clean_code
 from macroseries.session import run_together
 from macroseries.vocabulary import PUBLISHERS
@@ -68,20 +76,13 @@ def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str,
         if not touched and table.is_written():
             return dict.fromkeys(PUBLISHERS, MergeCounts())
         stored, first_id = table.read(touched), first_free_id(extent.min_id, extent.max_id)
+        # All of a seed's rows have yet to be laid out, so none of them can be copied.
+        carried = None
         if table.is_written():
             stored, carried = areas.restrict(stored), areas.exclude(stored)
-            row_count = stored.count() + areas.row_count
-        else:
-            # All of a seed's rows have yet to be laid out.
-            carried, row_count = None, extent.rows + areas.row_count
-        # A record and its stored row may differ in any field outside the key.
-        order = [c for c in table.order if c not in (*batch.rule.kept, *batch.rule.replaced)]
-        as_stored = Arrangement(
-            lambda rows: table.arrange(with_clean_code(rows), order, row_count), order
-        )
         written = table.rewrite(
             touched,
-            upsert(stored, batch, loaded_at, first_id, as_stored, areas),
+            upsert(stored, batch, loaded_at, first_id, _as_stored(table, batch.rule), areas),
             carried,
             measures=[*map(_tally, PUBLISHERS), *_id_range()],
             notes=extent.after,
@@ -92,6 +93,13 @@ def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str,
     return by_source
 
 
+def _as_stored(table: Table, rule: MergeRule) -> Arrangement:
+    """The table's layout, as far as the key decides it: a record may differ in any other field."""
+    order = [name for name in table.order if name not in (*rule.kept, *rule.replaced)]
+    series = [name for name in rule.key if name != "period_date"]
+    return Arrangement(lambda rows: table.arrange(with_clean_code(rows), series), [*order, SLICE])
+
+
 def _id_range() -> list[Column]:
     return [F.expr("least(min(id), 0) AS min_id"), F.expr("greatest(max(id), 0) AS max_id")]
 

@@ -19,19 +19,18 @@ class AreaSet:
     They are counted as they are written, and broadcast up to ``max_broadcast``. More are joined by
     a shuffle, in which the observations of a hot area are dealt over many tasks by their dates.
 
-    ``row_count`` is the number of the rows. ``crowded`` holds the few areas that have very many of
-    them, ready to be broadcast, or is None if there is no such area.
+    ``crowded`` holds the few areas that have very many of the rows, ready to be broadcast, or is
+    None if there is no such area.
     """
 
     def __init__(
         self, rows: DataFrame, inside: str | None = None, max_broadcast: int = _MAX_BROADCAST_AREAS
     ) -> None:
         size = Observation()
-        totals = ("count(*) AS areas", "sum(count) AS rows", "max(count) AS most")
+        totals = ("count(*) AS areas", "max(count) AS most")
         counted = rows.groupBy("area_id").count().observe(size, *map(F.expr, totals))
         counts = write_through(counted, inside)
         self.ids = counts.select("area_id")
-        self.row_count: int = size.get["rows"] or 0
         self.crowded: DataFrame | None = None
         if (size.get["most"] or 0) > _CROWD_ROWS:
             self.crowded = F.broadcast(counts.where(f"count > {_CROWD_ROWS}").select("area_id"))

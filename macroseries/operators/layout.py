@@ -2,14 +2,17 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 from math import ceil
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SLICE = "slice_no"
+
 # By default Spark cuts no scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -37,11 +40,26 @@ def spread(rows: DataFrame, key: str = "file_id") -> DataFrame:
     return rows if size >= cores * _SMALLEST_SPLIT_BYTES else rows.repartition(cores, key)
 
 
-def into_ranges(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
-    """Shuffle about ``row_count`` rows into ranges of ``order`` that a task can sort in memory."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, row_count // _FEWEST_TASK_ROWS + 1)
-    return rows.repartitionByRange(max(busy_cores, ceil(row_count / _MOST_TASK_ROWS)), *order)
+def into_slices(rows: DataFrame, group: Sequence[str], together: Sequence[str]) -> DataFrame:
+    """Shuffle rows into equal slices that a task can sort in memory, numbered in ``SLICE``.
+
+    The groups, which must be few, are laid end to end, so that a slice holds part of a large one
+    or several small ones. A group's rows that are equal in ``together`` share a slice. Only the
+    groups are counted beforehand; a shuffle by ranges would compute all rows twice, to sample them.
+    """
+    group_id = f"xxhash64({', '.join(group)})"
+    sizes = dict(sorted(rows.groupBy(F.expr(group_id)).count().collect())) or {0: 1}
+    total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    slices = max(min(cores, total // _FEWEST_TASK_ROWS), ceil(total / _MOST_TASK_ROWS))
+
+    def of_group(numbers: Iterable[int]) -> str:
+        entries = ", ".join(f"{name}L, {number}L" for name, number in zip(sizes, numbers))
+        return f"map({entries})[{group_id}]"
+
+    start, size = of_group(accumulate(sizes.values(), initial=0)), of_group(sizes.values())
+    place = f"{start} + pmod(xxhash64({', '.join(together)}), {size})"
+    number = F.expr(f"int(({place}) DIV {ceil(total / slices)})")
+    return rows.withColumn(SLICE, number).repartitionById(slices, SLICE)
 
 
 @contextmanager

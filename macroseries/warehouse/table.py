@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.operators.frames import conform, empty_frame, union_all
-from macroseries.operators.layout import into_ranges, small_splits
+from macroseries.operators.layout import into_slices, small_splits
 from macroseries.schemas import Schema, ddl
 from macroseries.warehouse.layouts import UNPARTITIONED, Layout
 from macroseries.warehouse.versions import VersionedFolder
@@ -69,12 +69,13 @@ class Table:
         """The rows that meet a condition. It may name partition columns, to skip their folders."""
         return self._scan(None).where(condition).selectExpr(*self.schema)
 
-    def arrange(self, rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
-        """Add the partition columns to about so many rows, and cut them into ranges of ``order``.
+    def arrange(self, rows: DataFrame, together: Sequence[str]) -> DataFrame:
+        """Add the partition columns, and shuffle the rows into equal slices of the partitions.
 
-        If that starts like the table's own, each task holds part of a partition, or a few of them.
+        A partition's rows that are equal in the columns ``together`` go to one task.
         """
-        return into_ranges(rows.withColumns(self._layout.columns()), order, row_count)
+        layout = self._layout
+        return into_slices(rows.withColumns(layout.columns()), list(layout.partitions), together)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""

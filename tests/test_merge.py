@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from macroseries.jobs.merge import MergeCounts, merge
 from macroseries.jobs.queries import LOAD_TIME
@@ -55,7 +56,8 @@ def test_crowded_and_quiet_areas_merge_alike_over_many_tasks(small, monkeypatch)
     merged = small.read_raw()[0]
     assert rows_of(merged, "area_id", "value") == [(1, 18), (1, 19), (2, 22), (2, 23)]
     assert rows_of(merged.where("year(period_date) = 2020"), "id") == [(1,), (2,)]
-    assert len(set(rows_of(merged, "id"))) == 4 and len(merged.inputFiles()) > 2
+    assert len(set(rows_of(merged, "id"))) == 4
+    assert sorted(re.findall(r"/part-(\d+)", " ".join(merged.inputFiles()))) == ["00000", "00001"]
 
 
 def test_a_key_with_a_null_matches_nothing_and_a_repeated_one_every_copy(spark):
@@ -77,3 +79,23 @@ def test_splits_stay_small_until_the_last_write_ends(spark, usual, meanwhile):
         assert session.conf.get(SPLIT_SETTING) == meanwhile
         raise OSError("the write failed")
     assert session.conf.get(SPLIT_SETTING) == usual
+
+
+def test_a_merge_computes_its_records_figures_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "_MOST_TASK_ROWS", 10)
+    computed = spark.sparkContext.accumulator(0)
+    figure = F.udf(lambda seq: computed.add(1) or seq, "bigint")
+    records = spark.range(50).selectExpr(
+        *("id AS seq", "id AS area_id", f"'{WORLD_BANK}' AS source"),
+        *(f"'{GDP.code}' AS series_code", "make_date(2020 + id % 2, 1, 1) AS period_date"),
+    )
+    merge(warehouse, Batch(INDICATORS, records.withColumn("value", figure("seq")), ["seq"]), None)
+    assert computed.value == warehouse.read_raw()[0].count() == 50
+
+
+def test_slices_are_even_however_uneven_the_groups(spark, monkeypatch):
+    monkeypatch.setattr(layout, "_MOST_TASK_ROWS", 1000)
+    rows = spark.range(10_000).selectExpr("id", "IF(id < 9000, NULL, id % 20) AS year")
+    sliced = layout.into_slices(rows, ["year"], ["id"])
+    sizes = [size for _, size in sliced.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1200
