@@ -8,7 +8,7 @@ from itertools import accumulate
 from math import ceil
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE = "slice_no"
@@ -16,6 +16,12 @@ SLICE = "slice_no"
 # By default Spark cuts no scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# What Spark gives as the size of rows that come from no file.
+_UNKNOWN_BYTES = 2**63 - 1
+
+# Beyond this many tasks, a shuffle's tiny blocks cost more than spilling does.
+_MOST_TASKS = 2**15
+
 # Fewer rows are not worth a task and a file. The most take about 150 MB to sort.
 _FEWEST_TASK_ROWS = 20_000
 _MOST_TASK_ROWS = 500_000
@@ -40,6 +46,19 @@ def spread(rows: DataFrame, key: str = "file_id") -> DataFrame:
     return rows if size >= cores * _SMALLEST_SPLIT_BYTES else rows.repartition(cores, key)
 
 
+def share_out(rows: DataFrame, *key: str | Column) -> DataFrame:
+    """Shuffle rows by ``key`` into a task for every few megabytes of the files behind them.
+
+    An aggregate that picks whole rows sorts its input. Straight after a scan it would sort a whole
+    split, and splits grow with the table. After this the tasks grow in number, not in size.
+    """
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+    tasks = ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / _SMALLEST_SPLIT_BYTES)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min(tasks, _MOST_TASKS)), *key)
+
+
 def into_slices(rows: DataFrame, group: Sequence[str], together: Sequence[str]) -> DataFrame:
     """Shuffle rows into equal slices that a task can sort in memory, numbered in ``SLICE``.
 

@@ -11,13 +11,7 @@ from macroseries.functions.periods import period_label
 from macroseries.operators.frames import conform
 from macroseries.operators.latest import standing
 from macroseries.operators.windows import look_back
-from macroseries.plans.series import (
-    PRICE_COLUMNS,
-    align_series,
-    annual_totals,
-    is_series,
-    select_series,
-)
+from macroseries.plans.series import PRICE_COLUMNS, align_series, annual_totals, numbered_series
 from macroseries.schemas import BILLIONS, DOLLARS, GDP_SHARE, TWO_PLACES, VALUE
 from macroseries.vocabulary import ANNUAL_INFLATION, GDP, GDP_GROWTH, GDP_PER_CAPITA, PRICE_INDEX
 
@@ -93,13 +87,14 @@ _REMITTANCE_FIGURES = ("remittance_usd_bn", "remittance_pct_gdp", "remittance_yo
 
 def align_gdp(indicators: DataFrame) -> DataFrame:
     """GDP, its published growth and GDP per head by year. A year without the level is left out."""
+    is_level, is_growth, is_per_capita = (F.col("series_no") == n for n in range(3))
     return (
-        select_series(indicators, GDP, GDP_GROWTH, GDP_PER_CAPITA)
+        numbered_series(indicators, "period_year", GDP, GDP_GROWTH, GDP_PER_CAPITA)
         .groupBy(*AREA_YEAR)
         .agg(
-            standing("period_date", "value", where=is_series(GDP)).alias("level"),
-            standing("value", where=is_series(GDP_GROWTH)).alias("growth"),
-            standing("value", where=is_series(GDP_PER_CAPITA)).alias("per_capita"),
+            standing("period_date", "value", where=is_level).alias("level"),
+            standing("value", where=is_growth).alias("growth"),
+            standing("value", where=is_per_capita).alias("per_capita"),
         )
         .where("level IS NOT NULL")
         .selectExpr(

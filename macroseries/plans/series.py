@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.periods import month_index
 from macroseries.operators.latest import standing, standing_rows
+from macroseries.operators.layout import share_out
 from macroseries.vocabulary import (
     ALL_DESTINATIONS,
     ANNUAL,
@@ -42,6 +43,16 @@ def select_series(indicators: DataFrame, *wanted: Series) -> DataFrame:
     return indicators.where(source.isin(*codes) & listed)
 
 
+def numbered_series(indicators: DataFrame, period: str | Column, *wanted: Series) -> DataFrame:
+    """The wanted series' rows in small tasks by area and ``period``, ready to be aggregated.
+
+    ``series_no`` is the place of a row's series among the wanted, and less to shuffle than names.
+    """
+    number = F.coalesce(*(F.when(is_series(series), n) for n, series in enumerate(wanted)))
+    numbered = select_series(indicators, *wanted).withColumn("series_no", number)
+    return share_out(numbered, "area_id", period)
+
+
 def month_start() -> Column:
     """The grouping column for calendar months."""
     return F.expr("trunc(period_date, 'month') AS month_start")
@@ -61,10 +72,11 @@ def align_series(
     This is their full outer join, from one scan and one shuffle.
     """
     figures = (
-        standing("value", where=is_series(series))["value"].alias(name)
-        for name, series in columns.items()
+        standing("value", where=F.col("series_no") == number)["value"].alias(name)
+        for number, name in enumerate(columns)
     )
-    return select_series(indicators, *columns.values()).groupBy("area_id", *period).agg(*figures)
+    rows = numbered_series(indicators, period[0], *columns.values())
+    return rows.groupBy("area_id", *period).agg(*figures)
 
 
 def monthly_prices(indicators: DataFrame) -> DataFrame:
