@@ -11,9 +11,11 @@ from macroseries.functions.cases import first_case
 from macroseries.functions.periods import utc_day
 from macroseries.operators.areas import AreaSet
 from macroseries.operators.frames import pad, union_all
+from macroseries.operators.layout import share_out
 from macroseries.operators.upsert import (
     INDICATORS,
     REMITTANCES,
+    Arrangement,
     Batch,
     MergeRule,
     first_free_id,
@@ -113,12 +115,17 @@ def series_as_of(stored: DataFrame, records: DataFrame, cutoffs: Sequence[date])
 
 
 def merged_table(
-    stored: DataFrame, records: DataFrame, rule: MergeRule, loaded_at: datetime
+    stored: DataFrame,
+    records: DataFrame,
+    rule: MergeRule,
+    loaded_at: datetime,
+    areas: AreaSet | None = None,
 ) -> DataFrame:
-    """The stored rows as they would be after merging accepted records."""
+    """The stored rows as they would be after merging accepted records, of ``areas`` if known."""
     ids = stored.selectExpr("least(min(id), 0)", "greatest(max(id), 0)").first()
     batch = Batch(rule, records, order=["seq"])
-    merged = upsert(pad(stored, rule.fields), batch, loaded_at, first_free_id(*ids))
+    by_key = Arrangement(lambda rows: share_out(rows, *rule.key))
+    merged = upsert(pad(stored, rule.fields), batch, loaded_at, first_free_id(*ids), by_key, areas)
     return merged.select(*stored.columns)
 
 
@@ -146,7 +153,7 @@ def dashboard_revisions(
         )
         areas = AreaSet(union_all(rows.select("area_id") for rows in records), folder)
         old = keep(areas.restrict(tables.raw_indicators), areas.restrict(tables.raw_remittances))
-        merge = partial(merged_table, loaded_at=loaded_at)
+        merge = partial(merged_table, loaded_at=loaded_at, areas=areas)
         new = keep(*map(merge, old, records, (INDICATORS, REMITTANCES)))
         return write_through(
             dashboard_changes(Tables(*old).economic_dashboard, Tables(*new).economic_dashboard)

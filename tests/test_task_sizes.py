@@ -12,6 +12,7 @@ from macroseries.operators import layout
 from tests.support import plan_of
 
 TASK_BYTES = 1024
+REVISION_REPORT = "dashboard_revision_diff"
 
 
 @pytest.fixture
@@ -48,3 +49,9 @@ def test_rows_of_unknown_size_get_a_task_per_core(spark):
     rows = spark.sparkContext.parallelize([(1,)]).toDF("area_id bigint")
     tasks = layout.share_out(rows, "area_id").rdd.getNumPartitions()
     assert tasks == spark.sparkContext.defaultParallelism
+
+
+def test_a_revision_report_merges_and_builds_in_sized_tasks(plans_of):
+    sized = re.findall(r"hashpartitioning\((.*)\), REPARTITION_BY_NUM", plans_of(REVISION_REPORT))
+    assert sum("period_date" in key for key in sized) == 2
+    assert sum("period_year" in key for key in sized) == 4
