@@ -39,6 +39,7 @@ def plans_of(spark, awkward_dir, monkeypatch):
         "area_rankings",
         "economic_dashboard",
         "remittance_share_check",
+        "share_of_gdp",
     ],
 )
 def test_series_are_aligned_in_as_many_tasks_as_the_table_needs(plans_of, awkward_dir, name):
