@@ -52,11 +52,16 @@ def share_out(rows: DataFrame, *key: str | Column) -> DataFrame:
     An aggregate that picks whole rows sorts its input. Straight after a scan it would sort a whole
     split, and splits grow with the table. After this the tasks grow in number, not in size.
     """
+    return rows.repartition(task_count(rows), *key)
+
+
+def task_count(rows: DataFrame, splits_per_task: int = 1) -> int:
+    """A task for so many small splits of the files behind ``rows``, and at least one per core."""
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
-    tasks = ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / _SMALLEST_SPLIT_BYTES)
+    splits = sum(size for size in sizes if size < _UNKNOWN_BYTES) / _SMALLEST_SPLIT_BYTES
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(tasks, _MOST_TASKS)), *key)
+    return max(cores, min(ceil(splits / splits_per_task), _MOST_TASKS))
 
 
 def into_slices(rows: DataFrame, group: Sequence[str], together: Sequence[str]) -> DataFrame:

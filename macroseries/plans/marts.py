@@ -3,6 +3,8 @@
 Changes refer to an area's previous row, so they span missing periods.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from macroseries.functions.arithmetic import billions, percent, rounded_mean
 from macroseries.functions.periods import period_label
 from macroseries.operators.frames import conform
 from macroseries.operators.latest import standing
+from macroseries.operators.layout import task_count
 from macroseries.operators.windows import look_back
 from macroseries.plans.series import PRICE_COLUMNS, align_series, annual_totals, numbered_series
 from macroseries.schemas import BILLIONS, DOLLARS, GDP_SHARE, TWO_PLACES, VALUE
 from macroseries.vocabulary import ANNUAL_INFLATION, GDP, GDP_GROWTH, GDP_PER_CAPITA, PRICE_INDEX
+from macroseries.warehouse.layouts import AREA_BUCKETS
 
 GDP_TREND = {
     "area_id": "bigint",
@@ -82,8 +86,12 @@ DASHBOARD_SERIES = (GDP, GDP_GROWTH, GDP_PER_CAPITA, *PRICE_COLUMNS.values())
 REMITTANCE_ORDER = ("source", "period_date", "remittance_usd", "remittance_pct_gdp", "ofw_count")
 
 _GDP_FIGURES = ("gdp_usd_bn", "gdp_growth_pct", "gdp_per_capita_usd")
+_PRICE_FIGURES = ("avg_cpi_index", "avg_inflation_pct")
 _REMITTANCE_FIGURES = ("remittance_usd_bn", "remittance_pct_gdp", "remittance_yoy_pct")
 
+# Yearly rows are far fewer than the stored rows behind them, so a task takes several splits' worth.
+_YEARLY_SPLITS_PER_TASK = 4
+
 
 def align_gdp(indicators: DataFrame) -> DataFrame:
     """GDP, its published growth and GDP per head by year. A year without the level is left out."""
@@ -175,25 +183,27 @@ def remittance_trend(remittances: DataFrame) -> DataFrame:
 
 def annual_prices(cpi: DataFrame) -> DataFrame:
     """Yearly means of the index and of inflation, over the months that have an index."""
-    return _indexed_months(cpi).groupBy(*AREA_YEAR).agg(*_price_means())
+    means = (rounded_mean(name).alias(f"avg_{name}") for name in PRICE_COLUMNS)
+    return cpi.where("cpi_index IS NOT NULL").groupBy(*AREA_YEAR).agg(*means)
 
 
 def economic_dashboard(gdp: DataFrame, cpi: DataFrame, remittances: DataFrame) -> DataFrame:
     """The three trend marts side by side, one row per area and year found in any of them.
 
-    They are stacked and aggregated once, in place of two aggregates and two full outer joins.
+    Their yearly rows are stacked and aggregated, in place of two full outer joins. An area's years
+    come out in one task, so an aggregate or a window by area needs no further shuffle.
     """
     # Of rows that are equal in the whole order, all but the first follow their own amount.
     ordered_total = f"""struct({", ".join(REMITTANCE_ORDER)},
         prev_remittance_usd <=> remittance_usd, remittance_usd_bn, remittance_yoy_pct) AS total"""
     stacked = (
         gdp.selectExpr(*AREA_YEAR, *_GDP_FIGURES)
-        .unionByName(_indexed_months(cpi), allowMissingColumns=True)
+        .unionByName(annual_prices(cpi), allowMissingColumns=True)
         .unionByName(remittances.selectExpr(*AREA_YEAR, ordered_total), allowMissingColumns=True)
     )
-    years = stacked.groupBy(*AREA_YEAR).agg(
-        *(F.expr(f"max({name}) AS {name}") for name in _GDP_FIGURES),
-        *_price_means(),
+    by_year = _share_out_areas(stacked).groupBy(*AREA_YEAR)
+    years = by_year.agg(
+        *(F.expr(f"max({name}) AS {name}") for name in (*_GDP_FIGURES, *_PRICE_FIGURES)),
         *(F.expr(f"max(total).{name} AS {name}") for name in _REMITTANCE_FIGURES),
     )
     return conform(_with_computed_share(years), ECONOMIC_DASHBOARD)
@@ -221,12 +231,13 @@ def _with_change(rows: DataFrame, value: str, change: str, change_pct: str) -> D
     return differences.withColumn(change_pct, percent(change, previous))
 
 
-def _indexed_months(cpi: DataFrame) -> DataFrame:
-    return cpi.where("cpi_index IS NOT NULL").selectExpr(*AREA_YEAR, *PRICE_COLUMNS)
+def _share_out_areas(years: DataFrame) -> DataFrame:
+    """Shuffle yearly rows by area, into tasks that grow in number with the tables, not in size.
 
-
-def _price_means() -> list[Column]:
-    return [rounded_mean(name).alias(f"avg_{name}") for name in PRICE_COLUMNS]
+    As their number is a multiple of a stored mart's buckets, each task writes to only one bucket.
+    """
+    tasks = task_count(years, _YEARLY_SPLITS_PER_TASK)
+    return years.repartition(ceil(tasks / AREA_BUCKETS) * AREA_BUCKETS, "area_id")
 
 
 def _with_computed_share(years: DataFrame) -> DataFrame:

@@ -1,18 +1,28 @@
 """Sorts of stored observations run in tasks that grow in number with the table, not in size."""
 
 import re
+from collections import Counter
 from math import ceil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from macroseries.directory import all_queries
 from macroseries.operators import layout
-from tests.support import plan_of
+from macroseries.vocabulary import GDP
+from tests.support import indicator, plan_of, remittance, texts_of
 
 TASK_BYTES = 1024
 REVISION_REPORT = "dashboard_revision_diff"
+FEW_AREAS, MANY_AREAS = 200, 1600
+YEARS = range(2019, 2024)
+
+
+def largest_task(result):
+    tasks = result.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in tasks).values())
 
 
 @pytest.fixture
@@ -33,6 +43,24 @@ def plans_of(spark, awkward_dir, monkeypatch):
     return run
 
 
+@pytest.fixture
+def over_areas(ask, monkeypatch):
+    """Run a query with tiny tasks, over areas that each receive a tenth of their GDP."""
+
+    def run(name, areas):
+        years = [(area, f"{year}-01-01") for area in range(areas) for year in YEARS]
+        return ask(
+            name,
+            raw_indicators=[indicator(GDP, day, 10**10, area_id=area) for area, day in years],
+            raw_remittances=[
+                remittance(day, 10**9, area_id=area, remittance_pct_gdp=11) for area, day in years
+            ],
+        )
+
+    monkeypatch.setattr(layout, "_SMALLEST_SPLIT_BYTES", TASK_BYTES)
+    return run
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -58,3 +86,28 @@ def test_a_revision_report_merges_and_builds_in_sized_tasks(plans_of):
     sized = re.findall(r"hashpartitioning\((.*)\), REPARTITION_BY_NUM", plans_of(REVISION_REPORT))
     assert sum("period_date" in key for key in sized) == 2
     assert sum("period_year" in key for key in sized) == 4
+
+
+def test_more_areas_add_dashboard_tasks_that_each_write_one_file(over_areas):
+    def most_rows_of_a_task(areas):
+        stored = over_areas("economic_dashboard", areas)
+        assert texts_of(stored, "remit_to_gdp_pct_computed") == [("10",)] * areas * len(YEARS)
+        files = dict(stored.groupBy(F.input_file_name()).count().collect())
+        assert len({re.search(r"/part-(\d+)-", path)[1] for path in files}) == len(files)
+        return max(files.values())
+
+    assert most_rows_of_a_task(MANY_AREAS) < 3 * most_rows_of_a_task(FEW_AREAS)
+
+
+def test_shares_are_checked_in_the_tasks_that_build_the_dashboard(over_areas):
+    few, many = (over_areas("remittance_share_check", areas) for areas in (FEW_AREAS, MANY_AREAS))
+    by_area = r"Exchange hashpartitioning\(area_id#\d+L, \d+\), (\w+)"
+    assert re.findall(by_area, plan_of(many)) == ["REPARTITION_BY_NUM"]
+    assert largest_task(many) < 3 * largest_task(few)
+    assert texts_of(many, "years_off", "mean_abs_gap") == [(len(YEARS), "1")] * MANY_AREAS
+
+
+def test_more_areas_do_not_enlarge_the_tasks_that_compute_shares(over_areas):
+    few, many = (over_areas("share_of_gdp", areas) for areas in (FEW_AREAS, MANY_AREAS))
+    assert largest_task(many) < 3 * largest_task(few)
+    assert texts_of(many, "remit_to_gdp_pct_computed") == [("10",)] * MANY_AREAS * len(YEARS)
