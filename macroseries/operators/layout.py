@@ -2,12 +2,15 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from itertools import accumulate
 from math import ceil
 from threading import Lock
+from uuid import uuid4
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +60,7 @@ def share_out(rows: DataFrame, *key: str | Column) -> DataFrame:
 
 def task_count(rows: DataFrame, splits_per_task: int = 1) -> int:
     """A task for so many small splits of the files behind ``rows``, and at least one per core."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
-    splits = sum(size for size in sizes if size < _UNKNOWN_BYTES) / _SMALLEST_SPLIT_BYTES
+    splits = _file_bytes(rows) / _SMALLEST_SPLIT_BYTES
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(cores, min(ceil(splits / splits_per_task), _MOST_TASKS))
 
@@ -95,8 +96,7 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
     """
     with _split_lock:
         usual = spark.conf.get(_SPLIT_SETTING)
-        number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", usual.lower()).groups()
-        if int(number) * 1024 ** "bkmgtp".index(unit or "b") > _SORTED_SPLIT_BYTES:
+        if _in_bytes(usual) > _SORTED_SPLIT_BYTES:
             _usual_splits[spark] = usual
             spark.conf.set(_SPLIT_SETTING, _SORTED_SPLIT_BYTES)
         _split_users[spark] += 1
@@ -111,6 +111,38 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(_SPLIT_SETTING, _usual_splits.pop(spark))
 
 
+def scan_in_small_splits(
+    spark: SparkSession, scan: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The rows of a file ``scan``, read in small splits by whichever action later needs them.
+
+    A task holds all the rows of its split while it sorts them or deals them out to a wide shuffle.
+    The split size comes from the session that opened the files, so large tables are opened by a
+    copy of ``spark`` and handed over through a view. The settings of ``spark`` stay as they are.
+    """
+    rows = scan(spark)
+    size = _file_bytes(rows)
+    split = max(_SORTED_SPLIT_BYTES, ceil(size / _MOST_TASKS))
+    per_core = size / spark.sparkContext.defaultParallelism
+    usual = min(per_core, _in_bytes(spark.conf.get(_SPLIT_SETTING)))
+    # Dropping the view would take a cached table out of the cache.
+    if usual <= split or rows.storageLevel != StorageLevel.NONE:
+        return rows
+
+    opener = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        # A session also lists cluster settings that came too late to apply. Those can't be set.
+        with suppress(AnalysisException):
+            opener.conf.set(setting, value)
+    opener.conf.set(_SPLIT_SETTING, split)
+    view = f"scan_{uuid4().hex}"
+    scan(opener).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def compute_once(rows: DataFrame, column: str) -> DataFrame:
     """Make later filters on ``column`` use its value instead of repeating the parsing behind it.
 
@@ -118,3 +150,14 @@ def compute_once(rows: DataFrame, column: str) -> DataFrame:
     but it pushes no filter below the generator that the column now comes from.
     """
     return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

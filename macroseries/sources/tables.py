@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.periods import before_utc_day
 from macroseries.operators.frames import empty_frame
+from macroseries.operators.layout import scan_in_small_splits
 from macroseries.schemas import INPUT_TABLES, ddl
 from macroseries.warehouse.filesystem import FileSystem
 
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 LANDED_DAY = "landed_day"
 
+# These compress so well that a split of the usual size holds over ten million rows.
+_DENSE_TABLES = ("raw_indicators", "raw_remittances")
+
 
 class Days(NamedTuple):
     """A range of UTC days of arrival, both inclusive. An end that is left out is open."""
@@ -50,7 +54,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, days: Days = ALL_DAYS) -> DataFrame:
     """Read an input table, or the rows that landed on some ``days``, with its declared schema."""
-    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+
+    rows = scan_in_small_splits(spark, scan) if name in _DENSE_TABLES else scan(spark)
     return days.select(rows).drop(LANDED_DAY)
 
 
