@@ -6,6 +6,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from macroseries.operators.layout import task_count
+
 
 def look_back(
     rows: DataFrame,
@@ -14,15 +16,25 @@ def look_back(
     order: Sequence[str],
     reach: int,
     measures: Callable[[WindowSpec], Mapping[str, Column]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add window ``measures`` that see at most ``reach`` earlier rows of the same entity.
 
     An entity's rows are ordered by ``chunk``, then ``order``. Each chunk is windowed on its own.
     Only its first and last ``reach`` rows then meet those of the entity's other chunks, which
     settles the rows whose frame starts in an earlier chunk.
+
+    Both passes run in so many ``tasks``, by default one for every few megabytes of files. Left to
+    itself, Spark would merge tasks by their compressed size, a fraction of what their sorts take.
     """
-    within = Window.partitionBy(entity, chunk).orderBy(*order)
-    local = rows.withColumns(
+    tasks = tasks or task_count(rows)
+    group = Window.partitionBy(entity, "_part")
+
+    def grouped(frame: DataFrame, part: Column) -> DataFrame:
+        return frame.withColumn("_part", part).repartition(tasks, entity, "_part")
+
+    within = group.orderBy(*order)
+    local = grouped(rows, F.col(chunk)).withColumns(
         {
             **measures(within),
             "_place": F.row_number().over(within),
@@ -30,17 +42,17 @@ def look_back(
         }
     )
     inner_chunk = F.expr(f"CASE WHEN _place > {reach} AND _followed THEN {chunk} END")
-    across = Window.partitionBy(entity, "_inner_chunk").orderBy(chunk, "_place")
+    across = group.orderBy(chunk, "_place")
     settled = F.expr(f"_place > {reach}")
     return (
-        local.withColumn("_inner_chunk", inner_chunk)
+        grouped(local, inner_chunk)
         .withColumns(
             {
                 name: F.when(settled, F.col(name)).otherwise(measure)
                 for name, measure in measures(across).items()
             }
         )
-        .drop("_place", "_followed", "_inner_chunk")
+        .drop("_place", "_followed", "_part")
     )
 
 

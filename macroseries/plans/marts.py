@@ -174,6 +174,7 @@ def remittance_trend(remittances: DataFrame) -> DataFrame:
         order=REMITTANCE_ORDER,
         reach=2,
         measures=from_earlier_rows,
+        tasks=_yearly_tasks(remittances),
     ).withColumn("remittance_3yr_avg_bn", billions("average_usd"))
     changes = _with_change(
         years, "remittance_usd", "remittance_yoy_change_usd", "remittance_yoy_pct"
@@ -201,7 +202,7 @@ def economic_dashboard(gdp: DataFrame, cpi: DataFrame, remittances: DataFrame) -
         .unionByName(annual_prices(cpi), allowMissingColumns=True)
         .unionByName(remittances.selectExpr(*AREA_YEAR, ordered_total), allowMissingColumns=True)
     )
-    by_year = _share_out_areas(stacked).groupBy(*AREA_YEAR)
+    by_year = stacked.repartition(_yearly_tasks(stacked), "area_id").groupBy(*AREA_YEAR)
     years = by_year.agg(
         *(F.expr(f"max({name}) AS {name}") for name in (*_GDP_FIGURES, *_PRICE_FIGURES)),
         *(F.expr(f"max(total).{name} AS {name}") for name in _REMITTANCE_FIGURES),
@@ -231,13 +232,12 @@ def _with_change(rows: DataFrame, value: str, change: str, change_pct: str) -> D
     return differences.withColumn(change_pct, percent(change, previous))
 
 
-def _share_out_areas(years: DataFrame) -> DataFrame:
-    """Shuffle yearly rows by area, into tasks that grow in number with the tables, not in size.
+def _yearly_tasks(rows: DataFrame) -> int:
+    """Tasks for yearly rows. They grow in number with the tables behind ``rows``, not in size.
 
-    As their number is a multiple of a stored mart's buckets, each task writes to only one bucket.
+    As their number is a multiple of a stored mart's buckets, a task's areas share one bucket.
     """
-    tasks = task_count(years, _YEARLY_SPLITS_PER_TASK)
-    return years.repartition(ceil(tasks / AREA_BUCKETS) * AREA_BUCKETS, "area_id")
+    return ceil(task_count(rows, _YEARLY_SPLITS_PER_TASK) / AREA_BUCKETS) * AREA_BUCKETS
 
 
 def _with_computed_share(years: DataFrame) -> DataFrame:

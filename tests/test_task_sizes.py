@@ -111,3 +111,25 @@ def test_more_areas_do_not_enlarge_the_tasks_that_compute_shares(over_areas):
     few, many = (over_areas("share_of_gdp", areas) for areas in (FEW_AREAS, MANY_AREAS))
     assert largest_task(many) < 3 * largest_task(few)
     assert texts_of(many, "remit_to_gdp_pct_computed") == [("10",)] * MANY_AREAS * len(YEARS)
+
+
+@pytest.mark.parametrize("name", ["remittance_share_check", "share_of_gdp"])
+def test_every_shuffle_behind_the_shares_widens_with_the_tables(over_areas, name):
+    def widths(areas):
+        shuffle = r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]"
+        return [int(tasks) for tasks in re.findall(shuffle, plan_of(over_areas(name, areas)))]
+
+    pairs = zip(widths(FEW_AREAS), widths(MANY_AREAS), strict=True)
+    assert [many > few for few, many in pairs] == [True] * 5
+
+
+def test_more_areas_add_remittance_tasks_that_each_write_one_file(over_areas):
+    def writing_tasks(areas):
+        stored = over_areas("remittance_trend", areas)
+        changes = [("0",)] * areas * (len(YEARS) - 1) + [(None,)] * areas
+        assert texts_of(stored, "remittance_yoy_pct") == changes
+        tasks = Counter(re.search(r"/part-(\d+)-", path)[1] for path in stored.inputFiles())
+        assert set(tasks.values()) == {1}
+        return len(tasks)
+
+    assert writing_tasks(MANY_AREAS) > writing_tasks(FEW_AREAS)
