@@ -1,6 +1,7 @@
 """Writing a batch into a raw table."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -43,11 +44,20 @@ class Extent(NamedTuple):
     max_id: int
 
     @classmethod
-    def of(cls, table: Table) -> "Extent":
-        """As the last merge noted it. Only a table written in another way has its ids scanned."""
+    def of(cls, table: Table, partitions: Collection[Measured] | None = None) -> "Extent":
+        """As the last merge noted it, or else from the sizes and id ranges of all ``partitions``.
+
+        Only if neither is at hand are the table's ids scanned.
+        """
         if notes := table.notes():
             return cls(**notes)
-        return cls(*table.read().agg(F.count("*"), *_id_range()).first())
+        if partitions is None:
+            return cls(*table.read().agg(F.count("*"), *_id_range()).first())
+        return cls(
+            sum(part["rows"] for part in partitions),
+            min((part["min_id"] for part in partitions), default=0),
+            max((part["max_id"] for part in partitions), default=0),
+        )
 
     def after(self, written: Measured) -> dict[str, int]:
         """The notes of a merge that wrote rows with these measures."""
@@ -58,31 +68,38 @@ class Extent(NamedTuple):
         )._asdict()
 
 
-def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str, MergeCounts]:
+def merge(
+    warehouse: Warehouse, batch: Batch, loaded_at: LoadTime, areas: AreaSet | None = None
+) -> dict[str, MergeCounts]:
     """Commit the batch to its table, and return counts by publisher, taken during the write.
 
     Only the batch's sources and years are read and rewritten, whatever its size. Of their rows,
     those of the batch's areas are shuffled with it, once, and the others are copied. An empty batch
-    only creates a table that is absent. The records should be cheap to read again.
+    only creates a table that is absent. The records should be cheap to read again. Pass their
+    ``areas`` if they are known.
     """
     table = warehouse.raw(batch.rule.table)
     with working_folder(warehouse.spark) as folder:
-        touched, areas, extent = run_together(
-            warehouse.spark,
-            partial(table.partitions_of, batch.records),
-            partial(AreaSet, batch.records, folder),
-            partial(Extent.of, table),
-        )
+        areas = areas or AreaSet(batch.records, folder)
+        batch = batch.with_crowd_winners(areas, folder)
+        touched = table.partitions_of(batch.contenders(areas))
         if not touched and table.is_written():
             return dict.fromkeys(PUBLISHERS, MergeCounts())
-        stored, first_id = table.read(touched), first_free_id(extent.min_id, extent.max_id)
-        # All of a seed's rows have yet to be laid out, so none of them can be copied.
-        carried = None
+        stored, carried = table.read(touched), None
         if table.is_written():
             stored, carried = areas.restrict(stored), areas.exclude(stored)
+            held, extent = run_together(
+                warehouse.spark, partial(table.partitions_of, stored), partial(Extent.of, table)
+            )
+        else:
+            # All of a seed's rows have yet to be laid out, so none is copied and all are counted.
+            held = table.partitions_of(stored, *_id_range())
+            extent = Extent.of(table, held.values())
+        first_id = first_free_id(extent.min_id, extent.max_id)
+        arrangement = _as_stored(table, batch.rule, [*held.values(), *touched.values()])
         written = table.rewrite(
             touched,
-            upsert(stored, batch, loaded_at, first_id, _as_stored(table, batch.rule), areas),
+            upsert(stored, batch, loaded_at, first_id, arrangement, areas),
             carried,
             measures=[*map(_tally, PUBLISHERS), *_id_range()],
             notes=extent.after,
@@ -93,11 +110,13 @@ def merge(warehouse: Warehouse, batch: Batch, loaded_at: LoadTime) -> dict[str,
     return by_source
 
 
-def _as_stored(table: Table, rule: MergeRule) -> Arrangement:
+def _as_stored(table: Table, rule: MergeRule, counted: Collection[Measured]) -> Arrangement:
     """The table's layout, as far as the key decides it: a record may differ in any other field."""
     order = [name for name in table.order if name not in (*rule.kept, *rule.replaced)]
     series = [name for name in rule.key if name != "period_date"]
-    return Arrangement(lambda rows: table.arrange(with_clean_code(rows), series), [*order, SLICE])
+    return Arrangement(
+        lambda rows: table.arrange(with_clean_code(rows), series, counted), [*order, SLICE]
+    )
 
 
 def _id_range() -> list[Column]:

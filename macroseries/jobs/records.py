@@ -50,7 +50,7 @@ def upsert_records(
         checked = _check(feed, records, folder)
         _, passed = run_together(
             warehouse.spark,
-            partial(_store, warehouse, feed, checked, loaded_at, continues=False),
+            partial(_store, warehouse, feed, checked, loaded_at, folder, continues=False),
             accepted(checked).select("seq").distinct().count,
         )
     log.info("Accepted %d %s", passed, feed.name)
@@ -62,11 +62,10 @@ def continue_feed(
 ) -> DataFrame:
     """Merge records as the next piece of all that their feed has delivered.
 
-    Returns those that passed, as written to the working ``folder``.
+    Returns the areas of those that passed, as written to the working ``folder``.
     """
     checked = _check(feed, records, folder)
-    _store(warehouse, feed, checked, loaded_at, continues=True)
-    return accepted(checked)
+    return _store(warehouse, feed, checked, loaded_at, folder, continues=True).ids
 
 
 def top_up(
@@ -83,8 +82,7 @@ def top_up(
             partial(continue_feed, warehouse, feed, records, loaded_at, folder)
             for feed, records in deliveries.items()
         )
-        merged = run_together(warehouse.spark, *merges)
-        areas = AreaSet(union_all(records.select("area_id") for records in merged), folder)
+        areas = AreaSet(union_all(run_together(warehouse.spark, *merges)), folder)
         if warehouse.mart(DASHBOARD).exists():
             refresh_marts(warehouse, areas, folder)
         else:
@@ -97,14 +95,21 @@ def _check(feed: RecordFeed, records: DataFrame, folder: str) -> DataFrame:
 
 
 def _store(
-    warehouse: Warehouse, feed: RecordFeed, checked: DataFrame, loaded_at: LoadTime, continues: bool
-) -> None:
+    warehouse: Warehouse,
+    feed: RecordFeed,
+    checked: DataFrame,
+    loaded_at: LoadTime,
+    folder: str,
+    continues: bool,
+) -> AreaSet:
     batch = Batch(feed.rule, accepted(checked), ["seq"], feed.name, continues)
+    areas = AreaSet(batch.records, folder)
     run_together(
         warehouse.spark,
-        partial(merge, warehouse, batch, loaded_at),
+        partial(merge, warehouse, batch, loaded_at, areas),
         partial(_quarantine, warehouse, feed, checked),
     )
+    return areas
 
 
 def _quarantine(warehouse: Warehouse, feed: RecordFeed, checked: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from itertools import accumulate
 from math import ceil
@@ -65,15 +65,28 @@ def task_count(rows: DataFrame, splits_per_task: int = 1) -> int:
     return max(cores, min(ceil(splits / splits_per_task), _MOST_TASKS))
 
 
-def into_slices(rows: DataFrame, group: Sequence[str], together: Sequence[str]) -> DataFrame:
+def group_hash(group: Iterable[str]) -> str:
+    """SQL for the number by which :func:`into_slices` knows a row's group."""
+    return f"xxhash64({', '.join(group) or 'NULL'})"
+
+
+def into_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    together: Sequence[str],
+    sizes: Mapping[int, int] | None = None,
+) -> DataFrame:
     """Shuffle rows into equal slices that a task can sort in memory, numbered in ``SLICE``.
 
     The groups, which must be few, are laid end to end, so that a slice holds part of a large one
     or several small ones. A group's rows that are equal in ``together`` share a slice. Only the
     groups are counted beforehand; a shuffle by ranges would compute all rows twice, to sample them.
+    A caller that knows the groups' ``sizes``, by their :func:`group_hash`, saves that count too.
     """
-    group_id = f"xxhash64({', '.join(group)})"
-    sizes = dict(sorted(rows.groupBy(F.expr(group_id)).count().collect())) or {0: 1}
+    group_id = group_hash(group)
+    if sizes is None:
+        sizes = dict(rows.groupBy(F.expr(group_id)).count().collect())
+    sizes = dict(sorted(sizes.items())) or {0: 1}
     total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
     slices = max(min(cores, total // _FEWEST_TASK_ROWS), ceil(total / _MOST_TASK_ROWS))
 

@@ -12,6 +12,7 @@ from macroseries.operators.areas import AreaSet
 from macroseries.operators.frames import pad, union_all
 from macroseries.operators.latest import latest_per_key
 from macroseries.schemas import INDICATOR_FIELDS, REMITTANCE_FIELDS, Schema
+from macroseries.warehouse.scratch import write_through
 
 LoadTime = datetime | None
 """The ``loaded_at`` to store with merged rows. None stands for the moment of the merge."""
@@ -67,6 +68,7 @@ class Batch:
     order: Sequence[str]
     feed: str | None = None
     continues: bool = False
+    crowd_winners: DataFrame | None = None
 
     def winners(self) -> DataFrame:
         """Each key's winning record, and in ``batch_rows`` how many records the key had."""
@@ -80,8 +82,19 @@ class Batch:
         singles = self._padded().selectExpr("*", "1L AS batch_rows")
         if areas.crowded is None:
             return singles
-        crowds = replace(self, records=self.records.join(areas.crowded, "area_id", "left_semi"))
-        return singles.join(areas.crowded, "area_id", "left_anti").unionByName(crowds.winners())
+        winners = self._winners_in(areas.crowded)
+        return singles.join(areas.crowded, "area_id", "left_anti").unionByName(winners)
+
+    def with_crowd_winners(self, areas: AreaSet, folder: str) -> "Batch":
+        """The batch with its crowded areas' winners written, so that they are chosen only once."""
+        if areas.crowded is None:
+            return self
+        return replace(self, crowd_winners=write_through(self._winners_in(areas.crowded), folder))
+
+    def _winners_in(self, crowded: DataFrame) -> DataFrame:
+        if self.crowd_winners is not None:
+            return self.crowd_winners
+        return replace(self, records=self.records.join(crowded, "area_id", "left_semi")).winners()
 
     def _padded(self) -> DataFrame:
         fields = self.rule.fields

@@ -1,19 +1,20 @@
 """A stored table of partitioned, sorted Parquet. A change rewrites only its own partitions."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.operators.frames import conform, empty_frame, union_all
-from macroseries.operators.layout import into_slices, small_splits
+from macroseries.operators.layout import group_hash, into_slices, small_splits
 from macroseries.schemas import Schema, ddl
 from macroseries.warehouse.layouts import UNPARTITIONED, Layout
 from macroseries.warehouse.versions import VersionedFolder
 
 Measured = Mapping[str, Any]
-"""The values of aggregates that were taken while rows were written, by name."""
+"""The values of aggregates that were taken while rows were counted or written, by name."""
 
 
 class Table:
@@ -53,9 +54,19 @@ class Table:
         current = self.versions.current()
         return current.notes if current else {}
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows belong in."""
-        return {name for (name,) in rows.select(self._layout.folder()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame, *measures: Column) -> dict[str, Measured]:
+        """The partitions that these rows belong in, by name.
+
+        Each comes with its number of ``rows``, and with any named ``measures`` over them.
+        """
+        layout = self._layout
+        found = rows.groupBy(*layout.columns().values()).agg(
+            layout.folder().alias("folder"),
+            F.expr(group_hash(layout.partitions.values())).alias("group"),
+            F.count("*").alias("rows"),
+            *measures,
+        )
+        return {part.folder: part.asDict() for part in found.collect() if part.rows}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, by a plain scan; later writes don't change the frame.
@@ -69,13 +80,19 @@ class Table:
         """The rows that meet a condition. It may name partition columns, to skip their folders."""
         return self._scan(None).where(condition).selectExpr(*self.schema)
 
-    def arrange(self, rows: DataFrame, together: Sequence[str]) -> DataFrame:
+    def arrange(
+        self, rows: DataFrame, together: Sequence[str], counted: Iterable[Measured]
+    ) -> DataFrame:
         """Add the partition columns, and shuffle the rows into equal slices of the partitions.
 
-        A partition's rows that are equal in the columns ``together`` go to one task.
+        A partition's rows that are equal in the columns ``together`` go to one task. ``counted`` is
+        what :meth:`partitions_of` found in the rows, which may have been counted in several parts.
         """
-        layout = self._layout
-        return into_slices(rows.withColumns(layout.columns()), list(layout.partitions), together)
+        layout, sizes = self._layout, Counter()
+        for part in counted:
+            sizes[part["group"]] += part["rows"]
+        placed = rows.withColumns(layout.columns())
+        return into_slices(placed, list(layout.partitions), together, sizes)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
