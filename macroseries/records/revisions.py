dashboard_revision_diff: build both sides from one trial merge

Symptom: The revision report read 38.5 million rows from 8.8 million rows of input.
Evidence: The event log shows the stored rows copied, scanned for ids, merged into a second copy, and both copies scanned for every mart, with the prices of untouched years averaged twice.
Fix: Each table goes once through a merge that keeps the old figures beside the new; both dashboards read that one copy, which leaves out untouched years of prices and non-annual remittances.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1811 -> 1440 s, shuffle 5.86 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.26 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 336 -> 319 MB; at 6 GB of input CPU 7646 -> 5596 s, shuffle 37.84 -> 23.49 GB, spill 17.59 -> 2.91 GB, read 28.78 -> 13.63 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 1107 -> 872 MB; with hot keys, at 1 GB of input CPU 1544 -> 1434 s, shuffle 4.85 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.40 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 202 -> 218 MB.

@@ -1,17 +1,19 @@
 """What delivered records do to stored figures: previews, histories and past states."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.cases import first_case
 from macroseries.functions.periods import utc_day
 from macroseries.operators.areas import AreaSet
 from macroseries.operators.frames import pad, union_all
-from macroseries.operators.layout import share_out
+from macroseries.operators.layout import share_out, task_count
 from macroseries.operators.upsert import (
     INDICATORS,
     REMITTANCES,
@@ -23,18 +25,24 @@ from macroseries.operators.upsert import (
 )
 from macroseries.operators.windows import number_runs, with_range_number
 from macroseries.plans.marts import AREA_YEAR, DASHBOARD_SERIES, ECONOMIC_DASHBOARD
-from macroseries.plans.series import SERIES_KEY
+from macroseries.plans.series import PRICE_COLUMNS, SERIES_KEY
 from macroseries.plans.staging import clean_code, clean_destination
 from macroseries.plans.tables import Tables
 from macroseries.records.validation import accepted_indicators, check_remittances
 from macroseries.schemas import ANY_FIGURE
 from macroseries.session import run_together
 from macroseries.sources.items import accepted
-from macroseries.vocabulary import ALL_DESTINATIONS
+from macroseries.vocabulary import ALL_DESTINATIONS, ANNUAL
 from macroseries.warehouse.scratch import working_folder, write_through
 
 _KEY = INDICATORS.key
 
+# Stored fields that no dashboard figure depends on.
+_LABELS = ("series_name", "unit", "country_code", "notes")
+
+# The order of a trial merge's rows. A window over these columns needs no further shuffle or sort.
+_YEAR_ORDER = ("source", "area_id", "year")
+
 
 def preview_upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Per series, what merging the indicator records would do. Nothing is written."""
@@ -120,13 +128,21 @@ def merged_table(
     rule: MergeRule,
     loaded_at: datetime,
     areas: AreaSet | None = None,
+    arrangement: Arrangement | None = None,
+    first_id: int | None = None,
 ) -> DataFrame:
-    """The stored rows as they would be after merging accepted records, of ``areas`` if known."""
-    ids = stored.selectExpr("least(min(id), 0)", "greatest(max(id), 0)").first()
+    """The stored rows as they would be after merging accepted records, of ``areas`` if known.
+
+    They are shuffled by key, unless an ``arrangement`` is given. Without a ``first_id`` for new
+    rows, the stored ids are scanned for a free one.
+    """
+    if first_id is None:
+        ids = stored.selectExpr("least(min(id), 0)", "greatest(max(id), 0)").first()
+        first_id = first_free_id(*ids)
     batch = Batch(rule, records, order=["seq"])
-    by_key = Arrangement(lambda rows: share_out(rows, *rule.key))
-    merged = upsert(pad(stored, rule.fields), batch, loaded_at, first_free_id(*ids), by_key, areas)
-    return merged.select(*stored.columns)
+    arrangement = arrangement or Arrangement(lambda rows: share_out(rows, *rule.key))
+    merged = upsert(pad(stored, rule.fields), batch, loaded_at, first_id, arrangement, areas)
+    return merged.select(*dict.fromkeys([*stored.columns, *arrangement.order]))
 
 
 def dashboard_revisions(
@@ -135,26 +151,27 @@ def dashboard_revisions(
     """The dashboard figures that merging both feeds would change. No stored table is written.
 
     Each input is scanned once. It is cut down to the series that the dashboard shows and to the
-    areas with an accepted record for one, since no other area can differ.
+    areas with an accepted record for one, since no other area can differ. One trial merge per table
+    then gives the rows of both dashboards.
     """
     spark = tables.raw_indicators.sparkSession
     is_shown = clean_code().isin([series.code for series in DASHBOARD_SERIES])
     is_total = clean_destination() == ALL_DESTINATIONS
 
-    with working_folder(spark) as folder:
-
-        def keep(indicators: DataFrame, remittances: DataFrame) -> list[DataFrame]:
-            shown = (indicators.where(is_shown), remittances.where(is_total))
-            narrow = (rows.drop("notes", "original") for rows in shown)
-            return run_together(spark, *(partial(write_through, rows, folder) for rows in narrow))
+    def shown(indicators: DataFrame, remittances: DataFrame) -> list[DataFrame]:
+        wanted = (indicators.where(is_shown), remittances.where(is_total))
+        return [rows.drop("notes", "original") for rows in wanted]
 
-        records = keep(
-            accepted_indicators(indicator_records), accepted(check_remittances(remittance_records))
-        )
+    delivered = shown(
+        accepted_indicators(indicator_records), accepted(check_remittances(remittance_records))
+    )
+    with working_folder(spark) as folder:
+        records = run_together(spark, *(partial(write_through, rows, folder) for rows in delivered))
         areas = AreaSet(union_all(rows.select("area_id") for rows in records), folder)
-        old = keep(areas.restrict(tables.raw_indicators), areas.restrict(tables.raw_remittances))
-        merge = partial(merged_table, loaded_at=loaded_at, areas=areas)
-        new = keep(*map(merge, old, records, (INDICATORS, REMITTANCES)))
+        stored = map(areas.restrict, shown(tables.raw_indicators, tables.raw_remittances))
+        trials = zip(stored, records, (INDICATORS, REMITTANCES), (_drop_quiet_prices, _only_annual))
+        merges = (partial(_before_and_after, *trial, loaded_at, areas, folder) for trial in trials)
+        old, new = zip(*run_together(spark, *merges))
         return write_through(
             dashboard_changes(Tables(*old).economic_dashboard, Tables(*new).economic_dashboard)
         )
@@ -177,3 +194,59 @@ def dashboard_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .where("NOT old_value <=> new_value")
         .withColumn("change_type", change_type)
     )
+
+
+def _before_and_after(
+    stored: DataFrame,
+    records: DataFrame,
+    rule: MergeRule,
+    cut: Callable[[DataFrame], DataFrame],
+    loaded_at: datetime,
+    areas: AreaSet,
+    folder: str,
+) -> tuple[DataFrame, DataFrame]:
+    """A table's figures before and after a merge, both read from one ``cut`` of the merged rows.
+
+    A stored row takes copies of its figures through the merge, as fields that no record replaces.
+    New ids count from 0, and are moved clear of the stored ones once the write has seen those.
+    """
+    changing = [name for name in (*rule.replaced, "loaded_at") if name not in _LABELS]
+    copies = {"was_stored": F.lit(True), **{f"old_{name}": F.col(name) for name in changing}}
+    stored = stored.drop(*_LABELS).withColumns(copies)
+    fields = {**rule.fields, **dict(stored.select(*copies).dtypes)}
+    rule = replace(rule, fields=fields, kept=(*rule.kept, *copies))
+    by_year = Arrangement(_share_out_years, _YEAR_ORDER)
+    merged = merged_table(stored, records, rule, loaded_at, areas, by_year, first_id=0)
+
+    ids = Observation()
+    merged = merged.observe(
+        ids,
+        F.expr("least(min(IF(was_stored, id, 0)), 0) AS min_id"),
+        F.expr("greatest(max(IF(was_stored, id, 0)), 0) AS max_id"),
+    )
+    both = pad(write_through(cut(merged), folder), rule.fields)
+    before = both.where("was_stored").withColumns({name: both[f"old_{name}"] for name in changing})
+    after = both.withColumn("id", F.expr(f"IF(was_stored, id, id + {first_free_id(**ids.get)})"))
+    return before, after
+
+
+def _share_out_years(rows: DataFrame) -> DataFrame:
+    """Shuffle by area and year. Old figures widen a row by up to half, and so add as many tasks."""
+    year = F.year("period_date")
+    return rows.repartition(ceil(1.5 * task_count(rows)), "area_id", year).withColumn("year", year)
+
+
+def _drop_quiet_prices(merged: DataFrame) -> DataFrame:
+    """Leave out the prices of each area and year in which the merge wrote none.
+
+    Prices reach the dashboard only as the means of their own year, so those years cannot differ.
+    """
+    is_price = clean_code().isin([series.code for series in PRICE_COLUMNS.values()])
+    untouched = F.expr("bool_and(value <=> old_value AND loaded_at <=> old_loaded_at)")
+    marked = merged.withColumn("is_quiet", untouched.over(Window.partitionBy(*_YEAR_ORDER)))
+    return marked.where(~(is_price & F.col("is_quiet"))).drop("is_quiet")
+
+
+def _only_annual(merged: DataFrame) -> DataFrame:
+    """The annual rows. Only the merge can tell which, as a stored row keeps its frequency."""
+    return merged.where(F.col("frequency") == ANNUAL)

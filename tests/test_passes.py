@@ -7,12 +7,24 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from macroseries.jobs import records
+from macroseries.jobs.queries import LOAD_TIME
 from macroseries.operators import areas
+from macroseries.records import revisions
 from macroseries.records.validation import INDICATOR_FEED
 from macroseries.schemas import INDICATOR_RECORDS
-from macroseries.vocabulary import GDP
+from macroseries.vocabulary import GDP, INFLATION, PRICE_INDEX
 from macroseries.warehouse.store import Warehouse
-from tests.support import LANDED_AT, frame, indicator, record, rows_of, texts_of, write_tables
+from tests.support import (
+    LANDED_AT,
+    figures,
+    frame,
+    indicator,
+    record,
+    remittance,
+    rows_of,
+    texts_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -85,3 +97,68 @@ def test_an_unpartitioned_table_is_touched_only_if_there_are_rows(spark, warehou
     table = warehouse.table("numbers", {"id": "bigint"})
     assert not table.partitions_of(spark.range(0))
     assert table.partitions_of(spark.range(3))[""]["rows"] == 3
+
+
+def test_a_revision_report_keeps_one_copy_of_each_table_without_quiet_prices(
+    ask, scans, monkeypatch
+):
+    years, build = [], revisions.Tables
+
+    def note_and_build(indicators, remittances):
+        years.append({day.year for (day,) in rows_of(indicators, "period_date")})
+        return build(indicators, remittances)
+
+    monkeypatch.setattr(revisions, "Tables", note_and_build)
+    result = ask(
+        "dashboard_revision_diff",
+        raw_indicators=[
+            *figures(PRICE_INDEX, {"2022-12": 90, "2023-01": 100, "2024-01": 120}),
+            *figures(INFLATION, {"2023-01": 2, "2023-02": 4}),
+        ],
+        indicator_records=[record(1, PRICE_INDEX, "2023-02", "110")],
+    )
+    assert texts_of(result) == [
+        (1, 2023, "avg_cpi_index", "100", "105", "revised"),
+        (1, 2023, "avg_inflation_pct", "2", "3", "revised"),
+    ]
+    assert years == [{2023}, {2023}]
+    assert sorted(passes(scans, "id").values()) == [1, 1, 2, 4]
+
+
+def test_a_revision_report_takes_copies_nulls_and_kept_frequencies(ask):
+    def sent(seq, year, **changes):
+        return {**remittance(year, "2e9"), "seq": seq, "landed_at": LANDED_AT, **changes}
+
+    stored = [
+        *figures(GDP, {"2020": 1e10}, loaded_at=None),
+        *figures(PRICE_INDEX, {"2020-01": 50}, area_id=None),
+        indicator(PRICE_INDEX, "2020-01-01", 1, series_code=None),
+        indicator(PRICE_INDEX, None, 50),
+    ]
+    delivered = [record(1, PRICE_INDEX, "2020-01", "60", area_id=None), {"seq": 2, "area_id": 1}]
+    totals = [remittance("2020-01-01", 1e9), remittance("2021-01-01", 1e9, frequency="MONTHLY")]
+    result = ask(
+        "dashboard_revision_diff",
+        raw_indicators=stored * 2,
+        indicator_records=delivered * 2,
+        raw_remittances=totals,
+        remittance_records=[sent(1, "2020", frequency="MONTHLY"), sent(2, "2021")] * 2,
+    )
+    assert texts_of(result) == [
+        (1, 2020, "remit_to_gdp_pct_computed", "10", "20", "revised"),
+        (1, 2020, "remittance_usd_bn", "1", "2", "revised"),
+        (None, 2020, "avg_cpi_index", None, "60", "added"),
+    ]
+
+
+def test_a_revision_report_settles_colliding_codes_by_load_time_and_id(ask):
+    lower = {"series_code": PRICE_INDEX.code.lower()}
+    stored = [
+        indicator(PRICE_INDEX, "2020-01-01", 1, id=2**60, loaded_at=LOAD_TIME, **lower),
+        indicator(PRICE_INDEX, "2021-01-01", 3, id=1),
+        indicator(PRICE_INDEX, "2021-01-01", 4, id=2, **lower),
+    ]
+    delivered = [record(1, PRICE_INDEX, "2020-01", "2"), record(2, PRICE_INDEX, "2021-01", "3")]
+    result = ask("dashboard_revision_diff", raw_indicators=stored, indicator_records=delivered)
+    changes = texts_of(result, "period_year", "old_value", "new_value")
+    assert changes == [(2020, "1", "2"), (2021, "4", "3")]
